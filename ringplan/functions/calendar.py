@@ -1,99 +1,84 @@
-"""Calendar, clock and wave features of a date."""
+"""Calendar, clock and wave features. Each function takes the name of a column."""
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ringplan.functions.dates import SECONDS_PER_DAY, month_start, utc_date
-
-# In the order of Spark's dayofweek, where Sunday is 1.
-WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+# As numbered by Spark's dayofweek.
 SUNDAY, MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY = range(1, 8)
-MONTH_NAMES = (
-    "January",
-    "February",
-    "March",
-    "April",
-    "May",
-    "June",
-    "July",
-    "August",
-    "September",
-    "October",
-    "November",
-    "December",
-)
 
 # Days in a week, fortnight, month, quarter and year.
 SEASONAL_PERIODS = (7, 14, 30, 90, 365)
 
-
-def _nth(position: Column, names: Sequence[str]) -> Column:
-    return F.elt(position, *map(F.lit, names))
-
-
-def _quotient(value: Column, divisor: int) -> Column:
-    return F.floor(value / divisor).cast("int")
+# Each feature in terms of the {day}, the {seconds} since 1970 and the seconds on the {clock} since midnight.
+_SIGNATURE = {
+    "index_num": "{seconds}",
+    "year": "year({day})",
+    "half": "int((month({day}) + 5) div 6)",
+    "quarter": "quarter({day})",
+    "month": "month({day})",
+    "day": "day({day})",
+    "wday": "dayofweek({day})",
+    "mday": "day({day})",
+    "qday": "datediff({day}, trunc({day}, 'quarter')) + 1",
+    "yday": "dayofyear({day})",
+    "mweek": "int((day({day}) + dayofweek(trunc({day}, 'month')) - 2) div 7) + 1",
+    "week": "int((dayofyear({day}) + 6) div 7)",
+    "week2": "int((dayofyear({day}) + 6) div 7) % 2",
+    "week3": "int((dayofyear({day}) + 6) div 7) % 3",
+    "week4": "int((dayofyear({day}) + 6) div 7) % 4",
+    "mday7": "int(day({day}) div 7) + 1",
+    "month_lbl": """elt(month({day}), 'January', 'February', 'March', 'April', 'May', 'June', 'July', 'August',
+        'September', 'October', 'November', 'December')""",
+    "wday_lbl": "elt(dayofweek({day}), 'Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday')",
+    "year_iso": "extract(YEAROFWEEK FROM {day})",
+    "week_iso": "weekofyear({day})",
+    "month_xts": "month({day}) - 1",
+    "wday_xts": "dayofweek({day}) - 1",
+    "hour": "int({clock} div 3600)",
+    "hour12": "int({clock} div 3600) % 12",
+    "minute": "int({clock} div 60) % 60",
+    "second": "int({clock}) % 60",
+    "am_pm": "int({clock} div 43200) + 1",
+}
+
+
+def weekday_name(date_column: str) -> Column:
+    """The full English name of the weekday."""
+    return F.expr(_SIGNATURE["wday_lbl"].format(day=f"`{date_column}`"))
 
 
-def weekday_name(day: Column | str) -> Column:
-    """The full English name of the weekday."""
-    return _nth(F.dayofweek(day), WEEKDAY_NAMES)
+def _signature(day: str, seconds: str, clock: str) -> dict[str, Column]:
+    return {
+        f"date_{name}": F.expr(feature.format(day=day, seconds=seconds, clock=clock))
+        for name, feature in _SIGNATURE.items()
+    }
 
 
-def calendar_signature(instant: Column, prefix: str = "date_") -> dict[str, Column]:
+def instant_signature(timestamp_column: str) -> dict[str, Column]:
     """The 27 calendar and clock features of an instant, taken in UTC, by column name.
 
-    `week` counts seven-day blocks from 1 January, unlike `week_iso`. `mweek` is the row of a wall calendar whose
-    weeks start on Sunday. The `_xts` features count from 0.
+    date_week counts seven-day blocks from 1 January, unlike date_week_iso. date_mweek is the row of a wall calendar
+    whose weeks start on Sunday. The features that end in _xts count from 0.
     """
-    seconds = F.unix_seconds(instant)
-    day = utc_date(instant)
-    second_of_day = F.pmod(seconds, F.lit(SECONDS_PER_DAY)).cast("int")
-    month, day_of_month, weekday = F.month(day), F.dayofmonth(day), F.dayofweek(day)
-    week = _quotient(F.dayofyear(day) - 1, 7) + 1
-    hour = _quotient(second_of_day, 3600)
-    features = {
-        "index_num": seconds,
-        "year": F.year(day),
-        "half": _quotient(month - 1, 6) + 1,
-        "quarter": F.quarter(day),
-        "month": month,
-        "day": day_of_month,
-        "wday": weekday,
-        "mday": day_of_month,
-        "qday": F.datediff(day, F.trunc(day, "quarter")) + 1,
-        "yday": F.dayofyear(day),
-        "mweek": _quotient(day_of_month + F.dayofweek(month_start(day)) - 2, 7) + 1,
-        "week": week,
-        "week2": week % 2,
-        "week3": week % 3,
-        "week4": week % 4,
-        "mday7": _quotient(day_of_month, 7) + 1,
-        "month_lbl": _nth(month, MONTH_NAMES),
-        "wday_lbl": weekday_name(day),
-        "year_iso": F.extract(F.lit("YEAROFWEEK"), day),
-        "week_iso": F.weekofyear(day),
-        "month_xts": month - 1,
-        "wday_xts": weekday - 1,
-        "hour": hour,
-        "hour12": hour % 12,
-        "minute": _quotient(second_of_day, 60) % 60,
-        "second": second_of_day % 60,
-        "am_pm": _quotient(hour, 12) + 1,
-    }
-    return {prefix + name: feature for name, feature in features.items()}
+    seconds = f"unix_seconds(`{timestamp_column}`)"
+    return _signature(f"date_from_unix_date(int(floor({seconds} / 86400)))", seconds, f"pmod({seconds}, 86400)")
+
 
+def date_signature(date_column: str) -> dict[str, Column]:
+    """The `instant_signature` of a day's midnight."""
+    return _signature(f"`{date_column}`", f"unix_date(`{date_column}`) * 86400L", "0")
 
-def fourier_terms(day: Column, periods: Iterable[int] = SEASONAL_PERIODS, orders: int = 2) -> dict[str, Column]:
+
+def fourier_terms(date_column: str, periods: Iterable[int] = SEASONAL_PERIODS, orders: int = 2) -> dict[str, Column]:
     """Sine and cosine waves over the days since 1970, named like sin7_k1, by column name."""
-    terms = {}
-    for period in periods:
-        for order in range(1, orders + 1):
-            # Reducing the day count first makes each wave repeat exactly, not just to rounding error.
-            angle = F.pmod(F.unix_date(day) * order, F.lit(period)) * (math.tau / period)
-            terms[f"sin{period}_k{order}"] = F.sin(angle)
-            terms[f"cos{period}_k{order}"] = F.cos(angle)
-    return terms
+    # Reducing the day count first makes each wave repeat exactly, not just to rounding error.
+    return {
+        f"{wave}{period}_k{order}": F.expr(
+            f"{wave}(2 * pi() * pmod({order} * unix_date(`{date_column}`), {period}) / {period})"
+        )
+        for period in periods
+        for order in range(1, orders + 1)
+        for wave in ("sin", "cos")
+    }

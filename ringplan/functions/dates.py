@@ -44,11 +44,6 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_midnight(day: Column) -> Column:
-    """The instant at which a day begins in UTC."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
-
-
 def serial_date(serial: Column) -> Column:
     """The date of a spreadsheet serial, time of day dropped; null outside the years 1 to 9999."""
     in_range = (serial >= (date.min - _SERIAL_ORIGIN).days) & (serial < (date.max - _SERIAL_ORIGIN).days + 1)

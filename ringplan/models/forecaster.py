@@ -18,6 +18,7 @@ from ringplan.filesystem import Location
 from ringplan.models.features import FeatureSet
 from ringplan.models.learners import LEARNERS, Learner
 from ringplan.operators.series import Series
+from ringplan.workspace import checkpoint
 
 _LOG = logging.getLogger(__name__)
 _Result = TypeVar("_Result")
@@ -50,7 +51,7 @@ class Forecaster:
         # The caller's columns ride along in one struct, where no feature's name can clash with theirs.
         inputs = rows.select(*self.features.series.row_key, *self.features.calendar.extras, F.struct("*").alias("_row"))
         scored = self.learner.predict(self.model, self.features.transform(inputs), self.features)
-        return scored.select("_row.*", *((F.col(name) * F.col("group_level")).alias(name) for name in outputs))
+        return scored.select("_row.*", *((F.col(name) * F.col("group_scale")).alias(name) for name in outputs))
 
     def save(self, folder: Location) -> None:
         self.features.save(folder)
@@ -84,26 +85,22 @@ def fit_forecasters(
     spark = history.sparkSession
     training = history.where(F.col(series.value).isNotNull()).select(*series.row_key, series.value, *extras)
     features = FeatureSet.fit(training, series, extras)
-    n_rows, has_calls = training.agg(F.count("*"), F.bool_or(F.col(series.value) != 0)).first()
-    if not has_calls:
+    if not features.encoding.overall["level"]:
         _LOG.warning("There is no volume to learn from, so all predictions will be 0.")
         return [Forecaster(learner, features, None) for learner in learners]
 
-    cores = spark.sparkContext.defaultParallelism
+    n_rows, cores = features.encoding.overall["n_days"], spark.sparkContext.defaultParallelism
     n_tasks = max(min(math.ceil(n_rows / _MIN_TASK_ROWS), cores), math.ceil(n_rows / _MAX_TASK_ROWS))
-    # Resampling depends on the place of each row. Fixing it lets a lost partition be rebuilt exactly as it was.
+    # Resampling depends on the place of each row, so that is made independent of how the input was laid out.
     placed = (
         features.encoding.transform(training)
-        .where(F.col("group_level") > 0)
+        .where(F.col("group_scale") > 0)
         .repartition(n_tasks, *series.row_key)
         .sortWithinPartitions(*series.row_key)
     )
-    rows = features.calendar.transform(placed).withColumn("label", F.col(series.value) / F.col("group_level"))
-    rows = rows.select(series.date, *features.predictors, "label").persist()
-    try:
-        models = side_by_side(spark, (partial(learner.fit, rows, features) for learner in learners))
-    finally:
-        rows.unpersist()
+    rows = features.calendar.transform(placed).withColumn("label", F.col(series.value) / F.col("group_scale"))
+    rows = checkpoint(rows.select(series.date, *features.predictors, "label"))
+    models = side_by_side(spark, (partial(learner.fit, rows, features) for learner in learners))
     return [Forecaster(learner, features, model) for learner, model in zip(learners, models)]
 
 

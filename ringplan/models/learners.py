@@ -48,8 +48,8 @@ class BoostedTrees(Learner):
 
     name = "boosted_trees"
 
-    n_trees: int = 15
-    max_depth: int = 6
+    n_trees: int = 10
+    max_depth: int = 5
     learning_rate: float = 0.3
     max_bins: int = 64
     seed: int = 1
@@ -118,18 +118,19 @@ class TrendSeasonal(Learner):
 
     def predict(self, model: PipelineModel, rows: DataFrame, features: FeatureSet) -> DataFrame:
         ridge, trend_terms = model.stages[-1], self._trend_terms(features)
-        trend = ridge.intercept + sum(F.col(name) * float(slope) for name, slope in zip(trend_terms, ridge.coefficients))
+        slopes = zip(trend_terms, ridge.coefficients.toArray().tolist())
+        trend = F.expr(" + ".join(f"{slope!r}D * {name}" for name, slope in slopes)) + ridge.intercept
         scored = model.transform(rows.withColumns(trend_terms | self._waves(features)))
         return scored.withColumn("trend", trend).withColumn("seasonal", F.col("prediction") - F.col("trend"))
 
     def _trend_terms(self, features: FeatureSet) -> dict[str, Column]:
         time = features.elapsed()
         knots = np.linspace(0, self.changepoint_range, self.n_changepoints + 1)[1:].tolist()
-        terms = {"time": time} | {f"bend_{i}": F.greatest(time - knot, F.lit(0.0)) for i, knot in enumerate(knots)}
+        terms = {"time": time} | {f"bend_{i}": F.greatest(time, F.lit(knot)) for i, knot in enumerate(knots)}
         return terms | ({"group_drift": F.col("group_drift")} if self.regressors else {})
 
     def _waves(self, features: FeatureSet) -> dict[str, Column]:
-        day = F.col(features.series.date)
+        day = features.series.date
         return fourier_terms(day, [7], self.weekly_orders) | fourier_terms(day, [365], self.yearly_orders)
 
 
@@ -166,23 +167,37 @@ class RadialKernel(Learner):
     """Regression with a Gaussian kernel and Huber's loss, which grows linearly for large errors.
 
     An exact kernel needs all pairs of rows. Random Fourier features (Rahimi and Recht 2007) approximate it with a
-    fixed number of waves over the standardized predictors, which leaves a linear regression.
+    fixed number of waves over the standardized predictors, which leaves a linear regression. The waves are too alike
+    for MLlib's own Huber solver to converge, so the loss is minimized by reweighted least squares, in a few passes.
     """
 
     name = "rbf_kernel"
 
-    n_waves: int = 192
+    n_waves: int = 128
     # The kernel's width, in units of the typical distance of a row from the mean row.
-    width: float = 2.0
+    width: float = 4.0
+    # The error, as a share of the group's level, from which the loss grows linearly.
+    linear_from: float = 0.1
+    n_reweightings: int = 2
     penalty: float = 0.0001
-    max_iterations: int = 60
     seed: int = 1
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
         scaler = StandardScaler(inputCol="features", outputCol="standardized", withMean=True)
         scaling = Pipeline(stages=[_assemble(features.predictors), scaler]).fit(rows)
-        huber = LinearRegression(featuresCol="waves", loss="huber", regParam=self.penalty, maxIter=self.max_iterations)
-        return PipelineModel([scaling, huber.fit(self._with_waves(scaling.transform(rows), features))])
+        ridge = LinearRegression(
+            featuresCol="waves", weightCol="weight", solver="normal", regParam=self.penalty, standardization=False
+        )
+        error = F.abs(F.col("label") - F.col("prediction"))
+        weight = (self.linear_from / F.greatest(error, F.lit(self.linear_from))).alias("weight")
+        waves = self._with_waves(scaling.transform(rows), features).select("waves", "label").persist()
+        try:
+            huber = ridge.fit(waves.withColumn("weight", F.lit(1.0)))
+            for _ in range(self.n_reweightings):
+                huber = ridge.fit(huber.transform(waves).select(*waves.columns, weight))
+        finally:
+            waves.unpersist()
+        return PipelineModel([scaling, huber])
 
     def predict(self, model: PipelineModel, rows: DataFrame, features: FeatureSet) -> DataFrame:
         scaling, huber = model.stages

@@ -10,9 +10,14 @@ from pyspark.sql import types as T
 from ringplan.functions.numbers import zero_if_null
 
 
+def quoted(name: str) -> str:
+    """A name as Spark needs it to find exactly that column, even if it holds dots, as report headers do."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks, as report headers do."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def require_columns(available: Iterable[str], required: Iterable[str], source: str) -> None:
@@ -38,16 +43,26 @@ def map_columns(
     return table.withColumns({name: change(named(name)) for name in columns_of_type(table, data_type, exclude)})
 
 
+def fill_numeric_zero(table: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """Put 0 for null and NaN in every numeric column but the excluded ones."""
+    return table.fillna(0, subset=[quoted(name) for name in columns_of_type(table, T.NumericType, exclude)])
+
+
 def sum_numeric(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum every other numeric column per key. Nulls are skipped, and nothing to sum gives 0."""
     measures = columns_of_type(table, T.NumericType, exclude=keys)
-    return table.groupBy(*keys).agg(*(zero_if_null(F.sum(named(name))).alias(name) for name in measures))
+    return table.groupBy(*keys).agg(*(zero_if_null(F.sum(quoted(name))).alias(name) for name in measures))
 
 
 def move_to_front(table: DataFrame, first: Sequence[str]) -> DataFrame:
     """Put the given columns first and keep the order of the rest."""
     rest = [name for name in table.columns if name not in first]
-    return table.select(*map(named, [*first, *rest]))
+    return table.select(*map(quoted, [*first, *rest]))
+
+
+def rename_all(table: DataFrame, rename: Callable[[str], str]) -> DataFrame:
+    """Rename all columns at once, so that two may swap their names."""
+    return table.toDF(*map(rename, table.columns))
 
 
 def drop_matching(table: DataFrame, pattern: str) -> DataFrame:

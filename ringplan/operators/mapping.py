@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ringplan.operators.columns import named, require_columns
+from ringplan.operators.columns import quoted, rename_all, require_columns
 
 # The sheet has one row per export column, and no spreadsheet has more columns than this.
 _MAX_ROWS = 16_384
@@ -41,10 +41,10 @@ class ColumnMapping:
         return next((header for header, name in self.new_names.items() if name == new_name), new_name)
 
     def rename(self, table: DataFrame) -> DataFrame:
-        """Rename columns by name, all at once, so that two may swap. Unlisted columns keep their names."""
-        return table.toDF(*(self.new_names.get(name, name) for name in table.columns))
+        """Rename columns by name, not position. Unlisted columns keep their names."""
+        return rename_all(table, lambda name: self.new_names.get(name, name))
 
     def select_active(self, renamed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
         """Keep the active columns in sheet order, then those of `also`. A missing one is an error."""
         require_columns(map(self.raw_header, renamed.columns), map(self.raw_header, self.active), "the exports")
-        return renamed.select(*map(named, dict.fromkeys([*self.active, *also])))
+        return renamed.select(*map(quoted, dict.fromkeys([*self.active, *also])))

@@ -85,8 +85,12 @@ def _per_series(panel: DataFrame, series: Series, kernel: _Kernel, outputs: list
 
     series_keys = [*series.keys, "weekday_no"]
     carried = [name for name in panel.columns if name not in (*series_keys, series.date)]
+    # Smoothing costs far more per byte than adaptive execution assumes, so it isn't left to merge these partitions.
+    spark = panel.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
         with_weekday(panel, series)
+        .repartition(n_tasks, *series_keys)
         .groupBy(*series_keys)
         .agg(F.sort_array(F.collect_list(F.struct(series.date, *carried))).alias("_days"))
         .withColumn("_results", run(F.col("_days")[series.value].cast("array<double>")))

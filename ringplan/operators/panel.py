@@ -9,7 +9,6 @@ from ringplan.functions.dates import days_between
 from ringplan.functions.numbers import null_if_nan
 from ringplan.operators.columns import named
 from ringplan.operators.series import Series
-from ringplan.workspace import materialize
 
 
 def daily_panel(entries: DataFrame, series: Series, since: date | None = None) -> DataFrame:
@@ -42,49 +41,50 @@ def group_last_dates(panel: DataFrame, series: Series) -> DataFrame:
     return panel.groupBy(*series.keys).agg(F.max(series.date).alias("last_date"))
 
 
-def complete_daily_grid(daily: DataFrame, series: Series) -> DataFrame:
+def complete_daily_grid(daily: DataFrame, series: Series, ordered: bool = False) -> DataFrame:
     """Give every group every day of the whole table's span. Added days have `is_added` true and 0 in all measures.
 
-    `daily` has one row per group and day, and its other columns are numeric. Null keys form groups, and rows with a
-    null day stay. There is no join with a calendar: each row unfolds into the days up to its group's next row.
+    `daily` has one row per group and day, its other columns are numeric, and it is read twice. Null keys form groups,
+    and rows with a null day stay. There is no join with a calendar: each row unfolds into the days up to its group's
+    next row. If `ordered`, the result is sorted by group and day with nulls last, without shuffling the added days.
     """
-    daily = materialize(daily, "daily")
     day, window = F.col(series.date), series.by_date()
     start = F.when(F.row_number().over(window) == 1, F.col("_first")).otherwise(day)
-    end = F.coalesce(F.date_sub(F.lead(day).over(window), 1), F.col("_last"))
+    end = F.coalesce(F.date_sub(F.lead(day).over(window), 1), "_last")
     covered = days_between(F.col("_start"), F.col("_end"))
-    is_added = ~F.col("_day").eqNullSafe(day)
+    is_added = ~F.equal_null("_day", day)
     measures = [name for name in daily.columns if name not in series.row_key]
-    return (
-        daily.withColumns({"_first": first_date(daily, series.date), "_last": last_date(daily, series.date)})
+    order = [F.asc_nulls_last(name) for name in series.row_key]
+    grid = (
+        (daily.repartitionByRange(*order[:-1]) if ordered else daily)
+        .withColumns({"_first": first_date(daily, series.date), "_last": last_date(daily, series.date)})
         .withColumns({"_start": start, "_end": end})
         .withColumn("_day", F.explode(F.when(day.isNull(), F.concat(F.array(day), covered)).otherwise(covered)))
-        .select(
-            *series.keys,
-            F.col("_day").alias(series.date),
-            *(F.when(is_added, 0).otherwise(named(name)).alias(name) for name in measures),
-            is_added.alias("is_added"),
-        )
+        .withColumns({name: F.when(is_added, 0).otherwise(named(name)) for name in measures})
+        .withColumns({series.date: F.col("_day"), "is_added": is_added})
+        .drop("_first", "_last", "_start", "_end", "_day")
     )
+    return grid.sortWithinPartitions(*order) if ordered else grid
 
 
-def horizon_days(last_observed: Column, plan_end: date) -> Column:
-    """The days that remain from the last observation to the end of the plan, at least 0."""
-    return F.greatest(F.datediff(F.lit(plan_end), last_observed), F.lit(0))
+def horizon_days(panel: DataFrame, series: Series, plan_end: date) -> Column:
+    """The days that remain from the whole panel's last date to the end of the plan, at least 0."""
+    return F.greatest(F.datediff(F.lit(plan_end), last_date(panel, series.date)), F.lit(0))
 
 
-def future_days(panel: DataFrame, series: Series, plan_end: date) -> DataFrame:
-    """The days to forecast. All groups get the same number, each after its own last date.
+def group_horizons(panel: DataFrame, series: Series, plan_end: date) -> DataFrame:
+    """Each group's last_date, horizon_days and the end_date of its forecast.
 
-    A group that stopped reporting early therefore also ends before `plan_end`.
+    All groups get the same number of days, so one that stopped reporting early also ends before `plan_end`.
     """
-    own_last = F.col("last_date")
-    horizon = horizon_days(last_date(panel, series.date), plan_end)
-    return (
-        group_last_dates(panel, series)
-        .withColumn("_end", F.date_add(own_last, horizon))
-        .select(*series.keys, F.explode(days_between(F.date_add(own_last, 1), F.col("_end"))).alias(series.date))
-    )
+    horizons = group_last_dates(panel, series).withColumn("horizon_days", horizon_days(panel, series, plan_end))
+    return horizons.withColumn("end_date", F.date_add("last_date", "horizon_days"))
+
+
+def future_days(panel: DataFrame, series: Series, plan_end: date) -> DataFrame:
+    """The days to forecast: those of each group's horizon."""
+    days = days_between(F.date_add("last_date", 1), F.col("end_date"))
+    return group_horizons(panel, series, plan_end).select(*series.keys, F.explode(days).alias(series.date))
 
 
 def extend_to_horizon(panel: DataFrame, series: Series, plan_end: date) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringplan.functions.numbers import zero_below, zero_if_null
 from ringplan.operators.adjustments import uplifted
-from ringplan.operators.columns import sum_numeric
+from ringplan.operators.columns import fill_numeric_zero, move_to_front, sum_numeric
 from ringplan.operators.panel import extend_to_horizon, group_last_dates
 from ringplan.operators.prior_years import lag_names, with_prior_years
 from ringplan.plans.voice_volumes import VOICE
@@ -25,24 +25,23 @@ def attach_forecast(panel: DataFrame, forecast: DataFrame, plan: PlanSettings =
     return days.join(planned, VOICE.row_key, "left")
 
 
-def build_report(panel: DataFrame, forecast: DataFrame, plan: PlanSettings = DEFAULT_PLAN) -> DataFrame:
-    """One row per brand and day with volume, adjusted forecast and the prior years' volume. Missing figures are 0.
+def label_brands(days: DataFrame, plan: PlanSettings = DEFAULT_PLAN) -> DataFrame:
+    """Lead with continent, country, brand and channel: each staff group is a brand in the plan's one country."""
+    labels = {name: F.lit(getattr(plan, name)) for name in ("continent", "country", "channel")}
+    labelled = days.withColumnRenamed("staff_group", "brand").withColumns(labels)
+    return move_to_front(labelled, ["continent", "country", "brand", "channel"])
 
-    A staff group is one brand in the plan's one country, so the panel's rows are already the report's totals.
-    """
-    totals = attach_forecast(panel, forecast, plan).withColumns(
-        {"volume": zero_if_null("volume"), "forecast": zero_if_null(adjusted(F.col("forecast"), plan))}
-    )
-    return with_prior_years(totals, VOICE, plan.as_of, plan.years_back).select(
-        F.lit(plan.continent).alias("continent"),
-        F.lit(plan.country).alias("country"),
-        F.col("staff_group").alias("brand"),
-        F.lit(plan.channel).alias("channel"),
-        VOICE.date,
-        "volume",
-        "forecast",
-        *lag_names("volume", plan.years_back, plan.as_of),
-    )
+
+def report_totals(panel: DataFrame, forecast: DataFrame, plan: PlanSettings = DEFAULT_PLAN) -> DataFrame:
+    """Each group's total volume and adjusted forecast per day through the horizon. Missing figures are 0."""
+    attached = attach_forecast(panel, forecast, plan)
+    return fill_numeric_zero(attached.withColumn("forecast", adjusted(F.col("forecast"), plan)))
+
+
+def build_report(panel: DataFrame, forecast: DataFrame, plan: PlanSettings = DEFAULT_PLAN) -> DataFrame:
+    """One row per brand and day with volume, adjusted forecast and the prior years' volume."""
+    totals = report_totals(panel, forecast, plan)
+    return label_brands(with_prior_years(totals, VOICE, plan.as_of, plan.years_back), plan)
 
 
 def publish_report(panel: DataFrame, forecast: DataFrame, folder: str, plan: PlanSettings = DEFAULT_PLAN) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringplan.functions.dates import coerce_date
-from ringplan.functions.numbers import adjusted_offered_calls, null_if_nan, parse_metric, zero_if_null
+from ringplan.functions.numbers import adjusted_offered_calls, parse_metric
 from ringplan.operators.columns import (
     columns_of_type,
+    fill_numeric_zero,
     map_columns,
     move_to_front,
     named,
     require_columns,
-    sort_nulls_last,
     sum_numeric,
 )
 from ringplan.operators.joins import join_matching_nulls
@@ -25,6 +25,7 @@ from ringplan.operators.series import Series
 from ringplan.settings import DEFAULT_PLAN, PlanSettings
 from ringplan.sinks.exports import store_table
 from ringplan.sources.folders import read_folder
+from ringplan.workspace import materialize
 
 CHANNEL = "Voice"
 DAY = "interaction_date"
@@ -59,14 +60,24 @@ def needed_headers(mapping: ColumnMapping) -> list[str]:
     return list(dict.fromkeys([mapping.raw_header(_START), *active_headers(mapping)]))
 
 
+def rename_and_date(exports: DataFrame, mapping: ColumnMapping) -> DataFrame:
+    """The exports under the sheet's names, with interaction_date: the UTC date on which the interval starts."""
+    require_columns(exports.columns, needed_headers(mapping), "the exports")
+    renamed = mapping.rename(exports)
+    return renamed.withColumn(DAY, coerce_date(F.col(_START), renamed.schema[_START].dataType))
+
+
 def pick_columns(exports: DataFrame, mapping: ColumnMapping, keep: Sequence[str] = ()) -> DataFrame:
     """The active columns under their new names, led by queue and interaction_date, then the `keep` columns."""
-    require_columns(exports.columns, needed_headers(mapping), "the exports")
     require_columns(mapping.active, STANDARD_MAPPING.active, "the active rows of the column mapping")
-    renamed = mapping.rename(exports)
-    dated = renamed.withColumn(DAY, coerce_date(F.col(_START), renamed.schema[_START].dataType))
-    kept = dated.withColumns({name: named(mapping.new_names.get(name, name)) for name in keep})
-    return move_to_front(mapping.select_active(kept, also=keep), ["queue", DAY])
+    kept = {name: named(mapping.new_names[name]) for name in keep if name in mapping.new_names}
+    active = mapping.select_active(rename_and_date(exports, mapping).withColumns(kept), also=keep)
+    return with_text_queue(move_to_front(active, ["queue", DAY]))
+
+
+def with_text_queue(table: DataFrame) -> DataFrame:
+    """Make the join key text. A sheet whose queues are all digits may have been read as numbers."""
+    return table.withColumn("queue", F.col("queue").cast("string"))
 
 
 def conform_exports(
@@ -77,16 +88,15 @@ def conform_exports(
     Offered calls are adjusted row by row, since the floor at handled calls gives other results after summing.
     `keep` names raw columns to carry along unchanged.
     """
-    picked = pick_columns(exports, mapping, keep).withColumn("queue", F.col("queue").cast("string"))
     labels = ["queue", *keep]
-    filled = map_columns(picked, T.NumericType, lambda cell: zero_if_null(null_if_nan(cell.cast("double"))), labels)
-    parsed = map_columns(filled, T.StringType, lambda cell: zero_if_null(parse_metric(cell)), labels)
-    return parsed.withColumns({OFFERED: adjusted_offered_calls(*map(F.col, _CALL_COUNTS)), "channel": F.lit(CHANNEL)})
+    parsed = map_columns(pick_columns(exports, mapping, keep), T.StringType, parse_metric, exclude=labels)
+    offered = adjusted_offered_calls(*map(F.col, _CALL_COUNTS))
+    return fill_numeric_zero(parsed, exclude=labels).withColumns({OFFERED: offered, "channel": F.lit(CHANNEL)})
 
 
 def voice_listings(queue_list: DataFrame) -> DataFrame:
     """Each voice queue's hierarchies, and in n_listings how often it is listed under each."""
-    voice = queue_list.where(F.col("channel") == CHANNEL).withColumn("queue", F.col("queue").cast("string"))
+    voice = with_text_queue(queue_list).where(F.col("channel") == CHANNEL)
     return voice.groupBy("queue", *HIERARCHY).agg(F.count("*").alias("n_listings"))
 
 
@@ -113,13 +123,18 @@ def reported(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("continent").isNotNull())
 
 
-def daily_metrics(rows: DataFrame, queue_list: DataFrame) -> DataFrame:
-    """Every metric of the conformed rows for every hierarchy and every day of the overall span.
+def gap_free(totals: DataFrame) -> DataFrame:
+    """Stored hierarchy totals with zeros on all other days of the overall span, ordered by hierarchy and day.
 
-    Unplaced rows are dropped last, so they still widen the span. Percentages are summed like the counts.
+    Unplaced rows are dropped last, so they still widen the span.
     """
-    grid = complete_daily_grid(hierarchy_totals(rows, queue_list).drop("n_rows"), HIERARCHY_DAYS).drop("is_added")
-    return move_to_front(reported(grid), [DAY, *HIERARCHY, OFFERED]).withColumn("channel", F.lit(CHANNEL))
+    grid = reported(complete_daily_grid(totals, HIERARCHY_DAYS, ordered=True)).drop("is_added")
+    return move_to_front(grid, [DAY, *HIERARCHY, OFFERED]).withColumn("channel", F.lit(CHANNEL))
+
+
+def daily_metrics(rows: DataFrame, queue_list: DataFrame) -> DataFrame:
+    """The gap-free table of every metric of the conformed rows. Percentages are summed like the counts."""
+    return gap_free(materialize(hierarchy_totals(rows, queue_list).drop("n_rows"), "totals"))
 
 
 def year_over_year(
@@ -128,22 +143,27 @@ def year_over_year(
     """Each brand's gap-free daily offered calls per country, as volume, beside those of the prior years."""
     brand_days = Series(("continent", "country", "brand"), DAY)
     rows = conform_exports(exports, mapping).select("queue", DAY, F.col(OFFERED).alias("volume"))
-    totals = sum_numeric(place_queues(rows, queue_list), brand_days.row_key).drop("n_rows")
+    totals = materialize(sum_numeric(place_queues(rows, queue_list), brand_days.row_key).drop("n_rows"), "totals")
     grid = reported(complete_daily_grid(totals, brand_days)).where(F.col(DAY).isNotNull()).drop("is_added")
     return with_prior_years(grid, brand_days, plan.as_of, plan.years_back)
 
 
 def run_folder_job(
-    spark: SparkSession, folder: str, mapping_sheet: DataFrame, queue_list: DataFrame, output: str
+    spark: SparkSession,
+    folder: str,
+    mapping_sheet: DataFrame,
+    queue_list: DataFrame,
+    output: str,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Turn a folder of CSV exports into the table of offered calls at `output`, replacing an earlier one."""
     mapping = ColumnMapping.from_sheet(mapping_sheet)
     exports = read_folder(spark, folder, "csv", only=needed_headers(mapping))
     rows = conform_exports(exports, mapping).select("queue", DAY, OFFERED)
-    return store_table(daily_metrics(rows, queue_list).select(*REPORT_COLUMNS), output)
+    return store_table(daily_metrics(rows, queue_list).select(*REPORT_COLUMNS), output, file_format)
 
 
 def run_history_job(exports: DataFrame, mapping_sheet: DataFrame, queue_list: DataFrame, output: str) -> DataFrame:
     """Turn landed export rows into the sorted table of all active metrics at `output`, replacing an earlier one."""
-    daily = daily_metrics(conform_exports(exports, ColumnMapping.from_sheet(mapping_sheet)), queue_list)
-    return store_table(sort_nulls_last(daily, HIERARCHY_DAYS.row_key), output)
+    rows = conform_exports(exports, ColumnMapping.from_sheet(mapping_sheet))
+    return store_table(daily_metrics(rows, queue_list), output)

@@ -3,22 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringplan.functions.dates import days_between
-from ringplan.operators.panel import first_date, last_date
 from ringplan.plans.queue_metrics import (
-    CHANNEL,
     DAY,
-    HIERARCHY,
     HIERARCHY_DAYS,
     OFFERED,
     REPORT_COLUMNS,
     conform_exports,
+    gap_free,
     hierarchy_totals,
-    reported,
 )
-from ringplan.sinks.exports import export_table
-from ringplan.sinks.merge_table import UNDATED, MergeTable, add_up, by_month
-from ringplan.workspace import materialize
+from ringplan.sinks.exports import export_table, store_table
+from ringplan.sinks.merge_table import MergeTable, add_up, by_month
 
 
 class CurrentExports:
@@ -58,9 +53,10 @@ class CurrentExports:
 
 
 class DailyOfferedCalls:
-    """The gap-free table of offered calls per hierarchy and day, equal after each refresh to a full rebuild.
+    """Offered calls per hierarchy and day, equal after each refresh to a full rebuild.
 
-    Unplaced rows are stored too, and left out on reading: their dates count for the span of the whole table.
+    Only the days that had rows are kept between refreshes. Were the idle days stored too, every new hierarchy would
+    rewrite all months. Unplaced rows are kept as well, as their dates count for the span of the whole table.
     """
 
     _SCHEMA = f"continent string, country string, brand string, category string, {DAY} date, {OFFERED} double"
@@ -70,27 +66,9 @@ class DailyOfferedCalls:
 
     def refresh(self, batch_id: str, exports: DataFrame, queue_list: DataFrame) -> None:
         """Add a batch of raw rows to the totals, unless a batch of that id is already in."""
-        if self.table.has_applied(batch_id):
-            return
-        rows = conform_exports(exports).select("queue", DAY, OFFERED)
-        totals = materialize(hierarchy_totals(rows, queue_list).drop("n_rows"), "new-totals")
-        self.table.merge(batch_id, totals.unionByName(self._idle_days(totals)), add_up(HIERARCHY_DAYS.row_key))
+        totals = hierarchy_totals(conform_exports(exports).select("queue", DAY, OFFERED), queue_list)
+        self.table.merge(batch_id, totals.drop("n_rows"), add_up(HIERARCHY_DAYS.row_key))
 
-    def read(self) -> DataFrame:
-        return reported(self.table.read()).withColumn("channel", F.lit(CHANNEL)).select(*REPORT_COLUMNS)
-
-    def _idle_days(self, totals: DataFrame) -> DataFrame:
-        """The zero rows that keep the grid whole: new days for known hierarchies, and all days for new ones."""
-        # The stored grid has no gaps, so its outermost months show its span and every hierarchy.
-        months = [name for name in self.table.partitions() if name != UNDATED]
-        edges = self.table.read([*months[:1], *months[-1:], UNDATED]).withColumn("stored_day", F.col(DAY))
-        known = edges.unionByName(totals, allowMissingColumns=True)
-        first, last, stored_first, stored_last = map(F.col, ("first", "last", "stored_first", "stored_last"))
-        around = F.concat(days_between(first, stored_first - 1), days_between(stored_last + 1, last))
-        days = F.when(stored_first.isNull(), days_between(first, last)).otherwise(around)
-        return (
-            known.groupBy(*HIERARCHY)
-            .agg(F.min("stored_day").alias("stored_first"), F.max("stored_day").alias("stored_last"))
-            .withColumns({"first": first_date(known, DAY), "last": last_date(known, DAY)})
-            .select(*HIERARCHY, F.explode(days).alias(DAY), F.lit(0.0).alias(OFFERED))
-        )
+    def publish(self) -> DataFrame:
+        """Write the gap-free table to `path`/daily, from the stored totals alone, and return it as stored."""
+        return store_table(gap_free(self.table.read()).select(*REPORT_COLUMNS), (self.table.folder / "daily").path)

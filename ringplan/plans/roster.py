@@ -14,26 +14,37 @@ from ringplan.operators.columns import require_columns
 EXCLUDED_ROLES = ("vp", "manager", "director", "sales")
 
 
-def front_line_staff(roster: DataFrame, as_of: date) -> DataFrame:
-    """The rows of active staff who have started by `as_of`, outside the back office, management and sales.
+def serving_staff(roster: DataFrame) -> DataFrame:
+    """Active staff whose whole channel list isn't 'Back Office'. A missing status or channel doesn't pass."""
+    return roster.where((F.col("employment_status") == "Active") & (F.col("channel") != "Back Office"))
+
+
+def without_excluded_roles(roster: DataFrame) -> DataFrame:
+    """Staff outside management and sales. A missing role passes."""
+    return roster.where(~mentions_any(F.col("job_role"), EXCLUDED_ROLES))
+
+
+def with_channels(roster: DataFrame) -> DataFrame:
+    """Add main_channel and second_channel, the untrimmed first two items of the channel list."""
+    channels = F.col("channel")
+    return roster.withColumns({"main_channel": list_item(channels, 0), "second_channel": list_item(channels, 1)})
+
 
-    Adds main_channel and second_channel, the untrimmed first two items of the channel list. Only people whose whole
-    list is 'Back Office' are dropped, and so are those without status, channel or start date; a missing role passes.
-    """
+def front_line_staff(roster: DataFrame, as_of: date) -> DataFrame:
+    """The rows of serving staff in front-line roles who have started by `as_of`, with their channels."""
     require_columns(roster.columns, ["employment_status", "channel", "start_date", "job_role"], "the roster")
-    channel = F.col("channel")
-    return roster.where(
-        (F.col("employment_status") == "Active")
-        & (channel != "Back Office")
-        & (coerce_date(F.col("start_date"), roster.schema["start_date"].dataType) <= as_of)
-        & ~mentions_any(F.col("job_role"), EXCLUDED_ROLES)
-    ).withColumns({"main_channel": list_item(channel, 0), "second_channel": list_item(channel, 1)})
+    started = roster.where(coerce_date(F.col("start_date"), roster.schema["start_date"].dataType) <= as_of)
+    return with_channels(without_excluded_roles(serving_staff(started)))
+
+
+def count_by_role(staff: DataFrame) -> DataFrame:
+    """Rows per main channel and role. Case and spaces matter, and a missing role is a group."""
+    return staff.groupBy(F.col("main_channel").alias("channel"), "job_role").agg(F.count("*").alias("total"))
 
 
 def headcount(roster: DataFrame, as_of: date) -> DataFrame:
     """Front-line staff per main channel and role."""
-    staff = front_line_staff(roster, as_of)
-    return staff.groupBy(F.col("main_channel").alias("channel"), "job_role").agg(F.count("*").alias("total"))
+    return count_by_role(front_line_staff(roster, as_of))
 
 
 def channel_mix(roster: DataFrame, as_of: date) -> DataFrame:

@@ -1,5 +1,7 @@
 """The table of calls per staff group and day, and the sites' workbooks that restate it."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,13 @@ from ringplan.sinks.exports import export_table
 from ringplan.sinks.merge_table import MergeTable, by_month, replace_rows
 from ringplan.sources import workbooks
 from ringplan.sources.drop_folder import DropFolder
-from ringplan.workspace import materialize
+from ringplan.sources.sheets import read_sheet
+from ringplan.sources.tables import VOICE_DAILY_SCHEMA
+from ringplan.workspace import materialize, scratch_path
 
 VOICE = Series(("staff_group",), "call_date", "volume")
 
-_WORKBOOK_HEADERS = ("date", "Staff_group", "volume")
+WORKBOOK_HEADERS = ("date", "Staff_group", "volume")
 
 
 def voice_panel(voice_daily: DataFrame, plan: PlanSettings = DEFAULT_PLAN) -> DataFrame:
@@ -31,7 +35,7 @@ def read_workbooks(folder: DropFolder, files: DataFrame, unreadable_list: str) -
     A date is a serial number or yyyy-mm-dd text; anything else is null. Files that are no workbooks give no rows and
     are written, with the problem, to `unreadable_list`.
     """
-    sheets = materialize(workbooks.read_cells(folder, files, _WORKBOOK_HEADERS), "workbook-cells")
+    sheets = materialize(workbooks.read_cells(folder, files, WORKBOOK_HEADERS), "workbook-cells")
     export_table(sheets.where(F.col("problem").isNotNull()).select("source_file", "problem"), unreadable_list)
     day, group, volume = (trimmed_or_null(F.col("cells")[position]["text"]) for position in range(3))
     call_date = F.when(F.col("cells")[0]["is_number"], serial_date(decimal_number(day))).otherwise(iso_day(day))
@@ -44,6 +48,18 @@ def read_workbooks(folder: DropFolder, files: DataFrame, unreadable_list: str) -
     )
 
 
+def read_volumes(spark: SparkSession, path: str) -> DataFrame:
+    """Volume entries from one workbook, a CSV snapshot or a Parquet table, going by the path's extension."""
+    if not path.endswith(".xlsx"):
+        return read_sheet(spark, path, VOICE_DAILY_SCHEMA)
+    directory, name = posixpath.split(path)
+    folder, problems = DropFolder(spark, directory or "."), scratch_path(spark, "unreadable-workbooks")
+    rows = read_workbooks(folder, spark.createDataFrame([(name, 0)], "source_file string, size bigint"), problems)
+    if unreadable := spark.read.parquet(problems).first():
+        raise ValueError(f"{path} is no readable workbook: {unreadable.problem}")
+    return rows.select(*VOICE.row_key, VOICE.value)
+
+
 class VolumeTable:
     """Daily volumes in which the newest workbook's figure for a group and day replaces any other.
 

@@ -6,11 +6,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringplan.queries import features, folders, models, queues, reports, review, roster, series, streams
+from ringplan.queries import (
+    features,
+    folders,
+    forecast_steps,
+    models,
+    queue_steps,
+    queues,
+    reports,
+    review,
+    roster,
+    series,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (folders, queues, series, features, models, review, reports, roster, streams)
+_MODULES = (folders, queues, series, features, models, review, reports, roster, streams, queue_steps, forecast_steps)
 
 QUERIES: dict[str, Query] = {
     name: member

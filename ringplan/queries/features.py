@@ -20,8 +20,7 @@ def calendar_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "queue_export").select(
         "source_file", "line_no", iso_instant(F.col("start_interval")).alias("start")
     )
-    start = F.col("start")
-    return rows.where(start.isNotNull()).withColumns(calendar.calendar_signature(start)).drop("start")
+    return rows.dropna(subset="start").withColumns(calendar.instant_signature("start")).drop("start")
 
 
 CALENDAR_SIGNATURE_SQL = f"""
@@ -63,7 +62,7 @@ FROM panel LEFT JOIN slots USING (staff_group)"""
 
 def fourier_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sine and cosine waves for weekly, fortnightly, monthly, quarterly and yearly seasonality."""
-    waves = calendar.fourier_terms(F.col(VOICE.date))
+    waves = calendar.fourier_terms(VOICE.date)
     # Nine decimals, without the detour over BigDecimal that round() takes. Adding 0 turns -0.0 into 0.0.
     rounded = {name: F.rint(wave * 1e9) / 1e9 + 0.0 for name, wave in waves.items()}
     return inputs.panel(spark, data_dir).withColumns(rounded)

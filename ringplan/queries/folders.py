@@ -1,11 +1,14 @@
 """Queries that start from the drop folders of CSV exports and workbooks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringplan.operators.columns import rename_all
 from ringplan.plans import queue_audits, queue_metrics
 from ringplan.plans.queue_metrics import DAY, OFFERED
-from ringplan.plans.voice_volumes import VolumeTable, read_workbooks
+from ringplan.plans.voice_volumes import WORKBOOK_HEADERS, VolumeTable, read_workbooks
 from ringplan.queries import inputs
 from ringplan.queries import shared_sql as sql
 from ringplan.sources.folders import read_folder
@@ -51,11 +54,17 @@ files AS (
 scanned AS (SELECT source_file, {_CELLS} FROM records JOIN files USING (source_file) WHERE record_no > 1)"""
 
 
+def _known_headers(table: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """source_file and exactly these headers, null where no file has them. Spark's own lookup would ignore case."""
+    wanted, positions = ["source_file", *headers], {name: f"column_{i}" for i, name in enumerate(table.columns)}
+    absent = F.lit(None).cast("string")
+    return rename_all(table, positions.get).select(*(positions.get(name, absent) for name in wanted)).toDF(*wanted)
+
+
 def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV exports, whatever their columns and dialects, as one table of the known headers and source_file."""
     exports = read_folder(spark, inputs.restored_folder(spark, data_dir, "export_files").path, "csv")
-    absent = {name: F.lit(None).cast("string") for name in EXPORT_HEADERS if name not in exports.columns}
-    return exports.withColumns(absent).select("source_file", *EXPORT_HEADERS)
+    return _known_headers(exports, EXPORT_HEADERS)
 
 
 SCAN_CSV_FOLDER_SQL = f"WITH {_SCANNED} FROM scanned"
@@ -63,8 +72,7 @@ SCAN_CSV_FOLDER_SQL = f"WITH {_SCANNED} FROM scanned"
 
 def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each CSV file contributes, and for which days."""
-    exports = read_folder(spark, inputs.restored_folder(spark, data_dir, "export_files").path, "csv")
-    rows = queue_metrics.pick_columns(exports, queue_metrics.STANDARD_MAPPING, keep=["source_file"])
+    rows = queue_metrics.rename_and_date(scan_csv_folder(spark, data_dir), queue_metrics.STANDARD_MAPPING)
     return rows.groupBy("source_file").agg(
         F.count("*").alias("n_rows"), F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date")
     )
@@ -76,6 +84,15 @@ SELECT source_file, count(*) AS n_rows, min(interaction_date) AS first_date, max
 FROM typed GROUP BY ALL"""
 
 
+def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw export rows, landed or still in the folder, stacked by column name. What one side lacks is null."""
+    landed = read_table(spark, data_dir, "queue_export")
+    return landed.unionByName(scan_csv_folder(spark, data_dir), allowMissingColumns=True)
+
+
+UNION_BY_NAME_SQL = f"WITH {_SCANNED} FROM queue_export UNION ALL BY NAME FROM scanned"
+
+
 def export_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV export's header against the mapping sheet, to catch drift that would turn a metric into zeros."""
     folder = inputs.restored_folder(spark, data_dir, "export_files")
@@ -126,6 +143,12 @@ def scan_xlsx_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_workbooks(folder, folder.files(spark, "xlsx"), scratch_path(spark, "unreadable-workbooks"))
 
 
+def rename_lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbooks' cells as untyped text under the warehouse's names: lower case, and call_date for date."""
+    cells = read_folder(spark, inputs.restored_folder(spark, data_dir, "workbook_files").path, "xlsx")
+    return rename_all(_known_headers(cells, WORKBOOK_HEADERS), str.lower).withColumnRenamed("date", "call_date")
+
+
 def voice_workbook_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily volumes after merging the sites' workbooks, the newest figure for each group and day winning."""
     folder = inputs.restored_folder(spark, data_dir, "workbook_files")

@@ -14,7 +14,7 @@ from ringplan.plans.queue_refresh import CurrentExports, DailyOfferedCalls
 from ringplan.queries import inputs
 from ringplan.queries import shared_sql as sql
 from ringplan.sources.tables import read_table
-from ringplan.workspace import scratch_path
+from ringplan.workspace import materialize, scratch_path
 
 
 def conform_queue_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def complete_daily_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     queue_days = Series(("queue_name",), DAY, OFFERED)
     rows = conform_exports(read_table(spark, data_dir, "queue_export"), keep=queue_days.keys)
     daily = sum_numeric(rows.select(*queue_days.row_key, OFFERED), queue_days.row_key)
-    return panel.complete_daily_grid(daily, queue_days)
+    return panel.complete_daily_grid(materialize(daily, "queue-days"), queue_days)
 
 
 COMPLETE_DAILY_GRID_SQL = f"""
@@ -164,7 +164,7 @@ def queue_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     daily.refresh("before-2025", exports.where(before_january), queue_list)
     daily.refresh("2025-01", exports.where(~before_january & before_february), queue_list)
     daily.refresh("since-2025-02", exports.where(~before_february), queue_list)
-    return daily.read()
+    return daily.publish()
 
 
 QUEUE_DAILY_INCREMENTAL_SQL = f"""

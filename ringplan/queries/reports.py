@@ -14,12 +14,7 @@ from ringplan.sinks.exports import read_versions
 from ringplan.sources.tables import read_table
 from ringplan.workspace import scratch_path
 
-_REPORT = f"""{sql.PANEL}, {sql.EXTENDED}, {sql.PREDICTIONS}, {sql.ATTACHED},
-totals AS (
-    SELECT 'North America' AS continent, 'United States' AS country, staff_group AS brand, 'voice' AS channel,
-        call_date, coalesce(volume, 0) AS volume, coalesce({sql.adjusted("forecast")}, 0) AS forecast
-    FROM attached),
-{sql.lagged("totals", ["brand"], "call_date", 2)}"""
+_REPORT = f"{sql.REPORT_TOTALS}, {sql.lagged('totals', ['brand'], 'call_date', 2)}"
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:

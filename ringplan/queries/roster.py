@@ -56,3 +56,40 @@ def scan_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCAN_LOOKUP_TABLE_SQL = "SELECT * FROM roster"
+
+
+def filter_equality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster rows that pass the status and back-office test."""
+    return roster.serving_staff(read_table(spark, data_dir, "roster"))
+
+
+FILTER_EQUALITY_SQL = "SELECT * FROM roster WHERE employment_status = 'Active' AND channel <> 'Back Office'"
+
+
+def filter_regex_exclude(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster rows that pass the test for management and sales titles, those without a title included."""
+    return roster.without_excluded_roles(read_table(spark, data_dir, "roster"))
+
+
+FILTER_REGEX_EXCLUDE_SQL = """
+SELECT * FROM roster WHERE job_role IS NULL OR NOT regexp_matches(job_role, 'vp|manager|director|sales', 'i')"""
+
+
+def split_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every roster row's channel list beside the main and second channel that are read from it."""
+    return roster.with_channels(read_table(spark, data_dir, "roster").select("employee_id", "channel"))
+
+
+SPLIT_DELIMITED_SQL = """
+SELECT employee_id, channel, string_split(channel, ',')[1] AS main_channel,
+    string_split(channel, ',')[2] AS second_channel
+FROM roster"""
+
+
+def count_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All roster rows per main channel and role: what the headcount is before anyone is left out."""
+    return roster.count_by_role(roster.with_channels(read_table(spark, data_dir, "roster")))
+
+
+COUNT_BY_GROUP_SQL = """
+SELECT string_split(channel, ',')[1] AS channel, job_role, count(*) AS total FROM roster GROUP BY ALL"""

@@ -91,7 +91,7 @@ FROM gaps GROUP BY staff_group"""
 def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's series followed by empty days for the planning horizon."""
     history = inputs.panel(spark, data_dir)
-    horizon = panel.horizon_days(panel.last_date(history, VOICE.date), DEFAULT_PLAN.plan_end)
+    horizon = panel.horizon_days(history, VOICE, DEFAULT_PLAN.plan_end)
     return panel.extend_to_horizon(history, VOICE, DEFAULT_PLAN.plan_end).withColumn("horizon_days", horizon)
 
 

@@ -1,5 +1,15 @@
 """Common table expressions that the queries' SQL statements build on."""
 
+# The metrics that the standard mapping sheet marks active: raw header and new name.
+METRIC_NAMES = {
+    "contacts_incoming": "calls_incoming",
+    "contacts_handled": "calls_handled_inbound",
+    "contacts_abandoned": "calls_abandoned",
+    "contacts_abandoned_30s": "calls_abandoned_30s",
+    "service_level_pct": "service_level",
+    "handle_seconds": "handle_time",
+}
+
 
 def number(text: str) -> str:
     """SQL for the decimal number in a report cell, or null."""
@@ -19,14 +29,8 @@ def typed(source: str) -> str:
     """`typed`: the raw export rows of `source` with their date, metrics and adjusted calls."""
     return f"""
 typed AS (
-    SELECT *, queue_name AS queue,
-        ({utc_timestamp("start_interval")})::DATE AS interaction_date,
-        coalesce({number("contacts_incoming")}, 0) AS calls_incoming,
-        coalesce({number("contacts_handled")}, 0) AS calls_handled_inbound,
-        coalesce({number("contacts_abandoned")}, 0) AS calls_abandoned,
-        coalesce({number("contacts_abandoned_30s")}, 0) AS calls_abandoned_30s,
-        coalesce({number("service_level_pct")}, 0) AS service_level,
-        coalesce({number("handle_seconds")}, 0) AS handle_time,
+    SELECT *, queue_name AS queue, ({utc_timestamp("start_interval")})::DATE AS interaction_date,
+        {", ".join(f"coalesce({number(raw)}, 0) AS {name}" for raw, name in METRIC_NAMES.items())},
         greatest(calls_handled_inbound, calls_incoming - calls_abandoned_30s) AS calls_offered_adjusted
     FROM {source})"""
 
@@ -80,8 +84,8 @@ def _z_score(value: str) -> str:
 
 
 HIERARCHY = "continent, country, brand, category"
-METRICS = "calls_incoming, calls_handled_inbound, calls_abandoned, calls_abandoned_30s, service_level, handle_time"
-_MEASURES = ["calls_offered_adjusted", *METRICS.split(", ")]
+METRICS = ", ".join(METRIC_NAMES.values())
+_MEASURES = ["calls_offered_adjusted", *METRIC_NAMES.values()]
 
 TYPED = typed("queue_export")
 
@@ -140,6 +144,12 @@ attached AS (
     SELECT staff_group, call_date, volume, forecast
     FROM extended LEFT JOIN (FROM ensemble WHERE call_date >= '2025-01-01') USING (staff_group, call_date))"""
 
+REPORT_TOTALS = f"""{PANEL}, {EXTENDED}, {PREDICTIONS}, {ATTACHED},
+totals AS (
+    SELECT 'North America' AS continent, 'United States' AS country, staff_group AS brand, 'voice' AS channel,
+        call_date, coalesce(volume, 0) AS volume, coalesce({adjusted("forecast")}, 0) AS forecast
+    FROM attached)"""
+
 HOLIDAYS = """
 holidays AS (
     SELECT holiday_date, holiday_name, nullif(factor, 'NaN') AS factor

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringplan.filesystem import Location
 from ringplan.functions.dates import SNAPSHOT_DAY, version_name
 from ringplan.operators.columns import move_to_front
-from ringplan.sources.sheets import SHEET_DIALECT
+from ringplan.sources.sheets import SHEET_DIALECT, read_snapshot
 
 _WRITE_OPTIONS = {"parquet": {}, "csv": SHEET_DIALECT}
 
@@ -26,9 +26,11 @@ def export_table(table: DataFrame, path: str, file_format: str = "parquet") -> N
     table.write.save(path, format=file_format, mode="overwrite", **_WRITE_OPTIONS[file_format])
 
 
-def store_table(table: DataFrame, path: str) -> DataFrame:
-    """Export the table as Parquet and return it as stored."""
-    export_table(table, path)
+def store_table(table: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Export the table and return it as stored."""
+    export_table(table, path, file_format)
+    if file_format == "csv":
+        return read_snapshot(table.sparkSession, path, table.schema.toNullable().toDDL())
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -15,12 +15,10 @@ from ringplan.workspace import materialize
 # Takes the stored rows of some partitions and the changes to them, and gives the partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-UNDATED = "undated"
-
 
 def by_month(date_column: str) -> Column:
     """Partitions named yyyy-mm, and one for rows without a date."""
-    return F.coalesce(F.substring(F.col(date_column).cast("string"), 1, 7), F.lit(UNDATED))
+    return F.coalesce(F.substring(F.col(date_column).cast("string"), 1, 7), F.lit("undated"))
 
 
 def add_up(keys: Sequence[str]) -> Combine:
@@ -50,15 +48,10 @@ class MergeTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or the named ones. Read again after every merge."""
-        if self._is_new():
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self._spark.range(0).select(*nulls).limit(0)
-        rows = self._spark.read.schema(f"{self._schema.toDDL()}, part string").parquet(self._rows.path)
-        return (rows if partitions is None else rows.where(F.col("part").isin(list(partitions)))).drop("part")
-
-    def partitions(self) -> list[str]:
-        """The names of the stored partitions, in order."""
-        return sorted(name.removeprefix("part=") for name in self._rows.names() if name.startswith("part="))
+        folders = [self._rows] if partitions is None else [self._rows / f"part={name}" for name in partitions]
+        paths = [] if self._is_new() else [folder.path for folder in folders if folder.exists()]
+        rows = self._spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
+        return rows if paths else rows.limit(0)
 
     def applied_batches(self) -> list[str]:
         return sorted(self._applied.names())

@@ -35,3 +35,11 @@ def materialize(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()
     path = scratch_path(spark, purpose)
     table.write.partitionBy(list(partition_by)).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Compute `table` once, into the shared folder, keeping its partitions and the order of rows within them."""
+    context, folder = table.sparkSession.sparkContext, shared_folder(table.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return table.checkpoint()
