@@ -1,14 +1,21 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
-from datetime import date
+import random
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ringplan.sources.tables import COLUMN_MAPPING_SCHEMA, QUEUE_EXPORT_SCHEMA, QUEUE_LIST_SCHEMA, VOICE_DAILY_SCHEMA
 
 day = date.fromisoformat
 
@@ -27,6 +34,78 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def frame(schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small DataFrame from tuples."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+    return SparkSession.active().createDataFrame(table, struct)
+
+
+def days(first: str, last: str) -> list[date]:
+    return [day(first) + timedelta(offset) for offset in range((day(last) - day(first)).days + 1)]
+
+
+def volumes(rows: Iterable[Sequence]) -> DataFrame:
+    return frame(VOICE_DAILY_SCHEMA, rows)
+
+
+def weekly(group: str, values: Iterable[float | None], first: str = "2022-01-03") -> list[tuple]:
+    """Volume rows of one group, a week apart."""
+    return [(group, day(first) + timedelta(weeks=week), value) for week, value in enumerate(values)]
+
+
+def seasonal_volumes(levels: dict[str, float], first: str = "2022-01-01", last: str = "2025-02-14") -> list[tuple]:
+    """Daily volume rows with a weekly and a yearly pattern, mild growth and seeded noise."""
+    rows = []
+    for group, level in levels.items():
+        noise = random.Random(group)
+        for number, today in enumerate(days(first, last)):
+            weekday = (1.3, 1.2, 1.1, 1.1, 1.0, 0.6, 0.3)[today.weekday()]
+            season = 1 + 0.2 * math.sin(math.tau * today.timetuple().tm_yday / 365)
+            rows.append((group, today, level * weekday * season * (1 + number / 5000) * noise.gauss(1, 0.04)))
+    return rows
+
+
+def export_row(queue, start, incoming="1", handled="0", quick_abandons=None, **others) -> dict:
+    """A raw export row. Rows that don't set their own file and line get distinct ones from `exports`."""
+    return {
+        "queue_name": queue,
+        "start_interval": start,
+        "contacts_incoming": incoming,
+        "contacts_handled": handled,
+        "contacts_abandoned_30s": quick_abandons,
+        **others,
+    }
+
+
+def exports(rows: Iterable[dict]) -> DataFrame:
+    names = StructType.fromDDL(QUEUE_EXPORT_SCHEMA).names
+    loader = {"site_id": 1, "source_file": "a.csv", "delivered_at": datetime(2025, 1, 10)}
+    filled = (loader | {"line_no": number} | row for number, row in enumerate(rows, start=2))
+    return frame(QUEUE_EXPORT_SCHEMA, ([row.get(name) for name in names] for row in filled))
+
+
+def queue_list(rows: Iterable[Sequence]) -> DataFrame:
+    """A queue list from (queue, channel, continent, brand, category); all rows are in one country."""
+    return frame(QUEUE_LIST_SCHEMA, ((*row[:3], "Portugal", *row[3:], None) for row in rows))
+
+
+MAPPING_ROWS = (
+    ("start_interval", "startinterval", "No"),
+    ("service_level_pct", "service_level", "Yes"),
+    ("contacts_incoming", "calls_incoming", "Yes"),
+    ("queue_name", "queue", "Yes"),
+    ("contacts_handled", "calls_handled_inbound", "Yes"),
+    ("contacts_abandoned_30s", "calls_abandoned_30s", "Yes"),
+    ("occupancy_pct", "occupancy", "yes"),
+    ("interaction_date", "interaction_date", "Yes"),
+)
+
+
+def mapping_sheet(rows: Iterable[Sequence] = MAPPING_ROWS) -> DataFrame:
+    return frame(COLUMN_MAPPING_SCHEMA, [(*row, number) for number, row in enumerate(rows, start=2)][::-1])
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
@@ -56,3 +135,30 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     found = actual.toArrow()
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(found, rows_of(expected))
+
+
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(overrides: dict[str, str]) -> Iterator[None]:
+    """Change session settings that are otherwise at their defaults, for the length of a block."""
+    conf = SparkSession.active().conf
+    for name, value in overrides.items():
+        conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in overrides:
+            conf.unset(name)
+
+
+class Stop(Exception):
+    """Stands in for the process being killed."""
+
+
+def stop(*_args, **_kwargs):
+    raise Stop
