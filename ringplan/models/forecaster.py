@@ -23,6 +23,9 @@ from ringplan.workspace import checkpoint
 _LOG = logging.getLogger(__name__)
 _Result = TypeVar("_Result")
 
+# How the folder of a saved member begins.
+_ID = "model_id="
+
 # A tree fit makes one pass per level and tree. Tasks should have enough rows to be worth starting, and no more than
 # fit in memory.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 50_000, 2_000_000
@@ -110,31 +113,37 @@ class ModelSet:
 
     members: dict[int, Forecaster]
 
+    def __post_init__(self) -> None:
+        if not self.members:
+            raise ValueError("A model set needs at least one model.")
+
     @classmethod
-    def fit(cls, history: DataFrame, series: Series, learners: Sequence[Learner], first_id: int = 1) -> "ModelSet":
-        return cls(dict(enumerate(fit_forecasters(history, series, learners), start=first_id)))
+    def fit(cls, history: DataFrame, series: Series, learners: Sequence[Learner]) -> "ModelSet":
+        """Fit the learners, numbered from 1."""
+        return cls(dict(enumerate(fit_forecasters(history, series, learners), start=1)))
 
     @classmethod
     def fit_and_save(cls, history: DataFrame, series: Series, learners: Sequence[Learner], path: str) -> None:
         """Fit and save the learners, numbered from 1, but for those that an earlier run has saved to `path`."""
-        spark = history.sparkSession
-        folders = (Location(spark, path) / f"model_id={number + 1}" for number in range(len(learners)))
-        missing = {folder: learner for folder, learner in zip(folders, learners) if not Forecaster.is_saved(folder)}
+        root = Location(history.sparkSession, path)
+        numbered = enumerate(learners, start=1)
+        missing = {number: learner for number, learner in numbered if not Forecaster.is_saved(root / f"{_ID}{number}")}
         if missing:
-            fitted = fit_forecasters(history, series, list(missing.values()))
-            side_by_side(spark, (partial(forecaster.save, folder) for forecaster, folder in zip(fitted, missing)))
+            cls(dict(zip(missing, fit_forecasters(history, series, list(missing.values()))))).save(path)
+
+    def save(self, path: str) -> None:
+        """Save each member, with its fitted features, to a folder of its own under `path`."""
+        spark = next(iter(self.members.values())).features.encoding.groups.sparkSession
+        root = Location(spark, path)
+        side_by_side(spark, (partial(member.save, root / f"{_ID}{number}") for number, member in self.members.items()))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ModelSet":
         root = Location(spark, path)
-        ids = sorted(int(name.removeprefix("model_id=")) for name in root.names() if name.startswith("model_id="))
-        loads = (partial(Forecaster.load, spark, root / f"model_id={number}") for number in ids)
+        ids = sorted(int(name.removeprefix(_ID)) for name in root.names() if name.startswith(_ID))
+        loads = (partial(Forecaster.load, spark, root / f"{_ID}{number}") for number in ids)
         return cls(dict(zip(ids, side_by_side(spark, loads))))
 
-    def __post_init__(self) -> None:
-        if not self.members:
-            raise ValueError("A model set needs at least one model.")
-
     def without(self, ids: Collection[int]) -> "ModelSet":
         """The set with some models left out. The others keep their numbers."""
         if unknown := set(ids) - set(self.members):

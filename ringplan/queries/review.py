@@ -149,11 +149,13 @@ def holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOLIDAY_EFFECTS_SQL = f"""
-WITH {sql.PANEL}, {sql.HOLIDAYS}
-SELECT holiday_date, count(*) AS n_groups, sum(p.volume) AS volume, sum((a.volume + b.volume) / 2) AS usual_volume,
-    sum(p.volume) / nullif(usual_volume, 0) AS observed_factor, listed_factor
+WITH {sql.PANEL}, {sql.HOLIDAYS},
+compared AS (
+    SELECT *, (max(volume) OVER (w RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY PRECEDING)
+        + max(volume) OVER (w RANGE BETWEEN INTERVAL 7 DAY FOLLOWING AND INTERVAL 7 DAY FOLLOWING)) / 2 AS usual
+    FROM panel WINDOW w AS (PARTITION BY staff_group ORDER BY call_date))
+SELECT holiday_date, count(*) AS n_groups, sum(volume) AS volume, sum(usual) AS usual_volume,
+    sum(volume) / nullif(usual_volume, 0) AS observed_factor, listed_factor
 FROM (SELECT holiday_date, avg(factor) AS listed_factor FROM holidays GROUP BY ALL)
-JOIN panel p ON p.call_date = holiday_date
-JOIN panel a ON a.staff_group = p.staff_group AND a.call_date = holiday_date - 7
-JOIN panel b ON b.staff_group = p.staff_group AND b.call_date = holiday_date + 7
-WHERE p.volume + a.volume + b.volume IS NOT NULL GROUP BY holiday_date, listed_factor"""
+JOIN compared ON call_date = holiday_date
+WHERE volume + usual IS NOT NULL GROUP BY holiday_date, listed_factor"""

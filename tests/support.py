@@ -111,15 +111,18 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def _is_number(cell: object) -> bool:
+    return isinstance(cell, float) and not math.isnan(cell)
+
+
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(cell) for cell in row if not isinstance(cell, float)]
-    return exact, [round(cell, 5) for cell in row if isinstance(cell, float)]
+    return [repr(cell) for cell in row if not _is_number(cell)], [round(cell, 5) for cell in row if _is_number(cell)]
 
 
 def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
+    if _is_number(left) and _is_number(right):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=2e-9)
-    return left == right and type(left) is type(right)
+    return repr(left) == repr(right)
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
