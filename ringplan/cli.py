@@ -84,7 +84,9 @@ def upsert_exports(spark: SparkSession, exports: str, table: str, batch: str) ->
     CurrentExports(spark, table).merge(batch, spark.read.parquet(exports))
 
 
-def ingest_exports(spark: SparkSession, folder: str, mapping: str, table: str, poll_seconds: float | None = None) -> None:
+def ingest_exports(
+    spark: SparkSession, folder: str, mapping: str, table: str, poll_seconds: float | None = None
+) -> None:
     """Append the typed rows of a drop folder's new CSV exports to a table."""
     sheet = read_sheet(spark, mapping, COLUMN_MAPPING_SCHEMA)
     ingest = ExportIngest(spark, folder, ColumnMapping.from_sheet(sheet), table)

@@ -9,28 +9,35 @@ from pyspark.sql import functions as F
 
 from ringplan.filesystem import Location
 from ringplan.functions.calendar import date_signature
+from ringplan.models.group_encoding import GROUP_PREDICTORS, GroupEncoding
 from ringplan.operators.columns import drop_matching
 from ringplan.operators.joins import join_matching_nulls
 from ringplan.operators.numbering import number_in_order
 from ringplan.operators.series import Series
 from ringplan.sinks.exports import export_table
-from ringplan.workspace import materialize
 
 # The ISO and zero-based features repeat others, and the clock features are constant on daily data.
 REDUNDANT_FEATURES = r"^date_(.+_iso|.+_xts|hour|hour12|minute|second|am_pm)$"
 
 TIME_PREDICTORS = ("date_index_num", "date_year", "index_x_year")
-CYCLE_PREDICTORS = tuple(
-    f"date_{name}"
-    for name in "half quarter month day wday mday qday yday mweek week week2 week3 week4 mday7".split()
+CYCLE_PREDICTORS = (
+    "date_half",
+    "date_quarter",
+    "date_month",
+    "date_day",
+    "date_wday",
+    "date_mday",
+    "date_qday",
+    "date_yday",
+    "date_mweek",
+    "date_week",
+    "date_week2",
+    "date_week3",
+    "date_week4",
+    "date_mday7",
 )
-GROUP_PREDICTORS = ("group_level", "group_drift", "group_weekday", "group_month", "group_profile")
 
 _MONTHS, _WEEKDAYS = 12, 7
-# A group without any call for this many days at the start or end of its training rows was closed then.
-_CLOSED_AFTER_DAYS = 28
-# Growth is pulled towards none as if by this spread of days, in days squared: that of ten days a year from the middle.
-_GROWTH_PRIOR = 10 * 365**2
 
 
 def with_calendar_features(rows: DataFrame, date_column: str) -> DataFrame:
@@ -113,118 +120,6 @@ class IndicatorSlots:
         )
 
 
-def _listed(template: str, count: int) -> str:
-    """SQL for an array that has the template once for each {i} from 1 to `count`."""
-    return f"array({', '.join(template.format(i=i) for i in range(1, count + 1))})"
-
-
-@dataclass(frozen=True)
-class GroupEncoding:
-    """Describes each group by how its target behaved in training, in the same few predictors for any number of groups.
-
-    group_level is the target's mean on the days that had calls. Relative to that, group_weekday and group_month are
-    its mean on the row's weekday and month, group_drift is its steady growth, held level outside the training days,
-    and group_profile is the product of the three. What a group's history doesn't tell comes from the average group.
-
-    group_scale turns a relative prediction into calls. It is the level, but 0 where training shows that the group had
-    not yet opened or had closed: before or after a long run of zeros at either end.
-    """
-
-    series: Series
-    groups: DataFrame
-    overall: Mapping[str, float | Sequence[float | None] | None]
-
-    @classmethod
-    def fit(cls, training: DataFrame, series: Series) -> "GroupEncoding":
-        days = training.select(
-            *series.keys,
-            F.abs(series.value).alias("calls"),
-            F.unix_date(series.date).alias("day"),
-            F.month(series.date).alias("month"),
-            F.dayofweek(series.date).alias("weekday"),
-        ).withColumn("busy_day", F.expr("if(calls > 0, day, NULL)"))
-        per_cell = (
-            "count(*) AS n_days",
-            "count(busy_day) AS n_busy",
-            "sum(calls) AS calls",
-            "sum(busy_day) AS day_sum",
-            "regr_sxy(calls, busy_day) AS co_spread",
-            "regr_sxx(calls, busy_day) AS day_spread",
-            "min(day) AS first_day",
-            "max(day) AS last_day",
-            "min(busy_day) AS first_busy",
-            "max(busy_day) AS last_busy",
-        )
-        on_weekday, in_month = "FILTER (WHERE weekday = {i})", "FILTER (WHERE month = {i})"
-        per_group = (
-            "sum(n_days) AS n_days",
-            "coalesce(try_divide(sum(calls), sum(n_busy)), 0) AS level",
-            # Growth compares only days of the same month and weekday, so that no season passes for it.
-            f"try_divide(sum(co_spread) * sum(n_busy), (sum(day_spread) + {_GROWTH_PRIOR}) * sum(calls)) AS growth",
-            "try_divide(sum(day_sum), sum(n_busy)) AS middle",
-            f"{_listed(f'try_divide(sum(calls) {in_month}, sum(n_busy) {in_month})', _MONTHS)} AS month_means",
-            f"{_listed(f'try_divide(sum(day_sum) {in_month}, sum(n_busy) {in_month})', _MONTHS)} AS month_middles",
-            f"{_listed(f'sum(calls) {on_weekday} / sum(n_days) {on_weekday}', _WEEKDAYS)} AS weekday_means",
-            f"array_max({_listed(f'sum(n_busy) {on_weekday} / sum(n_days) {on_weekday}', _WEEKDAYS)}) AS open_share",
-            "min(first_busy) AS first_busy",
-            "max(last_busy) AS last_busy",
-            f"min(first_busy) - min(first_day) >= {_CLOSED_AFTER_DAYS} AS opened_late",
-            f"max(last_day) - max(last_busy) >= {_CLOSED_AFTER_DAYS} AS has_closed",
-        )
-        shares = {
-            "months": "zip_with(month_means, month_middles, (mean, at) -> mean / level / exp(growth * (at - middle)))",
-            "weekdays": "transform(weekday_means, mean -> try_divide(mean, level * open_share))",
-        }
-        groups = (
-            days.groupBy(*series.keys, "month", "weekday")
-            .agg(*map(F.expr, per_cell))
-            .groupBy(*series.keys)
-            .agg(*map(F.expr, per_group))
-            .withColumns({name: F.expr(share) for name, share in shares.items()})
-            .drop("month_means", "month_middles", "weekday_means", "open_share")
-        )
-        groups = materialize(groups, "group-encoding")
-        overall = groups.selectExpr(
-            "sum(n_days) AS n_days",
-            "avg(level) AS level",
-            "min(first_busy) AS first_busy",
-            "max(last_busy) AS last_busy",
-            f"{_listed('avg(element_at(months, {i}))', _MONTHS)} AS months",
-            f"{_listed('avg(element_at(weekdays, {i}))', _WEEKDAYS)} AS weekdays",
-        )
-        return cls(series, groups, overall.first().asDict())
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        keys, date = self.series.keys, f"`{self.series.date}`"
-        day = f"unix_date({date})"
-
-        def share(name: str, position: str) -> Column:
-            usual = ", ".join(f"{1.0 if value is None else value!r}D" for value in self.overall[name])
-            return F.expr(f"coalesce(element_at(_g.{name}, {position}), element_at(array({usual}), {position}))")
-
-        held = f"least(greatest({day}, _g.first_busy), _g.last_busy)"
-        is_closed = f"_g.opened_late AND {day} < _g.first_busy OR _g.has_closed AND {day} > _g.last_busy"
-        packed = self.groups.select(*keys, F.struct(*self.groups.drop(*keys).columns).alias("_g"))
-        return (
-            join_matching_nulls(rows, packed, keys)
-            .withColumns(
-                {
-                    "group_level": F.coalesce("_g.level", F.lit(self.overall["level"] or 0.0)),
-                    "group_drift": F.expr(f"coalesce(exp(_g.growth * ({held} - _g.middle)), 1)"),
-                    "group_weekday": share("weekdays", f"dayofweek({date})"),
-                    "group_month": share("months", f"month({date})"),
-                }
-            )
-            .withColumns(
-                {
-                    "group_profile": F.expr("group_drift * group_weekday * group_month"),
-                    "group_scale": F.expr(f"if({is_closed}, 0, group_level)"),
-                }
-            )
-            .drop("_g")
-        )
-
-
 @dataclass(frozen=True)
 class FeatureSet:
     """All fitted predictors of a model."""

@@ -28,7 +28,7 @@ _ID = "model_id="
 
 # A tree fit makes one pass per level and tree. Tasks should have enough rows to be worth starting, and no more than
 # fit in memory.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 50_000, 2_000_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 2_000_000
 
 
 def side_by_side(spark: SparkSession, fits: Iterable[Callable[[], _Result]]) -> list[_Result]:
@@ -155,7 +155,7 @@ class ModelSet:
         return self._predict_all(rows).select(*rows.columns, self._mean().alias("prediction"))
 
     def predict_each(self, rows: DataFrame, ensemble_id: int | None = None) -> DataFrame:
-        """Each row once per member, with model_id, model_desc and prediction; with `ensemble_id`, once more for their mean."""
+        """Each row with each member's model_id, model_desc and prediction. `ensemble_id` adds their mean."""
         models = [(number, member.learner.name, F.col(f"_model_{number}")) for number, member in self.members.items()]
         if ensemble_id is not None:
             models.append((ensemble_id, "ensemble", self._mean()))

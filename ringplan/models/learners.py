@@ -110,7 +110,8 @@ class TrendSeasonal(Learner):
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
         terms = self._trend_terms(features) | self._waves(features)
-        others = [*CYCLE_PREDICTORS, "group_weekday", "group_month", "group_profile", *features.calendar.extra_predictors]
+        patterns = ["group_weekday", "group_month", "group_profile"]
+        others = [*CYCLE_PREDICTORS, *patterns, *features.calendar.extra_predictors]
         # The normal equations need one pass over the rows. Unscaled, the penalty bears mostly on changes of slope.
         ridge = LinearRegression(solver="normal", regParam=self.penalty, standardization=False)
         columns = [*terms, *(others if self.regressors else ())]
@@ -213,7 +214,10 @@ class RadialKernel(Learner):
             heights = np.cos(points.flatten().to_numpy().reshape(-1, n_inputs) @ directions + phases)
             return pa.ListArray.from_arrays(np.arange(len(points) + 1) * n_waves, heights.ravel())
 
-        return rows.withColumn("waves", array_to_vector(waves(vector_to_array(F.col("standardized")))))
+        # Told the size, MLlib doesn't compute a first partition on its own just to find it out.
+        sized = {"ml_attr": {"num_attrs": n_waves}}
+        vectors = array_to_vector(waves(vector_to_array(F.col("standardized"))))
+        return rows.withColumn("waves", vectors).withMetadata("waves", sized)
 
 
 LEARNERS = {

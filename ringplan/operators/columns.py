@@ -54,6 +54,14 @@ def sum_numeric(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.groupBy(*keys).agg(*(zero_if_null(F.sum(quoted(name))).alias(name) for name in measures))
 
 
+def where_parsed(table: DataFrame, name: str) -> DataFrame:
+    """The rows in which a freshly parsed column isn't null.
+
+    A plain filter is pushed below the parsing and so parses every row twice. It can't pass a generator.
+    """
+    return table.withColumn(name, F.explode(F.array(name))).where(F.isnotnull(name))
+
+
 def move_to_front(table: DataFrame, first: Sequence[str]) -> DataFrame:
     """Put the given columns first and keep the order of the rest."""
     rest = [name for name in table.columns if name not in first]

@@ -16,7 +16,8 @@ def number_in_order(distinct_rows: DataFrame, order: Sequence[str], output: str)
     Rows are cut into ranges and numbered within each. Only the ranges' sizes, one per partition, are collected.
     """
     # The ranges come from a sample, so they are fixed on disk before being both counted and numbered.
-    ranges = materialize(distinct_rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    cut = distinct_rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(cut, "ranges")
     sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
     *starts, total = accumulate(sizes.values(), initial=0)
     offsets = pa.table({"_range": pa.array(list(sizes), pa.int32()), "_start": pa.array(starts, pa.int64())})

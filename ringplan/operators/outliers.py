@@ -1,11 +1,10 @@
 """Outlier cleaning and seasonal decomposition of every group's weekday series.
 
 A series is one group's rows of one weekday, so it has one value per week and a season of seven rows is seven weeks.
-Spark packs each series into an array, whose length the calendar bounds; tasks then smooth thousands at once.
+Spark packs each series into an array, whose length the calendar bounds; tasks then smooth many at once.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from ringplan.operators import smoothing
-from ringplan.operators.series import Series, with_weekday, with_weekday_average
+from ringplan.operators.series import Series, with_weekday
 
 _PASSES = 2
 # An outlier's residual lies more than this many interquartile ranges outside the quartiles.
@@ -23,6 +22,10 @@ _FENCE = 3
 # The season is taken out before looking for outliers if its strength is at least this.
 _STRONG_SEASON = 0.6
 
+# Series are padded to a multiple of this length, and smoothed in blocks small enough for the processor's cache.
+_WIDTH_STEP = 56
+_BLOCK_CELLS = 2**15
+
 # Takes a matrix of series and a mask of the places that aren't padding; gives one matrix per output column.
 _Kernel = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
@@ -33,7 +36,7 @@ def _telling(values: np.ndarray) -> np.ndarray:
     return ~np.isnan(values) & (busy[:, :-2] | busy[:, 1:-1] | busy[:, 2:])
 
 
-def _clean(values: np.ndarray, present: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
+def _clean(values: np.ndarray, present: np.ndarray, period: int) -> tuple[np.ndarray, ...]:
     telling, flagged = _telling(values), np.zeros_like(present)
     clean = np.where(present, smoothing.interpolate(values), np.nan)
     min_spread = smoothing.least_noise(values)
@@ -51,7 +54,7 @@ def _clean(values: np.ndarray, present: np.ndarray, period: int) -> tuple[np.nda
         estimate = smoothing.interpolate(kept - season) + season
         estimate = estimate.clip(smoothing.quantile(kept, 0), smoothing.quantile(kept, 1))
         clean = np.where(present & np.isnan(kept), estimate, kept)
-    return clean, flagged
+    return clean, flagged, smoothing.centred_mean(clean)
 
 
 def _components(values: np.ndarray, present: np.ndarray, period: int) -> tuple[np.ndarray, ...]:
@@ -64,22 +67,29 @@ def _components(values: np.ndarray, present: np.ndarray, period: int) -> tuple[n
     return level + trend, season, values - level - trend - season, strength
 
 
+def _run_on_lists(kernel: _Kernel, lengths: np.ndarray, values: np.ndarray, n_outputs: int) -> np.ndarray:
+    """Run a kernel on series that lie end to end in `values`, a block of similarly long ones at a time."""
+    starts, results = np.cumsum(lengths) - lengths, np.empty((n_outputs, len(values)))
+    # A series' padding depends on its own length alone, so that not even rounding changes with its neighbours.
+    widths = _WIDTH_STEP * np.ceil(lengths / _WIDTH_STEP).astype(int)
+    for width in np.unique(widths):
+        alike = np.flatnonzero(widths == width)
+        for block in np.array_split(alike, min(len(alike), 1 + len(alike) * width // _BLOCK_CELLS)):
+            present = np.arange(width) < lengths[block, None]
+            places = (starts[block, None] + np.arange(width))[present]
+            matrix = np.full(present.shape, np.nan)
+            matrix[present] = values[places]
+            results[:, places] = [output[present] for output in kernel(matrix, present)]
+    return results
+
+
 def _per_series(panel: DataFrame, series: Series, kernel: _Kernel, outputs: list[str]) -> DataFrame:
     """Add weekday_no and the kernel's outputs, as doubles with null for NaN, to every row of the panel."""
 
     @F.arrow_udf(ArrayType(StructType([StructField(name, DoubleType()) for name in outputs])))
     def run(packed: pa.Array) -> pa.Array:
         lengths = packed.value_lengths().to_numpy()
-        values = packed.flatten().to_numpy(zero_copy_only=False)
-        results = np.empty((len(outputs), len(values)))
-        # A series' padding depends on its own length alone, so its result doesn't change with its neighbours.
-        widths = 8 * np.ceil(1.5 ** np.ceil(np.log(np.maximum(lengths / 8, 1)) / np.log(1.5))).astype(int)
-        for width in np.unique(widths):
-            present = np.arange(width) < lengths[widths == width, None]
-            places = np.repeat(widths == width, lengths)
-            matrix = np.full(present.shape, np.nan)
-            matrix[present] = values[places]
-            results[:, places] = [output[present] for output in kernel(matrix, present)]
+        results = _run_on_lists(kernel, lengths, packed.flatten().to_numpy(zero_copy_only=False), len(outputs))
         rows = pa.StructArray.from_arrays([pa.array(column, from_pandas=True) for column in results], outputs)
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), rows)
 
@@ -104,30 +114,25 @@ def _check_period(period: int) -> None:
         raise ValueError(f"A season must span at least 2 rows, not {period}.")
 
 
-def clean_outliers(panel: DataFrame, series: Series, period: int = 7) -> DataFrame:
-    """Add is_outlier, and clean_volume: the value with outliers and nulls interpolated from the kept ones.
+def clean_and_smooth(panel: DataFrame, series: Series, period: int = 7) -> DataFrame:
+    """Add clean_volume, is_outlier and weekday_avg, which is what the models are fitted to.
 
     An outlier lies far from a smooth trend, and from the season of `period` rows where that is strong. Nulls and
-    constant series are never flagged, and clean_volume is null only where a whole series is.
+    constant series are never flagged. clean_volume is the value with outliers and nulls interpolated from the kept
+    ones, and null only where a whole series is.
+
+    weekday_avg is the mean of clean_volume over the series' previous, current and next row. It draws on the following
+    week, so a hold-out that is cut afterwards is a little easier than the real future.
     """
     _check_period(period)
-    cleaned = _per_series(panel, series, partial(_clean, period=period), ["clean_volume", "is_outlier"])
+    cleaned = _per_series(panel, series, partial(_clean, period=period), ["clean_volume", "is_outlier", "weekday_avg"])
     return cleaned.withColumn("is_outlier", F.col("is_outlier") == 1)
 
 
-def clean_and_smooth(panel: DataFrame, series: Series) -> DataFrame:
-    """`clean_outliers`, followed by weekday_avg over clean_volume: what the models are fitted to.
-
-    The average is centred, so a day's result draws on the following week. A hold-out that is cut afterwards is
-    therefore a little easier than the real future.
-    """
-    return with_weekday_average(clean_outliers(panel, series), replace(series, value="clean_volume"))
-
-
 def decompose(panel: DataFrame, series: Series, period: int = 7) -> DataFrame:
     """Add trend, seasonal and remainder, which sum to the value, and the series' seasonal_strength and is_seasonal.
 
-    is_seasonal tells whether the first pass of `clean_outliers` takes the season out.
+    is_seasonal tells whether the first pass of `clean_and_smooth` takes the season out.
     """
     _check_period(period)
     outputs = ["trend", "seasonal", "remainder", "seasonal_strength"]

@@ -34,8 +34,8 @@ class Series:
 
 
 def with_weekday(panel: DataFrame, series: Series) -> DataFrame:
-    """Add weekday_no (1 is Sunday). One that is already there stays, and with it any partitioning by it."""
-    return panel if "weekday_no" in panel.columns else panel.withColumn("weekday_no", F.dayofweek(series.date))
+    """Add weekday_no, where 1 is Sunday."""
+    return panel.withColumn("weekday_no", F.dayofweek(series.date))
 
 
 def with_weekday_average(panel: DataFrame, series: Series) -> DataFrame:

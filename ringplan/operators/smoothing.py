@@ -50,6 +50,12 @@ def _window_sum(values: np.ndarray, kernel: np.ndarray, step: int = 1) -> np.nda
     return sum(weight * padded[:, tap * step : tap * step + width] for tap, weight in enumerate(kernel))
 
 
+def centred_mean(values: np.ndarray) -> np.ndarray:
+    """The mean of the known ones among each value and its two neighbours."""
+    three = np.ones(3)
+    return _divide(_window_sum(np.nan_to_num(values), three), _window_sum(~np.isnan(values), three), np.nan)
+
+
 def _tricube(reach: int) -> np.ndarray:
     return (1 - np.abs(np.arange(-reach, reach + 1) / (reach + 1)) ** 3) ** 3
 

@@ -149,7 +149,7 @@ def revisions(model_forecasts: DataFrame) -> DataFrame:
         .withColumns({f"previous_{name}": F.lag(name).over(same_day) for name in ("run_no", "run_date", "forecast")})
         .where(F.col("previous_run_no") == F.col("run_no") - 1)
         .groupBy("run_date", "previous_run_date", "staff_group", month_start(VOICE.date).alias("month_start"))
-        .agg(F.count("*").alias("n_days"), F.sum("forecast").alias("forecast"), F.sum(before).alias("previous_forecast"))
+        .agg(F.count("*").alias("n_days"), *(F.sum(name).alias(name) for name in ("forecast", "previous_forecast")))
         .withColumn("revision_ratio", F.when(before >= _LEAST_COMPARABLE, F.col("forecast") / before))
     )
 

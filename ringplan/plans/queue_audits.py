@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringplan.functions.dates import month_start
 from ringplan.functions.numbers import decimal_number, metric_text, zero_if_null
-from ringplan.operators.columns import named, require_columns
+from ringplan.operators.columns import named, where_parsed
 from ringplan.operators.joins import join_matching_nulls
 from ringplan.operators.mapping import ColumnMapping
 from ringplan.plans.queue_metrics import (
@@ -30,12 +30,13 @@ _DISTINCT_PRECISION = 14
 
 
 def audit_headers(spark: SparkSession, path: str, mapping: ColumnMapping) -> DataFrame:
-    """Per CSV file of a drop folder: its size in cells, the active headers it lacks and those the sheet doesn't know."""
+    """Per CSV file of a drop folder: its size, the active headers it lacks and those the sheet doesn't know."""
     folder = DropFolder(spark, path)
     files = folder.files(spark, "csv")
     counts = delimited.read_rows(folder, files, []).groupBy("source_file").count()
     headers = F.col("headers")
-    active, listed = (F.lit(list(names)).cast("array<string>") for names in (active_headers(mapping), mapping.new_names))
+    active = F.lit(active_headers(mapping)).cast("array<string>")
+    listed = F.lit(list(mapping.new_names)).cast("array<string>")
 
     def only_in(these: Column, others: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(these, others)), ",")
@@ -55,12 +56,11 @@ def audit_headers(spark: SparkSession, path: str, mapping: ColumnMapping) -> Dat
 
 def audit_metric_cells(exports: DataFrame, mapping: ColumnMapping, quarantine: str) -> DataFrame:
     """Count the blank, parsed, junk and negative cells per site and metric, and write the junk ones to `quarantine`."""
-    metrics = {header: mapping.new_names[header] for header in active_headers(mapping)}
-    metrics.pop(mapping.raw_header("queue"), None)
-    require_columns(exports.columns, metrics, "the exports")
+    headers = {name: mapping.raw_header(name) for name in mapping.active if name != "queue"}
+    metrics = [named(raw).cast("string").alias(name) for name, raw in headers.items() if raw in exports.columns]
     origin = ["site_id", "source_file", "line_no"]
     cells = (
-        exports.unpivot(origin, [named(header).alias(name) for header, name in metrics.items()], "metric", "raw_text")
+        exports.unpivot(origin, metrics, "metric", "raw_text")
         .withColumn("text", F.coalesce(metric_text(F.col("raw_text")), F.lit("")))
         .withColumn("number", decimal_number(F.col("text")))
     )
@@ -138,12 +138,11 @@ def load_quantiles(exports: DataFrame) -> DataFrame:
 
 def active_queues(exports: DataFrame, queue_list: DataFrame) -> DataFrame:
     """Per country and month, the exact number of export rows and an estimate of the queues they came from."""
-    months = conform_exports(exports).select("queue", month_start(DAY).alias("month_start"))
+    months = where_parsed(conform_exports(exports), DAY).select("queue", month_start(DAY).alias("month_start"))
     # The sketch ignores empty text, which is a name like any other, so it is given hashes.
     name = F.when(F.col("queue").isNotNull(), F.xxhash64("queue"))
     return (
         reported(place_queues(months, queue_list, period="month_start"))
-        .where(F.col("month_start").isNotNull())
         .groupBy("continent", "country", "month_start")
         .agg(
             F.sum("n_rows").alias("n_rows"),

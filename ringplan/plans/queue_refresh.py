@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ringplan.operators.columns import where_parsed
 from ringplan.plans.queue_metrics import (
     DAY,
     HIERARCHY_DAYS,
@@ -38,9 +39,8 @@ class CurrentExports:
         if self.table.has_applied(batch_id):
             return
         rows = conform_exports(exports, keep=exports.columns)
-        undated = F.col(DAY).isNull()
-        export_table(rows.where(undated).select(exports.columns), f"{self.quarantine}/batch={batch_id}")
-        self.table.merge(batch_id, rows.where(~undated).select(*self._KEY, *self._RECENCY, OFFERED), self._latest)
+        export_table(rows.where(F.isnull(DAY)).select(exports.columns), f"{self.quarantine}/batch={batch_id}")
+        self.table.merge(batch_id, where_parsed(rows, DAY).select(*self._KEY, *self._RECENCY, OFFERED), self._latest)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -112,5 +112,9 @@ class VolumeTable:
         newest = F.max(F.struct("modified_at", "source_file", "volume"))
         in_base = F.bool_or(F.col("outcome") != "inserted")
         outcome = F.when(newest["source_file"].isNull(), "kept").when(in_base, "updated").otherwise("inserted")
-        merged = stored.unionByName(figures).groupBy(*VOICE.row_key).agg(newest.alias("newest"), outcome.alias("outcome"))
-        return merged.select(*VOICE.row_key, "outcome", "newest.*")
+        return (
+            stored.unionByName(figures)
+            .groupBy(*VOICE.row_key)
+            .agg(newest.alias("newest"), outcome.alias("outcome"))
+            .select(*VOICE.row_key, "outcome", "newest.*")
+        )

@@ -7,6 +7,7 @@ from ringplan.functions import calendar
 from ringplan.functions.dates import iso_instant
 from ringplan.models.features import CYCLE_PREDICTORS, TIME_PREDICTORS, CalendarRecipe, IndicatorSlots
 from ringplan.operators.adjustments import country_units
+from ringplan.operators.columns import where_parsed
 from ringplan.operators.panel import extend_to_horizon
 from ringplan.plans.voice_volumes import VOICE
 from ringplan.queries import inputs
@@ -20,7 +21,7 @@ def calendar_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "queue_export").select(
         "source_file", "line_no", iso_instant(F.col("start_interval")).alias("start")
     )
-    return rows.dropna(subset="start").withColumns(calendar.instant_signature("start")).drop("start")
+    return where_parsed(rows, "start").withColumns(calendar.instant_signature("start")).drop("start")
 
 
 CALENDAR_SIGNATURE_SQL = f"""

@@ -128,7 +128,8 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and offered calls per file and day, from the table that watching the drop folder has filled."""
     folder = inputs.restored_folder(spark, data_dir, "export_files")
     ingest = ExportIngest(spark, folder.path, inputs.mapping(spark, data_dir), scratch_path(spark, "ingest"))
-    return ingest.catch_up().groupBy("source_file", DAY).agg(F.count("*").alias("n_rows"), F.sum(OFFERED).alias(OFFERED))
+    rows = ingest.catch_up()
+    return rows.groupBy("source_file", DAY).agg(F.count("*").alias("n_rows"), F.sum(OFFERED).alias(OFFERED))
 
 
 STREAM_EXPORT_INGEST_SQL = f"""

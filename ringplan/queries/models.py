@@ -1,4 +1,4 @@
-"""Queries that fit models. Unless said otherwise they learn the cleaned, smoothed volume without its last two months."""
+"""Queries that fit models to the cleaned, smoothed volume. The hold-out is the last two months of history."""
 
 from collections.abc import Collection
 

@@ -49,9 +49,9 @@ FROM queue_export"""
 
 def coerce_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export row's interval text and delivery time beside the UTC dates that are read from them."""
-    rows = read_table(spark, data_dir, "queue_export").select("source_file", "line_no", "start_interval", "delivered_at")
-    sources = {DAY: "start_interval", "delivery_date": "delivered_at"}
-    return rows.withColumns({day: dates.coerce_date(F.col(raw), rows.schema[raw].dataType) for day, raw in sources.items()})
+    rows, names = read_table(spark, data_dir, "queue_export"), {"start_interval": DAY, "delivered_at": "delivery_date"}
+    coerced = (dates.coerce_date(F.col(raw), rows.schema[raw].dataType).alias(name) for raw, name in names.items())
+    return rows.select("source_file", "line_no", *names, *coerced)
 
 
 COERCE_DATE_SQL = f"""

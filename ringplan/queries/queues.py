@@ -153,7 +153,8 @@ WITH {sql.TYPED}
 SELECT site_id, queue_name, interaction_date, source_file, line_no, calls_offered_adjusted
 FROM typed WHERE interaction_date IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY site_id, queue_name, interaction_date ORDER BY delivered_at DESC, source_file DESC, line_no DESC) = 1"""
+    PARTITION BY site_id, queue_name, interaction_date
+    ORDER BY delivered_at DESC, source_file DESC, line_no DESC) = 1"""
 
 
 def queue_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ QUALIFY run_date = max(run_date) OVER (PARTITION BY snapshot_date)"""
 
 def date_range_uplift(spark: SparkSession, data_dir: str, plan: PlanSettings = DEFAULT_PLAN) -> DataFrame:
     """The latest ensemble after the plan's standing rules: tiny values zeroed, then the layers of seasonal uplift."""
-    return inputs.base_forecast(spark, data_dir).withColumn("forecast", reporting.adjusted(F.col("base_forecast"), plan))
+    forecast = reporting.adjusted(F.col("base_forecast"), plan)
+    return inputs.base_forecast(spark, data_dir).withColumn("forecast", forecast)
 
 
 DATE_RANGE_UPLIFT_SQL = f"""

@@ -22,7 +22,7 @@ def voice_series_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's weekday series with its spikes, outages and nulls found and replaced."""
-    return outliers.clean_outliers(inputs.panel(spark, data_dir), VOICE).drop("weekday_no")
+    return outliers.clean_and_smooth(inputs.panel(spark, data_dir), VOICE).drop("weekday_no", "weekday_avg")
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

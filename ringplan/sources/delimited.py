@@ -23,7 +23,7 @@ _DELIMITERS = ",;\t|"
 _MISSING_MARKERS = ("", "NA")
 
 # Larger files are read in pieces of this size, by as many tasks.
-PIECE_BYTES = 16 * 2**20
+PIECE_BYTES = 8 * 2**20
 
 
 def _records(lines: Iterator[bytes], delimiter: str) -> Iterator[list[str]]:
@@ -127,7 +127,9 @@ def _pieces(folder: DropFolder, files: DataFrame, piece_bytes: int) -> DataFrame
     return pieces.repartition(n_tasks)
 
 
-def read_rows(folder: DropFolder, files: DataFrame, columns: Sequence[str], piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def read_rows(
+    folder: DropFolder, files: DataFrame, columns: Sequence[str], piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """source_file and the named columns of every record in the listed files, as trimmed text.
 
     Empty and 'NA' cells are null, as are the cells of short lines and of columns that a file lacks.

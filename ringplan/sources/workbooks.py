@@ -8,6 +8,7 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, Loo
 
 # How much larger a sheet's XML is than its zipped workbook, roughly.
 _UNPACKED_FACTOR = 10
+_BATCH_ROWS = 10_000
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -38,15 +40,15 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return parts
 
 
-def _string(item: ElementTree.Element) -> str:
+def _string(item: ElementTree.Element, namespace: str) -> str:
     """The text of a string item, which is either plain or a series of differently formatted runs."""
-    return "".join(text.text or "" for text in [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")])
+    return "".join(part.findtext(f"{namespace}t", "") for part in [item, *item.findall(f"{namespace}r")])
 
 
-def _cell(element: ElementTree.Element, shared_strings: Sequence[str]) -> _Cell | None:
-    kind, stored = element.get("t", "n"), element.findtext("{*}v", "")
+def _cell(element: ElementTree.Element, namespace: str, shared_strings: Sequence[str]) -> _Cell | None:
+    kind, stored = element.get("t", "n"), element.findtext(f"{namespace}v", "")
     if kind == "inlineStr":
-        stored = "".join(map(_string, element.iterfind("{*}is")))
+        stored = "".join(_string(item, namespace) for item in element.findall(f"{namespace}is"))
     elif kind == "s":
         stored = shared_strings[int(stored)] if stored.isdigit() and int(stored) < len(shared_strings) else ""
     elif kind == "b" and stored:
@@ -57,8 +59,10 @@ def _cell(element: ElementTree.Element, shared_strings: Sequence[str]) -> _Cell
 
 
 def _column_number(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
 
 
 def _first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, _Cell]]]:
@@ -67,17 +71,18 @@ def _first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, _Cell]]]:
     workbook = _related_parts(archive, "")["officeDocument"]
     parts = _related_parts(archive, workbook)
     first_tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
+    namespace = first_tab.tag.removesuffix("sheet")
     (link,) = (value for name, value in first_tab.attrib.items() if name.endswith("}id"))
     string_table = ElementTree.fromstring(archive.read(parts["sharedStrings"])) if "sharedStrings" in parts else []
-    shared_strings = [_string(item) for item in string_table]
+    shared_strings = [_string(item, namespace) for item in string_table]
 
     row_number = 0
     for _, row in ElementTree.iterparse(archive.open(parts[link])):
-        if row.tag.endswith("}row"):
+        if row.tag == f"{namespace}row":
             row_number, column, cells = int(row.get("r", row_number + 1)), 0, {}
-            for element in row.iterfind("{*}c"):
+            for element in row.findall(f"{namespace}c"):
                 column = _column_number(element.get("r", "")) or column + 1
-                if cell := _cell(element, shared_strings):
+                if cell := _cell(element, namespace, shared_strings):
                     cells[column] = cell
             row.clear()
             if cells:
@@ -131,20 +136,21 @@ def read_cells(folder: DropFolder, files: DataFrame, columns: Sequence[str]) ->
         {"source_file": pa.string(), "sheet_row": pa.int32(), "cells": pa.list_(cell_type), "problem": pa.string()}
     )
 
-    def read_workbook(name: str, content: bytes) -> list[dict]:
+    def read_workbook(name: str, content: bytes) -> list[pa.RecordBatch]:
         try:
             rows = _first_sheet(content)
             positions = list(map(_header(rows).get, columns))
-            return [
+            records = (
                 {"source_file": name, "sheet_row": number, "cells": list(map(cells.get, positions))}
                 for number, cells in rows
-            ]
+            )
+            return [pa.RecordBatch.from_pylist(chunk, schema) for chunk in batched(records, _BATCH_ROWS)]
         except _DAMAGE as error:
-            return [{"source_file": name, "problem": f"{type(error).__name__}: {error}"}]
+            return [pa.RecordBatch.from_pylist([{"source_file": name, "problem": repr(error)}], schema)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, content in _contents(folder, batches):
-            yield pa.RecordBatch.from_pylist(read_workbook(name, content), schema)
+            yield from read_workbook(name, content)
 
     return _spread(files).mapInArrow(
         read, "source_file string, sheet_row int, cells array<struct<text: string, is_number: boolean>>, problem string"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ringplan.operators.columns import where_parsed
 from ringplan.plans.queue_metrics import DAY, HIERARCHY_DAYS, OFFERED, conform_exports, hierarchy_totals, reported
 from ringplan.sinks.merge_table import MergeTable, add_up, by_month
 from ringplan.streaming.runner import LiveTable
@@ -20,7 +21,7 @@ class LiveQueueTotals(LiveTable):
         self._queue_list = queue_list
 
     def merge(self, batch_id: str, rows: DataFrame) -> None:
-        dated = conform_exports(rows).select("queue", DAY, OFFERED).where(F.col(DAY).isNotNull())
+        dated = where_parsed(conform_exports(rows).select("queue", DAY, OFFERED), DAY)
         self.table.merge(batch_id, reported(hierarchy_totals(dated, self._queue_list)), add_up(HIERARCHY_DAYS.row_key))
 
 
@@ -80,7 +81,8 @@ class DeliveryMonitor(LiveTable):
 
     def _add_counts(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_rows", "n_undated", "n_late"))
-        return stored.unionByName(counts).groupBy(*self._KEY).agg(*sums, F.max("max_delay_days").alias("max_delay_days"))
+        longest = F.max("max_delay_days").alias("max_delay_days")
+        return stored.unionByName(counts).groupBy(*self._KEY).agg(*sums, longest)
 
 
 class ActiveSpells(LiveTable):
@@ -97,8 +99,8 @@ class ActiveSpells(LiveTable):
 
     def merge(self, batch_id: str, rows: DataFrame) -> None:
         one_day_spells = (
-            conform_exports(rows, keep=self._QUEUE)
-            .where(F.col(DAY).isNotNull() & F.col("queue_name").isNotNull())
+            where_parsed(conform_exports(rows, keep=self._QUEUE), DAY)
+            .where(F.col("queue_name").isNotNull())
             .groupBy(*self._QUEUE, F.col(DAY).alias("first_date"))
             .agg(F.count("*").alias("n_rows"))
             .withColumn("last_date", F.col("first_date"))

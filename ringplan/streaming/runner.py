@@ -16,7 +16,7 @@ from ringplan.sinks.merge_table import MergeTable
 def start_stream(
     stream: DataFrame, checkpoint: str, take_batch: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
-    """Hand the stream's micro-batches to `take_batch`: at an interval such as '5 minutes', or else until none is left."""
+    """Hand micro-batches to `take_batch`: at an interval such as '5 minutes', or else until none is left."""
     writer = stream.writeStream.foreachBatch(take_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -31,7 +31,7 @@ class LiveTable(ABC):
         """Merge rows of the stream into the table."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the stream. Its checkpoint lies in the table's folder, as batch numbers tie the two together."""
+        """Start or resume the stream. Batch numbers tie its checkpoint to the table, so it lies in the same folder."""
 
         def take_batch(rows: DataFrame, number: int) -> None:
             batch_id = f"stream-{number:09d}"

@@ -1,4 +1,4 @@
-"""Tables that follow the stream of daily volume entries, in which a day's entries add up however far apart they come."""
+"""Tables that follow the stream of volume entries. A day's entries add up, however far apart they come."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +56,12 @@ class LiveForecastError(LiveTable):
         self._forecast, self._plan = forecast, plan
 
     def merge(self, batch_id: str, rows: DataFrame) -> None:
-        compared = voice_panel(rows, self._plan).join(self._forecast, VOICE.row_key).dropna(subset=["volume", "forecast"])
-        entered = compared.select(*VOICE.row_key, "volume", "forecast", month_start(VOICE.date).alias("month_start"))
+        entered = (
+            voice_panel(rows, self._plan)
+            .join(self._forecast, VOICE.row_key)
+            .dropna(subset=["volume", "forecast"])
+            .select(*VOICE.row_key, "volume", "forecast", month_start(VOICE.date).alias("month_start"))
+        )
         self.table.merge(batch_id, entered, self._add_days)
 
     def read(self) -> DataFrame:

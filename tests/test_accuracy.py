@@ -46,12 +46,16 @@ def test_best_model_ties_go_to_the_first_name():
 
 def test_revisions_compare_only_consecutive_runs():
     first, second, third = map(day, ["2024-10-01", "2024-11-01", "2024-12-01"])
-    runs = [("steady", first, 0), ("steady", second, 10), ("steady", third, 15), ("skips", first, 1), ("skips", third, 2)]
+    runs = [("steady", first, 0), ("steady", second, 10), ("steady", third, 15)]
+    runs += [("skips", first, 1), ("skips", third, 2)]
     table = frame(
         "staff_group string, run_date date, prediction double, call_date date, model_name string",
         [(*run, DAYS[1], "m") for run in runs],
     )
     assert_rows(
         forecast_review.revisions(table),
-        [(second, first, "steady", DAYS[0], 1, 10.0, 0.0, None), (third, second, "steady", DAYS[0], 1, 15.0, 10.0, 1.5)],
+        [
+            (second, first, "steady", DAYS[0], 1, 10.0, 0.0, None),
+            (third, second, "steady", DAYS[0], 1, 15.0, 10.0, 1.5),
+        ],
     )

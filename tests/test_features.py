@@ -9,7 +9,8 @@ from tests.support import assert_rows, day, days, frame, seasonal_volumes, volum
 
 def test_statistics_from_training_apply_to_new_dates():
     schema = "call_date date, staff_hours double"
-    recipe = CalendarRecipe.fit(frame(schema, zip(days("2024-01-01", "2024-01-03"), [10, 20, 30])), "call_date", ["staff_hours"])
+    training = frame(schema, zip(days("2024-01-01", "2024-01-03"), [10, 20, 30]))
+    recipe = CalendarRecipe.fit(training, "call_date", ["staff_hours"])
     features = recipe.transform(frame(schema, [(day("2024-01-12"), 40), (day("2025-01-02"), None)]))
     assert_rows(
         features.select("date_index_num", "date_year", "index_x_year", "staff_hours_z"),

@@ -68,10 +68,8 @@ def test_later_volumes_never_change_a_folds_predictions():
     tripled = [(group, today, calls * (3 if today > day("2024-10-14") else 1)) for group, today, calls in ROWS]
     usual, changed = (backtest(volumes(rows), TREES, n_folds=2) for rows in (ROWS, tripled))
     spans = usual.groupBy("fold", "cutoff_date").agg(F.min("call_date"), F.max("call_date"))
-    assert_rows(
-        spans,
-        [(1, *map(day, ["2024-12-14", "2024-12-15", "2025-02-14"])), (2, *map(day, ["2024-10-14", "2024-10-15", "2024-12-14"]))],
-    )
+    expected = {1: ["2024-12-14", "2024-12-15", "2025-02-14"], 2: ["2024-10-14", "2024-10-15", "2024-12-14"]}
+    assert_rows(spans, [(fold, *map(day, dates)) for fold, dates in expected.items()])
     assert relative_error(usual) < 0.08
     assert_rows(changed.where("fold = 2").drop("volume"), rows_of(usual.where("fold = 2").drop("volume")))
 
@@ -108,7 +106,8 @@ def test_hierarchy_job_resumes_from_its_daily_table(tmp_path, monkeypatch):
         run()
     monkeypatch.setattr(hierarchy_forecast, "run_history_job", stop)
     forecast = run()
-    assert_rows(forecast.groupBy("phase").agg(F.count("prediction"), F.count("volume")), [("test", 124, 124), ("future", 640, 0)])
+    counts = forecast.groupBy("phase").agg(F.count("prediction"), F.count("volume"))
+    assert_rows(counts, [("test", 124, 124), ("future", 640, 0)])
     assert relative_error(forecast.where("phase = 'test'")) < 0.08
     # After a finished run, the next one starts from the exports again.
     with pytest.raises(Stop):

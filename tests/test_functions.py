@@ -15,8 +15,10 @@ def check(data_type, function, cases):
 
 
 def test_metrics_are_decimal_numbers_after_dropping_percent_signs():
-    parsed = {"85.5%": 85.5, " 7 ": 7.0, "%9": 9.0, "5 %": 5.0, "+4": 4.0, "-3": -3.0, ".5": 0.5, "6.": 6.0, "1.2e1": 12.0}
-    junk = [None, "", "%", "-", ".", "1,204", "00:01:30", "7f", "7d", "NaN", "Infinity", "0x1p3", "1e", "7\n", "\t7", "٣"]
+    parsed = {"85.5%": 85.5, " 7 ": 7.0, "%9": 9.0, "5 %": 5.0}
+    parsed |= {"+4": 4.0, "-3": -3.0, ".5": 0.5, "6.": 6.0, "1.2e1": 12.0}
+    junk = [None, "", "%", "-", ".", "1,204", "00:01:30"]
+    junk += ["7f", "7d", "NaN", "Infinity", "0x1p3", "1e", "7\n", "\t7", "٣"]
     check("string", numbers.parse_metric, parsed | dict.fromkeys(junk))
 
 

@@ -53,7 +53,7 @@ def run(operator, names):
 
 @pytest.fixture(scope="module")
 def cleaned():
-    return run(outliers.clean_outliers, SERIES)
+    return run(outliers.clean_and_smooth, SERIES)
 
 
 def flagged(rows):
@@ -75,7 +75,9 @@ def test_a_spike_is_found_without_any_noise_to_compare_with(cleaned):
     assert {row.clean_volume for row in cleaned["flat with a spike"]} == {100}
 
 
-@pytest.mark.parametrize("name", ["peak every seventh week", "constant", "straight", "closed", "unknown", "single", "pair"])
+@pytest.mark.parametrize(
+    "name", ["peak every seventh week", "constant", "straight", "closed", "unknown", "single", "pair"]
+)
 def test_regular_series_have_no_outliers(cleaned, name):
     assert flagged(cleaned[name]) == []
 
@@ -90,7 +92,7 @@ def test_only_a_wholly_unknown_series_stays_null(cleaned):
 
 
 def test_no_series_affects_another(cleaned):
-    assert run(outliers.clean_outliers, ["seasonal"])["seasonal"] == cleaned["seasonal"]
+    assert run(outliers.clean_and_smooth, ["seasonal"])["seasonal"] == cleaned["seasonal"]
 
 
 def test_decomposition_adds_up_and_tells_strong_seasons():
@@ -105,7 +107,7 @@ def test_decomposition_adds_up_and_tells_strong_seasons():
 
 def test_a_season_of_one_row_is_refused():
     with pytest.raises(ValueError, match="at least 2"):
-        outliers.clean_outliers(volumes([]), VOICE, period=1)
+        outliers.clean_and_smooth(volumes([]), VOICE, period=1)
 
 
 @settings(deadline=None, database=None)
@@ -142,6 +144,7 @@ def test_prepared_series_average_their_cleaned_neighbours(spark):
     prepared = queries.voice_series_preparation(spark, data_dir("sf0.001"))
     assert prepared.count() == 3 * len(rows_of(queries.clean_outliers(spark, data_dir("sf0.001"))))
     for rows in by_series(prepared).values():
-        clean, smooth = ([row.amount for row in rows if row.measure == name] for name in ("clean_volume", "weekday_avg"))
+        clean = [row.amount for row in rows if row.measure == "clean_volume"]
+        smooth = [row.amount for row in rows if row.measure == "weekday_avg"]
         assert smooth == pytest.approx([np.mean(clean[max(at - 1, 0) : at + 2]) for at in range(len(clean))])
         assert {row.weekday_name for row in rows} == {f"{rows[0].call_date:%A}"}

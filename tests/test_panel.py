@@ -12,7 +12,8 @@ FIRST, SECOND, THIRD = days("2025-01-01", "2025-01-03")
 def test_panel_sums_a_days_entries_and_skips_what_is_missing():
     entries = [("a", SECOND, 1), ("a", SECOND, 2), ("a", SECOND, float("nan")), ("a ", SECOND, None)]
     unusable = [("a", FIRST, 9), (None, SECOND, 9), ("a", None, 9)]
-    assert_rows(panel.daily_panel(volumes(entries + unusable), VOICE, SECOND), [("a", SECOND, 3.0), ("a ", SECOND, None)])
+    summed = panel.daily_panel(volumes(entries + unusable), VOICE, since=SECOND)
+    assert_rows(summed, [("a", SECOND, 3.0), ("a ", SECOND, None)])
 
 
 def test_grid_gives_every_group_the_whole_span_and_keeps_undated_rows():

@@ -51,7 +51,8 @@ def test_many_years_with_gaps_nulls_and_a_century_agree_with_brute_force():
 
 
 def test_repeated_days_add_no_rows_and_text_dates_are_read():
-    table = frame("brand string, day string, calls int", [("a", "2024-01-03", 7), ("a", "2024-01-03", 5), ("a", "2025-01-01", 1)])
+    rows = [("a", "2024-01-03", 7), ("a", "2024-01-03", 5), ("a", "2025-01-01", 1)]
+    table = frame("brand string, day string, calls int", rows)
     lagged = with_prior_years(table, Series(("brand",), "day", "calls"), day("2030-01-01"), 1)
     assert_rows(lagged.select("calls", "lag_calls_2029"), [(7, None), (5, None), (1, 5)])
 

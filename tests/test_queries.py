@@ -49,10 +49,11 @@ def warehouse(tmp_path_factory):
     """The smallest sample with the odd rows, each table a folder of two files."""
     folder, sample = tmp_path_factory.mktemp("warehouse"), data_dir("sf0.001")
     for name, odd_rows in ODD_ROWS.items():
-        usual, odd = run_sql(sample, f"FROM {name}"), run_sql(sample, odd_rows)
+        usual = run_sql(sample, f"FROM {name}")
+        odd = run_sql(sample, odd_rows).rename_columns(usual.column_names).cast(usual.schema)
         (folder / f"{name}.parquet").mkdir()
         pq.write_table(usual, folder / f"{name}.parquet" / "usual.parquet")
-        pq.write_table(odd.rename_columns(usual.column_names).cast(usual.schema), folder / f"{name}.parquet" / "odd.parquet")
+        pq.write_table(odd, folder / f"{name}.parquet" / "odd.parquet")
     return str(folder)
 
 

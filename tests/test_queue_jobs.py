@@ -8,7 +8,17 @@ from ringplan.operators.mapping import ColumnMapping
 from ringplan.plans import queue_audits
 from ringplan.plans.queue_metrics import DAY, OFFERED, conform_exports, run_folder_job, run_history_job
 from ringplan.plans.queue_refresh import CurrentExports, DailyOfferedCalls
-from tests.support import MAPPING_ROWS, assert_rows, days, export_row, exports, frame, mapping_sheet, queue_list, rows_of
+from tests.support import (
+    MAPPING_ROWS,
+    assert_rows,
+    days,
+    export_row,
+    exports,
+    frame,
+    mapping_sheet,
+    queue_list,
+    rows_of,
+)
 
 JANUARY = days("2025-01-01", "2025-01-04")
 LISTINGS = [
@@ -45,8 +55,9 @@ def test_folder_job_goes_from_mixed_files_to_a_gap_free_table(spark, tmp_path):
         "contacts_handled;contacts_incoming;start_interval;queue_name\n"
         "7;7;2025-01-02;q3\n18;20;2025-01-03;q1\n3;3;2025-01-04;q9\n"
     )
+    sheets = mapping_sheet(), queue_list(LISTINGS)
     for file_format in ("csv", "parquet"):
-        daily = run_folder_job(spark, str(tmp_path), mapping_sheet(), queue_list(LISTINGS), f"{tmp_path}/out", file_format)
+        daily = run_folder_job(spark, str(tmp_path), *sheets, str(tmp_path / "out"), file_format)
         assert daily.columns == [DAY, "continent", "country", "brand", "category", "channel", OFFERED]
         assert_rows(offered(daily), OFFERED_CALLS)
 
@@ -59,8 +70,8 @@ def test_folder_job_names_the_active_columns_that_no_file_has(spark, tmp_path):
 
 def test_history_job_writes_all_metrics_in_order(tmp_path):
     daily = run_history_job(exports(ROWS), mapping_sheet(), queue_list(LISTINGS), str(tmp_path))
-    files = sorted(tmp_path.glob("part-*"))
-    assert [row for file in files for row in rows_of(pq.read_table(file, columns=["brand", DAY, OFFERED]))] == OFFERED_CALLS
+    files = [pq.read_table(file, columns=["brand", DAY, OFFERED]) for file in sorted(tmp_path.glob("part-*"))]
+    assert [row for file in files for row in rows_of(file)] == OFFERED_CALLS
     assert daily.where(daily[OFFERED] == 145).first().service_level == 175.5
 
 
@@ -113,7 +124,8 @@ def test_the_latest_delivery_wins_in_either_order(spark, tmp_path, order):
     for name in order:
         current.merge(name, exports(batches[name]))
     current.merge("loaded-again", exports(batches["first"][:2]))
-    assert_rows(current.read().select("queue_name", "source_file", OFFERED), [(None, "B.csv", 4.0), ("q", "a.csv", 2.0)])
+    winners = current.read().select("queue_name", "source_file", OFFERED)
+    assert_rows(winners, [(None, "B.csv", 4.0), ("q", "a.csv", 2.0)])
     assert_rows(spark.read.parquet(current.quarantine).select("batch", "start_interval"), [("first", "pending")])
 
 

@@ -36,9 +36,21 @@ LIVE_TABLES = {
         "queue_export",
         streams.STREAM_QUEUE_DAILY_SQL,
     ),
-    "deliveries": (lambda spark, path, _: DeliveryMonitor(spark, path), "queue_export", streams.STREAM_DELIVERY_MONITOR_SQL),
-    "spells": (lambda spark, path, _: ActiveSpells(spark, path), "queue_export", streams.STREAM_QUEUE_ACTIVE_SPELLS_SQL),
-    "average": (lambda spark, path, _: LiveWeekdayAverage(spark, path), "voice_daily", streams.STREAM_WEEKDAY_AVERAGE_SQL),
+    "deliveries": (
+        lambda spark, path, _: DeliveryMonitor(spark, path),
+        "queue_export",
+        streams.STREAM_DELIVERY_MONITOR_SQL,
+    ),
+    "spells": (
+        lambda spark, path, _: ActiveSpells(spark, path),
+        "queue_export",
+        streams.STREAM_QUEUE_ACTIVE_SPELLS_SQL,
+    ),
+    "average": (
+        lambda spark, path, _: LiveWeekdayAverage(spark, path),
+        "voice_daily",
+        streams.STREAM_WEEKDAY_AVERAGE_SQL,
+    ),
     "forecast error": (
         lambda spark, path, sample: LiveForecastError(spark, path, inputs.latest_ensemble(spark, sample)),
         "voice_daily",

@@ -53,7 +53,8 @@ def test_cells_are_typed_by_header(spark, tmp_path):
 
 
 def test_shared_formatted_computed_and_unaddressed_cells(spark, tmp_path):
-    shared = "<si><t>Staff_group</t></si><si><t>volume</t></si><si><r><t>Ca</t></r><r><t>re</t></r><rPh><t>x</t></rPh></si>"
+    shared = "<si><t>Staff_group</t></si><si><t>volume</t></si>"
+    shared += "<si><r><t>Ca</t></r><r><t>re</t></r><rPh><t>x</t></rPh></si>"
     rows = (
         '<row><c t="s"><v>0</v></c><c r="AA1" t="s"><v>1</v></c></row>'
         '<row><c t="s"><v>2</v></c><c r="Z2" s="1"/><c><f>1+2</f><v>3</v></c></row>'
@@ -74,7 +75,8 @@ def test_damaged_files_give_no_rows_and_are_listed(spark, tmp_path):
         "cut.xlsx": good[:300],
         "broken.xlsx": workbook_of_xml(rows_xml([HEADER, (45658, "Care", 2)]) + "<row"),
     }
-    rows = read(spark, tmp_path, {"good.xlsx": good, "header.xlsx": workbook(HEADER), "blank.xlsx": workbook(), **damaged})
+    sound = {"good.xlsx": good, "header.xlsx": workbook(HEADER), "blank.xlsx": workbook()}
+    rows = read(spark, tmp_path, sound | damaged)
     assert_rows(rows, [("good.xlsx", 2, FIRST, "Care", 1.0)])
     assert_rows(spark.read.parquet(str(tmp_path / "unreadable")).select("source_file"), [(name,) for name in damaged])
 
@@ -103,7 +105,8 @@ def test_newest_workbook_wins_in_whatever_order_they_are_merged(spark, tmp_path)
     table.load_base(volumes([("Care", FIRST, 10), ("Care", SECOND, None)]))
     for batch, names, hour in [("new", ["a.xlsx", "b.xlsx"], 9), ("old", ["older.xlsx"], 8), ("again", ["b.xlsx"], 9)]:
         listed = [(name, 1, datetime(2025, 1, 4, hour)) for name in names]
-        table.merge_workbooks(batch, folder, frame("source_file string, size bigint, modified_at timestamp_ntz", listed))
+        listing = frame("source_file string, size bigint, modified_at timestamp_ntz", listed)
+        table.merge_workbooks(batch, folder, listing)
         assert_rows(
             table.read().drop("staff_group"),
             [(FIRST, 10.0, "updated", "b.xlsx"), (SECOND, None, "kept", None), (THIRD, 3.0, "inserted", "b.xlsx")],
