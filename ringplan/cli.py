@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringplan.operators.mapping import ColumnMapping
 from ringplan.plans import roster as staffing
+from ringplan.plans.forecast_review import latest_ensemble
 from ringplan.plans.hierarchy_forecast import run_hierarchy_job
 from ringplan.plans.queue_metrics import run_folder_job, run_history_job
 from ringplan.plans.queue_refresh import CurrentExports, DailyOfferedCalls
@@ -21,8 +22,11 @@ from ringplan.settings import DEFAULT_PLAN, PlanSettings
 from ringplan.sinks.exports import export_table
 from ringplan.sources.drop_folder import DropFolder
 from ringplan.sources.sheets import read_sheet
-from ringplan.sources.tables import COLUMN_MAPPING_SCHEMA, QUEUE_LIST_SCHEMA, ROSTER_SCHEMA
+from ringplan.sources.tables import COLUMN_MAPPING_SCHEMA, QUEUE_LIST_SCHEMA, ROSTER_SCHEMA, stream_parquet
 from ringplan.streaming.export_ingest import ExportIngest
+from ringplan.streaming.queues import ActiveSpells, DeliveryMonitor, LiveQueueTotals
+from ringplan.streaming.runner import LiveTable
+from ringplan.streaming.volumes import LiveForecastError, LiveWeekdayAverage
 
 # The options by the name of the command parameter that takes them. One without a default is required.
 _OPTIONS = {
@@ -39,6 +43,9 @@ _OPTIONS = {
     "as_of": {"help": "the day of the run, yyyy-mm-dd", "type": date.fromisoformat},
     "plan_end": {"help": "the last day to forecast; by default the end of the as-of year", "type": date.fromisoformat},
     "poll_seconds": {"help": "keep watching, looking this often; by default stop when caught up", "type": float},
+    "source": {"help": "the folder in which Parquet files of new rows appear"},
+    "predictions": {"help": "other tools' predictions, as Parquet"},
+    "every": {"help": "keep running at an interval such as '5 minutes'; by default stop when caught up"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(QUERIES), "metavar": "NAME"},
     "data": {"help": "the warehouse folder"},
 }
@@ -60,6 +67,10 @@ def _deliver(result: DataFrame, output: str | None, file_format: str) -> None:
         result.show(100, truncate=False)
 
 
+def _follow(spark: SparkSession, table: LiveTable, source: str, every: str | None) -> None:
+    table.start(stream_parquet(spark, source, table.source_schema), every).awaitTermination()
+
+
 def queue_metrics(
     spark: SparkSession, folder: str, mapping: str, queues: str, output: str, file_format: str = "parquet"
 ) -> None:
@@ -122,6 +133,33 @@ def headcount(
     _deliver(staffing.headcount(read_sheet(spark, roster, ROSTER_SCHEMA), as_of), output, file_format)
 
 
+def follow_queue_totals(spark: SparkSession, source: str, queues: str, table: str, every: str | None = None) -> None:
+    """Keep offered calls per hierarchy and day current while export rows land."""
+    _follow(spark, LiveQueueTotals(spark, table, read_sheet(spark, queues, QUEUE_LIST_SCHEMA)), source, every)
+
+
+def follow_deliveries(spark: SparkSession, source: str, table: str, every: str | None = None) -> None:
+    """Keep count of each site's late and undated export rows while they land."""
+    _follow(spark, DeliveryMonitor(spark, table), source, every)
+
+
+def follow_spells(spark: SparkSession, source: str, table: str, every: str | None = None) -> None:
+    """Keep each queue's spells of reporting current while export rows land."""
+    _follow(spark, ActiveSpells(spark, table), source, every)
+
+
+def follow_weekday_average(spark: SparkSession, source: str, table: str, every: str | None = None) -> None:
+    """Keep the smoothed weekday series current while volume entries land."""
+    _follow(spark, LiveWeekdayAverage(spark, table), source, every)
+
+
+def follow_forecast_error(
+    spark: SparkSession, source: str, predictions: str, table: str, every: str | None = None
+) -> None:
+    """Keep each group's monthly forecast error current while volume entries land."""
+    _follow(spark, LiveForecastError(spark, table, latest_ensemble(spark.read.parquet(predictions))), source, every)
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None, file_format: str = "parquet") -> None:
     """Run a ready-made query on a warehouse folder."""
     _deliver(QUERIES[name](spark, data), output, file_format)
@@ -137,6 +175,11 @@ _COMMANDS = (
     forecast,
     hierarchy_forecast,
     headcount,
+    follow_queue_totals,
+    follow_deliveries,
+    follow_spells,
+    follow_weekday_average,
+    follow_forecast_error,
     query,
 )
 

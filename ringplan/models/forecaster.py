@@ -57,25 +57,31 @@ class Forecaster:
         return scored.select("_row.*", *((F.col(name) * F.col("group_scale")).alias(name) for name in outputs))
 
     def save(self, folder: Location) -> None:
+        """Save to a folder that is new, or in which an earlier save didn't finish."""
+        if self.saved_learner(folder):
+            raise FileExistsError(f"{folder.path} already holds a model.")
         self.features.save(folder)
         if self.model is not None:
             self.model.write().overwrite().save((folder / "model").path)
-        description = {"name": self.learner.name, "settings": asdict(self.learner), "fitted": self.model is not None}
-        (folder / "learner.json").write_text(json.dumps(description))
+        (folder / "learner.json").write_text(json.dumps({"name": self.learner.name, **asdict(self.learner)}))
         (folder / "_complete").write_text()
 
     @staticmethod
-    def is_saved(folder: Location) -> bool:
-        """Whether a `save` to the folder ran to its end."""
-        return (folder / "_complete").exists()
+    def saved_learner(folder: Location) -> Learner | None:
+        """The learner of the model in the folder; None unless a save ran to its end."""
+        if not (folder / "_complete").exists():
+            return None
+        settings = json.loads((folder / "learner.json").read_text())
+        return LEARNERS[settings.pop("name")](**settings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: Location) -> "Forecaster":
-        if not cls.is_saved(folder):
+        learner = cls.saved_learner(folder)
+        if learner is None:
             raise FileNotFoundError(f"{folder.path} holds no completely saved model.")
-        description = json.loads((folder / "learner.json").read_text())
-        model = PipelineModel.load((folder / "model").path) if description["fitted"] else None
-        return cls(LEARNERS[description["name"]](**description["settings"]), FeatureSet.load(spark, folder), model)
+        features = FeatureSet.load(spark, folder)
+        model = PipelineModel.load((folder / "model").path) if features.encoding.has_calls else None
+        return cls(learner, features, model)
 
 
 def fit_forecasters(
@@ -88,7 +94,7 @@ def fit_forecasters(
     spark = history.sparkSession
     training = history.where(F.col(series.value).isNotNull()).select(*series.row_key, series.value, *extras)
     features = FeatureSet.fit(training, series, extras)
-    if not features.encoding.overall["level"]:
+    if not features.encoding.has_calls:
         _LOG.warning("There is no volume to learn from, so all predictions will be 0.")
         return [Forecaster(learner, features, None) for learner in learners]
 
@@ -125,9 +131,13 @@ class ModelSet:
     @classmethod
     def fit_and_save(cls, history: DataFrame, series: Series, learners: Sequence[Learner], path: str) -> None:
         """Fit and save the learners, numbered from 1, but for those that an earlier run has saved to `path`."""
-        root = Location(history.sparkSession, path)
-        numbered = enumerate(learners, start=1)
-        missing = {number: learner for number, learner in numbered if not Forecaster.is_saved(root / f"{_ID}{number}")}
+        missing = {}
+        for number, learner in enumerate(learners, start=1):
+            saved = Forecaster.saved_learner(Location(history.sparkSession, path) / f"{_ID}{number}")
+            if saved is None:
+                missing[number] = learner
+            elif saved != learner:
+                raise ValueError(f"Model {number} in {path} is {saved}, not {learner}.")
         if missing:
             cls(dict(zip(missing, fit_forecasters(history, series, list(missing.values()))))).save(path)
 

@@ -116,6 +116,11 @@ class GroupEncoding:
         )
         return cls(series, groups, overall.first().asDict())
 
+    @property
+    def has_calls(self) -> bool:
+        """Whether training had any value but 0."""
+        return bool(self.overall["level"])
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the group's predictors and group_scale."""
         keys, date = self.series.keys, f"`{self.series.date}`"

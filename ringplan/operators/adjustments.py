@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ringplan.functions.dates import days_between
 from ringplan.functions.numbers import null_if_nan, zero_if_null
 from ringplan.operators.columns import named, require_columns
+from ringplan.operators.joins import attach_lookup
 from ringplan.operators.panel import first_date, last_date
+from ringplan.operators.series import Series
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,8 @@ def with_rule_factors(table: DataFrame, date_column: str, rules: DataFrame) -> D
     """Add n_rules and total_factor from a table of uplift rules.
 
     In each layer_no the matching rule with the lowest priority applies, then the lowest rule_id; layers compound.
-    The rules are resolved once per calendar day, so the large table needs only an equi-join on its date.
+    The rules are resolved into one row per day of the table's span. However many rules there are, that can be
+    broadcast, so the large table isn't shuffled.
     """
     day = F.col(date_column)
     factors = (
@@ -58,7 +61,7 @@ def with_rule_factors(table: DataFrame, date_column: str, rules: DataFrame) -> D
         .groupBy(date_column)
         .agg(F.count("*").cast("int").alias("n_rules"), F.product("factor").alias("total_factor"))
     )
-    return table.join(factors, date_column, "left").select(
+    return table.join(F.broadcast(factors), date_column, "left").select(
         *table.columns,
         zero_if_null("n_rules").alias("n_rules"),
         F.coalesce("total_factor", F.lit(1.0)).alias("total_factor"),
@@ -72,16 +75,18 @@ def country_holidays(holiday_factors: DataFrame, continent: str, country: str) -
     )
 
 
-def apply_holiday_factors(table: DataFrame, date_column: str, base: str, holidays: DataFrame) -> DataFrame:
-    """Add holiday_name, factor and forecast: `base`, times the factor where there is one.
+def attach_by_date(panel: DataFrame, series: Series, sheet: DataFrame) -> DataFrame:
+    """Add a hand-kept sheet's columns for each row's date.
 
     A date that is listed twice gives two rows, so that a conflict in the sheet shows instead of being settled silently.
     """
-    return (
-        table.join(holidays, F.col(date_column) == F.col("holiday_date"), "left")
-        .withColumn("forecast", F.col(base) * F.coalesce("factor", F.lit(1.0)))
-        .drop("holiday_date")
-    )
+    return attach_lookup(panel, sheet.dropna(subset=series.date), [series.date], spread_by=series.keys)
+
+
+def apply_holiday_factors(panel: DataFrame, series: Series, holidays: DataFrame) -> DataFrame:
+    """Add holiday_name, factor and forecast: the series' value, times the factor where there is one."""
+    listed = attach_by_date(panel, series, holidays.withColumnRenamed("holiday_date", series.date))
+    return listed.withColumn("forecast", F.col(series.value) * F.coalesce("factor", F.lit(1.0)))
 
 
 def country_units(daily_units: DataFrame, country: str, date_column: str) -> DataFrame:

@@ -157,7 +157,8 @@ def revisions(model_forecasts: DataFrame) -> DataFrame:
 def holiday_effects(panel: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per holiday, its volume against the same weekday a week before and after, beside the planners' factor."""
     listed = holidays.groupBy("holiday_date").agg(F.avg("factor").alias("listed_factor"))
-    lookups = listed.withColumn("offset", F.explode(F.lit([-7, 0, 7])))
+    # At most three rows per calendar day, however long the sheet is.
+    lookups = F.broadcast(listed.withColumn("offset", F.explode(F.lit([-7, 0, 7]))))
     on_holiday = F.col("offset") == 0
     return (
         panel.join(lookups, F.col(VOICE.date) == F.date_add("holiday_date", "offset"))

@@ -17,7 +17,7 @@ from ringplan.operators.columns import (
     require_columns,
     sum_numeric,
 )
-from ringplan.operators.joins import join_matching_nulls
+from ringplan.operators.joins import attach_lookup
 from ringplan.operators.mapping import ColumnMapping
 from ringplan.operators.panel import complete_daily_grid
 from ringplan.operators.prior_years import with_prior_years
@@ -109,7 +109,7 @@ def place_queues(rows: DataFrame, queue_list: DataFrame, period: str = DAY) -> D
     totals = sum_numeric(rows.withColumn("n_rows", F.lit(1)), ["queue", period])
     times = F.coalesce("n_listings", F.lit(1))
     weighted = ((named(name) * times).alias(name) for name in columns_of_type(totals, T.NumericType))
-    placed = join_matching_nulls(totals, voice_listings(queue_list), ["queue"])
+    placed = attach_lookup(totals, voice_listings(queue_list), ["queue"], spread_by=[period])
     return placed.select("queue", *HIERARCHY, period, *weighted)
 
 

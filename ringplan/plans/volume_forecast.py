@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ringplan.functions.numbers import from_log_scale, to_log_scale
 from ringplan.models.forecaster import ModelSet, fit_forecasters, side_by_side
 from ringplan.models.learners import BoostedTrees, Learner, RandomForest
-from ringplan.operators.accuracy import accuracy_metrics, with_prediction_bands
+from ringplan.operators.accuracy import accuracy_metrics, stack_with_actuals, with_prediction_bands
+from ringplan.operators.adjustments import attach_by_date
 from ringplan.operators.outliers import clean_and_smooth
 from ringplan.operators.panel import future_days, train_and_test
 from ringplan.operators.series import Series
@@ -29,6 +30,7 @@ class Study:
     Attributes:
         history: The panel's rows with weekday_avg, the target of all models.
         target: The panel's layout with that target as its value.
+        train, test: The history before and within the plan's hold-out.
     """
 
     def __init__(self, panel: DataFrame, series: Series = VOICE, plan: PlanSettings = DEFAULT_PLAN):
@@ -54,8 +56,12 @@ class Study:
 
     def compare(self, tested: ModelSet) -> DataFrame:
         """Held-out accuracy against the target: of the mean ensemble as model 1, then of its members."""
-        members = ModelSet(dict(enumerate(tested.members.values(), start=2)))
-        return accuracy_metrics(members.predict_each(self.test, ensemble_id=1), self.target, ["model_id", "model_desc"])
+        return accuracy_metrics(self._with_ensemble(tested, self.test), self.target, ["model_id", "model_desc"])
+
+    def chart_table(self, models: ModelSet, days: DataFrame) -> DataFrame:
+        """The target's history stacked with what the members and their mean predict for `days`: test or future."""
+        predictions = self._with_ensemble(models, days.select(self.target.row_key))
+        return stack_with_actuals(predictions.withColumnRenamed("model_desc", "model_name"), self.history, self.target)
 
     def forecast_with_bands(self, learners: Sequence[Learner]) -> DataFrame:
         """Each learner's forecast after refitting, with a 95% band from the errors it made on the hold-out before."""
@@ -63,6 +69,10 @@ class Study:
         calibration = tested.predict_each(self.test)
         return with_prediction_bands(refitted.predict_each(self.future), calibration, self.target, ["model_id"])
 
+    @staticmethod
+    def _with_ensemble(models: ModelSet, days: DataFrame) -> DataFrame:
+        return ModelSet(dict(enumerate(models.members.values(), start=2))).predict_each(days, ensemble_id=1)
+
 
 def predict_on_log_scale(panel: DataFrame, learner: Learner, plan: PlanSettings = DEFAULT_PLAN) -> DataFrame:
     """The hold-out as predicted by a model of log_volume, with the prediction turned back into calls."""
@@ -77,9 +87,7 @@ def predict_with_units(
 ) -> DataFrame:
     """The hold-out as predicted with the day's business volume, which is planned ahead, as a further predictor."""
     per_day = units.groupBy(VOICE.date).agg(F.avg("units").alias("units"))
-    # One row per calendar day, however long the sheet is.
-    with_units = panel.join(F.broadcast(per_day), VOICE.date, "left").select(*panel.columns, "units")
-    return Study(with_units, VOICE, plan).predict_holdout(learner, extras=["units"])
+    return Study(attach_by_date(panel, VOICE, per_day), VOICE, plan).predict_holdout(learner, extras=["units"])
 
 
 def backtest(panel: DataFrame, learner: Learner, n_folds: int = 3, plan: PlanSettings = DEFAULT_PLAN) -> DataFrame:

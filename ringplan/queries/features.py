@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ringplan.functions import calendar
 from ringplan.functions.dates import iso_instant
 from ringplan.models.features import CYCLE_PREDICTORS, TIME_PREDICTORS, CalendarRecipe, IndicatorSlots
-from ringplan.operators.adjustments import country_units
+from ringplan.operators.adjustments import attach_by_date, country_units
 from ringplan.operators.columns import where_parsed
 from ringplan.operators.panel import extend_to_horizon
 from ringplan.plans.voice_volumes import VOICE
@@ -82,7 +82,7 @@ def attach_daily_driver(spark: SparkSession, data_dir: str, country: str = "unit
     """Every group's past and coming days with one country's business volume. A date listed twice gives two rows."""
     units = country_units(read_table(spark, data_dir, "daily_units"), country, VOICE.date)
     days = extend_to_horizon(inputs.panel(spark, data_dir), VOICE, DEFAULT_PLAN.plan_end)
-    return days.join(units, VOICE.date, "left").select(*VOICE.row_key, "volume", "units")
+    return attach_by_date(days.drop("is_future"), VOICE, units)
 
 
 ATTACH_DAILY_DRIVER_SQL = f"""

@@ -70,6 +70,12 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.compare(ModelSet.fit(study.train, study.target, TREE_MODELS))
 
 
+def holdout_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoothed history stacked with the hold-out as both tree models and their mean predict it, for charts."""
+    study = Study(inputs.panel(spark, data_dir))
+    return study.chart_table(ModelSet.fit(study.train, study.target, TREE_MODELS), study.test)
+
+
 def refit_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tree models' forecast to year end after a refit on all history, with 95% bands from the hold-out."""
     forecast = Study(inputs.panel(spark, data_dir)).forecast_with_bands(TREE_MODELS)

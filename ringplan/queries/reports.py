@@ -1,5 +1,7 @@
 """Queries that adjust, report and publish the mean of the predictions which outside tools handed in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +111,7 @@ FROM applied GROUP BY staff_group, call_date, base_forecast"""
 def apply_holiday_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest ensemble, scaled on holidays by the factor listed for the plan's country."""
     base, holidays = inputs.base_forecast(spark, data_dir), inputs.holidays(spark, data_dir)
-    scaled = adjustments.apply_holiday_factors(base, VOICE.date, "base_forecast", holidays)
+    scaled = adjustments.apply_holiday_factors(base, replace(VOICE, value="base_forecast"), holidays)
     return scaled.select(*VOICE.row_key, "holiday_name", "factor", "base_forecast", "forecast")
 
 

@@ -38,7 +38,7 @@ class _Export:
         self._file = io.BufferedReader(file)
         first_lines = self._piece(0, 1).splitlines(keepends=True) or [b""]
         self._delimiter = max(_DELIMITERS, key=lambda candidate: first_lines[0].count(candidate.encode()))
-        self.header = next(_records(chain(first_lines, self._file), self._delimiter))
+        self.header = next(_records(chain(first_lines, self._further_lines()), self._delimiter))
 
     def _piece(self, start: int, end: int) -> bytes:
         self._file.seek(max(start - 1, 0))
@@ -49,6 +49,10 @@ class _Export:
             piece += self._file.readline()
         return piece if start else piece.removeprefix("\N{BYTE ORDER MARK}".encode())
 
+    def _further_lines(self) -> Iterator[bytes]:
+        # A binary file ends lines at line feeds only, but a carriage return ends one too.
+        return (line for chunk in self._file for line in chunk.splitlines(keepends=True))
+
     def ends_in_quotes(self, start: int, end: int) -> tuple[bool, bool]:
         """Whether a piece ends inside a quoted cell: if it began outside one, and if it began inside one."""
         closed = re.compile(rf'(?:[^"]++|(?<=[^{self._delimiter}\r\n])"|"(?:[^"]++|"")*+")*+'.encode())
@@ -60,7 +64,7 @@ class _Export:
         lines = self._piece(start, end).splitlines(keepends=True)
         if lines and in_quotes:
             lines[0] = b'"' + lines[0]
-        records = _records(chain(lines, self._file), self._delimiter)
+        records = _records(chain(lines, self._further_lines()), self._delimiter)
         if in_quotes or start == 0:
             next(records, None)
         while records.line_num < len(lines):

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from ringplan.operators.columns import where_parsed
 from ringplan.plans.queue_metrics import DAY, HIERARCHY_DAYS, OFFERED, conform_exports, hierarchy_totals, reported
 from ringplan.sinks.merge_table import MergeTable, add_up, by_month
+from ringplan.sources.tables import QUEUE_EXPORT_SCHEMA
 from ringplan.streaming.runner import LiveTable
 
 
 class LiveQueueTotals(LiveTable):
     """Rows and offered calls per hierarchy and day that occurs."""
 
+    source_schema = QUEUE_EXPORT_SCHEMA
     _SCHEMA = (
         f"continent string, country string, brand string, category string, {DAY} date, n_rows bigint, {OFFERED} double"
     )
@@ -32,6 +34,7 @@ class DeliveryMonitor(LiveTable):
     the lines seen in its own delivery months.
     """
 
+    source_schema = QUEUE_EXPORT_SCHEMA
     _KEY = ("site_id", "delivery_date")
     _LINE = ("source_file", "line_no")
     _SCHEMA = "site_id bigint, delivery_date date, n_rows bigint, n_undated bigint, n_late bigint, max_delay_days int"
@@ -88,6 +91,7 @@ class DeliveryMonitor(LiveTable):
 class ActiveSpells(LiveTable):
     """Each site's and queue's unbroken spells of reporting. A late row can lengthen a spell or join two into one."""
 
+    source_schema = QUEUE_EXPORT_SCHEMA
     _QUEUE = ("site_id", "queue_name")
     _SCHEMA = "site_id bigint, queue_name string, first_date date, last_date date, n_rows bigint"
     # Spells move in time, so they are stored by a hash of their queue. The number is part of the stored layout.

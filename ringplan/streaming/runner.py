@@ -6,6 +6,7 @@ the target table instead: each micro-batch is summed up and merged into the part
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,8 @@ def start_stream(
 class LiveTable(ABC):
     """A table that a stream keeps current. Spark repeats a batch after a stop; the table knows which ones it has."""
 
+    # The columns of the rows that it follows.
+    source_schema: ClassVar[str]
     table: MergeTable
 
     @abstractmethod

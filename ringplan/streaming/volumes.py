@@ -8,12 +8,14 @@ from ringplan.operators.series import with_weekday, with_weekday_average
 from ringplan.plans.voice_volumes import VOICE, voice_panel
 from ringplan.settings import DEFAULT_PLAN, PlanSettings
 from ringplan.sinks.merge_table import MergeTable, by_month, replace_rows
+from ringplan.sources.tables import VOICE_DAILY_SCHEMA
 from ringplan.streaming.runner import LiveTable
 
 
 class LiveWeekdayAverage(LiveTable):
     """Each group's daily volume with its centred three-row average over the same weekday."""
 
+    source_schema = VOICE_DAILY_SCHEMA
     _SCHEMA = "staff_group string, call_date date, volume double, weekday_avg double"
 
     def __init__(self, spark: SparkSession, path: str, plan: PlanSettings = DEFAULT_PLAN):
@@ -45,6 +47,7 @@ class LiveForecastError(LiveTable):
     A stored month keeps its at most 31 daily figures, since a second entry for a day changes that day's error.
     """
 
+    source_schema = VOICE_DAILY_SCHEMA
     _KEY = ("staff_group", "month_start")
     _SCHEMA = (
         "staff_group string, month_start date, n_days bigint, volume double, forecast double, mae double, "

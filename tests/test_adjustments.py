@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringplan.operators import adjustments
 from ringplan.operators.adjustments import Uplift
+from ringplan.operators.series import Series
 from ringplan.plans.forecast_report import adjusted
 from ringplan.settings import DEFAULT_PLAN, OPENING_HOURS
 from tests.support import assert_rows, day, days, frame
@@ -68,7 +69,8 @@ def test_holiday_factors_may_be_zero_null_or_repeated():
         ],
     )
     holidays = adjustments.country_holidays(listed, "Europe", "Portugal")
-    scaled = adjustments.apply_holiday_factors(three_days(), "call_date", "base", holidays)
+    forecast = three_days().withColumn("brand", F.lit("Alpha"))
+    scaled = adjustments.apply_holiday_factors(forecast, Series(("brand",), "call_date", "base"), holidays)
     assert_rows(
         scaled.select("call_date", "holiday_name", "forecast"),
         [(SATURDAY, None, 10.0), (SUNDAY, "Fair", 0.0), (SUNDAY, "Feast", 10.0), (MONDAY, None, 10.0)],

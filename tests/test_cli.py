@@ -1,7 +1,7 @@
 import pytest
 
 from ringplan.cli import main
-from ringplan.queries import queues, roster
+from ringplan.queries import queues, roster, streams
 from tests.support import assert_rows, assert_same_table, data_dir, rows_of, run_sql
 from tests.workbook_writer import workbook
 
@@ -56,6 +56,12 @@ def test_merged_workbooks_leave_plain_parquet(spark, tmp_path):
     assert_rows(merged.where("outcome != 'kept'").select("staff_group", "volume"), [("New desk", 12.0)])
 
 
+def test_following_stops_when_caught_up(spark, tmp_path):
+    run("follow-spells", source=sample("queue_export"), table=tmp_path)
+    expected = run_sql(data_dir("sf0.001"), streams.STREAM_QUEUE_ACTIVE_SPELLS_SQL)
+    assert_same_table(spark.read.parquet(str(tmp_path / "rows")).drop("part"), expected)
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         run("forecast", volumes="volumes", output="out")

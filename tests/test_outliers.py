@@ -95,6 +95,20 @@ def test_no_series_affects_another(cleaned):
     assert run(outliers.clean_and_smooth, ["seasonal"])["seasonal"] == cleaned["seasonal"]
 
 
+def test_any_series_comes_out_finite_and_within_its_kept_values():
+    chance = random.Random(4)
+    kinds = [[None, 0, 0, 0, 1], [None, None, 5], [-6, 0, 3.5, 1e12], [1e-9, 2e-9], [100] * 9 + [0], range(1000)]
+    rows = []
+    for number in range(1500):
+        rows += weekly(str(number), chance.choices(chance.choice(kinds), k=chance.randint(1, 60)))
+    for series in by_series(outliers.clean_and_smooth(volumes(rows), VOICE)).values():
+        kept = [row.volume for row in series if row.volume is not None and not row.is_outlier]
+        assert kept or all(row.volume is None and row.clean_volume is None for row in series)
+        assert not any(row.is_outlier for row in series if row.volume is None)
+        assert not kept or all(min(kept) <= row.clean_volume <= max(kept) for row in series)
+        assert [row.clean_volume for row in series if row.volume is not None and not row.is_outlier] == kept
+
+
 def test_decomposition_adds_up_and_tells_strong_seasons():
     parts = run(outliers.decompose, SERIES)
     for row in (row for rows in parts.values() for row in rows if row.volume is not None):

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ringplan.queries.catalog import QUERIES, sql_statement
-from tests.support import assert_same_table, data_dir, physical_plan, run_sql
+from tests.support import assert_same_table, data_dir, physical_plan, run_sql, settings
 
 # Made-up rows that are added to the sample tables: copies, nulls, NaN, a hot key and values at the edges.
 ODD_ROWS = {
@@ -66,3 +66,25 @@ def test_query_gives_what_its_sql_states(spark, warehouse, name):
     expected = run_sql(warehouse, sql_statement(name))
     assert expected.num_rows > 0
     assert_same_table(result, expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_shuffles", "pushed_filter", "unread_column"),
+    [
+        ("roster_headcount", 1, "EqualTo(employment_status,Active)", "notes"),
+        ("conform_queue_export", 0, "", "remarks"),
+        ("group_date_bounds", 4, "EqualTo(channel,Voice)", "contacts_incoming"),
+        ("weekday_moving_average", 2, "GreaterThanOrEqual(call_date,2022-01-01)", None),
+        ("interpolate_missing", 2, "IsNotNull(staff_group)", None),
+        ("yoy_weekday_lag", 2, "IsNotNull(call_date)", None),
+        ("apply_holiday_factors", 2, "EqualTo(run_date,ScalarSubquery", None),
+    ],
+)
+def test_plans_prune_push_down_and_shuffle_no_more_than_needed(
+    spark, warehouse, name, n_shuffles, pushed_filter, unread_column
+):
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(QUERIES[name](spark, warehouse))
+    assert plan.count("Exchange hashpartitioning") == n_shuffles
+    assert pushed_filter in plan
+    assert unread_column is None or unread_column not in plan

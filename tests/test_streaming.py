@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from ringplan.operators.mapping import ColumnMapping
 from ringplan.plans.queue_metrics import OFFERED
 from ringplan.queries import inputs, streams
-from ringplan.sources.tables import QUEUE_EXPORT_SCHEMA, VOICE_DAILY_SCHEMA, read_table, stream_parquet
+from ringplan.sources.tables import read_table, stream_parquet
 from ringplan.streaming import export_ingest
 from ringplan.streaming.export_ingest import ExportIngest
 from ringplan.streaming.queues import ActiveSpells, DeliveryMonitor, LiveQueueTotals
@@ -57,7 +57,6 @@ LIVE_TABLES = {
         streams.STREAM_FORECAST_ERROR_SQL,
     ),
 }
-SCHEMAS = {"queue_export": QUEUE_EXPORT_SCHEMA, "voice_daily": VOICE_DAILY_SCHEMA}
 
 
 def deliver(folder, rows):
@@ -80,24 +79,24 @@ def test_shuffled_batches_and_a_stop_end_in_the_batch_result(spark, tmp_path, na
     rows = run_sql(sample, f"FROM {source} ORDER BY hash(row_number() OVER ())")
     third = rows.num_rows // 3
 
-    def stream():
-        return stream_parquet(spark, str(tmp_path / "in"), SCHEMAS[source], max_files_per_batch=1)
+    def follow(table):
+        return table.catch_up(stream_parquet(spark, str(tmp_path / "in"), table.source_schema, max_files_per_batch=1))
 
     deliver(tmp_path / "in", rows[:third])
-    open_table(spark, path, sample).catch_up(stream())
+    follow(open_table(spark, path, sample))
     deliver(tmp_path / "in", rows[third : 2 * third])
     deliver(tmp_path / "in", rows[2 * third :])
     # The table takes the second batch, but the stream stops before noting that, and so hands it over again.
     stopping = open_table(spark, path, sample)
     stopping.merge = then_stop(stopping.merge)
     with pytest.raises(StreamingQueryException):
-        stopping.catch_up(stream())
-    assert_same_table(open_table(spark, path, sample).catch_up(stream()), run_sql(sample, statement))
+        follow(stopping)
+    assert_same_table(follow(open_table(spark, path, sample)), run_sql(sample, statement))
 
 
-def catch_up(table, folder, rows, schema):
+def catch_up(table, folder, rows):
     deliver(folder, rows.toArrow())
-    return table.catch_up(stream_parquet(rows.sparkSession, str(folder), schema))
+    return table.catch_up(stream_parquet(rows.sparkSession, str(folder), table.source_schema))
 
 
 def test_a_late_row_joins_two_spells(spark, tmp_path):
@@ -105,7 +104,7 @@ def test_a_late_row_joins_two_spells(spark, tmp_path):
 
     def after(*starts):
         rows = exports(export_row("q", start) for start in starts)
-        return catch_up(spells, tmp_path / "in", rows, QUEUE_EXPORT_SCHEMA).select("first_date", "last_date", "n_rows")
+        return catch_up(spells, tmp_path / "in", rows).select("first_date", "last_date", "n_rows")
 
     assert after("2025-01-01", "2025-01-15", "2025-01-23", "pending").count() == 3
     assert_rows(
@@ -116,20 +115,20 @@ def test_a_late_row_joins_two_spells(spark, tmp_path):
 
 def test_a_late_entry_revises_neighbours_in_other_months(spark, tmp_path):
     average = LiveWeekdayAverage(spark, str(tmp_path / "table"))
-    catch_up(average, tmp_path / "in", volumes(weekly("a", [10]) + weekly("a", [30], "2024-01-01")), VOICE_DAILY_SCHEMA)
-    revised = catch_up(average, tmp_path / "in", volumes(weekly("a", [80], "2023-01-02")), VOICE_DAILY_SCHEMA)
+    catch_up(average, tmp_path / "in", volumes(weekly("a", [10]) + weekly("a", [30], "2024-01-01")))
+    revised = catch_up(average, tmp_path / "in", volumes(weekly("a", [80], "2023-01-02")))
     assert_rows(revised.select("volume", "weekday_avg"), [(10.0, 45.0), (80.0, 40.0), (30.0, 55.0)])
 
 
 def test_lines_recorded_just_before_a_stop_still_count_once(spark, tmp_path):
     line = export_row("q", "2025-01-07", delivered_at=datetime(2025, 1, 10, 0, 30))
     path, folder = str(tmp_path / "table"), tmp_path / "in"
-    catch_up(DeliveryMonitor(spark, path), folder, exports([line]), QUEUE_EXPORT_SCHEMA)
+    catch_up(DeliveryMonitor(spark, path), folder, exports([line]))
     stopping = DeliveryMonitor(spark, path)
     stopping.table.merge = stop
     with pytest.raises(StreamingQueryException):
-        catch_up(stopping, folder, exports([line, export_row("q", "pending")]), QUEUE_EXPORT_SCHEMA)
-    counts = catch_up(DeliveryMonitor(spark, path), folder, exports([line]), QUEUE_EXPORT_SCHEMA)
+        catch_up(stopping, folder, exports([line, export_row("q", "pending")]))
+    counts = catch_up(DeliveryMonitor(spark, path), folder, exports([line]))
     assert_rows(counts, [(1, day("2025-01-10"), 2, 1, 1, 3)])
 
 
