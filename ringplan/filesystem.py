@@ -48,6 +48,10 @@ class Location:
         finally:
             stream.close()
 
+    def holds(self, text: str) -> bool:
+        """Whether this is a file with exactly that text."""
+        return self.exists() and self.read_text() == text
+
     def remove(self) -> None:
         """Remove a folder that the caller has itself just created."""
         self._system.delete(self._path, True)

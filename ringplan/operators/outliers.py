@@ -83,6 +83,14 @@ def _run_on_lists(kernel: _Kernel, lengths: np.ndarray, values: np.ndarray, n_ou
     return results
 
 
+def _task_count(panel: DataFrame) -> int:
+    """At least one task per core. Adaptive execution would merge them, unaware of how much smoothing costs per byte."""
+    spark = panel.sparkSession
+    megabytes = int(panel._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // 2**20
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(megabytes, configured))
+
+
 def _per_series(panel: DataFrame, series: Series, kernel: _Kernel, outputs: list[str]) -> DataFrame:
     """Add weekday_no and the kernel's outputs, as doubles with null for NaN, to every row of the panel."""
 
@@ -95,12 +103,9 @@ def _per_series(panel: DataFrame, series: Series, kernel: _Kernel, outputs: list
 
     series_keys = [*series.keys, "weekday_no"]
     carried = [name for name in panel.columns if name not in (*series_keys, series.date)]
-    # Smoothing costs far more per byte than adaptive execution assumes, so it isn't left to merge these partitions.
-    spark = panel.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
         with_weekday(panel, series)
-        .repartition(n_tasks, *series_keys)
+        .repartition(_task_count(panel), *series_keys)
         .groupBy(*series_keys)
         .agg(F.sort_array(F.collect_list(F.struct(series.date, *carried))).alias("_days"))
         .withColumn("_results", run(F.col("_days")[series.value].cast("array<double>")))

@@ -27,7 +27,7 @@ def count(values: np.ndarray) -> np.ndarray:
 
 
 def quantile(values: np.ndarray, share: float) -> np.ndarray:
-    """Each row's quantile of its known values, linearly interpolated. NumPy's own loops over rows that hold NaN."""
+    """Each row's interpolated quantile of its known values: np.nanquantile without its Python loop over rows."""
     ordered, position = np.sort(values, axis=1), share * (count(values) - 1)
     below, above = _at(ordered, np.floor(position).astype(int)), _at(ordered, np.ceil(position).astype(int))
     return below + (above - below) * (position % 1)

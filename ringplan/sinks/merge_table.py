@@ -1,6 +1,7 @@
 """Upserts into partitioned Parquet, each batch exactly once."""
 
 import re
+import uuid
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from ringplan.filesystem import Location
 from ringplan.operators.columns import sum_numeric
 from ringplan.operators.joins import join_matching_nulls
-from ringplan.workspace import materialize
+from ringplan.sinks.exports import store_table
 
 # Takes the stored rows of some partitions and the changes to them, and gives the partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -54,15 +55,17 @@ class MergeTable:
         return rows if paths else rows.limit(0)
 
     def applied_batches(self) -> list[str]:
+        """The ids of the batches that are in the table."""
         return sorted(self._applied.names())
 
     def has_applied(self, batch_id: str) -> bool:
         """Finish any interrupted merge, then tell whether the batch is in the table."""
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch_id):
             raise ValueError(f"A batch id names a file: use letters, digits, '.', '_' and '-', not {batch_id!r}.")
-        for staged in list(self._staged.names()):
-            if (self._staged / staged / "_complete").exists() and not (self._applied / staged).exists():
-                self._publish(staged)
+        for attempt in list(self._staged.names()):
+            staged_batch = attempt.rpartition(".")[0]
+            if (self._staged / attempt / "_complete").exists() and not (self._applied / staged_batch).exists():
+                self._publish(staged_batch, self._staged / attempt)
         return (self._applied / batch_id).exists()
 
     def merge(self, batch_id: str, changes: DataFrame, combine: Combine) -> None:
@@ -70,23 +73,31 @@ class MergeTable:
         if self.has_applied(batch_id):
             return
         if self._is_new():
-            # With nothing stored to lose, a first load that stops is simply written again.
-            self._write(combine(self.read(), changes), "static")
-            (self._applied / batch_id).write_text()
+            self._load(batch_id, combine(self.read(), changes))
             return
-        changes = materialize(changes, "changes")
-        touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
-        staged = self._staged / batch_id
-        combine(self.read(touched), changes).write.parquet(staged.path, mode="overwrite")
-        (staged / "_complete").write_text()
-        self._publish(batch_id)
-        staged.remove()
+        attempt = self._staged / f"{batch_id}.{uuid.uuid4().hex}"
+        changes = store_table(changes, (attempt / "changes").path)
+        touched = [name for (name,) in changes.select(self._partition).distinct().collect()]
+        combine(self.read(touched), changes).write.parquet((attempt / "rows").path)
+        (attempt / "_complete").write_text()
+        self._publish(batch_id, attempt)
+        attempt.remove()
 
     def _is_new(self) -> bool:
         return next(self._applied.names(), None) is None
 
-    def _publish(self, batch_id: str) -> None:
-        self._write(self._spark.read.schema(self._schema).parquet((self._staged / batch_id).path), "dynamic")
+    def _load(self, batch_id: str, rows: DataFrame) -> None:
+        """With nothing stored to lose, a first load needs no staging: if it stops, it is simply written again."""
+        progress = self.folder / "first-load"
+        if self._rows.exists() and not progress.holds("started"):
+            raise FileExistsError(f"{self._rows.path} has rows, but there is no record of the batches they came from.")
+        progress.write_text("started")
+        self._write(rows, "static")
+        (self._applied / batch_id).write_text()
+        progress.write_text("finished")
+
+    def _publish(self, batch_id: str, attempt: Location) -> None:
+        self._write(self._spark.read.schema(self._schema).parquet((attempt / "rows").path), "dynamic")
         (self._applied / batch_id).write_text()
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:

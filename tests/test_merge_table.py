@@ -2,7 +2,7 @@ import pytest
 
 from ringplan.filesystem import Location
 from ringplan.sinks.merge_table import MergeTable, add_up, by_month, replace_rows
-from tests.support import Stop, assert_rows, day, frame, stop
+from tests.support import Stop, assert_rows, day, frame
 
 SCHEMA, KEY = "name string, day date, calls bigint", ["name", "day"]
 JANUARY, FEBRUARY = day("2025-01-05"), day("2025-02-05")
@@ -49,10 +49,28 @@ def test_a_table_may_start_empty(spark, tmp_path):
     assert_rows(table.read(), FIRST_LOAD)
 
 
+def stop_before_writing(patch, marker):
+    write_text = Location.write_text
+
+    def write_or_stop(location, text=""):
+        if location.path.endswith(marker):
+            raise Stop
+        write_text(location, text)
+
+    patch.setattr(Location, "write_text", write_or_stop)
+
+
+def test_rows_of_unknown_origin_are_never_loaded_over(spark, tmp_path):
+    frame(SCHEMA, FIRST_LOAD).write.parquet(str(tmp_path / "rows"))
+    with pytest.raises(FileExistsError, match="no record"):
+        add(open_table(spark, tmp_path), "first", ("b", JANUARY, 5))
+    assert_rows(spark.read.parquet(str(tmp_path / "rows")), FIRST_LOAD)
+
+
 def test_an_unfinished_first_load_does_not_count(spark, tmp_path, monkeypatch):
     table = open_table(spark, tmp_path)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Location, "write_text", stop)
+        stop_before_writing(patch, "applied/first")
         add(table, "first", *FIRST_LOAD)
     assert_rows(table.read(), [])
     add(table, "other", ("b", JANUARY, 5))
@@ -62,15 +80,8 @@ def test_an_unfinished_first_load_does_not_count(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("moment", ["staging", "replacing", "recording"])
 def test_a_merge_that_stops_is_finished_exactly_once(spark, table, tmp_path, monkeypatch, moment):
-    write_text = Location.write_text
-
-    def stop_at_marker(location, text=""):
-        if location.path.endswith("_complete" if moment == "staging" else "applied/second"):
-            raise Stop
-        write_text(location, text)
-
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Location, "write_text", stop_at_marker)
+        stop_before_writing(patch, "_complete" if moment == "staging" else "applied/second")
         add(table, "second", ("a", JANUARY, 10))
     if moment == "replacing":
         # What a stop between Spark's deleting a partition and moving in the new one leaves behind.
