@@ -75,7 +75,7 @@ class RandomForest(Learner):
     n_trees: int = 30
     max_depth: int = 8
     min_leaf_rows: int = 5
-    max_bins: int = 64
+    max_bins: int = 32
     seed: int = 1
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:

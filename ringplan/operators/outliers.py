@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from ringplan.operators import smoothing
+from ringplan.operators.partitioning import heavy_task_count
 from ringplan.operators.series import Series, with_weekday
 
 _PASSES = 2
@@ -83,14 +84,6 @@ def _run_on_lists(kernel: _Kernel, lengths: np.ndarray, values: np.ndarray, n_ou
     return results
 
 
-def _task_count(panel: DataFrame) -> int:
-    """At least one task per core. Adaptive execution would merge them, unaware of how much smoothing costs per byte."""
-    spark = panel.sparkSession
-    megabytes = int(panel._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // 2**20
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(megabytes, configured))
-
-
 def _per_series(panel: DataFrame, series: Series, kernel: _Kernel, outputs: list[str]) -> DataFrame:
     """Add weekday_no and the kernel's outputs, as doubles with null for NaN, to every row of the panel."""
 
@@ -105,7 +98,7 @@ def _per_series(panel: DataFrame, series: Series, kernel: _Kernel, outputs: list
     carried = [name for name in panel.columns if name not in (*series_keys, series.date)]
     return (
         with_weekday(panel, series)
-        .repartition(_task_count(panel), *series_keys)
+        .repartition(heavy_task_count(panel), *series_keys)
         .groupBy(*series_keys)
         .agg(F.sort_array(F.collect_list(F.struct(series.date, *carried))).alias("_days"))
         .withColumn("_results", run(F.col("_days")[series.value].cast("array<double>")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ringplan.functions.dates import days_between
 from ringplan.functions.numbers import null_if_nan
 from ringplan.operators.columns import named
+from ringplan.operators.partitioning import heavy_task_count
 from ringplan.operators.series import Series
 
 
@@ -84,7 +85,8 @@ def group_horizons(panel: DataFrame, series: Series, plan_end: date) -> DataFram
 def future_days(panel: DataFrame, series: Series, plan_end: date) -> DataFrame:
     """The days to forecast: those of each group's horizon."""
     days = days_between(F.date_add("last_date", 1), F.col("end_date"))
-    return group_horizons(panel, series, plan_end).select(*series.keys, F.explode(days).alias(series.date))
+    groups = group_horizons(panel, series, plan_end).repartition(heavy_task_count(panel), *series.keys, "last_date")
+    return groups.select(*series.keys, F.explode(days).alias(series.date))
 
 
 def extend_to_horizon(panel: DataFrame, series: Series, plan_end: date) -> DataFrame:
