@@ -12,7 +12,7 @@ from typing import ClassVar
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import MinMaxScaler, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -185,13 +185,14 @@ class RadialKernel(Learner):
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
         scaler = StandardScaler(inputCol="features", outputCol="standardized", withMean=True)
-        scaling = Pipeline(stages=[_assemble(features.predictors), scaler]).fit(rows)
+        bounds = MinMaxScaler(inputCol="standardized", outputCol="within_bounds")
+        scaling = Pipeline(stages=[_assemble(features.predictors), scaler, bounds]).fit(rows)
         ridge = LinearRegression(
             featuresCol="waves", weightCol="weight", solver="normal", regParam=self.penalty, standardization=False
         )
         error = F.abs(F.col("label") - F.col("prediction"))
         weight = (self.linear_from / F.greatest(error, F.lit(self.linear_from))).alias("weight")
-        waves = self._with_waves(scaling.transform(rows), features).select("waves", "label").persist()
+        waves = self._with_waves(scaling, rows).select("waves", "label").persist()
         try:
             huber = ridge.fit(waves.withColumn("weight", F.lit(1.0)))
             for _ in range(self.n_reweightings):
@@ -202,22 +203,25 @@ class RadialKernel(Learner):
 
     def predict(self, model: PipelineModel, rows: DataFrame, features: FeatureSet) -> DataFrame:
         scaling, huber = model.stages
-        return huber.transform(self._with_waves(scaling.transform(rows), features))
+        return huber.transform(self._with_waves(scaling, rows))
 
-    def _with_waves(self, rows: DataFrame, features: FeatureSet) -> DataFrame:
-        n_inputs, n_waves, random = len(features.predictors), self.n_waves, np.random.RandomState(self.seed)
+    def _with_waves(self, scaling: PipelineModel, rows: DataFrame) -> DataFrame:
+        # Away from the training rows the fitted waves are arbitrary, so predictors are held within their range there.
+        lowest, highest = scaling.stages[-1].originalMin.toArray(), scaling.stages[-1].originalMax.toArray()
+        n_inputs, n_waves, random = len(lowest), self.n_waves, np.random.RandomState(self.seed)
         directions = random.normal(0, 1 / (self.width * math.sqrt(n_inputs)), (n_inputs, n_waves))
         phases = random.uniform(0, math.tau, n_waves)
 
         @F.arrow_udf("array<double>")
         def waves(points: pa.Array) -> pa.Array:
-            heights = np.cos(points.flatten().to_numpy().reshape(-1, n_inputs) @ directions + phases)
+            held = points.flatten().to_numpy().reshape(-1, n_inputs).clip(lowest, highest)
+            heights = np.cos(held @ directions + phases)
             return pa.ListArray.from_arrays(np.arange(len(points) + 1) * n_waves, heights.ravel())
 
         # Told the size, MLlib doesn't compute a first partition on its own just to find it out.
         sized = {"ml_attr": {"num_attrs": n_waves}}
         vectors = array_to_vector(waves(vector_to_array(F.col("standardized"))))
-        return rows.withColumn("waves", vectors).withMetadata("waves", sized)
+        return scaling.transform(rows).withColumn("waves", vectors).withMetadata("waves", sized)
 
 
 LEARNERS = {
