@@ -131,19 +131,19 @@ class ModelSet:
     @classmethod
     def fit_and_save(cls, history: DataFrame, series: Series, learners: Sequence[Learner], path: str) -> None:
         """Fit and save the learners, numbered from 1, but for those that an earlier run has saved to `path`."""
-        missing = {}
+        spark, missing = history.sparkSession, {}
         for number, learner in enumerate(learners, start=1):
-            saved = Forecaster.saved_learner(Location(history.sparkSession, path) / f"{_ID}{number}")
+            saved = Forecaster.saved_learner(Location(spark, path) / f"{_ID}{number}")
             if saved is None:
                 missing[number] = learner
             elif saved != learner:
                 raise ValueError(f"Model {number} in {path} is {saved}, not {learner}.")
         if missing:
-            cls(dict(zip(missing, fit_forecasters(history, series, list(missing.values()))))).save(path)
+            fitted = fit_forecasters(history, series, list(missing.values()))
+            cls(dict(zip(missing, fitted))).save(spark, path)
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Save each member, with its fitted features, to a folder of its own under `path`."""
-        spark = next(iter(self.members.values())).features.encoding.groups.sparkSession
         root = Location(spark, path)
         side_by_side(spark, (partial(member.save, root / f"{_ID}{number}") for number, member in self.members.items()))
 

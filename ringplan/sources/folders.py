@@ -34,7 +34,8 @@ def read_folder(
     """Stack a folder's CSV files or workbooks by header, each row tagged with its source_file.
 
     The table has a text column for every header of any file, null in the rows of files that lack it. `only` limits
-    those to the given names and spares the work of reading the rest. Subfolders and hidden files are ignored.
+    those to the given names and spares the work of reading the rest. Subfolders and hidden files are ignored, and
+    unreadable workbooks give no rows; `workbooks.read_cells` tells which those are.
     """
     if file_type not in _READERS:
         raise ValueError(f"file_type must be csv or xlsx, not {file_type!r}.")

@@ -21,9 +21,18 @@ from ringplan.sources.drop_folder import DropFolder, task_count
 # A cell's text, and whether the workbook stores it as a number.
 _Cell = tuple[str, bool]
 
-# What lock files, cut-off uploads and other non-workbooks raise. Failures of the file system itself are not among
-# them: those fail the task, so that Spark retries it.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError, RuntimeError)
+# What lock files, cut-off uploads and other non-workbooks raise while being unpacked from memory. A failure to fetch
+# a file comes earlier and fails the task, so that Spark retries it.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 # How much larger a sheet's XML is than its zipped workbook, roughly.
 _UNPACKED_FACTOR = 10

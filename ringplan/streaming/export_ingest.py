@@ -1,5 +1,7 @@
 """Watching the drop folder and appending each new export's typed rows to a table, exactly once."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,15 +53,16 @@ class ExportIngest:
     def _note_arrivals(self) -> None:
         new = self._folder.files(self._spark, "csv").select("source_file", "size")
         if self._arrivals.exists():
-            known = self._spark.read.schema(_ARRIVALS_SCHEMA).parquet(self._arrivals.path)
+            known = self._spark.read.schema(_ARRIVALS_SCHEMA).parquet(f"{self._arrivals.path}/*")
             new = new.join(known, "source_file", "left_anti")
             if new.isEmpty():
                 return
-        # If this stops halfway, the names that didn't make it are simply new again at the next look.
-        new.write.parquet(self._arrivals.path, mode="append")
+        # If this stops halfway, the names that didn't make it are new again at the next look. That look has a folder
+        # of its own, since appending to this one would also commit what the stopped tasks left there.
+        new.write.parquet((self._arrivals / uuid.uuid4().hex).path)
 
     def _start(self, every: str | None = None) -> StreamingQuery:
-        arrivals = stream_parquet(self._spark, self._arrivals.path, _ARRIVALS_SCHEMA)
+        arrivals = stream_parquet(self._spark, f"{self._arrivals.path}/*", _ARRIVALS_SCHEMA)
         return start_stream(arrivals, self._checkpoint.path, self._append, every)
 
     def _append(self, files: DataFrame, number: int) -> None:

@@ -81,6 +81,15 @@ def test_damaged_files_give_no_rows_and_are_listed(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "unreadable")).select("source_file"), [(name,) for name in damaged])
 
 
+def test_no_flipped_byte_fails_the_job_or_changes_a_figure(spark, tmp_path):
+    good = workbook(HEADER, (45658, "Care", 1))
+    # Made-up damage: every byte in turn is overwritten with the code of another compression method.
+    files = {f"{at}.xlsx": good[:at] + bytes([zipfile.ZIP_BZIP2]) + good[at + 1 :] for at in range(len(good))}
+    rows = read(spark, tmp_path, files)
+    assert_rows(rows.drop("source_file").distinct(), [(2, FIRST, "Care", 1.0)])
+    assert rows.count() + spark.read.parquet(str(tmp_path / "unreadable")).count() == len(files)
+
+
 def test_workbooks_with_different_headers_are_stacked_by_name(spark, tmp_path):
     files = {"a.xlsx": workbook(("x", "y"), (1, "b")), "b.xlsx": workbook(("x", None, "z"), (3, 4, "c")), "c.xlsx": b""}
     table = read_folder(spark, drop(spark, tmp_path / "drop", files).path, "xlsx")
