@@ -56,9 +56,10 @@ def complete_daily_grid(daily: DataFrame, series: Series, ordered: bool = False)
     is_added = ~F.equal_null("_day", day)
     measures = [name for name in daily.columns if name not in series.row_key]
     order = [F.asc_nulls_last(name) for name in series.row_key]
+    n_tasks = heavy_task_count(daily)
+    grouped = daily.repartitionByRange(n_tasks, *order[:-1]) if ordered else daily.repartition(n_tasks, *series.keys)
     grid = (
-        (daily.repartitionByRange(*order[:-1]) if ordered else daily)
-        .withColumns({"_first": first_date(daily, series.date), "_last": last_date(daily, series.date)})
+        grouped.withColumns({"_first": first_date(daily, series.date), "_last": last_date(daily, series.date)})
         .withColumns({"_start": start, "_end": end})
         .withColumn("_day", F.explode(F.when(day.isNull(), F.concat(F.array(day), covered)).otherwise(covered)))
         .withColumns({name: F.when(is_added, 0).otherwise(named(name)) for name in measures})

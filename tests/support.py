@@ -1,16 +1,17 @@
 """Helpers shared by the tests."""
 
-import io
 import math
 import os
 import random
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -106,9 +107,12 @@ def mapping_sheet(rows: Iterable[Sequence] = MAPPING_ROWS) -> DataFrame:
     return frame(COLUMN_MAPPING_SCHEMA, [(*row, number) for number, row in enumerate(rows, start=2)][::-1])
 
 
+def _arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+    return list(zip(*(column.to_pylist() for column in _arrow(table).columns)))
 
 
 def _is_number(cell: object) -> bool:
@@ -133,17 +137,15 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} instead of {right}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
-    found = actual.toArrow()
+    found = _arrow(actual)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(found, rows_of(expected))
 
 
 def physical_plan(table: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain()
-    return printed.getvalue()
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
@@ -165,3 +167,14 @@ class Stop(Exception):
 
 def stop(*_args, **_kwargs):
     raise Stop
+
+
+def run_selected(request: pytest.FixtureRequest, parameter: str, run: Callable) -> dict[object, Future]:
+    """Call `run` for each value of a parameter among the selected tests that use the requesting fixture.
+
+    A few run at a time, as one small query leaves most cores idle. A failure surfaces in its own test.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    values = [item.callspec.params[parameter] for item in users if item.module is request.module]
+    with ThreadPoolExecutor(4) as threads:
+        return {value: threads.submit(run, value) for value in values}

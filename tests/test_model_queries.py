@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringplan.queries import forecast_steps, models
-from tests.support import assert_rows, day, days, frame, seasonal_volumes, volumes
+from tests.support import assert_rows, day, days, frame, run_selected, seasonal_volumes, volumes
 
 CUTOFF = day("2024-12-14")
 REGULAR = seasonal_volumes({"small": 100, "large": 600}, first="2021-07-01")
@@ -32,6 +32,11 @@ def warehouse(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def predictions(request, spark, warehouse):
+    return run_selected(request, "query", lambda query: query(spark, warehouse))
+
+
 def assert_accurate(scored):
     """The noise alone is an error of 3%, and each group's training mean would be off by 30%."""
     regular = scored.where(F.col("staff_group").isin("small", "large"))
@@ -50,8 +55,8 @@ def assert_accurate(scored):
         (models.driver_forecast, ["units"]),
     ],
 )
-def test_every_held_out_day_gets_one_good_prediction(spark, warehouse, query, further_columns):
-    scored = query(spark, warehouse)
+def test_every_held_out_day_gets_one_good_prediction(predictions, query, further_columns):
+    scored = predictions[query].result()
     assert scored.columns == ["staff_group", "call_date", "volume", *further_columns, "prediction"]
     assert_rows(scored.select("staff_group", "call_date"), HELD_OUT)
     assert all(math.isfinite(row.prediction) for row in scored.collect())

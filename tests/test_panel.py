@@ -4,7 +4,7 @@ import pytest
 
 from ringplan.operators import panel, series
 from ringplan.plans.voice_volumes import VOICE
-from tests.support import assert_rows, day, days, rows_of, settings, volumes, weekly
+from tests.support import assert_rows, day, days, rows_of, volumes, weekly
 
 FIRST, SECOND, THIRD = days("2025-01-01", "2025-01-03")
 
@@ -18,9 +18,7 @@ def test_panel_sums_a_days_entries_and_skips_what_is_missing():
 
 def test_grid_gives_every_group_the_whole_span_and_keeps_undated_rows():
     daily = volumes([(None, THIRD, 3), ("undated", None, 4), ("b", FIRST, 1), ("b", None, 2), ("a", SECOND, 5)])
-    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        grid = rows_of(panel.complete_daily_grid(daily, VOICE, ordered=True))
-    assert grid == [
+    assert rows_of(panel.complete_daily_grid(daily, VOICE, ordered=True)) == [
         ("a", FIRST, 0, True),
         ("a", SECOND, 5, False),
         ("a", THIRD, 0, True),

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ringplan.queries.catalog import QUERIES, sql_statement
-from tests.support import assert_same_table, data_dir, physical_plan, run_sql, settings
+from tests.support import assert_same_table, data_dir, physical_plan, run_selected, run_sql, settings
 
 # Made-up rows that are added to the sample tables: copies, nulls, NaN, a hot key and values at the edges.
 ODD_ROWS = {
@@ -57,10 +57,18 @@ def warehouse(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, warehouse):
+    def plan_and_rows(name):
+        result = QUERIES[name](spark, warehouse)
+        return physical_plan(result), result.toArrow()
+
+    return run_selected(request, "name", plan_and_rows)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_statement(name)])
-def test_query_gives_what_its_sql_states(spark, warehouse, name):
-    result = QUERIES[name](spark, warehouse)
-    plan = physical_plan(result)
+def test_query_gives_what_its_sql_states(outcomes, warehouse, name):
+    plan, result = outcomes[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
     expected = run_sql(warehouse, sql_statement(name))
