@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ringplan.functions.dates import month_start
 from ringplan.functions.numbers import null_if_nan
 from ringplan.operators.accuracy import accuracy_metrics, scored_pairs
-from ringplan.operators.panel import last_date
+from ringplan.operators.panel import first_date, last_date
 from ringplan.operators.prior_years import lag_names, with_prior_years
 from ringplan.plans.voice_volumes import VOICE
 from ringplan.settings import DEFAULT_PLAN, PlanSettings
@@ -51,18 +51,28 @@ def publish_runs(model_forecasts: DataFrame, folder: str, channel: str) -> None:
         publish_version(runs.where(F.col("run_date") == run_date), folder, channel, run_date)
 
 
+def with_actuals(predictions: DataFrame, panel: DataFrame) -> DataFrame:
+    """The predictions whose day is in the panel, with its volume.
+
+    Years of history and months of predictions overlap in a few weeks. Saying so lets both scans skip the rest.
+    """
+    day = F.col(VOICE.date)
+    past = predictions.where(day <= last_date(panel, VOICE.date))
+    return past.join(panel.where(day >= first_date(predictions, VOICE.date)), VOICE.row_key)
+
+
 def residuals(predictions: DataFrame, panel: DataFrame) -> DataFrame:
     """The predictions for observed days, with volume and residual: positive where too few calls were predicted."""
-    return predictions.join(panel, VOICE.row_key).withColumn("residual", F.col("volume") - F.col("prediction"))
+    return with_actuals(predictions, panel).withColumn("residual", F.col("volume") - F.col("prediction"))
 
 
 def _pairs(predictions: DataFrame, panel: DataFrame) -> DataFrame:
-    return scored_pairs(predictions.join(panel, VOICE.row_key), "volume")
+    return scored_pairs(with_actuals(predictions, panel), "volume")
 
 
 def model_accuracy(predictions: DataFrame, panel: DataFrame) -> DataFrame:
     """The accuracy measures of every model of one run, and of their mean."""
-    observed = predictions.join(panel, VOICE.row_key)
+    observed = with_actuals(predictions, panel)
     mean = ensemble_mean(observed).withColumns(
         {"model_name": F.lit("ensemble"), "prediction": F.col("forecast"), "is_ensemble": F.lit(True)}
     )
@@ -121,8 +131,7 @@ def against_prior_year(forecast: DataFrame, panel: DataFrame, plan: PlanSettings
     """Per group, the forecast's error beside that of repeating last year's matching weekday."""
     (baseline,) = lag_names("volume", 1, plan.as_of)
     return (
-        with_prior_years(panel, VOICE, plan.as_of, years_back=1)
-        .join(forecast, VOICE.row_key)
+        with_actuals(forecast, with_prior_years(panel, VOICE, plan.as_of, years_back=1))
         .dropna(subset=["volume", "forecast", baseline])
         .groupBy("staff_group")
         .agg(
@@ -160,8 +169,11 @@ def holiday_effects(panel: DataFrame, holidays: DataFrame) -> DataFrame:
     # At most three rows per calendar day, however long the sheet is.
     lookups = F.broadcast(listed.withColumn("offset", F.explode(F.lit([-7, 0, 7]))))
     on_holiday = F.col("offset") == 0
+    is_looked_up = F.col(VOICE.date) == F.date_add("holiday_date", "offset")
+    # Unlike the join itself, the semi-join is applied before the panel's entries are summed and shuffled.
     return (
-        panel.join(lookups, F.col(VOICE.date) == F.date_add("holiday_date", "offset"))
+        panel.join(lookups, is_looked_up, "left_semi")
+        .join(lookups, is_looked_up)
         .groupBy("holiday_date", "listed_factor", "staff_group")
         .agg(
             F.count("volume").alias("n_known"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringplan.functions.dates import month_start
 from ringplan.functions.numbers import decimal_number, metric_text, zero_if_null
-from ringplan.operators.columns import named, where_parsed
+from ringplan.operators.columns import named, sum_numeric, where_parsed
 from ringplan.operators.joins import join_matching_nulls
 from ringplan.operators.mapping import ColumnMapping
 from ringplan.plans.queue_metrics import (
@@ -21,6 +21,7 @@ from ringplan.plans.queue_metrics import (
 from ringplan.sinks.exports import export_table
 from ringplan.sources import delimited
 from ringplan.sources.drop_folder import DropFolder
+from ringplan.workspace import materialize
 
 _LOAD_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # A quantile's rank is off by at most one row in this many.
@@ -58,22 +59,27 @@ def audit_metric_cells(exports: DataFrame, mapping: ColumnMapping, quarantine: s
     """Count the blank, parsed, junk and negative cells per site and metric, and write the junk ones to `quarantine`."""
     headers = {name: mapping.raw_header(name) for name in mapping.active if name != "queue"}
     metrics = [named(raw).cast("string").alias(name) for name, raw in headers.items() if raw in exports.columns]
-    origin = ["site_id", "source_file", "line_no"]
-    cells = (
-        exports.unpivot(origin, metrics, "metric", "raw_text")
-        .withColumn("text", F.coalesce(metric_text(F.col("raw_text")), F.lit("")))
-        .withColumn("number", decimal_number(F.col("text")))
-    )
+    keys, evidence = ["site_id", "metric"], ["source_file", "line_no", "raw_text"]
     is_blank = F.col("text") == ""
     is_junk = ~is_blank & F.col("number").isNull()
-    export_table(cells.where(is_junk).select(*origin, "metric", "raw_text"), quarantine)
-    return cells.groupBy("site_id", "metric").agg(
-        F.count("*").alias("n_cells"),
-        F.count_if(is_blank).alias("n_blank"),
-        F.count("number").alias("n_parsed"),
-        F.count_if(is_junk).alias("n_junk"),
-        F.count_if(F.col("number") < 0).alias("n_negative"),
+    # Junk cells stay apart while the others are counted up, so one scan serves both the counts and the quarantine.
+    tallies = (
+        exports.unpivot(["site_id", "source_file", "line_no"], metrics, "metric", "raw_text")
+        .withColumn("text", F.coalesce(metric_text(F.col("raw_text")), F.lit("")))
+        .withColumn("number", decimal_number(F.col("text")))
+        .groupBy(*keys, *(F.when(is_junk, F.col(name)).alias(name) for name in evidence))
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.count_if(is_blank).alias("n_blank"),
+            F.count("number").alias("n_parsed"),
+            F.count_if(is_junk).alias("n_junk"),
+            F.count_if(F.col("number") < 0).alias("n_negative"),
+        )
     )
+    tallies = materialize(tallies, "cell-tallies")
+    junk = tallies.where(F.col("n_junk") > 0).select(*keys, *evidence, F.col("n_junk").alias("n_copies"))
+    export_table(junk, quarantine)
+    return sum_numeric(tallies.drop(*evidence), keys)
 
 
 def _queue_totals(rows: DataFrame) -> DataFrame:

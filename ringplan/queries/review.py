@@ -72,7 +72,7 @@ FROM latest LEFT JOIN panel USING (staff_group, call_date)"""
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% band around every latest prediction, sized by its model's residuals on the days observed so far."""
     predictions = inputs.latest_predictions(spark, data_dir)
-    observed = forecast_review.residuals(predictions, inputs.panel(spark, data_dir))
+    observed = forecast_review.with_actuals(predictions, inputs.panel(spark, data_dir))
     return with_prediction_bands(predictions, observed, VOICE, ["model_name"])
 
 

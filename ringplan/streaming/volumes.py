@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringplan.functions.dates import month_start
 from ringplan.operators.series import with_weekday, with_weekday_average
+from ringplan.plans.forecast_review import with_actuals
 from ringplan.plans.voice_volumes import VOICE, voice_panel
 from ringplan.settings import DEFAULT_PLAN, PlanSettings
 from ringplan.sinks.merge_table import MergeTable, by_month, replace_rows
@@ -60,8 +61,7 @@ class LiveForecastError(LiveTable):
 
     def merge(self, batch_id: str, rows: DataFrame) -> None:
         entered = (
-            voice_panel(rows, self._plan)
-            .join(self._forecast, VOICE.row_key)
+            with_actuals(self._forecast, voice_panel(rows, self._plan))
             .dropna(subset=["volume", "forecast"])
             .select(*VOICE.row_key, "volume", "forecast", month_start(VOICE.date).alias("month_start"))
         )

@@ -110,7 +110,7 @@ def test_junk_cells_are_counted_and_quarantined(spark, tmp_path):
     rows = [export_row("q", "2025-01-01", cell) for cell in ["7f", " % ", None, "-3", "5"]]
     audit = queue_audits.audit_metric_cells(exports(rows), ColumnMapping.from_sheet(mapping_sheet()), str(tmp_path))
     assert_rows(audit.where("metric = 'calls_incoming'"), [(1, "calls_incoming", 5, 2, 2, 1, 1)])
-    assert_rows(spark.read.parquet(str(tmp_path)), [(1, "a.csv", 2, "calls_incoming", "7f")])
+    assert_rows(spark.read.parquet(str(tmp_path)), [(1, "calls_incoming", "a.csv", 2, "7f", 1)])
 
 
 @pytest.mark.parametrize("order", list(permutations(["first", "corrected"])))
