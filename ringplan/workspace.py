@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringplan.filesystem import Location
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,6 +40,18 @@ def materialize(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()
     return spark.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(table: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for a table that nothing needs after the block. Its files are then removed."""
+    spark = table.sparkSession
+    path = scratch_path(spark, purpose)
+    try:
+        table.write.parquet(path)
+        yield spark.read.schema(table.schema).parquet(path)
+    finally:
+        Location(spark, path).remove()
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute `table` once, into the shared folder, keeping its partitions and the order of rows within them."""
     context, folder = table.sparkSession.sparkContext, shared_folder(table.sparkSession)

@@ -23,6 +23,8 @@ day = date.fromisoformat
 
 def data_dir(name: str) -> str:
     """One of the sample warehouses under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample warehouses.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
