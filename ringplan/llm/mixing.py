@@ -22,6 +22,8 @@ _log = logging.getLogger(__name__)
 
 # The rate of a level that can't fill its target grows with every sweep. It is held here, well short of overflowing.
 _MAX_RATE = 1e12
+# Up to this many cells are raked where they lie. More are shuffled to each margin's levels in every sweep.
+_CELLS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,14 @@ def rake(
     levels = [f"level_{number}" for number in range(len(margins))]
     counted = F.sum(F.greatest(named(tokens), F.lit(0))).cast("double").alias("tokens")
     cells = rows.groupBy(*(named(margin.column).alias(level) for margin, level in zip(margins, levels))).agg(counted)
-    cells = _with_targets(cells, dict(zip(levels, margins)), fraction).withColumn("rate", F.lit(float(fraction)))
+    cells = materialize(cells, "cells")
+    is_small = cells.count() <= _CELLS_PER_TASK
+
+    def arranged(table: DataFrame) -> DataFrame:
+        return table.coalesce(1) if is_small else table
+
+    cells = _with_targets(arranged(cells), dict(zip(levels, margins)), fraction)
+    cells = cells.withColumn("rate", F.lit(float(fraction)))
     probability = F.least("rate", F.lit(1.0))
     for _ in range(max_sweeps):
         cells = cells.withColumn("before", probability)
@@ -87,7 +96,7 @@ def rake(
             expected = F.sum(F.col("tokens") * probability).over(Window.partitionBy(level))
             factor = F.coalesce(F.try_divide(f"{level}_target", expected), F.sign(f"{level}_weight"))
             cells = cells.withColumn("rate", F.least(F.col("rate") * factor, F.lit(_MAX_RATE)))
-        cells = materialize(cells, "raked-cells")
+        cells = arranged(materialize(cells, "raked-cells"))
         if cells.where(F.abs(probability - F.col("before")) > tolerance * fraction).isEmpty():
             break
     else:
@@ -103,7 +112,6 @@ def _with_targets(cells: DataFrame, margins: Mapping[str, Margin], fraction: flo
         # A level's weight is divided among its cells, so that a sum over cells counts each level with tokens once.
         part = weight * F.try_divide("tokens", available)
         cells = cells.withColumns({f"{level}_weight": weight, f"{level}_part": part})
-    cells = materialize(cells, "cells")
     per_weight = cells.agg(*(F.try_divide(fraction * F.sum("tokens"), F.sum(f"{level}_part")) for level in margins)).first()
     targets = {f"{level}_target": F.col(f"{level}_weight") * (unit or 0.0) for level, unit in zip(margins, per_weight)}
     return cells.withColumns(targets).drop(*(f"{level}_part" for level in margins))

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ringplan.llm import mixing
 from ringplan.llm.mixing import Margin, count_tokens, keyword_topic, mix, rake
 from ringplan.llm.queries import MIXTURE, MIXTURE_FRACTION, raked_mixture
 from tests.llm.corpora import documents, with_clashing_columns
@@ -48,7 +49,7 @@ def test_a_short_level_is_taken_whole_and_an_unlisted_one_left_out():
     assert_rows(mixed.select("doc_id", "probability"), [(1, 1.0), (2, 250 / 890), (3, 0.0)])
 
 
-def test_odd_rows_draw_alike_however_they_are_partitioned_or_joined():
+def test_odd_rows_draw_alike_however_they_are_partitioned_or_joined(monkeypatch):
     rows = [(None, None, None, 5), (1, "a", "en", None), (2, "b", None, -3), (3, "c", "en", 10**12)]
     table = with_clashing_columns(frame(SCHEMA, rows + [(number, "c", "de", 4) for number in range(10, 40)] * 2))
     margins = [Margin("source"), Margin("lang"), Margin("a.b")]
@@ -56,6 +57,7 @@ def test_odd_rows_draw_alike_however_they_are_partitioned_or_joined():
     assert_rows(mixed.drop("probability", "sampled"), rows_of(table.drop("probability", "sampled")))
     assert_rows(mixed.select("probability"), [(0.5,)] * 64)
     assert mixed.select("doc_id", "sampled").distinct().count() == 34
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", 2)
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_rows(mix(table.repartition(5), margins, 0.5), rows_of(mixed))
 
