@@ -2,8 +2,8 @@
 
 1. Every text gets one hash per band of its MinHash signature, and exact copies collapse into one node.
 2. The band hashes are shuffled. Texts that share one are candidates.
-3. Candidates are seated in blocks of bounded size, neighbours together. A text travels to one tile for each block in
-   which it has a candidate: once in a small group of near copies, and a huge group spreads over many tasks.
+3. Buckets with the same lowest node, their anchor, are verified together, so a text that meets its near copy in every
+   band still travels once. A large group is cut into blocks, and every two of them form a tile for a task of its own.
 4. Each tile verifies its candidate pairs on their full n-gram sets. No bucket is capped and no pair is listed.
 """
 
@@ -105,7 +105,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, similarity)
 
-    links = tiles.drop("key").groupBy("low_block", "high_block").applyInArrow(verify, TILE_LINKS_SCHEMA)
+    links = tiles.drop("key").groupBy("anchor", "low_block", "high_block").applyInArrow(verify, TILE_LINKS_SCHEMA)
     return duplicate_classes(signatures, nodes, links)
 
 
@@ -142,44 +142,58 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
-    """Each node that has candidates, once for every pair of blocks (`low_block`, `high_block`) in which it meets some.
+    """Each node that has candidates, once for every tile (`anchor`, `low_block`, `high_block`) that it belongs to.
 
     Aggregates are stored before they are joined back, since adaptive execution can then split a hot bucket or anchor.
     """
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    shared = materialize(buckets.where("size > 1").drop("size"), "shared-buckets")
-    members = materialize(entries.join(shared, "bucket"), "bucket-members")
+    entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
+    members = entries.join(materialize(buckets.where("size > 1").drop("size"), "shared-buckets"), "bucket")
+    shared = members.groupBy("node").agg(F.collect_list(F.struct("band", "anchor")).alias("shared"))
+    candidates = materialize(shared.join(nodes.drop("digest", "bands"), "node"), "candidates")
 
-    # Any seating gives the same links. Seating a text by its lowest candidate keeps groups of near copies together.
-    anchored = members.groupBy("node").agg(F.min("lowest").alias("anchor")).join(nodes, "node")
+    anchored = candidates.withColumn("anchor", F.explode(F.array_distinct("shared.anchor")))
     seats = F.sum(F.ceil(F.col("n_grams") / _NGRAMS_PER_SEAT))
-    sizes = anchored.groupBy("anchor").agg(F.ceil(seats / block_size).alias("n_blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.coalesce("n_blocks", F.lit(1)))).alias("block")
-    split = anchored.join(materialize(sizes.where("n_blocks > 1"), "crowds"), "anchor", "left")
-    seated = materialize(split.select("node", "key", "copies", "bands", block), "blocks")
-
-    placed = members.join(seated.select("node", "block"), "node")
-    present = placed.select("bucket", F.col("block").alias("other")).distinct()
-    visits = placed.join(present, "bucket").select("node", "other").distinct()
-    pair = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return visits.join(seated, "node").withColumns(pair).drop("other")
+    crowds = anchored.groupBy("anchor").agg(F.ceil(seats / block_size).alias("n_blocks")).where("n_blocks > 1")
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    return (
+        anchored.join(materialize(crowds, "crowds"), "anchor", "left")
+        .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+        .drop("other", "n_blocks", "n_grams")
+    )
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Link the texts of the tile's two blocks that share a band and reach the threshold."""
+    """Link the candidate pairs that are this tile's to decide and that reach the threshold."""
     blocks = tile["block"].to_numpy()
-    in_left, in_right = blocks == tile["low_block"][0].as_py(), blocks == tile["high_block"][0].as_py()
-    candidates = np.zeros((in_left.sum(), in_right.sum()), bool)
-    for band in from_lists(tile["bands"])[0].reshape(len(tile), -1).T:
-        candidates |= band[in_left, None] == band[in_right]
-    jaccard = _jaccard(*_ngram_hashes(tile["text"], similarity.ngram_words), in_left, in_right)
+    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low_block", "high_block"))
+    pairs = _own_pairs(tile, left, right)
+    rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+    left, right, pairs = left[rows], right[columns], pairs[rows][:, columns]
+    if pairs.size:
+        needed = np.union1d(left, right)
+        ngrams = _ngram_hashes(tile["text"].take(needed), similarity.ngram_words)
+        pairs &= _jaccard(*ngrams, needed.searchsorted(left), needed.searchsorted(right)) >= similarity.threshold
     nodes = tile.select(["node", "copies"])
-    sides = (nodes, nodes) if in_left.all() else (nodes.filter(in_left), nodes.filter(in_right))
-    return tile_links(*sides, candidates & (jaccard >= similarity.threshold))
+    return tile_links(nodes.take(left), nodes.take(right), pairs)
+
+
+def _own_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The pairs of rows that share a bucket of the tile's anchor, and none of a lower one. Each is in one tile, once."""
+    shared, own_anchor = tile["shared"].combine_chunks(), tile["anchor"][0].as_py()
+    bands, anchors = (field.to_numpy() for field in shared.flatten().flatten())
+    # In the bands where a row shares no bucket, it has a negative number of its own.
+    by_band = np.tile(-1 - np.arange(len(tile)), (bands.max() + 1, 1))
+    by_band[bands, owners(shared.value_lengths().to_numpy())] = anchors
+    pairs = (by_band[:, left] == own_anchor).T.astype(np.float32) @ (by_band[:, right] == own_anchor) > 0
+    for band in by_band[np.unique(bands[anchors < own_anchor])]:
+        pairs &= (band[left, None] != band[right]) | (band[right] >= own_anchor)
+    return np.triu(pairs, 1) if np.array_equal(left, right) else pairs
 
 
-def _jaccard(hashes: np.ndarray, n_grams: np.ndarray, in_left: np.ndarray, in_right: np.ndarray) -> np.ndarray:
+def _jaccard(hashes: np.ndarray, n_grams: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarity of each left text to each right one, as products of text-by-n-gram indicator matrices."""
     numbers = np.unique(hashes, return_inverse=True)[1]
     entries = np.sort(numbers * len(n_grams) + owners(n_grams))
@@ -187,10 +201,10 @@ def _jaccard(hashes: np.ndarray, n_grams: np.ndarray, in_left: np.ndarray, in_ri
     set_sizes, holders = np.bincount(texts), np.bincount(grams)
     texts, holders = texts[holders[grams] > 1], holders[holders > 1]
     starts = bounds(holders)
-    common = np.zeros((in_left.sum(), in_right.sum()))
+    common = np.zeros((len(left), len(right)))
     for first in range(0, len(holders), _NGRAMS_PER_PRODUCT):
         part = holders[first : first + _NGRAMS_PER_PRODUCT]
         holds = np.zeros((len(n_grams), len(part)), np.float32)
         holds[texts[starts[first] : starts[first + len(part)]], owners(part)] = 1
-        common += holds[in_left] @ holds[in_right].T
-    return common / (set_sizes[in_left, None] + set_sizes[in_right] - common)
+        common += holds[left] @ holds[right].T
+    return common / (set_sizes[left, None] + set_sizes[right] - common)

@@ -7,7 +7,7 @@ links exactly, and their connected components are the classes.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringplan.workspace import materialize
@@ -28,10 +28,8 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
 def tile_links(left: pa.Table, right: pa.Table, linked: np.ndarray) -> pa.Table:
     """Reduce a tile's matrix of links to each node's count of linked rows, and the lowest node it reaches there.
 
-    Both sides have the columns `node` and `copies`. A block that is compared with itself is passed as both.
+    Both sides have the columns `node` and `copies`. A node may be on both, but each link is marked only once.
     """
-    if left is right:
-        linked = np.triu(linked, 1)
     rows, columns = linked.any(axis=1), linked.any(axis=0)
     linked = linked[rows][:, columns]
     nodes = np.concatenate([left["node"].to_numpy()[rows], right["node"].to_numpy()[columns]])
@@ -57,27 +55,30 @@ def _connected_groups(linked: np.ndarray) -> np.ndarray:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges given as two columns of node numbers: each `node` that reaches a lower one, and the lowest as `component`.
+    """For edges as two columns of node numbers: each `node` that reaches a lower one, and the lowest as `component`.
 
     In each pass every node takes its lowest neighbour as parent. The edge to the parent moves to the grandparent, and
     any other edge moves to the parents of its ends, until only stars are left (after Liu and Tarjan, 2019). The edges
     never grow in number, and a chain halves with each pass. Both sides of every join are stored tables, which lets
     adaptive execution split the partition of a hub.
     """
-
-    def downwards(table: DataFrame, one, other, moved) -> DataFrame:
-        ends = table.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), moved.alias("moved"))
-        distinct = ends.where("high != low").groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        return materialize(distinct, "edges")
-
-    edges = downwards(edges, *edges.columns, F.lit(True))
-    while not edges.where("moved").isEmpty():
-        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("high_parent")), "parents")
-        joined = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
-        to_parent = F.col("low") == F.col("high_parent")
-        upper_end = F.when(to_parent, F.col("high")).otherwise(F.col("high_parent"))
-        edges = downwards(joined, upper_end, F.coalesce("low_parent", "low"), ~to_parent | F.isnotnull("low_parent"))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    edges = _downwards(edges, *map(F.col, edges.columns))
+    while True:
+        ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)")
+        has_children = F.bool_or(F.isnull("lower"))
+        unsettled = (has_children | (F.min("lower") != F.max("lower"))).alias("unsettled")
+        neighbourhoods = ends.groupBy("node").agg(F.min("lower").alias("parent"), unsettled)
+        stored = materialize(neighbourhoods.where(F.isnotnull("parent")), "parents")
+        parents = stored.drop("unsettled")
+        if stored.where("unsettled").isEmpty():
+            return parents.toDF("node", "component")
+        joined = edges.join(parents.toDF("high", "parent"), "high").join(parents.toDF("low", "next"), "low", "left")
+        upper_end = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
+        edges = materialize(_downwards(joined, upper_end, F.coalesce("next", "low")), "edges")
+
+
+def _downwards(edges: DataFrame, one: Column, other: Column) -> DataFrame:
+    return edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).where("high != low")
 
 
 def duplicate_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -144,4 +144,4 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     for start in range(0, len(left), _ROWS_PER_PRODUCT):
         part = slice(start, start + _ROWS_PER_PRODUCT)
         linked[part] = rows[part] @ columns.T / (row_norms[part] * column_norms.T) >= threshold
-    return tile_links(left, right, linked)
+    return tile_links(left, right, np.triu(linked, 1) if low == high else linked)

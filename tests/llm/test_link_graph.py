@@ -30,7 +30,7 @@ def test_components_of_chains_stars_and_a_random_graph_take_few_passes(monkeypat
 
 def test_a_full_tile_reports_its_nodes_and_not_its_pairs():
     block = pa.table({"node": np.arange(500) + 10, "copies": np.full(500, 2)})
-    summary = tile_links(block, block, np.ones((500, 500), bool))
+    summary = tile_links(block, block, np.triu(np.ones((500, 500), bool), 1))
     assert len(summary) < 1000 and set(summary["root"].to_pylist()) == {10}
     assert set(summary.group_by("node").aggregate([("links", "sum")])["links_sum"].to_pylist()) == {998}
 
