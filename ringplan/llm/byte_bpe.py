@@ -2,6 +2,7 @@
 
 import base64
 from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -37,18 +38,9 @@ class ByteBpe:
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        ids = {token.decode("latin-1").translate(BYTE_CHARACTERS): rank for token, rank in ranks.items()}
-        splits = ((token[:cut], token[cut:]) for token in sorted(ids, key=ids.get) for cut in range(1, len(token)))
-        merges = [(left, right) for left, right in splits if left in ids and right in ids]
-        self.tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
-        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
-            [
-                pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
-                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
-            ]
-        )
+        self._ids = {token.decode("latin-1").translate(BYTE_CHARACTERS): rank for token, rank in ranks.items()}
         to_bytes = {ord(character): byte for byte, character in enumerate(BYTE_CHARACTERS)}
-        spellings = {rank: token.translate(to_bytes).encode("latin-1") for token, rank in ids.items()}
+        spellings = {rank: token.translate(to_bytes).encode("latin-1") for token, rank in self._ids.items()}
         self._unknown = max(spellings) + 1
         tokens = [spellings.get(rank) or "\N{REPLACEMENT CHARACTER}".encode() for rank in range(self._unknown + 1)]
         self._bytes = pa.array(tokens, pa.large_binary())
@@ -62,6 +54,18 @@ class ByteBpe:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's encoder, built in the task that needs it. It gets no word twice, so it keeps no cache."""
+        ids = self._ids
+        splits = ((token[:cut], token[cut:]) for token in sorted(ids, key=ids.get) for cut in range(1, len(token)))
+        merges = [(left, right) for left, right in splits if left in ids and right in ids]
+        tokenizer = Tokenizer(models.BPE(ids, merges, cache_capacity=0, ignore_merges=True))
+        to_pieces = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
+        to_characters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([to_pieces, to_characters])
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of texts that aren't null, and how many each text has.
 
@@ -81,7 +85,7 @@ class ByteBpe:
         parts = [np.empty(0, np.int32)]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words.slice(start, _WORDS_PER_CALL).cast(pa.large_string()).to_pylist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            (encoding,) = self.tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
             parts.append(np.array(encoding.ids, np.int32))
         ids = np.concatenate(parts)
         return to_lists(ids, np.diff(np.searchsorted(bounds(self._n_bytes[ids]), _flat_bytes(words)[1])))
