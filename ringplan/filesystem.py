@@ -34,6 +34,13 @@ class Location:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The name, size and modification time in microseconds of each file in the folder, fetched page by page."""
+        entries = self._system.listStatusIterator(self._path)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName(), entry.getLen(), 1000 * entry.getModificationTime()
+
     def write_text(self, text: str = "") -> None:
         stream = self._system.create(self._path)
         try:

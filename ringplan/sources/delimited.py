@@ -1,16 +1,17 @@
 """CSV exports that each bring their own header and delimiter.
 
 Spark's CSV source binds the columns of all files by position and takes one delimiter, which would silently swap
-metrics. Here executors cut each file into cells by its own header, and Spark expressions do the rest.
+metrics. Here Arrow's parser cuts each file into cells by its own header, on executors, and Spark expressions do the rest.
 """
 
 import csv
 import io
 import re
 from collections.abc import Iterator, Sequence
-from itertools import chain, zip_longest
+from itertools import chain
 
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,10 @@ class _Export:
         first_lines = self._piece(0, 1).splitlines(keepends=True) or [b""]
         self._delimiter = max(_DELIMITERS, key=lambda candidate: first_lines[0].count(candidate.encode()))
         self.header = next(_records(chain(first_lines, self._further_lines()), self._delimiter))
+        # A quote opens a quoted cell only at the cell's start.
+        quoted = rf'(?<=[^{self._delimiter}\r\n])"|"(?:[^"]++|"")*+"'
+        self._is_closed = re.compile(rf'(?:[^"]++|{quoted})*+'.encode()).fullmatch
+        self._first_record = re.compile(rf'(?:[^"\r\n]++|{quoted})*+'.encode()).match
 
     def _piece(self, start: int, end: int) -> bytes:
         self._file.seek(max(start - 1, 0))
@@ -55,21 +60,38 @@ class _Export:
 
     def ends_in_quotes(self, start: int, end: int) -> tuple[bool, bool]:
         """Whether a piece ends inside a quoted cell: if it began outside one, and if it began inside one."""
-        closed = re.compile(rf'(?:[^"]++|(?<=[^{self._delimiter}\r\n])"|"(?:[^"]++|"")*+")*+'.encode())
         piece = self._piece(start, end)
-        return not closed.fullmatch(piece), not closed.fullmatch(b'"' + piece)
+        return not self._is_closed(piece), not self._is_closed(b'"' + piece)
 
-    def rows(self, start: int, end: int, in_quotes: bool) -> Iterator[list[str]]:
+    def _whole_records(self, start: int, end: int, in_quotes: bool) -> bytes:
         """The records that begin in a piece, read to their end even if that lies in a later one."""
-        lines = self._piece(start, end).splitlines(keepends=True)
-        if lines and in_quotes:
-            lines[0] = b'"' + lines[0]
-        records = _records(chain(lines, self._further_lines()), self._delimiter)
-        if in_quotes or start == 0:
-            next(records, None)
-        while records.line_num < len(lines):
-            if record := next(records):
-                yield record
+        piece = self._piece(start, end)
+        parts = [b'"' + piece if piece and in_quotes else piece]
+        if not self._is_closed(parts[0]):
+            for line in chain(self._further_lines(), [b'"']):
+                parts.append(line)
+                if self._is_closed(b'"' + line):
+                    break
+        records = b"".join(parts)
+        return records[self._first_record(records).end() :] if in_quotes or start == 0 else records
+
+    def cells(self, start: int, end: int, in_quotes: bool) -> pa.Table:
+        """A piece's records, with one column per header. Only those with too few or too many cells go through Python."""
+        # The leading line break keeps the parser from refusing an empty piece, or taking a cell's start for a byte order mark.
+        text = b"\n" + self._whole_records(start, end, in_quotes).decode(errors="replace").encode()
+        names, ragged = [str(position) for position in range(len(self.header) or 1)], []
+        table = arrow_csv.read_csv(
+            pa.BufferReader(text),
+            arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(text) + 1),
+            arrow_csv.ParseOptions(
+                delimiter=self._delimiter,
+                newlines_in_values=True,
+                invalid_row_handler=lambda row: ragged.append(row.text.encode()) or "skip",
+            ),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
+        )
+        mended = [dict(zip(names, record)) for record in _records(iter(ragged), self._delimiter)]
+        return pa.concat_tables([table, pa.Table.from_pylist(mended, table.schema)]) if mended else table
 
 
 def read_headers(folder: DropFolder, files: DataFrame) -> DataFrame:
@@ -141,17 +163,18 @@ def read_rows(
     # Positional names carry headers that Spark couldn't tell apart, such as two that differ only in case.
     cells = [f"cell_{position}" for position in range(len(columns))]
 
-    def read_piece(source_file: str, start: int, end: int, in_quotes: bool) -> pa.RecordBatch:
+    def read_piece(source_file: str, start: int, end: int, in_quotes: bool) -> list[pa.RecordBatch]:
         with folder.open(source_file) as file:
             export = _Export(file)
-            rows = list(export.rows(start, end, in_quotes))
-        by_header = dict(reversed(list(zip(export.header, zip_longest(*rows)))))
-        values = [[source_file] * len(rows), *(by_header.get(name, [None] * len(rows)) for name in columns)]
-        return pa.record_batch([pa.array(column, pa.string()) for column in values], ["source_file", *cells])
+            found = export.cells(start, end, in_quotes)
+        by_header, absent = dict(reversed(list(zip(export.header, found.columns)))), pa.nulls(len(found), pa.string())
+        values = [pa.repeat(source_file, len(found)), *(by_header.get(name, absent) for name in columns)]
+        return pa.table(values, ["source_file", *cells]).to_batches()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (read_piece(**piece) for piece in batch.to_pylist())
+            for piece in batch.to_pylist():
+                yield from read_piece(**piece)
 
     return (
         _pieces(folder, files, piece_bytes)

@@ -1,23 +1,28 @@
 """A folder into which sites drop their reports.
 
 Spark's file sources hide names that start with an underscore and skip empty files. Both occur in drop folders and
-both matter, so these folders are listed and opened through Arrow's file systems. Only names and sizes are listed up
-front; contents are read by executors.
+both matter, so these folders are listed here, a page at a time, and executors open the files through Arrow.
 """
 
 import math
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from ringplan.filesystem import Location
+from ringplan.workspace import scratch_path
 
 _BYTES_PER_TASK = 128 * 2**20
+_FILES_PER_PAGE = 100_000
+_LISTING = pa.struct({"source_file": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
+_LISTING_SCHEMA = "source_file string, size bigint, modified_at timestamp_ntz"
 
 
 class DropFolder:
@@ -29,18 +34,31 @@ class DropFolder:
         self._system, self._root = fs.FileSystem.from_uri(uri)
 
     def files(self, spark: SparkSession, extension: str) -> DataFrame:
-        """source_file, size and modified_at of the top-level files with exactly this extension, hidden ones aside."""
-        found = [
-            entry
-            for entry in self._system.get_file_info(fs.FileSelector(self._root))
-            if entry.is_file and entry.base_name.endswith(f".{extension}") and not entry.base_name.startswith(".")
-        ]
-        listing = {
-            "source_file": pa.array([entry.base_name for entry in found], pa.string()),
-            "size": pa.array([entry.size for entry in found], pa.int64()),
-            "modified_at": pa.array([entry.mtime_ns // 1000 for entry in found], pa.timestamp("us")),
-        }
-        return spark.createDataFrame(pa.table(listing), "source_file string, size bigint, modified_at timestamp_ntz")
+        """source_file, size and modified_at of the top-level files with exactly this extension, hidden ones aside.
+
+        A listing that fills a page is written to the shared folder page by page, so it is never held whole.
+        """
+
+        def as_table(page: tuple) -> DataFrame:
+            return spark.createDataFrame(pa.Table.from_struct_array(pa.array(page, _LISTING)), _LISTING_SCHEMA)
+
+        wanted = (file for file in self._list(spark) if file[0].endswith(f".{extension}") and not file[0].startswith("."))
+        pages = batched(wanted, _FILES_PER_PAGE)
+        first = next(pages, ())
+        if len(first) < _FILES_PER_PAGE:
+            return as_table(first)
+        manifest = scratch_path(spark, "listing")
+        for page in chain([first], pages):
+            as_table(page).coalesce(1).write.parquet(manifest, mode="append")
+        return spark.read.schema(_LISTING_SCHEMA).parquet(manifest)
+
+    def _list(self, spark: SparkSession) -> Iterator[tuple[str, int, int]]:
+        if not isinstance(self._system, fs.LocalFileSystem):
+            yield from Location(spark, self.path).files()
+            return
+        # Hadoop lists a mounted folder in one piece.
+        with os.scandir(self._root) as entries:
+            yield from ((file.name, file.stat().st_size, file.stat().st_mtime_ns // 1000) for file in entries if file.is_file())
 
     def open(self, name: str) -> pa.NativeFile:
         """Open one of the folder's files for reading bytes."""
