@@ -54,6 +54,9 @@ class MergeTable:
         rows = self._spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
         return rows if paths else rows.limit(0)
 
+    def partitions(self) -> list[str]:
+        return [name.removeprefix("part=") for name in self._rows.names() if name.startswith("part=")]
+
     def applied_batches(self) -> list[str]:
         """The ids of the batches that are in the table."""
         return sorted(self._applied.names())

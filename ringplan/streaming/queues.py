@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from ringplan.operators.columns import where_parsed
 from ringplan.plans.queue_metrics import DAY, HIERARCHY_DAYS, OFFERED, conform_exports, hierarchy_totals, reported
-from ringplan.sinks.merge_table import MergeTable, add_up, by_month
+from ringplan.sinks.merge_table import MergeTable, add_up, by_month, replace_rows
+from ringplan.sinks.seen_rows import SeenRows
 from ringplan.sources.tables import QUEUE_EXPORT_SCHEMA
 from ringplan.streaming.runner import LiveTable
+from ringplan.workspace import temporary_table
 
 
 class LiveQueueTotals(LiveTable):
@@ -38,49 +40,35 @@ class DeliveryMonitor(LiveTable):
     _KEY = ("site_id", "delivery_date")
     _LINE = ("source_file", "line_no")
     _SCHEMA = "site_id bigint, delivery_date date, n_rows bigint, n_undated bigint, n_late bigint, max_delay_days int"
-    _LINES_SCHEMA = (
-        "source_file string, line_no int, site_id bigint, delivery_date date, delay int, batch string, month string"
-    )
+    _LINES_SCHEMA = "source_file string, line_no int, delivery_date date, batch string"
 
     def __init__(self, spark: SparkSession, path: str, late_after_days: int = 2):
         self.table = MergeTable(spark, path, self._SCHEMA, by_month("delivery_date"))
-        self._spark, self._late_after_days = spark, late_after_days
-        self._lines = self.table.folder / "lines"
+        self._seen = SeenRows(spark, (self.table.folder / "lines").path, self._LINES_SCHEMA, by_month("delivery_date"))
+        self._late_after_days = late_after_days
 
     def merge(self, batch_id: str, rows: DataFrame) -> None:
-        delay = F.col("delay")
-        counts = (
-            self._record_new_lines(batch_id, rows)
-            .groupBy(*self._KEY)
-            .agg(
+        delivery_date, delay = F.col("delivered_at").cast("date"), F.col("delay")
+        lines = (
+            conform_exports(rows, keep=[*self._LINE, "site_id", "delivered_at"])
+            .withColumns({"delivery_date": delivery_date, "delay": F.datediff(delivery_date, DAY)})
+            .select(*self._LINE, *self._KEY, "delay", F.lit(batch_id).alias("batch"))
+        )
+        months = [month for (month,) in lines.select(by_month("delivery_date")).distinct().collect()]
+        is_recorded = self._seen.has_applied(batch_id)
+        # What an interrupted attempt at this same batch has recorded doesn't count as seen.
+        earlier = self._seen.read(months).where(F.col("batch") != batch_id)
+        unseen = lines.dropDuplicates(list(self._LINE)).join(earlier, list(self._LINE), "left_anti")
+        with temporary_table(unseen, "new-lines") as new:
+            if not is_recorded:
+                self._seen.add(batch_id, new.drop("site_id", "delay"), months)
+            counts = new.groupBy(*self._KEY).agg(
                 F.count("*").alias("n_rows"),
                 F.count_if(delay.isNull()).alias("n_undated"),
                 F.count_if(delay > self._late_after_days).alias("n_late"),
                 F.max(delay).alias("max_delay_days"),
             )
-        )
-        self.table.merge(batch_id, counts, self._add_counts)
-
-    def _seen_lines(self) -> DataFrame:
-        return self._spark.read.schema(self._LINES_SCHEMA).parquet(self._lines.path)
-
-    def _record_new_lines(self, batch_id: str, rows: DataFrame) -> DataFrame:
-        delivery_date = F.col("delivered_at").cast("date")
-        lines = (
-            conform_exports(rows, keep=[*self._LINE, "site_id", "delivered_at"])
-            .withColumns({"delivery_date": delivery_date, "delay": F.datediff(delivery_date, DAY)})
-            .select(*self._LINE, *self._KEY, "delay")
-            .distinct()
-            .withColumn("month", by_month("delivery_date"))
-        )
-        if self._lines.exists():
-            months = [month for (month,) in lines.select("month").distinct().collect()]
-            # What an interrupted attempt at this same batch has recorded doesn't count as seen.
-            earlier = self._seen_lines().where(F.col("month").isin(months) & (F.col("batch") != batch_id))
-            lines = lines.join(earlier, list(self._LINE), "left_anti")
-        recorded = (self._lines / f"batch={batch_id}").path
-        lines.hint("rebalance", "month").write.parquet(recorded, mode="overwrite", partitionBy="month")
-        return self._spark.read.schema(lines.schema).parquet(recorded)
+            self.table.merge(batch_id, counts, self._add_counts)
 
     def _add_counts(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_rows", "n_undated", "n_late"))
@@ -89,16 +77,19 @@ class DeliveryMonitor(LiveTable):
 
 
 class ActiveSpells(LiveTable):
-    """Each site's and queue's unbroken spells of reporting. A late row can lengthen a spell or join two into one."""
+    """Each site's and queue's unbroken spells of reporting. A late row can lengthen a spell or join two into one.
+
+    Spells are stored by the month in which they end. A batch reads none that ended well before its earliest day, and
+    rewrites only the months of those it touches. A spell that moves on leaves a row with n_rows 0 behind, which `read`
+    hides and the month's next rewrite drops.
+    """
 
     source_schema = QUEUE_EXPORT_SCHEMA
     _QUEUE = ("site_id", "queue_name")
     _SCHEMA = "site_id bigint, queue_name string, first_date date, last_date date, n_rows bigint"
-    # Spells move in time, so they are stored by a hash of their queue. The number is part of the stored layout.
-    _BUCKETS = 16
 
     def __init__(self, spark: SparkSession, path: str, max_gap_days: int = 7):
-        self.table = MergeTable(spark, path, self._SCHEMA, F.pmod(F.xxhash64(*self._QUEUE), F.lit(self._BUCKETS)))
+        self.table = MergeTable(spark, path, self._SCHEMA, by_month("last_date"))
         self._max_gap_days = max_gap_days
 
     def merge(self, batch_id: str, rows: DataFrame) -> None:
@@ -109,7 +100,31 @@ class ActiveSpells(LiveTable):
             .agg(F.count("*").alias("n_rows"))
             .withColumn("last_date", F.col("first_date"))
         )
-        self.table.merge(batch_id, one_day_spells, self._join_spells)
+        key = [*self._QUEUE, "last_date"]
+        with temporary_table(one_day_spells, "reported-days") as new:
+            touched = self._within_reach(new)
+            changes = (
+                self._join_spells(touched, new)
+                .unionByName(touched.withColumn("n_rows", F.lit(0)))
+                .groupBy(key)
+                .agg(F.min("first_date").alias("first_date"), F.max("n_rows").alias("n_rows"))
+            )
+            self.table.merge(batch_id, changes, lambda stored, moved: replace_rows(key)(stored.where("n_rows > 0"), moved))
+
+    def read(self) -> DataFrame:
+        return self.table.read().where("n_rows > 0")
+
+    def _within_reach(self, new: DataFrame) -> DataFrame:
+        """The stored spells that lie within a gap of the days that their queue has in the batch."""
+        reach = new.groupBy(*(F.col(name).alias(f"new_{name}") for name in self._QUEUE)).agg(
+            F.date_sub(F.min("first_date"), self._max_gap_days).alias("since"),
+            F.date_add(F.max("last_date"), self._max_gap_days).alias("until"),
+        )
+        first_month = reach.agg(F.min(by_month("since"))).first()[0]
+        recent = self.table.read([month for month in self.table.partitions() if first_month and month >= first_month])
+        same_queue = [F.equal_null(name, f"new_{name}") for name in self._QUEUE]
+        overlaps = F.expr("n_rows > 0 AND last_date >= since AND first_date <= until")
+        return recent.join(reach, [*same_queue, overlaps], "left_semi")
 
     def _join_spells(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*self._QUEUE).orderBy("first_date", "last_date")

@@ -1,45 +1,63 @@
 """Tables that follow the stream of volume entries. A day's entries add up, however far apart they come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringplan.functions.dates import month_start
 from ringplan.operators.series import with_weekday, with_weekday_average
-from ringplan.plans.forecast_review import with_actuals
 from ringplan.plans.voice_volumes import VOICE, voice_panel
 from ringplan.settings import DEFAULT_PLAN, PlanSettings
 from ringplan.sinks.merge_table import MergeTable, by_month, replace_rows
 from ringplan.sources.tables import VOICE_DAILY_SCHEMA
 from ringplan.streaming.runner import LiveTable
+from ringplan.workspace import materialize, temporary_table
 
 
 class LiveWeekdayAverage(LiveTable):
-    """Each group's daily volume with its centred three-row average over the same weekday."""
+    """Each group's daily volume with its centred three-row average over the same weekday.
+
+    An entry revises its two neighbours, whose averages need one more row each, and these may lie any number of weeks away.
+    An index with one row per series lists the months in which it has rows, so that a batch reads only the nearest ones.
+    """
 
     source_schema = VOICE_DAILY_SCHEMA
+    _SERIES = ("staff_group", "weekday_no")
     _SCHEMA = "staff_group string, call_date date, volume double, weekday_avg double"
+    _INDEX_SCHEMA = "staff_group string, weekday_no int, months array<string>"
 
     def __init__(self, spark: SparkSession, path: str, plan: PlanSettings = DEFAULT_PLAN):
         self.table = MergeTable(spark, path, self._SCHEMA, by_month(VOICE.date))
+        self._index = MergeTable(spark, (self.table.folder / "index").path, self._INDEX_SCHEMA, F.col("weekday_no"))
         self._plan = plan
 
     def merge(self, batch_id: str, rows: DataFrame) -> None:
-        entered = with_weekday(voice_panel(rows, self._plan), VOICE).withColumn("is_entered", F.lit(True))
-        # A day's neighbours may lie any number of weeks away, so the whole of each touched series is read.
-        # Only the days that change are written.
-        touched = with_weekday(self.table.read(), VOICE).join(entered, ["staff_group", "weekday_no"], "left_semi")
-        days = (
-            touched.unionByName(entered, allowMissingColumns=True)
-            .groupBy(*VOICE.row_key)
-            .agg(
-                F.sum("volume").alias("volume"),
-                F.max("weekday_avg").alias("stored_avg"),
-                F.bool_or("is_entered").alias("is_entered"),
+        with temporary_table(with_weekday(voice_panel(rows, self._plan), VOICE), "entered-days") as entered:
+            stored = with_weekday(self.table.read(self._nearby_months(batch_id, entered)), VOICE)
+            days = (
+                stored.join(entered, list(self._SERIES), "left_semi")
+                .unionByName(entered.withColumn("is_entered", F.lit(True)), allowMissingColumns=True)
+                .groupBy(*VOICE.row_key)
+                .agg(F.sum("volume").alias("volume"), F.bool_or("is_entered").alias("is_entered"))
             )
-        )
-        is_revised = F.col("is_entered") | ~F.col("weekday_avg").eqNullSafe(F.col("stored_avg"))
-        revised = with_weekday_average(days, VOICE).where(is_revised).select(*VOICE.row_key, "volume", "weekday_avg")
-        self.table.merge(batch_id, revised, replace_rows(VOICE.row_key))
+            neighbours = Window.partitionBy(*self._SERIES).orderBy(VOICE.date).rowsBetween(-1, 1)
+            averaged = with_weekday_average(days, VOICE).withColumn("is_revised", F.bool_or("is_entered").over(neighbours))
+            revised = averaged.where("is_revised").select(*VOICE.row_key, "volume", "weekday_avg")
+            self.table.merge(batch_id, revised, replace_rows(VOICE.row_key))
+
+    def _nearby_months(self, batch_id: str, entered: DataFrame) -> list[str]:
+        """Index the batch, and name its months with the two before and after each in which the same series has rows."""
+
+        def add_months(stored: DataFrame, new: DataFrame) -> DataFrame:
+            months = F.sort_array(F.array_distinct(F.flatten(F.collect_list("months"))))
+            return stored.unionByName(new).groupBy(*self._SERIES).agg(months.alias("months"))
+
+        own = entered.groupBy(*self._SERIES).agg(F.collect_set(by_month(VOICE.date)).alias("months"))
+        self._index.merge(batch_id, own, add_months)
+        indexed = own.select(*self._SERIES, F.explode("months").alias("month")).join(self._index.read(), list(self._SERIES))
+        nearby = F.filter("months", lambda _, at: F.abs(at + 1 - F.array_position("months", F.col("month"))) <= 2)
+        return [month for (month,) in indexed.select(F.explode(nearby)).distinct().collect()]
 
 
 class LiveForecastError(LiveTable):
@@ -59,9 +77,16 @@ class LiveForecastError(LiveTable):
         self.table = MergeTable(spark, path, self._SCHEMA, by_month("month_start"))
         self._forecast, self._plan = forecast, plan
 
+    @cached_property
+    def _stored_forecast(self) -> DataFrame:
+        """The forecast, computed once for all batches and stored by month."""
+        return materialize(self._forecast.withColumn("month", month_start(VOICE.date)), "followed-forecast", ["month"])
+
     def merge(self, batch_id: str, rows: DataFrame) -> None:
+        months = [month for (month,) in rows.select(month_start(VOICE.date)).distinct().collect()]
         entered = (
-            with_actuals(self._forecast, voice_panel(rows, self._plan))
+            self._stored_forecast.where(F.col("month").isin(months))
+            .join(voice_panel(rows, self._plan), VOICE.row_key)
             .dropna(subset=["volume", "forecast"])
             .select(*VOICE.row_key, "volume", "forecast", month_start(VOICE.date).alias("month_start"))
         )

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from ringplan.operators.mapping import ColumnMapping
 from ringplan.plans.queue_metrics import OFFERED
 from ringplan.queries import inputs, streams
+from ringplan.sinks import seen_rows
 from ringplan.sources.tables import read_table, stream_parquet
 from ringplan.streaming import export_ingest
 from ringplan.streaming.export_ingest import ExportIngest
@@ -132,6 +133,51 @@ def test_lines_recorded_just_before_a_stop_still_count_once(spark, tmp_path):
     assert_rows(counts, [(1, day("2025-01-10"), 2, 1, 1, 3)])
 
 
+def spoil(folder, months):
+    """Overwrite some months' files with made-up junk, so that reading or rewriting them would fail."""
+    files = [file for month in months for file in folder.glob(f"*={month}*/*.parquet")]
+    assert len(files) >= len(months)
+    for file in files:
+        file.write_bytes(b"not parquet")
+
+
+def test_a_new_day_leaves_old_spells_unread(spark, tmp_path):
+    spells = ActiveSpells(spark, str(tmp_path))
+    spells.merge("old", exports(export_row("q", start) for start in ["2024-01-01", "2024-06-01", "2025-01-30"]))
+    spoil(tmp_path / "rows", ["2024-01", "2024-06"])
+    spells.merge("new", exports([export_row("q", "2025-02-02")]))
+    current = spells.table.read(["2025-01", "2025-02"]).where("n_rows > 0")
+    assert_rows(current, [(1, "q", day("2025-01-30"), day("2025-02-02"), 2)])
+
+
+def test_a_new_entry_leaves_distant_months_unread(spark, tmp_path):
+    average = LiveWeekdayAverage(spark, str(tmp_path))
+    average.merge("old", volumes(weekly("a", [10] * 26, "2024-01-01")))
+    spoil(tmp_path / "rows", ["2024-01", "2024-02", "2024-03", "2024-04"])
+    average.merge("new", volumes(weekly("a", [40], "2024-07-01") + weekly("b", [1], "2024-07-01")))
+    revised = average.table.read(["2024-05", "2024-06", "2024-07"]).where("weekday_avg != 10")
+    assert_rows(revised.select("volume", "weekday_avg"), [(10.0, 20.0), (40.0, 25.0), (1.0, 1.0)])
+
+
+def test_the_followed_forecast_is_computed_once(spark, tmp_path):
+    volumes(weekly("a", [10, 10])).write.parquet(str(tmp_path / "run=1"))
+    forecast = spark.read.parquet(str(tmp_path / "run=1")).withColumnRenamed("volume", "forecast")
+    errors = LiveForecastError(spark, str(tmp_path / "table"), forecast)
+    errors.merge("first", volumes(weekly("a", [12])))
+    spoil(tmp_path, ["1"])
+    errors.merge("second", volumes(weekly("a", [None, 14])))
+    assert_rows(errors.read().select("n_days", "mae"), [(2, 3.0)])
+
+
+def test_seen_lines_are_compacted_and_still_known(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(seen_rows, "_COMPACT_EVERY", 1)
+    monitor = DeliveryMonitor(spark, str(tmp_path))
+    for n_lines, n_files in [(1, 1), (2, 2), (3, 1), (4, 2)]:
+        monitor.merge(f"batch-{n_lines}", exports([export_row("q", "2025-01-09")] * n_lines))
+        assert len(list((tmp_path / "lines" / "rows").rglob("*.parquet"))) == n_files
+    assert_rows(monitor.read().select("n_rows"), [(4,)])
+
+
 def drop_file(folder, name, calls):
     (folder / ".upload").write_text(f"queue_name,start_interval,contacts_incoming\nq,2025-01-01,{calls}\n")
     (folder / ".upload").rename(folder / name)
