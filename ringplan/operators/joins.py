@@ -11,6 +11,8 @@ from ringplan.operators.columns import named
 # A generous allowance for a cell's fixed-width slot, padding and share of the hash table.
 _CELL_OVERHEAD_BYTES = 32
 _SALTS = 32
+# The most frequent keys that are salted. Any other key has at most a 257th of the rows.
+_HOT_KEYS = 256
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,11 +35,15 @@ def fits_broadcast(table: DataFrame) -> bool:
 def attach_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join `lookup` to facts of which one key may hold a large share.
 
-    A lookup that is measured to be small is broadcast. A larger one is joined on the keys and a salt hashed from the
-    `spread_by` columns of the facts, which stays the same when a task is retried. `lookup` is read twice.
+    A lookup that is measured to be small is broadcast. Otherwise the facts' most frequent keys are counted first, and only
+    their lookup rows are copied. Their facts are spread by a salt hashed from the `spread_by` columns, which stays the same
+    when a task is retried. `lookup` is read twice.
     """
     if fits_broadcast(lookup):
         return join_matching_nulls(facts, F.broadcast(lookup), keys)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(lookup.schema[key].dataType) for key in keys))
+    frequent = facts.groupBy(key_hash.alias("hash")).count().orderBy(F.desc("count"), "hash").take(_HOT_KEYS)
+    n_salts = F.when(key_hash.isin([row["hash"] for row in frequent if row["count"] > _SALTS]), _SALTS).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_matching_nulls(salted, copies, [*keys, "_salt"]).drop("_salt")

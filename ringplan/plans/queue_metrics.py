@@ -17,7 +17,7 @@ from ringplan.operators.columns import (
     require_columns,
     sum_numeric,
 )
-from ringplan.operators.joins import attach_lookup
+from ringplan.operators.joins import join_matching_nulls
 from ringplan.operators.mapping import ColumnMapping
 from ringplan.operators.panel import complete_daily_grid
 from ringplan.operators.prior_years import with_prior_years
@@ -104,12 +104,12 @@ def place_queues(rows: DataFrame, queue_list: DataFrame, period: str = DAY) -> D
     """Totals per queue, hierarchy and `period` of the rows' numeric columns and of n_rows.
 
     Rows count once per listing of their queue; those of unlisted queues count once, under an all-null hierarchy.
-    Summing comes before the join, so a queue that all sites report reaches it as one row per period.
+    Summing comes before the join, so a queue that all sites report reaches it as one row per period, and no key is hot.
     """
     totals = sum_numeric(rows.withColumn("n_rows", F.lit(1)), ["queue", period])
     times = F.coalesce("n_listings", F.lit(1))
     weighted = ((named(name) * times).alias(name) for name in columns_of_type(totals, T.NumericType))
-    placed = attach_lookup(totals, voice_listings(queue_list), ["queue"], spread_by=[period])
+    placed = join_matching_nulls(totals, voice_listings(queue_list), ["queue"])
     return placed.select("queue", *HIERARCHY, period, *weighted)
 
 
