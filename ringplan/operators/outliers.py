@@ -40,14 +40,15 @@ def _telling(values: np.ndarray) -> np.ndarray:
 def _clean(values: np.ndarray, present: np.ndarray, period: int) -> tuple[np.ndarray, ...]:
     telling, flagged = _telling(values), np.zeros_like(present)
     clean = np.where(present, smoothing.interpolate(values), np.nan)
-    min_spread = smoothing.least_noise(values)
+    min_spread = smoothing.rounding_noise(values)
     for _ in range(_PASSES):
         trend, season, weights = smoothing.decompose(clean, telling, period)
         removed = season * (smoothing.seasonal_strength(clean - trend, season) >= _STRONG_SEASON)
         # The super smoother isn't robust: left in, a spike would bend it and get its neighbours flagged too.
         smooth = smoothing.super_smooth(np.where(present & (weights == 0), trend, clean - removed))
-        residual = np.where(telling, clean - removed - smooth, np.nan)
-        lower, upper = smoothing.quantile(residual, 0.25), smoothing.quantile(residual, 0.75)
+        residual = np.where(np.isnan(values), np.nan, clean - removed - smooth)
+        # Every value is tested. But idle stretches stay out of the quartiles, which they would shrink to nothing.
+        lower, upper = (smoothing.quantile(np.where(telling, residual, np.nan), share) for share in (0.25, 0.75))
         margin = _FENCE * np.maximum(upper - lower, min_spread)
         flagged |= (residual < lower - margin) | (residual > upper + margin)
 

@@ -3,12 +3,17 @@
 All functions take a matrix with one series per row, padded with NaN at the end, and treat the rows independently.
 """
 
+import math
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# How many cycles the season is averaged over, and how often outliers are weighted down anew.
+# How many cycles the season is averaged over.
 _SEASON_CYCLES = 11
-_REWEIGHTINGS = 4
+# Outliers are weighted down anew until the fit moves by less than this share of the remainder that loses all weight.
+_SETTLED, _MAX_REWEIGHTINGS = 0.02, 15
+# The first trend is a median of whole periods that span at least this many rows, so that it bridges five bad ones.
+_MEDIAN_ROWS = 11
 # The shares of a series that the super smoother's three running lines span.
 _NARROW, _MIDDLE, _WIDE = 0.05, 0.2, 0.5
 
@@ -65,13 +70,13 @@ def _local_line(values: np.ndarray, weights: np.ndarray, reach: int) -> np.ndarr
     total = _window_sum(weights, kernel)
     x, xx = (_divide(_window_sum(weights, kernel * offset**power), total, np.nan) for power in (1, 2))
     y, xy = (_divide(_window_sum(weights * values, kernel * offset**power), total, np.nan) for power in (0, 1))
-    # The small addition levels the line where a single point carries nearly all the weight.
-    return interpolate(y - x * (xy - x * y) / (xx - x * x + 0.001))
+    # The small floor levels the line where a single point carries nearly all the weight.
+    return interpolate(y - x * (xy - x * y) / np.maximum(xx - x * x, 0.001))
 
 
 def _median_fit(values: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
-    """A first trend and season that no spike can pull, even at the very end: a running median, and phase medians."""
-    (n_rows, width), length, size = values.shape, count(values), max(period, 5)
+    """A first trend and season that no spike or outage can pull, even at the end: running and phase medians."""
+    (n_rows, width), length, size = values.shape, count(values), period * math.ceil(_MEDIAN_ROWS / period)
     padded = np.pad(values, ((0, 0), (0, size)), constant_values=np.nan)
     medians = np.median(sliding_window_view(padded, size, axis=1), axis=2)
     running = _at(medians, np.minimum(np.arange(width) - size // 2, length - size))
@@ -82,9 +87,9 @@ def _median_fit(values: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray
     return np.nan_to_num(trend), np.where(length >= 3 * period, season, 0)
 
 
-def least_noise(values: np.ndarray) -> np.ndarray:
-    """The noise to assume in a series that shows none: a hundredth of its typical non-zero value."""
-    return 0.01 * quantile(np.where(values != 0, np.abs(values), np.nan), 0.5)
+def rounding_noise(values: np.ndarray) -> np.ndarray:
+    """The noise to assume in a series that shows none: a little more than rounding can cause."""
+    return 1e-9 * quantile(np.abs(values), 1)
 
 
 def decompose(values: np.ndarray, telling: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,24 +98,30 @@ def decompose(values: np.ndarray, telling: np.ndarray, period: int) -> tuple[np.
     `values` has no gaps, and only its `telling` entries say how large a usual remainder is. Up to two periods of data
     give no season.
     """
-    present, known, length = ~np.isnan(values), np.nan_to_num(values), count(values)
-    (trend, season), floor = _median_fit(values, period), least_noise(values)
-    beyond_ends, cycles = ((0, 0), (period, period)), _tricube(_SEASON_CYCLES // 2)
-    low_pass = np.convolve(np.ones(period), np.ones(period)) / period**2
-    for _ in range(_REWEIGHTINGS):
-        remainder = np.abs(known - trend - season)
-        limit = 6 * np.maximum(quantile(np.where(telling, remainder, np.nan), 0.5), floor)
-        weights = present * (1 - np.minimum(_divide(remainder, limit, 0), 1) ** 2) ** 2
-        cycle = _divide(
-            _window_sum(np.pad(weights * (known - trend), beyond_ends), cycles, period),
-            _window_sum(np.pad(weights, beyond_ends), cycles, period),
-            0,
-        )
-        season = (cycle - _window_sum(cycle, low_pass))[:, period:-period] * (length > 2 * period)
-        trend = _local_line(known - season, weights, period - 1)
+    (trend, season), weights = _median_fit(values, period), np.zeros_like(values)
+    moving = np.arange(len(values))
+    for _ in range(_MAX_REWEIGHTINGS):
+        rows, fit = values[moving], trend[moving] + season[moving]
+        usual = quantile(np.where(telling[moving], np.abs(rows - fit), np.nan), 0.5)
+        limit = 6 * np.maximum(usual, rounding_noise(rows))
+        weights[moving] = (1 - np.fmin(_divide(np.abs(rows - fit), limit, 0), 1) ** 2) ** 2 * ~np.isnan(rows)
+        trend[moving], season[moving] = _refit(np.nan_to_num(rows), weights[moving], trend[moving], count(rows), period)
+        moving = moving[((np.abs(trend[moving] + season[moving] - fit) > _SETTLED * limit) & ~np.isnan(rows)).any(axis=1)]
+        if not len(moving):
+            break
     return trend, season, weights
 
 
+def _refit(
+    values: np.ndarray, weights: np.ndarray, trend: np.ndarray, length: np.ndarray, period: int
+) -> tuple[np.ndarray, np.ndarray]:
+    beyond_ends, cycles = ((0, 0), (period, period)), _tricube(_SEASON_CYCLES // 2)
+    sums = (_window_sum(np.pad(terms, beyond_ends), cycles, period) for terms in (weights * (values - trend), weights))
+    cycle, low_pass = _divide(*sums, 0), np.convolve(np.ones(period), np.ones(period)) / period**2
+    season = (cycle - _window_sum(cycle, low_pass))[:, period:-period] * (length > 2 * period)
+    return _local_line(values - season, weights, period - 1), season
+
+
 def seasonal_strength(detrended: np.ndarray, season: np.ndarray) -> np.ndarray:
     """The share of the variance around the trend that the season explains, from 0 to 1."""
 

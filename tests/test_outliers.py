@@ -29,6 +29,9 @@ SERIES = {
     "seasonal": planted(noisy(SEASON), {40: 260, 44: None}),
     "peak every seventh week": noisy([200, 200, 200, 500, 200, 200, 200] * 12),
     "flat with a spike": planted([100] * 40, {20: 1000}),
+    **{f"outage of {n}": planted(noisy([200] * 150, seed=n), dict.fromkeys(range(70, 70 + n), 0)) for n in (3, 4, 5)},
+    "outage at the end": planted(noisy([200] * 150), {148: 0, 149: 0}),
+    "slight spike": planted(noisy([5000] * 150, noise=2), {70: 5120}),
     "constant": planted([5.1] * 40, {3: None}),
     "straight": list(range(50)),
     "opened late": [0] * 90 + noisy([300] * 60, noise=40),
@@ -65,6 +68,13 @@ def test_spikes_outages_and_nulls_are_replaced_even_at_the_ends(cleaned):
     assert [row.clean_volume for row in cleaned["spiky"]] == pytest.approx(list(range(100, 200)), abs=8)
 
 
+@pytest.mark.parametrize("name", ["outage of 3", "outage of 4", "outage of 5", "outage at the end", "slight spike"])
+def test_long_outages_and_slight_spikes_are_found_and_restored(cleaned, name):
+    level = median(SERIES[name])
+    assert flagged(cleaned[name]) == [position for position, value in enumerate(SERIES[name]) if abs(value - level) > 100]
+    assert [row.clean_volume for row in cleaned[name]] == pytest.approx([level] * 150, abs=6)
+
+
 def test_a_value_that_is_unusual_only_for_its_season_is_found(cleaned):
     assert flagged(cleaned["seasonal"]) == [40]
     assert [row.clean_volume for row in cleaned["seasonal"]] == pytest.approx(SEASON, abs=8)
