@@ -28,7 +28,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     if window_lines < 1:
         raise ValueError("A window needs at least one line.")
     key, found, lines = (unused_name(docs, name) for name in ("key", "spans", "lines"))
-    cuts = _repeated_spans(docs, window_lines).toDF(key, found)
+    # The cuts grow with the corpus, and take many times their stored size in memory, so they are never broadcast.
+    cuts = _repeated_spans(docs, window_lines).toDF(key, found).hint("merge")
     spans = F.coalesce(found, F.array())
     kept_starts = F.array_prepend(spans["end"], 0)
     kept_ends = F.array_append(spans["start"], F.size(lines))
