@@ -50,6 +50,9 @@ def _clean(values: np.ndarray, present: np.ndarray, period: int) -> tuple[np.nda
         # Every value is tested. But idle stretches stay out of the quartiles, which they would shrink to nothing.
         lower, upper = (smoothing.quantile(np.where(telling, residual, np.nan), share) for share in (0.25, 0.75))
         margin = _FENCE * np.maximum(upper - lower, min_spread)
+        # Where a group opens, pauses or closes, the smoother cuts the corner. The running median is the trend there.
+        from_median = clean - removed - smoothing.running_median(clean - removed)
+        residual = np.where(np.abs(from_median) < np.abs(residual), from_median, residual)
         flagged |= (residual < lower - margin) | (residual > upper + margin)
 
         kept = np.where(flagged, np.nan, values)

@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 _SEASON_CYCLES = 11
 # Outliers are weighted down anew until the fit moves by less than this share of the remainder that loses all weight.
 _SETTLED, _MAX_REWEIGHTINGS = 0.02, 15
-# The first trend is a median of whole periods that span at least this many rows, so that it bridges five bad ones.
+# Running medians span at least this many rows, so that they bridge five bad ones.
 _MEDIAN_ROWS = 11
 # The shares of a series that the super smoother's three running lines span.
 _NARROW, _MIDDLE, _WIDE = 0.05, 0.2, 0.5
@@ -74,6 +74,12 @@ def _local_line(values: np.ndarray, weights: np.ndarray, reach: int) -> np.ndarr
     return interpolate(y - x * (xy - x * y) / np.maximum(xx - x * x, 0.001))
 
 
+def running_median(values: np.ndarray) -> np.ndarray:
+    """The median of the rows around each. Unlike a line, it follows a lasting change of level at once."""
+    padded = np.pad(values, ((0, 0), (_MEDIAN_ROWS // 2,) * 2), constant_values=np.nan)
+    return quantile(sliding_window_view(padded, _MEDIAN_ROWS, axis=1).reshape(-1, _MEDIAN_ROWS), 0.5).reshape(values.shape)
+
+
 def _median_fit(values: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
     """A first trend and season that no spike or outage can pull, even at the end: running and phase medians."""
     (n_rows, width), length, size = values.shape, count(values), period * math.ceil(_MEDIAN_ROWS / period)

@@ -35,6 +35,7 @@ SERIES = {
     "constant": planted([5.1] * 40, {3: None}),
     "straight": list(range(50)),
     "opened late": [0] * 90 + noisy([300] * 60, noise=40),
+    "paused": noisy([350] * 140, noise=20) + [0] * 11 + noisy([480] * 6, noise=20),
     "closed": [0] * 40,
     "unknown": [None] * 3,
     "single": [7],
@@ -86,7 +87,7 @@ def test_a_spike_is_found_without_any_noise_to_compare_with(cleaned):
 
 
 @pytest.mark.parametrize(
-    "name", ["peak every seventh week", "constant", "straight", "closed", "unknown", "single", "pair"]
+    "name", ["peak every seventh week", "constant", "straight", "paused", "closed", "unknown", "single", "pair"]
 )
 def test_regular_series_have_no_outliers(cleaned, name):
     assert flagged(cleaned[name]) == []
