@@ -3,10 +3,11 @@
 import json
 import logging
 import math
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import combinations, groupby
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,7 +19,7 @@ from ringplan.filesystem import Location
 from ringplan.models.features import FeatureSet
 from ringplan.models.learners import LEARNERS, Learner
 from ringplan.operators.series import Series
-from ringplan.workspace import checkpoint
+from ringplan.workspace import checkpoint, fingerprint
 
 _LOG = logging.getLogger(__name__)
 _Result = TypeVar("_Result")
@@ -26,9 +27,9 @@ _Result = TypeVar("_Result")
 # How the folder of a saved member begins.
 _ID = "model_id="
 
-# A tree fit makes one pass per level and tree. Tasks should have enough rows to be worth starting, and no more than
-# fit in memory.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 2_000_000
+# A tree fit makes one pass per level and tree, and every task adds to the cost of a pass. So tasks grow in size as well
+# as in number, from this many rows up to as many as fit in memory.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 4_000, 2_000_000
 
 
 def side_by_side(spark: SparkSession, fits: Iterable[Callable[[], _Result]]) -> list[_Result]:
@@ -48,13 +49,20 @@ class Forecaster:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the learner's parts and `prediction`, in the target's units, for any days of any groups."""
-        outputs = [*self.learner.parts, "prediction"]
-        if self.model is None:
-            return rows.withColumns(dict.fromkeys(outputs, F.lit(0.0)))
-        # The caller's columns ride along in one struct, where no feature's name can clash with theirs.
+        outputs = (*self.learner.parts, "prediction")
+        return self._score(self._featured(rows), {name: name for name in outputs}).select("_row.*", *outputs)
+
+    def _featured(self, rows: DataFrame) -> DataFrame:
+        """The features, with the caller's columns in one struct, where no feature's name can clash with theirs."""
         inputs = rows.select(*self.features.series.row_key, *self.features.calendar.extras, F.struct("*").alias("_row"))
-        scored = self.learner.predict(self.model, self.features.transform(inputs), self.features)
-        return scored.select("_row.*", *((F.col(name) * F.col("group_scale")).alias(name) for name in outputs))
+        return self.features.transform(inputs)
+
+    def _score(self, featured: DataFrame, names: Mapping[str, str]) -> DataFrame:
+        """Add some of the learner's outputs under the given names."""
+        if self.model is None:
+            return featured.withColumns(dict.fromkeys(names.values(), F.lit(0.0)))
+        in_calls = ((F.col(output) * F.col("group_scale")).alias(name) for output, name in names.items())
+        return self.learner.predict(self.model, featured, self.features).select(*featured.columns, *in_calls)
 
     def save(self, folder: Location) -> None:
         """Save to a folder that is new, or in which an earlier save didn't finish."""
@@ -98,17 +106,13 @@ def fit_forecasters(
         _LOG.warning("There is no volume to learn from, so all predictions will be 0.")
         return [Forecaster(learner, features, None) for learner in learners]
 
-    n_rows, cores = features.encoding.overall["n_days"], spark.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(n_rows / _MIN_TASK_ROWS), cores), math.ceil(n_rows / _MAX_TASK_ROWS))
-    # Resampling depends on the place of each row, so that is made independent of how the input was laid out.
-    placed = (
-        features.encoding.transform(training)
-        .where(F.col("group_scale") > 0)
-        .repartition(n_tasks, *series.row_key)
-        .sortWithinPartitions(*series.row_key)
-    )
+    n_rows = features.encoding.overall["n_rows"]
+    n_tasks = math.ceil(max(math.sqrt(n_rows / _MIN_TASK_ROWS), n_rows / _MAX_TASK_ROWS))
+    # Resampling depends on the place of each row, so that follows from the rows alone: not their layout, nor the cluster.
+    placed = features.encoding.transform(training).repartition(n_tasks, *series.row_key)
+    placed = placed.sortWithinPartitions(*series.row_key)
     rows = features.calendar.transform(placed).withColumn("label", F.col(series.value) / F.col("group_scale"))
-    rows = checkpoint(rows.select(series.date, *features.predictors, "label"))
+    rows = checkpoint(rows.select(series.date, *features.predictors, "group_mean", "label"))
     models = side_by_side(spark, (partial(learner.fit, rows, features) for learner in learners))
     return [Forecaster(learner, features, model) for learner, model in zip(learners, models)]
 
@@ -130,15 +134,22 @@ class ModelSet:
 
     @classmethod
     def fit_and_save(cls, history: DataFrame, series: Series, learners: Sequence[Learner], path: str) -> None:
-        """Fit and save the learners, numbered from 1, but for those that an earlier run has saved to `path`."""
+        """Fit and save the learners, numbered from 1, but for those that an earlier run has saved to `path`.
+
+        A folder with models that were fitted on other rows, or with other settings, is refused.
+        """
         spark, missing = history.sparkSession, {}
+        trained_on, rows = Location(spark, path) / "trained-on", fingerprint(history.select(*series.row_key, series.value))
         for number, learner in enumerate(learners, start=1):
             saved = Forecaster.saved_learner(Location(spark, path) / f"{_ID}{number}")
             if saved is None:
                 missing[number] = learner
             elif saved != learner:
                 raise ValueError(f"Model {number} in {path} is {saved}, not {learner}.")
+            elif not trained_on.holds(rows):
+                raise ValueError(f"Model {number} in {path} was fitted on other rows.")
         if missing:
+            trained_on.write_text(rows)
             fitted = fit_forecasters(history, series, list(missing.values()))
             cls(dict(zip(missing, fitted))).save(spark, path)
 
@@ -175,10 +186,30 @@ class ModelSet:
         )
         return self._predict_all(rows).select(*rows.columns, F.inline(F.array(*entries)))
 
+    def predict_every_mean(self, rows: DataFrame) -> DataFrame:
+        """Each row with the mean prediction of every non-empty choice of members, their joined names and their number."""
+        sizes = range(1, len(self.members) + 1)
+        entries = (
+            F.struct(
+                F.lit("+".join(self.members[number].learner.name for number in choice)).alias("members"),
+                F.lit(len(choice)).alias("n_members"),
+                self._mean(choice).alias("prediction"),
+            )
+            for size in sizes
+            for choice in combinations(self.members, size)
+        )
+        return self._predict_all(rows).select(*rows.columns, F.inline(F.array(*entries)))
+
     def _predict_all(self, rows: DataFrame) -> DataFrame:
-        for number, member in self.members.items():
-            rows = member.predict(rows).select(*rows.columns, F.col("prediction").alias(f"_model_{number}"))
+        """Add a column per member. Members that were fitted together share one computation of their features."""
+        for _, numbers in groupby(self.members, key=lambda number: id(self.members[number].features)):
+            alike = {f"_model_{number}": self.members[number] for number in numbers}
+            scored = next(iter(alike.values()))._featured(rows)
+            for name, member in alike.items():
+                scored = member._score(scored, {"prediction": name})
+            rows = scored.select("_row.*", *alike)
         return rows
 
-    def _mean(self) -> Column:
-        return sum(F.col(f"_model_{number}") for number in self.members) / len(self.members)
+    def _mean(self, numbers: Collection[int] = ()) -> Column:
+        numbers = numbers or self.members
+        return sum(F.col(f"_model_{number}") for number in numbers) / len(numbers)

@@ -6,17 +6,17 @@ One indicator per group would widen every row, and the model, with each group th
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringplan.operators.joins import join_matching_nulls
 from ringplan.operators.series import Series
 from ringplan.workspace import materialize
 
-GROUP_PREDICTORS = ("group_level", "group_drift", "group_weekday", "group_month", "group_profile")
+GROUP_PREDICTORS = ("group_level", "group_drift", "group_activity", "group_weekday", "group_month", "group_profile")
 
-# A group without any call for this many days at the start or end of its training rows was closed then.
-_CLOSED_AFTER_DAYS = 28
+# A group that was as busy as usual in this many last days has come back from any pause.
+_RECENT_DAYS = 28
 # Growth is pulled towards none as if by this spread of days, in days squared: that of ten days a year from the middle.
 _GROWTH_PRIOR = 10 * 365**2
 
@@ -36,58 +36,91 @@ def _mean_array(name: str, size: int) -> str:
 
 # A cell is a group's days of one month of the year and one weekday. A busy day is one that had calls.
 _PER_CELL = (
-    "count(*) AS n_days",
+    "count(*) AS n_rows",
+    "count(open_day) AS n_days",
     "count(busy_day) AS n_busy",
     "sum(calls) AS calls",
     "sum(busy_day) AS day_sum",
     "regr_sxy(calls, busy_day) AS co_spread",
     "regr_sxx(calls, busy_day) AS day_spread",
-    "min(day) AS first_day",
     "max(day) AS last_day",
     "min(busy_day) AS first_busy",
     "max(busy_day) AS last_busy",
+    "collect_set(year) AS years",
+    f"count_if(days_back < {_RECENT_DAYS}) AS n_recent",
+    f"count_if(days_back < {_RECENT_DAYS} AND calls > 0) AS n_recent_busy",
 )
 _PER_GROUP = (
-    "sum(n_days) AS n_days",
+    "sum(n_rows) AS n_rows",
     "coalesce(try_divide(sum(calls), sum(n_busy)), 0) AS level",
+    "coalesce(try_divide(sum(n_busy), sum(n_days)), 0) AS busy_share",
     # Growth compares only days of the same cell, so that no season passes for it.
     f"try_divide(sum(co_spread) * sum(n_busy), (sum(day_spread) + {_GROWTH_PRIOR}) * sum(calls)) AS growth",
     "try_divide(sum(day_sum), sum(n_busy)) AS middle",
-    f"{_each('month', 'calls', 'n_busy')} AS month_means",
+    f"{_each('month', 'calls', 'n_days')} AS month_means",
     f"{_each('month', 'day_sum', 'n_busy')} AS month_middles",
     f"{_each('weekday', 'calls', 'n_days')} AS weekday_means",
-    # The share of weeks in which the group was open shows on its most regular weekday.
-    f"array_max({_each('weekday', 'n_busy', 'n_days')}) AS open_share",
+    "map_from_entries(array_distinct(flatten(collect_list(years)))) AS years",
+    "sum(n_recent_busy) / sum(n_recent) AS recent_share",
+    "max(last_day) AS last_day",
     "min(first_busy) AS first_busy",
     "max(last_busy) AS last_busy",
-    f"min(first_busy) - min(first_day) >= {_CLOSED_AFTER_DAYS} AS opened_late",
-    f"max(last_day) - max(last_busy) >= {_CLOSED_AFTER_DAYS} AS has_closed",
 )
+_MONTH_SHARE = "mean / level / busy_share / coalesce(exp(growth * (at - middle)), 1)"
 # Single precision hides the order in which tasks added up, which could otherwise tip a tree's split.
 _KEPT = (
     "float(level) AS level",
     "float(growth) AS growth",
-    "zip_with(month_means, month_middles, (mean, at) -> float(mean / level / exp(growth * (at - middle)))) AS months",
-    "transform(weekday_means, mean -> float(try_divide(mean, level * open_share))) AS weekdays",
-    "n_days",
+    f"zip_with(month_means, month_middles, (mean, at) -> float({_MONTH_SHARE})) AS months",
+    "transform(weekday_means, mean -> float(mean / level / busy_share)) AS weekdays",
+    "years",
+    "busy_share",
+    "recent_share",
+    "n_rows",
     "middle",
+    "last_day",
     "first_busy",
     "last_busy",
-    "opened_late",
-    "has_closed",
 )
 
 
+def _marked_days(training: DataFrame, series: Series) -> DataFrame:
+    """Each day as busy_day if it had calls, as open_day if any earlier one had, and with its year's share of busy days.
+
+    Years count back from the group's last day.
+    """
+    group, day = Window.partitionBy(*series.keys), F.col("day")
+    year = Window.partitionBy(*series.keys, "years_back")
+    busy_share = F.try_divide(F.count("busy_day").over(year), F.count("open_day").over(year))
+    return (
+        training.select(
+            *series.keys,
+            F.abs(series.value).alias("calls"),
+            F.unix_date(series.date).alias("day"),
+            F.month(series.date).alias("month"),
+            F.dayofweek(series.date).alias("weekday"),
+        )
+        .withColumn("busy_day", F.when(F.col("calls") > 0, day))
+        .withColumn("open_day", F.when(day >= F.min("busy_day").over(group), day))
+        .withColumn("days_back", F.max(day).over(group) - day)
+        .withColumn("years_back", F.floor(F.col("days_back") / 365))
+        .withColumn("year", F.struct("years_back", busy_share.alias("busy_share")))
+    )
+
+
 @dataclass(frozen=True)
 class GroupEncoding:
     """How each group's target behaved in training: a table with one row per group, and their `overall` average.
 
-    group_level is the target's mean on the days that had calls. Relative to that, group_weekday and group_month are
-    its mean on the row's weekday and month, group_drift is its steady growth, held level outside the training days,
-    and group_profile is the product of the three. What a group's history doesn't tell comes from the average group.
+    group_level is the target's mean on the days that had calls, and group_mean the share of days that did, from the
+    group's first call on. Relative to the product of these, group_weekday and group_month are its mean on the row's
+    weekday and month, idle days included, and group_drift is its straight line of growth, held level outside the training
+    days. group_activity compares the share of busy days in the row's year with the usual one; days after training take
+    the latest year's, or that of the last weeks if the group has come back. It tells a group that has closed from one
+    that rests every winter. group_profile is the product of all five factors. What a group's history doesn't tell comes
+    from the average group.
 
-    group_scale turns a relative prediction into calls. It is the level, but 0 where training shows that the group had
-    not yet opened or had closed.
+    group_scale turns a relative prediction into calls. It is the level, or one call for a group that never had any.
     """
 
     series: Series
@@ -96,18 +129,11 @@ class GroupEncoding:
 
     @classmethod
     def fit(cls, training: DataFrame, series: Series) -> "GroupEncoding":
-        days = training.select(
-            *series.keys,
-            F.abs(series.value).alias("calls"),
-            F.unix_date(series.date).alias("day"),
-            F.month(series.date).alias("month"),
-            F.dayofweek(series.date).alias("weekday"),
-        ).withColumn("busy_day", F.expr("if(calls > 0, day, NULL)"))
-        cells = days.groupBy(*series.keys, "month", "weekday").agg(*map(F.expr, _PER_CELL))
+        cells = _marked_days(training, series).groupBy(*series.keys, "month", "weekday").agg(*map(F.expr, _PER_CELL))
         sums = cells.groupBy(*series.keys).agg(*map(F.expr, _PER_GROUP))
         groups = materialize(sums.selectExpr(*series.keys, *_KEPT), "group-encoding")
         overall = groups.selectExpr(
-            "sum(n_days) AS n_days",
+            "sum(n_rows) AS n_rows",
             "avg(level) AS level",
             "min(first_busy) AS first_busy",
             "max(last_busy) AS last_busy",
@@ -126,16 +152,20 @@ class GroupEncoding:
         keys, date = self.series.keys, f"`{self.series.date}`"
         day = f"unix_date({date})"
         held = f"least(greatest({day}, _g.first_busy), _g.last_busy)"
-        is_closed = f"_g.opened_late AND {day} < _g.first_busy OR _g.has_closed AND {day} > _g.last_busy"
+        year_share = f"try_element_at(_g.years, greatest(_g.last_day - {day}, 0) div 365)"
+        share = f"greatest({year_share}, if({day} > _g.last_day, least(_g.recent_share, _g.busy_share), NULL))"
+        activity = f"if({day} >= _g.first_busy, coalesce({share} / _g.busy_share, 1), int(_g IS NULL))"
         factors = {
             "group_level": F.coalesce("_g.level", F.lit(self.overall["level"] or 0.0)),
-            "group_drift": F.expr(f"coalesce(exp(_g.growth * ({held} - _g.middle)), 1)"),
+            "group_mean": F.coalesce("_g.busy_share", F.lit(1.0)),
+            "group_drift": F.expr(f"greatest(coalesce(1 + _g.growth * ({held} - _g.middle), 1), 0)"),
+            "group_activity": F.expr(activity),
             "group_weekday": self._share("weekdays", f"dayofweek({date})"),
             "group_month": self._share("months", f"month({date})"),
         }
         products = {
-            "group_profile": F.expr("group_drift * group_weekday * group_month"),
-            "group_scale": F.expr(f"if({is_closed}, 0, group_level)"),
+            "group_profile": F.expr("group_mean * group_drift * group_activity * group_weekday * group_month"),
+            "group_scale": F.expr("if(group_level > 0, group_level, 1)"),
         }
         packed = self.groups.select(*keys, F.struct(*self.groups.drop(*keys).columns).alias("_g"))
         return join_matching_nulls(rows, packed, keys).withColumns(factors).withColumns(products).drop("_g")

@@ -4,6 +4,7 @@ Learners see a `label` that is the target divided by its group's level, so small
 share what they have in common. A learner holds settings only; what it has learnt is a PipelineModel.
 """
 
+import json
 import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -94,7 +95,8 @@ class RandomForest(Learner):
 class TrendSeasonal(Learner):
     """A piecewise-linear trend plus weekly and yearly waves (Taylor and Letham 2018), as a ridge regression.
 
-    With `regressors`, the calendar features, the group's encoding and any extra predictors have effects too.
+    With `regressors`, the calendar features, the group's encoding and any extra predictors have effects too. All inputs
+    are centred on their training means, so the trend holds the group's level and `seasonal` swings around 0.
     """
 
     name = "trend_seasonal"
@@ -108,36 +110,42 @@ class TrendSeasonal(Learner):
     penalty: float = 0.001
     regressors: bool = True
 
-    def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
-        terms = self._trend_terms(features) | self._waves(features)
-        patterns = ["group_weekday", "group_month", "group_profile"]
-        others = [*CYCLE_PREDICTORS, *patterns, *features.calendar.extra_predictors]
+    def fit(self, rows: DataFrame, features: FeatureSet, weight: str | None = None) -> PipelineModel:
+        terms = self._trend_terms(features) | self._seasonal_terms(features)
+        others = [*CYCLE_PREDICTORS, "group_weekday", "group_month", *features.calendar.extra_predictors]
+        centring = StandardScaler(inputCol="features", outputCol="centred", withMean=True, withStd=False)
         # The normal equations need one pass over the rows. Unscaled, the penalty bears mostly on changes of slope.
-        ridge = LinearRegression(solver="normal", regParam=self.penalty, standardization=False)
+        ridge = LinearRegression(featuresCol="centred", solver="normal", regParam=self.penalty, standardization=False)
+        if weight:
+            ridge.setWeightCol(weight)
         columns = [*terms, *(others if self.regressors else ())]
-        return Pipeline(stages=[_assemble(columns), ridge]).fit(rows.withColumns(terms))
+        return Pipeline(stages=[_assemble(columns), centring, ridge]).fit(rows.withColumns(terms))
 
     def predict(self, model: PipelineModel, rows: DataFrame, features: FeatureSet) -> DataFrame:
-        ridge, trend_terms = model.stages[-1], self._trend_terms(features)
-        slopes = zip(trend_terms, ridge.coefficients.toArray().tolist())
-        trend = F.expr(" + ".join(f"{slope!r}D * {name}" for name, slope in slopes)) + ridge.intercept
-        scored = model.transform(rows.withColumns(trend_terms | self._waves(features)))
+        (_, centring, ridge), trend_terms = model.stages, self._trend_terms(features)
+        lines = zip(trend_terms, ridge.coefficients.toArray().tolist(), centring.mean.toArray().tolist())
+        trend = F.expr(" + ".join(f"{slope!r}D * ({name} - {mean!r}D)" for name, slope, mean in lines)) + ridge.intercept
+        scored = model.transform(rows.withColumns(trend_terms | self._seasonal_terms(features)))
         return scored.withColumn("trend", trend).withColumn("seasonal", F.col("prediction") - F.col("trend"))
 
     def _trend_terms(self, features: FeatureSet) -> dict[str, Column]:
         time = features.elapsed()
         knots = np.linspace(0, self.changepoint_range, self.n_changepoints + 1)[1:].tolist()
         terms = {"time": time} | {f"bend_{i}": F.greatest(time, F.lit(knot)) for i, knot in enumerate(knots)}
-        return terms | ({"group_drift": F.col("group_drift")} if self.regressors else {})
+        return terms | ({"group_line": F.expr("group_mean * group_drift")} if self.regressors else {})
 
-    def _waves(self, features: FeatureSet) -> dict[str, Column]:
+    def _seasonal_terms(self, features: FeatureSet) -> dict[str, Column]:
         day = features.series.date
-        return fourier_terms(day, [7], self.weekly_orders) | fourier_terms(day, [365], self.yearly_orders)
+        waves = fourier_terms(day, [7], self.weekly_orders) | fourier_terms(day, [365], self.yearly_orders)
+        return waves | ({"group_swing": F.expr("group_profile - group_mean * group_drift")} if self.regressors else {})
 
 
 @dataclass(frozen=True)
 class TrendSeasonalBoost(Learner):
-    """Trend and waves from the date alone, then boosted trees on what those leave over."""
+    """Trend and waves from the date alone, then boosted trees on what those leave over.
+
+    The first part is scaled by the share of days on which the group is busy, so that idle groups don't bend its trend.
+    """
 
     name = "trend_seasonal_boost"
     parts = ("base_prediction", "residual_prediction")
@@ -146,9 +154,12 @@ class TrendSeasonalBoost(Learner):
     max_depth: int = BoostedTrees.max_depth
 
     _BASE = TrendSeasonal(regressors=False)
+    _BUSY_SHARE = "group_mean * group_activity"
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
-        base = self._BASE.fit(rows, features)
+        busy = F.expr(self._BUSY_SHARE)
+        unscaled = rows.withColumns({"label": F.coalesce(F.try_divide("label", busy), F.lit(0.0)), "weight": busy * busy})
+        base = self._BASE.fit(unscaled, features, "weight")
         left_over = self._with_base(base, rows, features).withColumn("label", F.col("label") - F.col("base_prediction"))
         return PipelineModel([base, BoostedTrees(self.n_trees, self.max_depth).fit(left_over, features)])
 
@@ -160,7 +171,7 @@ class TrendSeasonalBoost(Learner):
 
     def _with_base(self, base: PipelineModel, rows: DataFrame, features: FeatureSet) -> DataFrame:
         scored = self._BASE.predict(base, rows, features)
-        return scored.select(*rows.columns, F.col("prediction").alias("base_prediction"))
+        return scored.select(*rows.columns, (F.col("prediction") * F.expr(self._BUSY_SHARE)).alias("base_prediction"))
 
 
 @dataclass(frozen=True)
@@ -169,7 +180,7 @@ class RadialKernel(Learner):
 
     An exact kernel needs all pairs of rows. Random Fourier features (Rahimi and Recht 2007) approximate it with a
     fixed number of waves over the standardized predictors, which leaves a linear regression. The waves are too alike
-    for MLlib's own Huber solver to converge, so the loss is minimized by reweighted least squares, in a few passes.
+    for MLlib's own Huber solver to converge, so the loss is minimized by reweighted least squares.
     """
 
     name = "rbf_kernel"
@@ -179,7 +190,8 @@ class RadialKernel(Learner):
     width: float = 4.0
     # The error, as a share of the group's level, from which the loss grows linearly.
     linear_from: float = 0.1
-    n_reweightings: int = 2
+    # Reweighting ends when a pass lowers the loss by no more than this share.
+    tolerance: float = 0.002
     penalty: float = 0.0001
     seed: int = 1
 
@@ -192,11 +204,13 @@ class RadialKernel(Learner):
         )
         error = F.abs(F.col("label") - F.col("prediction"))
         weight = (self.linear_from / F.greatest(error, F.lit(self.linear_from))).alias("weight")
+        squared_part = F.least(error, F.lit(self.linear_from))
+        mean_loss = F.avg(squared_part * (error - squared_part / 2))
         waves = self._with_waves(scaling, rows).select("waves", "label").persist()
         try:
-            huber = ridge.fit(waves.withColumn("weight", F.lit(1.0)))
-            for _ in range(self.n_reweightings):
-                huber = ridge.fit(huber.transform(waves).select(*waves.columns, weight))
+            huber, loss_before = ridge.fit(waves.withColumn("weight", F.lit(1.0))), math.inf
+            while (loss := huber.transform(waves).agg(mean_loss).first()[0]) < loss_before * (1 - self.tolerance):
+                huber, loss_before = ridge.fit(huber.transform(waves).select(*waves.columns, weight)), loss
         finally:
             waves.unpersist()
         return PipelineModel([scaling, huber])
@@ -227,3 +241,12 @@ class RadialKernel(Learner):
 LEARNERS = {
     learner.name: learner for learner in (BoostedTrees, RandomForest, TrendSeasonal, TrendSeasonalBoost, RadialKernel)
 }
+
+
+def parse_learner(text: str) -> Learner:
+    """A learner from its name and any settings, as in 'random_forest:n_trees=500,max_depth=20'."""
+    name, _, listed = text.partition(":")
+    if name not in LEARNERS:
+        raise ValueError(f"There is no model {name!r}; choose from {', '.join(LEARNERS)}.")
+    settings = (setting.split("=") for setting in listed.split(",") if setting)
+    return LEARNERS[name](**{setting: json.loads(value) for setting, value in settings})

@@ -27,20 +27,24 @@ def test_groups_first_seen_after_training_have_no_indicator():
     assert_rows(encoded, [("b", 11, 12, 20, 21), ("new", 11, 12, None, 21)])
 
 
-def test_group_encoding_recovers_patterns_and_knows_closed_groups():
+def test_group_encoding_recovers_patterns_and_tells_resting_groups_from_closed_ones():
     steady = seasonal_volumes({"steady": 100}, last="2024-12-31")
     late = [("opened late", today, calls * (today >= day("2024-10-01"))) for _, today, calls in steady]
-    closed = [("closed", today, calls * (today < day("2024-10-01"))) for _, today, calls in steady]
-    encoding = GroupEncoding.fit(volumes([*steady, *late, *closed, (None, day("2024-01-01"), 0)]), VOICE)
+    closed = [("closed", today, calls * (today < day("2023-10-01"))) for _, today, calls in steady]
+    winter = [("winter", today, calls * (today.month in (1, 2, 3))) for _, today, calls in steady]
+    encoding = GroupEncoding.fit(volumes([*steady, *late, *closed, *winter, (None, day("2024-01-01"), 0)]), VOICE)
 
     april_monday = day("2025-04-07")
-    asked = volumes((group, april_monday, None) for group in ["steady", "opened late", "closed", "unseen", None])
+    asked = volumes((group, april_monday, None) for group in ["steady", "opened late", "closed", "winter", "unseen", None])
     found = {row.staff_group: row for row in encoding.transform(asked).collect()}
     assert found["steady"].group_weekday == pytest.approx(1.3 / (6.6 / 7), rel=0.02)
     assert found["steady"].group_month == pytest.approx(1.19, rel=0.02)
     assert found["steady"].group_drift == pytest.approx(1.22 / 1.11, rel=0.02)
     assert found["opened late"].group_scale == pytest.approx(100, rel=0.1)
     assert found["opened late"].group_weekday == pytest.approx(found["steady"].group_weekday, rel=0.1)
-    assert found["closed"].group_scale == found[None].group_scale == 0
+    assert found["opened late"].group_activity == 1
+    assert found["closed"].group_activity == found[None].group_activity == 0
+    assert (found["winter"].group_month, found["winter"].group_activity) == (0, pytest.approx(1, rel=0.02))
+    assert all(row.group_scale > 0 for row in found.values())
     assert found["unseen"].group_scale > 0 and found["unseen"].group_weekday > 1.2
     assert all(math.isfinite(row.group_profile) for row in found.values())

@@ -112,3 +112,13 @@ def test_hierarchy_job_resumes_from_its_daily_table(tmp_path, monkeypatch):
     # After a finished run, the next one starts from the exports again.
     with pytest.raises(Stop):
         run()
+
+
+def test_hierarchy_job_starts_over_if_its_inputs_changed_meanwhile(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hierarchy_forecast, "forecast_hierarchies", stop)
+    listings = queue_list([("q", "Voice", "Europe", "Alpha", None)])
+    for calls in ("5", "6"):
+        with pytest.raises(Stop):
+            rows = exports([export_row("q", "2025-01-01", calls)])
+            hierarchy_forecast.run_hierarchy_job(rows, mapping_sheet(), listings, str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path / "daily")).select("calls_offered_adjusted"), [(6.0,)])
