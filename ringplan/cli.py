@@ -1,13 +1,16 @@
 """The jobs as commands. Run `python -m ringplan --help` to list them."""
 
 import argparse
+import csv
 import inspect
+import sys
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringplan.models.learners import LEARNERS, Learner, parse_learner
 from ringplan.operators.mapping import ColumnMapping
 from ringplan.plans import roster as staffing
 from ringplan.plans.forecast_review import latest_ensemble
@@ -15,14 +18,21 @@ from ringplan.plans.hierarchy_forecast import run_hierarchy_job
 from ringplan.plans.queue_metrics import run_folder_job, run_history_job
 from ringplan.plans.queue_refresh import CurrentExports, DailyOfferedCalls
 from ringplan.plans.voice_volumes import VolumeTable, read_volumes
-from ringplan.plans.volume_forecast import run_forecast_job
+from ringplan.plans.volume_forecast import TREE_MODELS, run_forecast_job
 from ringplan.queries.catalog import QUERIES
 from ringplan.session import get_session
 from ringplan.settings import DEFAULT_PLAN, PlanSettings
 from ringplan.sinks.exports import export_table
 from ringplan.sources.drop_folder import DropFolder
 from ringplan.sources.sheets import read_sheet
-from ringplan.sources.tables import COLUMN_MAPPING_SCHEMA, QUEUE_LIST_SCHEMA, ROSTER_SCHEMA, stream_parquet
+from ringplan.sources.tables import (
+    COLUMN_MAPPING_SCHEMA,
+    HOLIDAY_FACTORS_SCHEMA,
+    QUEUE_LIST_SCHEMA,
+    ROSTER_SCHEMA,
+    UPLIFT_RULES_SCHEMA,
+    stream_parquet,
+)
 from ringplan.streaming.export_ingest import ExportIngest
 from ringplan.streaming.queues import ActiveSpells, DeliveryMonitor, LiveQueueTotals
 from ringplan.streaming.runner import LiveTable
@@ -42,6 +52,13 @@ _OPTIONS = {
     "file_format": {"choices": ["parquet", "csv"]},
     "as_of": {"help": "the day of the run, yyyy-mm-dd", "type": date.fromisoformat},
     "plan_end": {"help": "the last day to forecast; by default the end of the as-of year", "type": date.fromisoformat},
+    "rules": {"help": "the cycle's uplift rules, as Parquet or .csv; they replace the standing uplifts"},
+    "holidays": {"help": "the holiday factors, as Parquet or .csv"},
+    "models": {
+        "help": f"the members to average, of {', '.join(LEARNERS)}; settings follow as in random_forest:n_trees=500",
+        "nargs": "+",
+        "type": parse_learner,
+    },
     "poll_seconds": {"help": "keep watching, looking this often; by default stop when caught up", "type": float},
     "source": {"help": "the folder in which Parquet files of new rows appear"},
     "predictions": {"help": "other tools' predictions, as Parquet"},
@@ -64,7 +81,9 @@ def _deliver(result: DataFrame, output: str | None, file_format: str) -> None:
     if output:
         export_table(result, output, file_format)
     else:
-        result.show(100, truncate=False)
+        lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        lines.writerow(result.columns)
+        lines.writerows(result.toLocalIterator())
 
 
 def _follow(spark: SparkSession, table: LiveTable, source: str, every: str | None) -> None:
@@ -114,9 +133,21 @@ def merge_workbooks(spark: SparkSession, volumes: str, folder: str, table: str,
     merged.merge_workbooks(batch, workbooks, workbooks.files(spark, "xlsx"))
 
 
-def forecast(spark: SparkSession, volumes: str, output: str, as_of: date, plan_end: date | None = None) -> None:
+def forecast(
+    spark: SparkSession,
+    volumes: str,
+    output: str,
+    as_of: date,
+    plan_end: date | None = None,
+    models: Sequence[Learner] = TREE_MODELS,
+    rules: str | None = None,
+    holidays: str | None = None,
+) -> None:
     """Forecast every staff group, publish the month's version and show the held-out accuracy."""
-    run_forecast_job(read_volumes(spark, volumes), output, _plan(as_of, plan_end)).accuracy.orderBy("model_id").show()
+    given = ((rules, UPLIFT_RULES_SCHEMA), (holidays, HOLIDAY_FACTORS_SCHEMA))
+    sheets = (read_sheet(spark, path, schema) if path else None for path, schema in given)
+    run = run_forecast_job(read_volumes(spark, volumes), output, _plan(as_of, plan_end), models, *sheets)
+    run.accuracy.orderBy("model_id").show()
 
 
 def hierarchy_forecast(

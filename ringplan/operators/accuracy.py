@@ -63,8 +63,11 @@ def with_prediction_bands(
     )
 
 
-def stack_with_actuals(predictions: DataFrame, panel: DataFrame, series: Series) -> DataFrame:
-    """One long table for charts: the known actuals, then every model's predictions, each beside the day's actual."""
+def stack_with_actuals(predictions: DataFrame, panel: DataFrame, series: Series, beside: str = "") -> DataFrame:
+    """One long table for charts: the known actuals, then every model's predictions.
+
+    Each row ends in the day's actual, or in the panel's column `beside`.
+    """
     value = F.col(series.value)
     actuals = panel.where(value.isNotNull()).withColumns(
         {"row_kind": F.lit("actual"), "model_name": F.lit("ACTUAL"), "amount": value}
@@ -72,5 +75,5 @@ def stack_with_actuals(predictions: DataFrame, panel: DataFrame, series: Series)
     predicted = predictions.join(panel, series.row_key, "left").withColumns(
         {"row_kind": F.lit("prediction"), "amount": F.col("prediction")}
     )
-    columns = ["row_kind", "model_name", *series.row_key, "amount", series.value]
+    columns = ["row_kind", "model_name", *series.row_key, "amount", beside or series.value]
     return actuals.select(columns).unionByName(predicted.select(columns))

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringplan.functions.dates import days_between
 from ringplan.functions.numbers import null_if_nan
-from ringplan.operators.columns import named
+from ringplan.operators.columns import move_to_front, named
 from ringplan.operators.partitioning import heavy_task_count
-from ringplan.operators.series import Series
+from ringplan.operators.series import Series, day_diagnostics
 
 
 def daily_panel(entries: DataFrame, series: Series, since: date | None = None) -> DataFrame:
@@ -96,6 +96,19 @@ def extend_to_horizon(panel: DataFrame, series: Series, plan_end: date) -> DataF
     return panel.withColumn("is_future", F.lit(False)).unionByName(future, allowMissingColumns=True)
 
 
+def future_diagnostics(panel: DataFrame, series: Series, plan_end: date) -> DataFrame:
+    """Per group, `day_diagnostics` of the days to predict, how many are added ones, and how far they stop short of the plan.
+
+    Besides the horizon, these are the panel's days of a weekday on which the group has no value at all.
+    """
+    known = F.count(series.value).over(Window.partitionBy(*series.keys, F.dayofweek(series.date)))
+    blank = panel.withColumn("_known", known).where("_known = 0").select(*series.row_key, F.lit(False).alias("is_added"))
+    days = blank.unionByName(future_days(panel, series, plan_end).withColumn("is_added", F.lit(True)))
+    found = day_diagnostics(days, series, F.count_if("is_added").alias("n_added"))
+    short = found.withColumn("days_short", F.greatest(F.datediff(F.lit(plan_end), "end_date"), F.lit(0)))
+    return move_to_front(short, [*series.keys, "n_obs", "n_added", "start_date", "end_date", "days_short"])
+
+
 def time_split(panel: DataFrame, series: Series, holdout_months: int) -> DataFrame:
     """Add one cutoff_date for the whole panel and a split_name: 'test' for the days after it, else 'train'."""
     cutoff = F.add_months(last_date(panel, series.date), -holdout_months)

@@ -84,13 +84,17 @@ def interpolate_missing(panel: DataFrame, series: Series, output: str) -> DataFr
 
 def diagnostics(panel: DataFrame, series: Series) -> DataFrame:
     """Per group, the count and span of its known values and the spread of the gaps between them, in seconds."""
+    return day_diagnostics(panel.where(F.col(series.value).isNotNull()), series)
+
+
+def day_diagnostics(days: DataFrame, series: Series, *further: Column) -> DataFrame:
+    """The `diagnostics` of all the given days, with or without a value, followed by any further aggregates."""
     day = F.col(series.date)
     gap = F.datediff(day, F.lag(day).over(series.by_date())) * float(SECONDS_PER_DAY)
     first_quartile, median, third_quartile = (F.percentile("gap", [0.25, 0.5, 0.75])[i] for i in range(3))
     scales = [F.when(median < days * SECONDS_PER_DAY, name) for name, days in _TIME_SCALES]
     return (
-        panel.where(F.col(series.value).isNotNull())
-        .withColumn("gap", gap)
+        days.withColumn("gap", gap)
         .groupBy(*series.keys)
         .agg(
             F.count("*").alias("n_obs"),
@@ -103,5 +107,6 @@ def diagnostics(panel: DataFrame, series: Series) -> DataFrame:
             F.avg("gap").alias("gap_mean"),
             third_quartile.alias("gap_q3"),
             F.max("gap").alias("gap_max"),
+            *further,
         )
     )

@@ -3,14 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringplan.functions.numbers import zero_below
-from ringplan.operators.adjustments import uplifted
+from ringplan.functions.numbers import zero_below, zero_if_null
+from ringplan.operators.adjustments import (
+    attach_by_date,
+    country_holidays,
+    uplifted,
+    with_opening_hours,
+    with_rule_factors,
+)
 from ringplan.operators.columns import fill_numeric_zero, move_to_front, sum_numeric
 from ringplan.operators.panel import extend_to_horizon, group_last_dates
 from ringplan.operators.prior_years import lag_names, with_prior_years
 from ringplan.plans.voice_volumes import VOICE
-from ringplan.settings import DEFAULT_PLAN, PlanSettings
+from ringplan.settings import DEFAULT_PLAN, OPENING_HOURS, PlanSettings
 from ringplan.sinks.exports import publish_version
+from ringplan.workspace import materialize
 
 
 def adjusted(forecast: Column, plan: PlanSettings = DEFAULT_PLAN) -> Column:
@@ -44,6 +51,31 @@ def build_report(panel: DataFrame, forecast: DataFrame, plan: PlanSettings = DEF
     return label_brands(with_prior_years(totals, VOICE, plan.as_of, plan.years_back), plan)
 
 
+def build_cycle_report(
+    panel: DataFrame, forecast: DataFrame, rules: DataFrame | None, holidays: DataFrame | None, plan: PlanSettings
+) -> DataFrame:
+    """The report under a cycle's own sheets, showing base_forecast, both factors and the opening hours.
+
+    A rule table takes the place of the plan's standing uplifts. A holiday that is listed twice has its mean factor.
+    """
+    attached = attach_forecast(panel, forecast, plan).withColumnRenamed("forecast", "base_forecast")
+    days = materialize(with_prior_years(attached.fillna(0, "volume"), VOICE, plan.as_of, plan.years_back), "cycle-days")
+    if rules is None:
+        days = days.withColumn("rule_factor", uplifted(F.lit(1.0), F.col(VOICE.date), plan.uplifts))
+    else:
+        days = with_rule_factors(days, VOICE.date, rules).withColumnRenamed("total_factor", "rule_factor")
+    holiday_factor = F.lit(1.0)
+    if holidays is not None:
+        listed = country_holidays(holidays, plan.continent, plan.country).withColumnRenamed("holiday_date", VOICE.date)
+        days = attach_by_date(days, VOICE, listed.groupBy(VOICE.date).agg(F.avg("factor").alias("factor")))
+        holiday_factor = F.coalesce("factor", holiday_factor)
+    base = zero_if_null(zero_below(F.col("base_forecast"), plan.min_forecast))
+    days = days.withColumns({"holiday_factor": holiday_factor, "forecast": base * F.col("rule_factor") * holiday_factor})
+    figures = ["volume", "base_forecast", "rule_factor", "holiday_factor", "forecast", "open_seconds", "close_seconds"]
+    lags = lag_names("volume", plan.years_back, plan.as_of)
+    return label_brands(with_opening_hours(days, VOICE.date, OPENING_HOURS).select(*VOICE.row_key, *figures, *lags), plan)
+
+
 def publish_report(panel: DataFrame, forecast: DataFrame, folder: str, plan: PlanSettings = DEFAULT_PLAN) -> DataFrame:
     """Write the report as the plan's monthly version, and return it as stored."""
     return publish_version(build_report(panel, forecast, plan), folder, plan.channel, plan.as_of)

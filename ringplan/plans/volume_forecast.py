@@ -1,27 +1,39 @@
 """The forecast job: clean the daily volumes, test the models, refit them and publish their forecast."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringplan.functions.numbers import from_log_scale, to_log_scale
 from ringplan.models.forecaster import ModelSet, fit_forecasters, side_by_side
-from ringplan.models.learners import BoostedTrees, Learner, RandomForest
+from ringplan.models.learners import (
+    BoostedTrees,
+    Learner,
+    RadialKernel,
+    RandomForest,
+    TrendSeasonal,
+    TrendSeasonalBoost,
+)
 from ringplan.operators.accuracy import accuracy_metrics, stack_with_actuals, with_prediction_bands
 from ringplan.operators.adjustments import attach_by_date
+from ringplan.operators.columns import move_to_front
 from ringplan.operators.outliers import clean_and_smooth
 from ringplan.operators.panel import future_days, train_and_test
 from ringplan.operators.series import Series
-from ringplan.plans.forecast_report import publish_report
+from ringplan.plans.forecast_report import build_cycle_report, build_report
 from ringplan.plans.voice_volumes import VOICE, voice_panel
 from ringplan.settings import DEFAULT_PLAN, PlanSettings
 from ringplan.sinks.exports import publish_version
 from ringplan.workspace import materialize
 
+_LOG = logging.getLogger(__name__)
+
 TREE_MODELS = (BoostedTrees(), RandomForest())
+ALL_MODELS = (TrendSeasonal(), *TREE_MODELS, RadialKernel(), TrendSeasonalBoost())
 
 
 class Study:
@@ -44,6 +56,11 @@ class Study:
         """The days to forecast."""
         return future_days(self.history, self.target, self._plan.plan_end)
 
+    @cached_property
+    def open_days(self) -> DataFrame:
+        """The days without a target: the future, and the history of weekdays on which a group has no volume at all."""
+        return self.history.where(F.isnull(self.target.value)).select(self.target.row_key).unionByName(self.future)
+
     def predict_holdout(self, learner: Learner, extras: Sequence[str] = ()) -> DataFrame:
         """The held-out rows of the panel, predicted by a model that saw only the earlier ones."""
         (forecaster,) = fit_forecasters(self.train, self.target, [learner], extras)
@@ -58,10 +75,18 @@ class Study:
         """Held-out accuracy against the target: of the mean ensemble as model 1, then of its members."""
         return accuracy_metrics(self._with_ensemble(tested, self.test), self.target, ["model_id", "model_desc"])
 
-    def chart_table(self, models: ModelSet, days: DataFrame) -> DataFrame:
+    def rank_ensembles(self, tested: ModelSet) -> DataFrame:
+        """Held-out accuracy of the mean of every non-empty choice of members, with rank_no 1 for the lowest rmse."""
+        scores = accuracy_metrics(tested.predict_every_mean(self.test), self.target, ["members", "n_members"])
+        # One row per choice of members is left, 31 for five models.
+        rank = F.row_number().over(Window.orderBy("rmse", "n_members", "members"))
+        return move_to_front(scores.withColumn("rank_no", rank), ["members", "n_members", "rank_no"])
+
+    def chart_table(self, models: ModelSet, days: DataFrame, beside: str = "") -> DataFrame:
         """The target's history stacked with what the members and their mean predict for `days`: test or future."""
         predictions = self._with_ensemble(models, days.select(self.target.row_key))
-        return stack_with_actuals(predictions.withColumnRenamed("model_desc", "model_name"), self.history, self.target)
+        named = predictions.withColumnRenamed("model_desc", "model_name")
+        return stack_with_actuals(named, self.history, self.target, beside)
 
     def forecast_with_bands(self, learners: Sequence[Learner]) -> DataFrame:
         """Each learner's forecast after refitting, with a 95% band from the errors it made on the hold-out before."""
@@ -120,19 +145,33 @@ class ForecastRun:
 
 
 def run_forecast_job(
-    voice_daily: DataFrame, output: str, plan: PlanSettings = DEFAULT_PLAN, learners: Sequence[Learner] = TREE_MODELS
+    voice_daily: DataFrame,
+    output: str,
+    plan: PlanSettings = DEFAULT_PLAN,
+    learners: Sequence[Learner] = TREE_MODELS,
+    rules: DataFrame | None = None,
+    holidays: DataFrame | None = None,
 ) -> ForecastRun:
     """Forecast every staff group to `plan.plan_end`, and publish that as the version for the month of `plan.as_of`.
 
     The report goes to `output`/forecasts and the held-out accuracy to `output`/accuracy. On days already observed the
-    forecast is the smoothed history; elsewhere it is the mean of the learners, refitted on all history.
+    forecast is the smoothed history; elsewhere it is the mean of the learners, refitted on all history. It is adjusted by
+    the plan's standing uplifts. Given the cycle's table of uplift `rules` or of `holidays`, the report applies those, and
+    shows each factor beside the unadjusted forecast.
     """
+    if not learners:
+        raise ValueError("A forecast needs at least one model.")
+    standing = [uplift for layer in plan.uplifts for uplift in layer]
+    if rules is None and standing and not any(x.start <= plan.plan_end and x.end >= plan.plan_start for x in standing):
+        _LOG.warning("No standing uplift lies between %s and %s. Pass this cycle's rules.", plan.plan_start, plan.plan_end)
     study = Study(voice_panel(voice_daily, plan), VOICE, plan)
     tested, refitted = study.fit_and_refit(learners)
     accuracy = publish_version(study.compare(tested), f"{output}/accuracy", plan.channel, plan.as_of)
 
-    is_smoothed = F.col("weekday_avg").isNotNull()
-    smoothed = study.history.where(is_smoothed).select(*VOICE.row_key, F.col("weekday_avg").alias("forecast"))
-    open_days = study.history.where(~is_smoothed).select(VOICE.row_key).unionByName(study.future)
-    forecast = smoothed.unionByName(refitted.predict_mean(open_days).withColumnRenamed("prediction", "forecast"))
-    return ForecastRun(publish_report(study.history, forecast, f"{output}/forecasts", plan), accuracy)
+    smoothed = study.history.select(*VOICE.row_key, F.col("weekday_avg").alias("forecast")).dropna(subset="forecast")
+    forecast = smoothed.unionByName(refitted.predict_mean(study.open_days).withColumnRenamed("prediction", "forecast"))
+    if rules is None and holidays is None:
+        report = build_report(study.history, forecast, plan)
+    else:
+        report = build_cycle_report(study.history, forecast, rules, holidays, plan)
+    return ForecastRun(publish_version(report, f"{output}/forecasts", plan.channel, plan.as_of), accuracy)

@@ -13,6 +13,7 @@ from ringplan.operators.outliers import clean_and_smooth
 from ringplan.plans.hierarchy_forecast import run_hierarchy_job
 from ringplan.plans.voice_volumes import VOICE
 from ringplan.plans.volume_forecast import (
+    ALL_MODELS,
     TREE_MODELS,
     Study,
     backtest,
@@ -30,6 +31,12 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_forecast_job(read_table(spark, data_dir, "voice_daily"), scratch_path(spark, "volume-forecast")).report
 
 
+def planning_cycle_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast job under the cycle's rule table and holiday factors, with each factor and the opening hours shown."""
+    volumes, rules, holidays = inputs.tables(spark, data_dir, "voice_daily", "uplift_rules", "holiday_factors")
+    return run_forecast_job(volumes, scratch_path(spark, "planning-cycle"), rules=rules, holidays=holidays).report
+
+
 def model_trend_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out as predicted by one trend-and-seasonality model over all groups, with both parts."""
     return Study(inputs.panel(spark, data_dir)).predict_holdout(TrendSeasonal())
@@ -70,6 +77,18 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.compare(ModelSet.fit(study.train, study.target, TREE_MODELS))
 
 
+def rank_model_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five models and every mean of several, ranked by held-out error, for choosing the forecast's members."""
+    study = Study(inputs.panel(spark, data_dir))
+    return study.rank_ensembles(ModelSet.fit(study.train, study.target, ALL_MODELS))
+
+
+def future_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoothed history stacked with what both refitted tree models and their mean predict to year end, unadjusted."""
+    study = Study(inputs.panel(spark, data_dir))
+    return study.chart_table(ModelSet.fit(study.history, study.target, TREE_MODELS), study.open_days, beside="volume")
+
+
 def holdout_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed history stacked with the hold-out as both tree models and their mean predict it, for charts."""
     study = Study(inputs.panel(spark, data_dir))

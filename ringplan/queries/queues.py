@@ -11,6 +11,7 @@ from ringplan.operators.series import Series, with_date_bounds
 from ringplan.plans import queue_audits, queue_metrics
 from ringplan.plans.queue_metrics import DAY, HIERARCHY_DAYS, OFFERED, conform_exports
 from ringplan.plans.queue_refresh import CurrentExports, DailyOfferedCalls
+from ringplan.plans.service_scorecard import service_scorecard
 from ringplan.queries import inputs
 from ringplan.queries import shared_sql as sql
 from ringplan.sources.tables import read_table
@@ -36,6 +37,30 @@ def queue_history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 QUEUE_HISTORY_METRICS_SQL = f"WITH {sql.TYPED}, {sql.PLACED}, {sql.DAILY} FROM daily"
 
 
+def queue_service_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly calls, abandon rate, service level and handle time at every level of the hierarchy, weighted by calls."""
+    exports, queue_list = inputs.tables(spark, data_dir, "queue_export", "queue_list")
+    return service_scorecard(exports, inputs.mapping(spark, data_dir), queue_list)
+
+
+def _rate(top: str, bottom: str) -> str:
+    counted = f"FILTER ({top} IS NOT NULL AND {bottom} > 0)"
+    return f"sum({top}) {counted} / sum({bottom}) {counted}"
+
+
+QUEUE_SERVICE_SCORECARD_SQL = f"""
+WITH {sql.TYPED}, {sql.PLACED},
+dated AS (
+    SELECT *, date_trunc('month', interaction_date)::DATE AS month_start, {sql.number("handle_seconds")} AS seconds,
+        {sql.number("contacts_abandoned")} AS abandoned, {sql.number("service_level_pct")} AS served
+    FROM placed WHERE continent IS NOT NULL AND interaction_date IS NOT NULL)
+SELECT (4 - bit_count(grouping({sql.HIERARCHY})))::INT AS level_no, {sql.HIERARCHY}, month_start, count(*) AS n_rows,
+    sum(calls_offered_adjusted) AS calls_offered_adjusted, {_rate("100 * abandoned", "calls_incoming")} AS abandon_pct,
+    {_rate("served * calls_incoming", "calls_incoming")} AS service_level_pct,
+    {_rate("seconds", "calls_handled_inbound")} AS avg_handle_seconds
+FROM dated GROUP BY month_start, ROLLUP ({sql.HIERARCHY})"""
+
+
 def queue_yoy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's daily offered calls per country, beside the matching weekday one and two years before."""
     exports, queue_list = inputs.tables(spark, data_dir, "queue_export", "queue_list")

@@ -73,18 +73,32 @@ def series_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.diagnostics(inputs.panel(spark, data_dir), VOICE)
 
 
-SERIES_DIAGNOSTICS_SQL = f"""
-WITH {sql.PANEL},
-gaps AS (
-    SELECT *, (call_date - lag(call_date) OVER (PARTITION BY staff_group ORDER BY call_date))::DOUBLE AS days,
-        days * 86400 AS gap
-    FROM panel WHERE volume IS NOT NULL)
-SELECT staff_group, count(*) AS n_obs, min(call_date) AS start_date, max(call_date) AS end_date,
+_GAP_DAYS = "(call_date - lag(call_date) OVER (PARTITION BY staff_group ORDER BY call_date))::DOUBLE"
+_GAP_SPREAD = """
     CASE WHEN median(days) >= 365 THEN 'year' WHEN median(days) >= 89 THEN 'quarter'
         WHEN median(days) >= 28 THEN 'month' WHEN median(days) >= 7 THEN 'week'
         WHEN median(days) > 0 THEN 'day' END AS time_scale,
     min(gap) AS gap_min, quantile_cont(gap, 0.25) AS gap_q1, median(gap) AS gap_median, avg(gap) AS gap_mean,
-    quantile_cont(gap, 0.75) AS gap_q3, max(gap) AS gap_max
+    quantile_cont(gap, 0.75) AS gap_q3, max(gap) AS gap_max"""
+
+SERIES_DIAGNOSTICS_SQL = f"""
+WITH {sql.PANEL},
+gaps AS (SELECT *, {_GAP_DAYS} AS days, days * 86400 AS gap FROM panel WHERE volume IS NOT NULL)
+SELECT staff_group, count(*) AS n_obs, min(call_date) AS start_date, max(call_date) AS end_date, {_GAP_SPREAD}
+FROM gaps GROUP BY staff_group"""
+
+
+def future_frame_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days the models must predict for each group, how regular they are, and how far short of the plan they end."""
+    return panel.future_diagnostics(inputs.panel(spark, data_dir), VOICE, DEFAULT_PLAN.plan_end)
+
+
+FUTURE_FRAME_DIAGNOSTICS_SQL = f"""
+WITH {sql.PANEL}, {sql.EXTENDED},
+unknown AS (FROM extended QUALIFY is_future OR count(volume) OVER (PARTITION BY staff_group, dayofweek(call_date)) = 0),
+gaps AS (SELECT *, {_GAP_DAYS} AS days, days * 86400 AS gap FROM unknown)
+SELECT staff_group, count(*) AS n_obs, count(*) FILTER (is_future) AS n_added, min(call_date) AS start_date,
+    max(call_date) AS end_date, greatest(DATE '2025-12-31' - max(call_date), 0)::INT AS days_short, {_GAP_SPREAD}
 FROM gaps GROUP BY staff_group"""
 
 

@@ -17,6 +17,10 @@ COLUMN_MAPPING_SCHEMA = "original_name string, new_name string, active string, s
 QUEUE_LIST_SCHEMA = (
     "queue string, channel string, continent string, country string, brand string, category string, notes string"
 )
+UPLIFT_RULES_SCHEMA = (
+    "rule_id bigint, layer_no int, priority int, start_date date, end_date date, weekday_no int, factor double"
+)
+HOLIDAY_FACTORS_SCHEMA = "continent string, country string, holiday_date date, holiday_name string, factor double"
 ROSTER_SCHEMA = (
     "employee_id bigint, full_name string, site_id bigint, staff_group string, employment_status string, "
     "channel string, start_date date, job_role string, notes string"

@@ -1,10 +1,12 @@
 import pytest
 
 from ringplan.cli import main
-from ringplan.queries import queues, roster, streams
-from tests.support import assert_rows, assert_same_table, data_dir, rows_of, run_sql
+from ringplan.queries import queues, roster, series, streams
+from tests.support import assert_rows, assert_same_table, data_dir, day, rows_of, run_sql, seasonal_volumes, volumes
 from tests.workbook_writer import workbook
 
+HOLIDAYS = [("United States", "0.5"), ("United States", "0"), ("United States", ""), ("Canada", "9")]
+
 
 def run(command, **options):
     main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
@@ -19,9 +21,24 @@ def test_headcount_is_written(spark, tmp_path):
     assert_same_table(spark.read.parquet(str(tmp_path)), run_sql(data_dir("sf0.001"), roster.ROSTER_HEADCOUNT_SQL))
 
 
-def test_a_query_without_output_is_shown(capsys):
-    run("query", name="date_range", data=data_dir("sf0.001"))
-    assert "2022-01-01" in capsys.readouterr().out
+def test_a_query_without_output_is_shown_whole(capsys):
+    run("query", name="time_split", data=data_dir("sf0.001"))
+    shown = capsys.readouterr().out
+    assert "2022-01-01" in shown and shown.count("\n") == 1 + len(run_sql(data_dir("sf0.001"), series.TIME_SPLIT_SQL))
+
+
+def test_another_years_forecast_takes_its_own_models_rules_and_holidays(spark, tmp_path, capsys):
+    volumes(seasonal_volumes({"desk": 200}, "2025-01-01", "2026-02-14")).write.parquet(str(tmp_path / "volumes"))
+    sheets = {"rules": tmp_path / "rules.csv", "holidays": tmp_path / "holidays.csv"}
+    sheets["rules"].write_text("rule_id,layer_no,priority,start_date,end_date,weekday_no,factor\n1,1,1,2026-07-03,2026-07-04,,3\n")
+    listed = (f"North America,{country},2026-07-04,,{factor}" for country, factor in HOLIDAYS)
+    sheets["holidays"].write_text("\n".join(["continent,country,holiday_date,holiday_name,factor", *listed]))
+    folders = {"volumes": tmp_path / "volumes", "output": tmp_path / "out"}
+    run("forecast", **folders, **sheets, as_of="2026-03-01", models="trend_seasonal:n_changepoints=2")
+    assert "trend_seasonal" in capsys.readouterr().out
+    report = spark.read.parquet(str(tmp_path / "out" / "forecasts" / "channel=voice" / "snapshot_date=2026-03-15"))
+    adjusted = report.where("forecast != base_forecast").selectExpr("call_date", "forecast / base_forecast")
+    assert_rows(adjusted, [(day("2026-07-03"), 3.0), (day("2026-07-04"), 0.75)])
 
 
 def test_queue_metrics_go_from_csv_to_csv(tmp_path):
