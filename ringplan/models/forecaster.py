@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ringplan.filesystem import Location
 from ringplan.models.features import FeatureSet
+from ringplan.models.group_encoding import BUSY_FACTORS
 from ringplan.models.learners import LEARNERS, Learner
 from ringplan.operators.series import Series
 from ringplan.workspace import checkpoint, fingerprint
@@ -112,7 +113,7 @@ def fit_forecasters(
     placed = features.encoding.transform(training).repartition(n_tasks, *series.row_key)
     placed = placed.sortWithinPartitions(*series.row_key)
     rows = features.calendar.transform(placed).withColumn("label", F.col(series.value) / F.col("group_scale"))
-    rows = checkpoint(rows.select(series.date, *features.predictors, "group_mean", "label"))
+    rows = checkpoint(rows.select(series.date, *features.predictors, *BUSY_FACTORS, "label"))
     models = side_by_side(spark, (partial(learner.fit, rows, features) for learner in learners))
     return [Forecaster(learner, features, model) for learner, model in zip(learners, models)]
 

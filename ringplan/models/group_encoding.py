@@ -13,7 +13,9 @@ from ringplan.operators.joins import join_matching_nulls
 from ringplan.operators.series import Series
 from ringplan.workspace import materialize
 
-GROUP_PREDICTORS = ("group_level", "group_drift", "group_activity", "group_weekday", "group_month", "group_profile")
+GROUP_PREDICTORS = ("group_level", "group_drift", "group_weekday", "group_month", "group_profile")
+# These reach trees only as factors of group_profile. On their own they would let a tree single out one pause and prolong it.
+BUSY_FACTORS = ("group_mean", "group_activity")
 
 # A group that was as busy as usual in this many last days has come back from any pause.
 _RECENT_DAYS = 28

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ringplan.functions.calendar import fourier_terms
 from ringplan.models.features import CYCLE_PREDICTORS, FeatureSet
+from ringplan.models.group_encoding import BUSY_FACTORS
 
 
 class Learner(ABC):
@@ -154,7 +155,7 @@ class TrendSeasonalBoost(Learner):
     max_depth: int = BoostedTrees.max_depth
 
     _BASE = TrendSeasonal(regressors=False)
-    _BUSY_SHARE = "group_mean * group_activity"
+    _BUSY_SHARE = " * ".join(BUSY_FACTORS)
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
         busy = F.expr(self._BUSY_SHARE)
