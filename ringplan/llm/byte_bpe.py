@@ -2,7 +2,7 @@
 
 import base64
 from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -74,7 +74,8 @@ class ByteBpe:
         """
         data, text_bounds = _flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & ~_MAY_END_WHITE_SPACE[data[:-1]]
+        blanks = 1 + np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+        is_cut[blanks] = ~_MAY_END_WHITE_SPACE[data[blanks - 1]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = _binaries(data, cuts).dictionary_encode()
@@ -104,11 +105,12 @@ class ByteBpe:
         return _binaries(data, token_bounds[bounds(n_tokens)])
 
 
-def encode_documents(docs: DataFrame, vocabulary: ByteBpe, packed: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: ByteBpe, packed: bool = False, round_trip: bool = False) -> DataFrame:
     """Replace `text` by `n_tokens`, `token_ids`, and each token's span of code points in `token_starts` and `token_ends`.
 
     The ids are an array or, if `packed`, little-endian unsigned 32-bit integers in one binary value, as training loaders
-    read them. There are no special tokens: their spellings are ordinary text.
+    read them. There are no special tokens: their spellings are ordinary text. With `round_trip`, the same task also
+    decodes the ids into `decoded_bytes`, which spares the second Python worker that `decode_documents` would take.
 
     Null and empty texts have no tokens, and texts of any length are encoded whole. Each row stands alone, so ids, ties and
     repeats don't matter. Columns with the names of the results are replaced and all others pass through. An empty table
@@ -118,9 +120,12 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe, packed: bool = False)
     def encode(texts: pa.Array) -> list[pa.Array]:
         ids, n_tokens = vocabulary.encode(texts)
         spans = (to_lists(edge, n_tokens) for edge in vocabulary.offsets(ids, n_tokens))
-        return [pa.array(n_tokens, pa.int64()), _pack(ids, n_tokens) if packed else to_lists(ids, n_tokens), *spans]
+        token_ids = _pack(ids, n_tokens) if packed else to_lists(ids, n_tokens)
+        return [pa.array(n_tokens, pa.int64()), token_ids, *spans, *(_decoded(vocabulary, token_ids) if round_trip else ())]
 
-    added = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}, token_starts array<int>, token_ends array<int>"
+    ids_type = "binary" if packed else "array<int>"
+    added = f"n_tokens long, token_ids {ids_type}, token_starts array<int>, token_ends array<int>"
+    added += ", decoded_bytes binary" if round_trip else ""
     return _derive_columns(docs, whole_text(), encode, added, _TEXT_BYTES_PER_SLICE)
 
 
@@ -132,13 +137,15 @@ def decode_documents(tokens: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     treated as in `encode_documents`.
     """
 
-    def decode(token_ids: pa.Array) -> list[pa.Array]:
-        return [vocabulary.decode(*_unpack(token_ids)).cast(pa.binary())]
-
+    decode = partial(_decoded, vocabulary)
     decoded = _derive_columns(tokens, F.col("token_ids"), decode, "decoded_bytes binary", _IDS_PER_SLICE)
     return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
+def _decoded(vocabulary: ByteBpe, token_ids: pa.Array) -> list[pa.Array]:
+    return [vocabulary.decode(*_unpack(token_ids)).cast(pa.binary())]
+
+
 def _derive_columns(
     table: DataFrame, source: Column, derive: Callable[[pa.Array], list[pa.Array]], schema: str, slice_size: int
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringplan.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
+from ringplan.llm.byte_bpe import ByteBpe, encode_documents
 from ringplan.llm.corpus import whole_text
 from ringplan.llm.credentials import RULES, find_credentials
 from ringplan.llm.jaccard_join import jaccard_classes
@@ -75,14 +75,12 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> ByteBpe:
 
 def audited_tokens(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Each document's packed `token_ids`, the digests of these and of what they decode to, and the characters they span."""
-    encoded = encode_documents(docs.select("doc_id", "text"), vocabulary, packed=True)
-    spanned = F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_chars")
-    return decode_documents(encoded.select("doc_id", "n_tokens", "token_ids", spanned), vocabulary).select(
+    return encode_documents(docs.select("doc_id", "text"), vocabulary, packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "n_chars",
+        F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_chars"),
         "token_ids",
     )
 
