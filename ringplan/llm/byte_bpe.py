@@ -33,7 +33,9 @@ _IDS_PER_SLICE = 2**20
 
 
 class ByteBpe:
-    """A vocabulary in which a token's id is also its rank: of all neighbours that form a token, the lowest merges first."""
+    """A vocabulary in which a token's id is also its rank: of all neighbours that form a token, the lowest merges
+    first.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -69,8 +71,8 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of texts that aren't null, and how many each text has.
 
-        No piece of the split pattern runs from a visible character into white space. So the texts are cut there, and the
-        library sees each distinct word of the batch only once.
+        No piece of the split pattern runs from a visible character into white space. So the texts are cut there, and
+        the library sees each distinct word of the batch only once.
         """
         data, text_bounds = _flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
@@ -99,29 +101,33 @@ class ByteBpe:
         return ends - begun - self._starts_mid_character[ids], ends
 
     def decode(self, ids: np.ndarray, n_tokens: np.ndarray) -> pa.Array:
-        """The bytes of each list of tokens. They are joined before any is read as text, which mends split characters."""
+        """The bytes of each list of tokens. They are joined before any is read as text, which mends split characters.
+        """
         known = np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)
         data, token_bounds = _flat_bytes(self._bytes.take(known))
         return _binaries(data, token_bounds[bounds(n_tokens)])
 
 
 def encode_documents(docs: DataFrame, vocabulary: ByteBpe, packed: bool = False, round_trip: bool = False) -> DataFrame:
-    """Replace `text` by `n_tokens`, `token_ids`, and each token's span of code points in `token_starts` and `token_ends`.
+    """Replace `text` by `n_tokens`, `token_ids`, and each token's span of code points in `token_starts` and
+    `token_ends`.
 
-    The ids are an array or, if `packed`, little-endian unsigned 32-bit integers in one binary value, as training loaders
-    read them. There are no special tokens: their spellings are ordinary text. With `round_trip`, the same task also
-    decodes the ids into `decoded_bytes`, which spares the second Python worker that `decode_documents` would take.
+    The ids are an array or, if `packed`, little-endian unsigned 32-bit integers in one binary value, as training
+    loaders read them. There are no special tokens: their spellings are ordinary text. With `round_trip`, the same task
+    also decodes the ids into `decoded_bytes`, which spares the second Python worker that `decode_documents` would take.
 
-    Null and empty texts have no tokens, and texts of any length are encoded whole. Each row stands alone, so ids, ties and
-    repeats don't matter. Columns with the names of the results are replaced and all others pass through. An empty table
-    gives an empty one.
+    Null and empty texts have no tokens, and texts of any length are encoded whole. Each row stands alone, so ids, ties
+    and repeats don't matter. Columns with the names of the results are replaced and all others pass through. An empty
+    table gives an empty one.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         ids, n_tokens = vocabulary.encode(texts)
         spans = (to_lists(edge, n_tokens) for edge in vocabulary.offsets(ids, n_tokens))
         token_ids = _pack(ids, n_tokens) if packed else to_lists(ids, n_tokens)
-        return [pa.array(n_tokens, pa.int64()), token_ids, *spans, *(_decoded(vocabulary, token_ids) if round_trip else ())]
+        return [
+            pa.array(n_tokens, pa.int64()), token_ids, *spans, *(_decoded(vocabulary, token_ids) if round_trip else ())
+        ]
 
     ids_type = "binary" if packed else "array<int>"
     added = f"n_tokens long, token_ids {ids_type}, token_starts array<int>, token_ends array<int>"
@@ -133,8 +139,8 @@ def decode_documents(tokens: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add the `decoded_bytes` and the `text` that `token_ids`, as an array or packed, spell.
 
     A sequence that was cut may begin or end inside a character. Its bytes are still exact, and its text has the
-    replacement character there, as it has for a null or unknown id. A null sequence is empty. Rows and other columns are
-    treated as in `encode_documents`.
+    replacement character there, as it has for a null or unknown id. A null sequence is empty. Rows and other columns
+    are treated as in `encode_documents`.
     """
 
     decode = partial(_decoded, vocabulary)
@@ -149,10 +155,13 @@ def _decoded(vocabulary: ByteBpe, token_ids: pa.Array) -> list[pa.Array]:
 def _derive_columns(
     table: DataFrame, source: Column, derive: Callable[[pa.Array], list[pa.Array]], schema: str, slice_size: int
 ) -> DataFrame:
-    """Replace `text` by the columns that `derive` makes of slices of `source`. Each slice leaves the task on its own."""
+    """Replace `text` by the columns that `derive` makes of slices of `source`. Each slice leaves the task on its own.
+    """
     added = StructType.fromDDL(schema)
     carried = table.drop("text", *added.names).columns
-    numbered = table.select(*(named(name).alias(f"carried_{n}") for n, name in enumerate(carried)), source.alias("source"))
+    numbered = table.select(
+        *(named(name).alias(f"carried_{n}") for n, name in enumerate(carried)), source.alias("source")
+    )
     result = StructType([*numbered.drop("source").schema, *added])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

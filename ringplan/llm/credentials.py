@@ -55,7 +55,9 @@ RULES = (
     Rule("access", "identifier", r"AKIA[A-Z0-9]{16,}", strong=True),
     Rule("hex", "secret", r"[0-9a-f]{24,}", strong=True),
     Rule("session_id", "identifier", r"\bASIA[A-Z0-9]{16}\b"),
-    Rule("user", "identifier", rf"(?i)(user(_?name|_?id)?|login|(account|app|client|key)_?id){_IS}(?P<value>[\w.@-]+)", 2),
+    Rule(
+        "user", "identifier", rf"(?i)(user(_?name|_?id)?|login|(account|app|client|key)_?id){_IS}(?P<value>[\w.@-]+)", 2
+    ),
     Rule("url_user", "identifier", rf"://(?P<part>{_URL_WORD}):{_URL_WORD}@"),
     Rule("url_password", "secret", rf"://({_URL_WORD})?:(?P<part>{_URL_WORD})@"),
     Rule("url", "endpoint", rf"://(({_URL_WORD})?(:{_URL_WORD})?@)?(?P<part>[\w.-]*\w(:\d+)?(/[\w./%-]*)?)"),
@@ -65,7 +67,8 @@ RULES = (
     Rule("opaque", "secret", r"[A-Za-z0-9+/_-]{24,}={0,2}", min_entropy=4.2),
 )
 
-# What ends a scope: a blank line, a [section] header, a rule or code fence, or the step from one JSON object to the next.
+# What ends a scope: a blank line, a [section] header, a rule or code fence, or the step from one JSON object to the
+# next.
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[^\]\n]{1,200}\][ \t\r]*\n|---|```)|\}\s*(?:,\s*)?\{")
 _PARTS = "parts array<struct<start: int, rule: int, end: int, kind: string, role: string, strong: boolean, scope: int>>"
 
@@ -77,8 +80,8 @@ def find_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, max_gap: in
     `partners`: the complementary parts of its scope that are at most `max_gap` code points away. The secrets themselves
     are never copied out of the text, and only spans are shuffled.
 
-    Null and empty texts have no findings, and texts of any length are scanned whole. Each row stands alone: rows with the
-    same or a null id never lend each other parts. Other columns are ignored, and an empty table gives an empty one.
+    Null and empty texts have no findings, and texts of any length are scanned whole. Each row stands alone: rows with
+    the same or a null id never lend each other parts. Other columns are ignored, and an empty table gives an empty one.
     """
     scanned = materialize(_scan(docs, rules).withColumn("row", F.monotonically_increasing_id()), "credential-parts")
     linked = _with_partners(scanned.select("row", F.inline("parts")), max_gap)

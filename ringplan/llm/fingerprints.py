@@ -33,8 +33,9 @@ def compare_versions(table: DataFrame, base: str, versions: Sequence[str], cells
     """Fingerprint the text columns `base` and `versions`, and recover how each version differs from the base.
 
     Every such column gains `<name>_fingerprint`, its sketch of `cells` cells as bytes. Every version also gains
-    `<name>_difference`: the digests of the paragraphs that it `removed` and `added`, their `likeness` (shared paragraphs
-    over all paragraphs), and the number of `cells` at which the difference was `decoded`. Sketches double until it is.
+    `<name>_difference`: the digests of the paragraphs that it `removed` and `added`, their `likeness` (shared
+    paragraphs over all paragraphs), and the number of `cells` at which the difference was `decoded`. Sketches double
+    until it is.
 
     Null, empty and blank texts have no paragraphs, and a likeness of 1 to each other. Texts of any length count whole.
     Each row stands alone, so ids, ties and repeats don't matter. Columns with the names of the results are replaced and

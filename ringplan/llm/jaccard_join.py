@@ -181,7 +181,8 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _own_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The pairs of rows that share a bucket of the tile's anchor, and none of a lower one. Each is in one tile, once."""
+    """The pairs of rows that share a bucket of the tile's anchor, and none of a lower one. Each is in one tile, once.
+    """
     shared, own_anchor = tile["shared"].combine_chunks(), tile["anchor"][0].as_py()
     bands, anchors = (field.to_numpy() for field in shared.flatten().flatten())
     # In the bands where a row shares no bucket, it has a negative number of its own.

@@ -35,9 +35,10 @@ _OTHER_WORD = "?"
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3) -> DataFrame:
     """One row per input row: `doc_id`, `n_words` and its `matches`, ordered by start.
 
-    A match has a `start` and an exclusive `end` in words from 0, the number and `label` of its `template`, and a `score`:
-    1 less the edit distance per template word. Words of the span that are part of no hit count as edits. Templates shorter
-    than `gram_words` are looked up whole. Of neighbouring diagonals with equal votes, the first stands for the match.
+    A match has a `start` and an exclusive `end` in words from 0, the number and `label` of its `template`, and a
+    `score`: 1 less the edit distance per template word. Words of the span that are part of no hit count as edits.
+    Templates shorter than `gram_words` are looked up whole. Of neighbouring diagonals with equal votes, the first
+    stands for the match.
 
     Null and empty texts have no words, and texts of any length are scanned whole. Each row stands alone: rows with the
     same or a null id never pool their votes. Other columns are ignored, and an empty table gives an empty one.
@@ -86,7 +87,9 @@ def _hits(docs: DataFrame, places: DataFrame, gram_sizes: list[int]) -> DataFram
         "row", "doc_id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer(shifted).alias("position", "run")
     )
     run = [F.col(f"run.word_{step}") for step in steps]
-    grams = rolling.withColumn("hash", F.explode(F.array(*(F.xxhash64(F.lit(size), *run[:size]) for size in gram_sizes))))
+    grams = rolling.withColumn(
+        "hash", F.explode(F.array(*(F.xxhash64(F.lit(size), *run[:size]) for size in gram_sizes)))
+    )
     same_hash = F.col("hash") == F.xxhash64(F.size("gram"), "gram")
     same_words = F.slice(F.array(*run), 1, F.size("gram")) == F.col("gram")
     return (

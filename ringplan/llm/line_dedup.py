@@ -1,8 +1,8 @@
 """Removing passages that the corpus already has, by overlapping windows of lines, in Spark expressions alone.
 
 Every run of three consecutive lines is hashed. The first occurrence of a window in the corpus stays, and the lines that
-any later occurrence covers go. A single line that repeats, such as a heading, is left alone, and the first occurrence of
-every line survives.
+any later occurrence covers go. A single line that repeats, such as a heading, is left alone, and the first occurrence
+of every line survives.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +16,14 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """Every input row with its `text` shortened, plus `removed_spans` and `n_removed_lines`.
 
     Spans have a `start` and an exclusive `end`, in lines of the original text from 0. Lines end at line feeds and are
-    compared without the white space around them. Blank lines are skipped when windows are formed, and go only if they lie
-    inside one. Occurrences are ordered by id, null last, then by the hash of the text, then by line, so a passage is also
-    removed where it repeats within a document.
+    compared without the white space around them. Blank lines are skipped when windows are formed, and go only if they
+    lie inside one. Occurrences are ordered by id, null last, then by the hash of the text, then by line, so a passage
+    is also removed where it repeats within a document.
 
     Texts with fewer lines than a window, null and empty ones among them, stay as they are. Texts of any length are
-    processed whole, and one that loses all its lines becomes empty. Rows with the same id and text are one document, and
-    get the same result. Columns with the names of the results are replaced and all others pass through. An empty table
-    gives an empty one.
+    processed whole, and one that loses all its lines becomes empty. Rows with the same id and text are one document,
+    and get the same result. Columns with the names of the results are replaced and all others pass through. An empty
+    table gives an empty one.
     """
     if window_lines < 1:
         raise ValueError("A window needs at least one line.")
@@ -51,9 +51,13 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
     """The `hash` of every window, with its document's `key` and the `start` and `end` of its lines."""
     numbered = F.transform(
-        F.split(whole_text(), "\n"), lambda line, number: F.struct(number.alias("number"), stripped(line).alias("content"))
+        F.split(whole_text(), "\n"), lambda line, number: F.struct(
+            number.alias("number"), stripped(line).alias("content")
+        )
+    )
+    filled = docs.select(
+        document_key().alias("key"), F.filter(numbered, lambda line: line["content"] != "").alias("lines")
     )
-    filled = docs.select(document_key().alias("key"), F.filter(numbered, lambda line: line["content"] != "").alias("lines"))
 
     def window(first: Column, at: Column) -> Column:
         members = [F.col("lines")[at + step] for step in range(window_lines)]
@@ -70,8 +74,8 @@ def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
 def _repeated_spans(docs: DataFrame, window_lines: int) -> DataFrame:
     """The key of each document that loses lines, and the merged spans of those lines.
 
-    A window that a third of all documents share is reduced within each task before the shuffle. The first occurrences are
-    stored before they are joined back, which lets adaptive execution split that window's partition.
+    A window that a third of all documents share is reduced within each task before the shuffle. The first occurrences
+    are stored before they are joined back, which lets adaptive execution split that window's partition.
     """
     windows = materialize(_windows(docs, window_lines), "line-windows")
     place = F.struct("key", "start")

@@ -93,7 +93,9 @@ def duplicate_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> Da
         nodes.join(degrees, "node", "left")
         .where(n_links > 0)
         .join(connected_components(links.select("node", "root")), "node", "left")
-        .select("digest", "key", "copies", n_links.alias("n_links"), F.coalesce("component", "node").alias("component")),
+        .select(
+            "digest", "key", "copies", n_links.alias("n_links"), F.coalesce("component", "node").alias("component")
+        ),
         "related",
     )
     classes = related.groupBy("component").agg(F.min("key").alias("leader"), F.sum("copies").alias("class_size"))

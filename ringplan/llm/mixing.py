@@ -70,11 +70,13 @@ def rake(
 ) -> DataFrame:
     """One row per cell: its levels as `level_0`, `level_1`, ..., its `tokens` and its sampling `probability`.
 
-    The expected sample has `fraction` of all tokens, divided as the margins ask. No document is repeated, so no probability
-    exceeds 1, and other cells of a level make up for one that is exhausted. A level with fewer tokens than its target is
-    taken whole, and the sample may fall short. Where margins contradict each other, the later one prevails.
+    The expected sample has `fraction` of all tokens, divided as the margins ask. No document is repeated, so no
+    probability exceeds 1, and other cells of a level make up for one that is exhausted. A level with fewer tokens than
+    its target is taken whole, and the sample may fall short. Where margins contradict each other, the later one
+    prevails.
 
-    Sweeps end when no probability moves by more than `tolerance` times the fraction, or with a warning after `max_sweeps`.
+    Sweeps end when no probability moves by more than `tolerance` times the fraction, or with a warning after
+    `max_sweeps`.
     """
     if not margins or not 0 < fraction <= 1:
         raise ValueError("Mixing needs at least one margin, and a fraction above 0 and at most 1.")
@@ -112,7 +114,9 @@ def _with_targets(cells: DataFrame, margins: Mapping[str, Margin], fraction: flo
         # A level's weight is divided among its cells, so that a sum over cells counts each level with tokens once.
         part = weight * F.try_divide("tokens", available)
         cells = cells.withColumns({f"{level}_weight": weight, f"{level}_part": part})
-    per_weight = cells.agg(*(F.try_divide(fraction * F.sum("tokens"), F.sum(f"{level}_part")) for level in margins)).first()
+    per_weight = cells.agg(
+        *(F.try_divide(fraction * F.sum("tokens"), F.sum(f"{level}_part")) for level in margins)
+    ).first()
     targets = {f"{level}_target": F.col(f"{level}_weight") * (unit or 0.0) for level, unit in zip(margins, per_weight)}
     return cells.withColumns(targets).drop(*(f"{level}_part" for level in margins))
 
@@ -127,14 +131,16 @@ def mix(
 ) -> DataFrame:
     """Add each row's calibrated `probability` from `rake`, and whether it is `sampled`.
 
-    The draw is a hash of the seed and the `draw_by` columns, so reruns and retried tasks pick the same rows, and rows that
-    agree in those columns, nulls included, draw the same number. Null and negative token counts are 0, and such rows are
-    drawn like the rest of their cell. A very long document is drawn like any other, whole or not at all. Columns with the
-    names of the results are replaced and all others pass through. An empty table gives an empty one.
+    The draw is a hash of the seed and the `draw_by` columns, so reruns and retried tasks pick the same rows, and rows
+    that agree in those columns, nulls included, draw the same number. Null and negative token counts are 0, and such
+    rows are drawn like the rest of their cell. A very long document is drawn like any other, whole or not at all.
+    Columns with the names of the results are replaced and all others pass through. An empty table gives an empty one.
     """
     levels = {unused_name(rows, f"level_{number}"): named(margin.column) for number, margin in enumerate(margins)}
     draw = unused_name(rows, "draw")
     rates = rake(rows, margins, fraction, tokens).drop("tokens").toDF(*levels, "probability")
-    drawn = rows.withColumns({**levels, draw: uniform(F.lit(seed), *map(named, draw_by))}).drop("probability", "sampled")
+    drawn = rows.withColumns(
+        {**levels, draw: uniform(F.lit(seed), *map(named, draw_by))}
+    ).drop("probability", "sampled")
     calibrated = attach_lookup(drawn, rates, list(levels), spread_by=[draw])
     return calibrated.withColumn("sampled", F.col(draw) < F.col("probability")).drop(draw, *levels)

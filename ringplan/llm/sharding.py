@@ -17,8 +17,8 @@ from ringplan.operators.columns import named
 def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     """The number of the shard that wins the key. Shard i wins with a chance in proportion to `weights[i]`.
 
-    A weight of 0 retires a shard without renumbering the others. Keys are hashed as text, so widening an id's type moves
-    nothing. Null is a key like any other, and tied bids go to the lower shard.
+    A weight of 0 retires a shard without renumbering the others. Keys are hashed as text, so widening an id's type
+    moves nothing. Null is a key like any other, and tied bids go to the lower shard.
     """
     if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
         raise ValueError("Shard weights must be finite and not negative, and at least one must be positive.")
@@ -34,13 +34,13 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's `shard`, and its `slot`, which counts from 0 within the shard without gaps.
 
-    Slots follow a hash of the key and the `tie_breakers`, so a shard is shuffled, but the same way in every run. No task
-    numbers a whole shard: it is cut into 2 ** `range_bits` ranges of that hash, and each starts where the counts of those
-    before it end. The tie breakers also spread the rows of one hot key over these ranges.
+    Slots follow a hash of the key and the `tie_breakers`, so a shard is shuffled, but the same way in every run. No
+    task numbers a whole shard: it is cut into 2 ** `range_bits` ranges of that hash, and each starts where the counts
+    of those before it end. The tie breakers also spread the rows of one hot key over these ranges.
 
-    Rows with the same key, null included, share a shard. Rows that also agree in the tie breakers take consecutive slots.
-    Columns named `shard` or `slot` are replaced, and all others pass through, however long or null. An empty table gives
-    an empty one. `rows` is read twice, the first time only for the columns named here.
+    Rows with the same key, null included, share a shard. Rows that also agree in the tie breakers take consecutive
+    slots. Columns named `shard` or `slot` are replaced, and all others pass through, however long or null. An empty
+    table gives an empty one. `rows` is read twice, the first time only for the columns named here.
     """
     order = [named(name) for name in (key, *tie_breakers)]
     hash_range, start = unused_name(rows, "hash_range"), unused_name(rows, "range_start")

@@ -32,8 +32,8 @@ class Training:
     `max_words` words whose chi-squared statistic is highest and reaches `min_chi_squared`. These two limits bound what
     the submitting process holds.
 
-    Labels that only flag a document can be refined: with `toxic_grades` above 1, the toxic examples are divided into that
-    many grades of about equal size, by how many different markers of abuse they contain.
+    Labels that only flag a document can be refined: with `toxic_grades` above 1, the toxic examples are divided into
+    that many grades of about equal size, by how many different markers of abuse they contain.
     """
 
     max_examples: int = 50_000
@@ -52,7 +52,9 @@ class ToxicityModel:
 
     def severity(self, texts: pa.Array) -> pa.StructArray:
         pieces = slices([pa.record_batch({"text": texts})], "text")
-        chances = np.concatenate([self.link.probabilities(_presence(*word_hashes(x["text"]), self.words)) for x in pieces])
+        chances = np.concatenate(
+            [self.link.probabilities(_presence(*word_hashes(x["text"]), self.words)) for x in pieces]
+        )
         grades = self.link.grades
         fields = {
             "expected_severity": chances @ grades,
@@ -67,15 +69,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, grade: str, training: Train
     """Learn from `labels`, which give a `doc_id` an integer in the column `grade`: 0 for clean, and higher for worse.
 
     Labels with a null id, a null or negative grade, or no document are ignored. An id is one example: its highest grade
-    counts, with the first of its texts in sort order. If the examples have only one grade, the model always predicts it,
-    and without examples it finds everything clean.
+    counts, with the first of its texts in sort order. If the examples have only one grade, the model always predicts
+    it, and without examples it finds everything clean.
     """
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).where("grade >= 0")
     known = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).join(docs.select("doc_id").distinct(), "doc_id")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     single = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
-    hashed = single.select(F.xxhash64("doc_id").alias("order"), "grade", F.array_distinct(_words("text")).alias("words"))
+    hashed = single.select(
+        F.xxhash64("doc_id").alias("order"), "grade", F.array_distinct(_words("text")).alias("words")
+    )
     with temporary_table(hashed, "toxicity-examples") as examples:
         words = _telling_words(examples, training)
         features, grades = _training_matrix(examples, words)
@@ -88,9 +92,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
     """Add `expected_severity`, the median `grade`, `toxic_probability`, `grade_probabilities` and `toxic`.
 
     A document is `toxic` if the probability of a grade above 0 exceeds the cutoff; a tie is clean. Null and empty texts
-    have no words and are scored by the thresholds alone. Texts of any length are read whole, and clean text around abuse
-    doesn't dilute it. Each row stands alone, so ids and repeats don't matter. Columns with the names of the results are
-    replaced and all others pass through. An empty table gives an empty one.
+    have no words and are scored by the thresholds alone. Texts of any length are read whole, and clean text around
+    abuse doesn't dilute it. Each row stands alone, so ids and repeats don't matter. Columns with the names of the
+    results are replaced and all others pass through. An empty table gives an empty one.
     """
     severity = unused_name(docs, "severity")
     fields = {name: F.col(severity)[name] for name in StructType.fromDDL(_SEVERITY).names}

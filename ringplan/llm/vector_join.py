@@ -1,9 +1,9 @@
 """Exact range self-join of embeddings on cosine similarity.
 
-On the unit sphere, a cosine of at least t is a distance of at most r = sqrt(2 - 2t). Every vector is at home in the cell
-of its nearest pivot. By the triangle inequality, it can have a neighbour in another cell only if that cell's pivot is
-at most 2r farther away than its own, and it is a guest of such cells. Each cell then joins on its own, a large one in
-several tiles.
+On the unit sphere, a cosine of at least t is a distance of at most r = sqrt(2 - 2t). Every vector is at home in the
+cell of its nearest pivot. By the triangle inequality, it can have a neighbour in another cell only if that cell's pivot
+is at most 2r farther away than its own, and it is a guest of such cells. Each cell then joins on its own, a large one
+in several tiles.
 
 How much this prunes depends on the data. Clustered vectors stay in a few cells. Vectors spread evenly over many
 dimensions are about as far from one pivot as from the next, and the work approaches that of comparing all pairs.
@@ -33,12 +33,12 @@ def cosine_classes(
     """One row per row of (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id`, `kept` and `component_size`.
 
     `n_links` counts all other rows whose cosine, in double precision, reaches the threshold. `component_id` is the
-    smallest id that links lead to, and `kept` marks that vector. `block_size` is the number of vectors on each side of a
-    tile, and `max_pivots` bounds what is collected and broadcast. Neither changes the result.
+    smallest id that links lead to, and `kept` marks that vector. `block_size` is the number of vectors on each side of
+    a tile, and `max_pivots` bounds what is collected and broadcast. Neither changes the result.
 
-    A vector that is null, empty or zero, or holds a null, NaN or infinity, links with nothing. Nor do vectors of different
-    lengths link. Null ids sort last, and different vectors under one id are ordered by their hash. Repeated rows link with
-    each other and get the same result. Other columns are ignored, and an empty table gives an empty one.
+    A vector that is null, empty or zero, or holds a null, NaN or infinity, links with nothing. Nor do vectors of
+    different lengths link. Null ids sort last, and different vectors under one id are ordered by their hash. Repeated
+    rows link with each other and get the same result. Other columns are ignored, and an empty table gives an empty one.
     """
     if not -1 <= threshold <= 1 or min(block_size, max_pivots) < 1:
         raise ValueError("The threshold must be a cosine, and the block size and number of pivots positive.")
@@ -129,7 +129,9 @@ def _tiles(routes: DataFrame, block_size: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(at_home, home_blocks + guest_blocks).otherwise(home_blocks) - 1)
     return (
         members.join(materialize(sizes.where(home_blocks > 0), "cells"), ["length", "cell"])
-        .select("node", "copies", "embedding", "length", "cell", block.alias("block"), F.explode(partners).alias("other"))
+        .select(
+            "node", "copies", "embedding", "length", "cell", block.alias("block"), F.explode(partners).alias("other")
+        )
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .drop("other")
     )

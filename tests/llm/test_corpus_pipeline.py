@@ -17,7 +17,9 @@ PASSAGE, SHORT = "first line\nsecond line\nthird line", " ".join(words(_RNG, 100
 TEXTS = [(number, " ".join(words(_RNG, 30)) + " rude1 rude2" * (number % 5 == 0)) for number in range(1, 301)]
 TEXTS += [(401, f"{PASSAGE}\none"), (402, f"two\n{PASSAGE}"), (403, PASSAGE), (404, SHORT), (405, f"{SHORT} more")]
 TEXTS += [(406, None), (407, ""), (None, "no id"), (408, "twice"), (408, "twice"), (409, " ".join(words(_RNG, 20_000)))]
-ROWS = [(n, text, _RNG.choice(["en", "de", None]), _RNG.choice(["a", "a", "b", None]), len(text or "")) for n, text in TEXTS]
+ROWS = [
+    (n, text, _RNG.choice(["en", "de", None]), _RNG.choice(["a", "a", "b", None]), len(text or "")) for n, text in TEXTS
+]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +33,9 @@ def warehouse(tmp_path_factory):
 
 def test_every_stage_works_on_what_the_one_before_kept(spark, warehouse, monkeypatch):
     stored = {}
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda table, name: stored.setdefault(name, materialize(table, name)))
+    monkeypatch.setattr(
+        corpus_pipeline, "materialize", lambda table, name: stored.setdefault(name, materialize(table, name))
+    )
     tokens = rows_of(corpus_pipeline.run(spark, warehouse).select("doc_id", "decoded_sha256"))
     for table in stored.values():
         assert table.dtypes == with_clashing_columns(frame(SCHEMA, [])).dtypes

@@ -54,7 +54,9 @@ def test_repeated_rows_clashing_columns_and_an_empty_table():
     table = with_clashing_columns(frame("doc_id long, old string, new string", [(None, "a", "b")] * 2))
     compared = compare_versions(table.withColumn("old_fingerprint", F.lit(1)), "old", ["new"])
     assert_rows(compared.drop("old_fingerprint", "new_fingerprint", "new_difference"), rows_of(table))
-    assert_rows(compared.select("new_difference.likeness", F.length("old_fingerprint")), [(0.0, 24 * DEFAULT_CELLS)] * 2)
+    assert_rows(
+        compared.select("new_difference.likeness", F.length("old_fingerprint")), [(0.0, 24 * DEFAULT_CELLS)] * 2
+    )
     assert_rows(compare_versions(versions([]), "old", ["new"]), [])
     with pytest.raises(ValueError, match="multiple"):
         compare_versions(table, "old", ["new"], cells=10)

@@ -52,7 +52,9 @@ def test_rows_stand_alone_whatever_their_ids_and_other_columns():
 
 def test_the_query_finds_every_place_of_the_key_phrases(spark, tmp_path):
     rng = random.Random(6)
-    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    phrases = {
+        ("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"
+    }
     pieces = ["CC", "by", "cc-by", "All Rights", "reserved", "General_Public", "LICENSE", "lİcense", "é", "4"]
     texts = [text for (text,) in rows_of(run_sql(data_dir("sf0.01"), "SELECT text FROM documents"))]
     texts += ["".join(rng.choice(pieces) + rng.choice(" \n.   ") for _ in range(40)) for _ in range(100)]

@@ -73,7 +73,9 @@ def test_an_empty_table_and_senseless_settings():
 def test_tokens_and_topics_of_odd_texts():
     table = documents(enumerate([None, "", " a\tcat\n dog ", f"{'x ' * 500_000}dog"]))
     topic = keyword_topic(F.col("text"), {"cats": ["cat"], "dogs": ["puppy", "dog"]}, otherwise="none")
-    assert_rows(table.select(count_tokens(F.col("text")), topic), [(0, "none"), (0, "none"), (3, "cats"), (500_001, "dogs")])
+    assert_rows(
+        table.select(count_tokens(F.col("text")), topic), [(0, "none"), (0, "none"), (3, "cats"), (500_001, "dogs")]
+    )
 
 
 def test_the_query_meets_all_three_margins(spark):

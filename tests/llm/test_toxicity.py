@@ -55,7 +55,9 @@ def test_held_out_grades_are_predicted(examples, docs, model):
 def test_flags_alone_give_ordered_grades(examples, docs):
     flags = frame(LABELS, [(doc_id, min(grade, 1)) for doc_id, _, grade in examples[:1000]])
     found = by_id(score_toxicity(docs, fit_toxicity(docs, flags, "severity", Training(toxic_grades=6))))
-    means = [np.mean([found[n]["expected_severity"] for n, _, own in examples[1000:] if own == grade]) for grade in range(4)]
+    means = [
+        np.mean([found[n]["expected_severity"] for n, _, own in examples[1000:] if own == grade]) for grade in range(4)
+    ]
     assert np.diff(means).min() > 0.5 and all(found[n]["toxic"] == (grade > 0) for n, _, grade in examples)
 
 
@@ -82,7 +84,9 @@ def test_the_limits_bound_what_is_collected(examples, docs, monkeypatch):
     assert fit_toxicity(docs, labels, "severity", Training(max_examples=400, max_words=5)).link == (400, 5)
 
 
-@pytest.mark.parametrize(("labels", "grade"), [([], 0), ([(1, 0)], 0), ([(1, 2), (2, 2)], 2), ([(1, 0), (2, 0), (3, 1)], 0)])
+@pytest.mark.parametrize(
+    ("labels", "grade"), [([], 0), ([(1, 0)], 0), ([(1, 2), (2, 2)], 2), ([(1, 0), (2, 0), (3, 1)], 0)]
+)
 def test_too_few_labels_give_a_constant_model(labels, grade):
     table = documents([(1, "a"), (2, None), (3, "b")])
     scored = score_toxicity(table, fit_toxicity(table, frame(LABELS, labels), "severity"))
@@ -95,5 +99,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, tmp_path):
     labels.where(~is_held_out).write.parquet(str(tmp_path / "labels.parquet"))
     found = by_id(toxicity_severity(spark, str(tmp_path)))
     truth = by_id(labels.where(is_held_out))
-    caught, spared = (np.mean([found[n]["toxic"] == flag for n in truth if truth[n]["toxic"] == flag]) for flag in (1, 0))
+    caught, spared = (
+        np.mean([found[n]["toxic"] == flag for n in truth if truth[n]["toxic"] == flag]) for flag in (1, 0)
+    )
     assert caught > 0.85 and spared > 0.99
