@@ -14,7 +14,8 @@ from ringplan.operators.series import Series
 from ringplan.workspace import materialize
 
 GROUP_PREDICTORS = ("group_level", "group_drift", "group_weekday", "group_month", "group_profile")
-# These reach trees only as factors of group_profile. On their own they would let a tree single out one pause and prolong it.
+# These reach trees only as factors of group_profile. On their own they would let a tree single out one pause and
+# prolong it.
 BUSY_FACTORS = ("group_mean", "group_activity")
 
 # A group that was as busy as usual in this many last days has come back from any pause.
@@ -116,11 +117,11 @@ class GroupEncoding:
 
     group_level is the target's mean on the days that had calls, and group_mean the share of days that did, from the
     group's first call on. Relative to the product of these, group_weekday and group_month are its mean on the row's
-    weekday and month, idle days included, and group_drift is its straight line of growth, held level outside the training
-    days. group_activity compares the share of busy days in the row's year with the usual one; days after training take
-    the latest year's, or that of the last weeks if the group has come back. It tells a group that has closed from one
-    that rests every winter. group_profile is the product of all five factors. What a group's history doesn't tell comes
-    from the average group.
+    weekday and month, idle days included, and group_drift is its straight line of growth, held level outside the
+    training days. group_activity compares the share of busy days in the row's year with the usual one; days after
+    training take the latest year's, or that of the last weeks if the group has come back. It tells a group that has
+    closed from one that rests every winter. group_profile is the product of all five factors. What a group's history
+    doesn't tell comes from the average group.
 
     group_scale turns a relative prediction into calls. It is the level, or one call for a group that never had any.
     """

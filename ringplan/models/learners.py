@@ -125,7 +125,9 @@ class TrendSeasonal(Learner):
     def predict(self, model: PipelineModel, rows: DataFrame, features: FeatureSet) -> DataFrame:
         (_, centring, ridge), trend_terms = model.stages, self._trend_terms(features)
         lines = zip(trend_terms, ridge.coefficients.toArray().tolist(), centring.mean.toArray().tolist())
-        trend = F.expr(" + ".join(f"{slope!r}D * ({name} - {mean!r}D)" for name, slope, mean in lines)) + ridge.intercept
+        trend = F.expr(
+            " + ".join(f"{slope!r}D * ({name} - {mean!r}D)" for name, slope, mean in lines)
+        ) + ridge.intercept
         scored = model.transform(rows.withColumns(trend_terms | self._seasonal_terms(features)))
         return scored.withColumn("trend", trend).withColumn("seasonal", F.col("prediction") - F.col("trend"))
 
@@ -159,7 +161,9 @@ class TrendSeasonalBoost(Learner):
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
         busy = F.expr(self._BUSY_SHARE)
-        unscaled = rows.withColumns({"label": F.coalesce(F.try_divide("label", busy), F.lit(0.0)), "weight": busy * busy})
+        unscaled = rows.withColumns(
+            {"label": F.coalesce(F.try_divide("label", busy), F.lit(0.0)), "weight": busy * busy}
+        )
         base = self._BASE.fit(unscaled, features, "weight")
         left_over = self._with_base(base, rows, features).withColumn("label", F.col("label") - F.col("base_prediction"))
         return PipelineModel([base, BoostedTrees(self.n_trees, self.max_depth).fit(left_over, features)])

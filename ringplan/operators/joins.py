@@ -35,9 +35,9 @@ def fits_broadcast(table: DataFrame) -> bool:
 def attach_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join `lookup` to facts of which one key may hold a large share.
 
-    A lookup that is measured to be small is broadcast. Otherwise the facts' most frequent keys are counted first, and only
-    their lookup rows are copied. Their facts are spread by a salt hashed from the `spread_by` columns, which stays the same
-    when a task is retried. `lookup` is read twice.
+    A lookup that is measured to be small is broadcast. Otherwise the facts' most frequent keys are counted first, and
+    only their lookup rows are copied. Their facts are spread by a salt hashed from the `spread_by` columns, which stays
+    the same when a task is retried. `lookup` is read twice.
     """
     if fits_broadcast(lookup):
         return join_matching_nulls(facts, F.broadcast(lookup), keys)

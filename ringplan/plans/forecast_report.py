@@ -70,10 +70,14 @@ def build_cycle_report(
         days = attach_by_date(days, VOICE, listed.groupBy(VOICE.date).agg(F.avg("factor").alias("factor")))
         holiday_factor = F.coalesce("factor", holiday_factor)
     base = zero_if_null(zero_below(F.col("base_forecast"), plan.min_forecast))
-    days = days.withColumns({"holiday_factor": holiday_factor, "forecast": base * F.col("rule_factor") * holiday_factor})
+    days = days.withColumns(
+        {"holiday_factor": holiday_factor, "forecast": base * F.col("rule_factor") * holiday_factor}
+    )
     figures = ["volume", "base_forecast", "rule_factor", "holiday_factor", "forecast", "open_seconds", "close_seconds"]
     lags = lag_names("volume", plan.years_back, plan.as_of)
-    return label_brands(with_opening_hours(days, VOICE.date, OPENING_HOURS).select(*VOICE.row_key, *figures, *lags), plan)
+    return label_brands(
+        with_opening_hours(days, VOICE.date, OPENING_HOURS).select(*VOICE.row_key, *figures, *lags), plan
+    )
 
 
 def publish_report(panel: DataFrame, forecast: DataFrame, folder: str, plan: PlanSettings = DEFAULT_PLAN) -> DataFrame:

@@ -29,7 +29,9 @@ def service_scorecard(exports: DataFrame, mapping: ColumnMapping, queue_list: Da
         for side, term in (("top", top), ("bottom", bottom))
     )
     offered = adjusted_offered_calls(*map(zero_if_null, (incoming, "calls_abandoned_30s", handled))).alias(OFFERED)
-    parsed = where_parsed(map_columns(pick_columns(exports, mapping), T.StringType, parse_metric, exclude=["queue"]), DAY)
+    parsed = where_parsed(
+        map_columns(pick_columns(exports, mapping), T.StringType, parse_metric, exclude=["queue"]), DAY
+    )
     rows = parsed.select("queue", month_start(DAY).alias("month_start"), offered, *terms)
     levels = [[*HIERARCHY[:depth], "month_start"] for depth in range(len(HIERARCHY) + 1)]
     return (

@@ -155,15 +155,17 @@ def run_forecast_job(
     """Forecast every staff group to `plan.plan_end`, and publish that as the version for the month of `plan.as_of`.
 
     The report goes to `output`/forecasts and the held-out accuracy to `output`/accuracy. On days already observed the
-    forecast is the smoothed history; elsewhere it is the mean of the learners, refitted on all history. It is adjusted by
-    the plan's standing uplifts. Given the cycle's table of uplift `rules` or of `holidays`, the report applies those, and
-    shows each factor beside the unadjusted forecast.
+    forecast is the smoothed history; elsewhere it is the mean of the learners, refitted on all history. It is adjusted
+    by the plan's standing uplifts. Given the cycle's table of uplift `rules` or of `holidays`, the report applies
+    those, and shows each factor beside the unadjusted forecast.
     """
     if not learners:
         raise ValueError("A forecast needs at least one model.")
     standing = [uplift for layer in plan.uplifts for uplift in layer]
     if rules is None and standing and not any(x.start <= plan.plan_end and x.end >= plan.plan_start for x in standing):
-        _LOG.warning("No standing uplift lies between %s and %s. Pass this cycle's rules.", plan.plan_start, plan.plan_end)
+        _LOG.warning(
+            "No standing uplift lies between %s and %s. Pass this cycle's rules.", plan.plan_start, plan.plan_end
+        )
     study = Study(voice_panel(voice_daily, plan), VOICE, plan)
     tested, refitted = study.fit_and_refit(learners)
     accuracy = publish_version(study.compare(tested), f"{output}/accuracy", plan.channel, plan.as_of)

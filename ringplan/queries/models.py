@@ -32,7 +32,8 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def planning_cycle_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast job under the cycle's rule table and holiday factors, with each factor and the opening hours shown."""
+    """The forecast job under the cycle's rule table and holiday factors, with each factor and the opening hours shown.
+    """
     volumes, rules, holidays = inputs.tables(spark, data_dir, "voice_daily", "uplift_rules", "holiday_factors")
     return run_forecast_job(volumes, scratch_path(spark, "planning-cycle"), rules=rules, holidays=holidays).report
 
@@ -84,7 +85,8 @@ def rank_model_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def future_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smoothed history stacked with what both refitted tree models and their mean predict to year end, unadjusted."""
+    """The smoothed history stacked with what both refitted tree models and their mean predict to year end, unadjusted.
+    """
     study = Study(inputs.panel(spark, data_dir))
     return study.chart_table(ModelSet.fit(study.history, study.target, TREE_MODELS), study.open_days, beside="volume")
 

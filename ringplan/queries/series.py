@@ -89,7 +89,8 @@ FROM gaps GROUP BY staff_group"""
 
 
 def future_frame_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which days the models must predict for each group, how regular they are, and how far short of the plan they end."""
+    """Which days the models must predict for each group, how regular they are, and how far short of the plan they end.
+    """
     return panel.future_diagnostics(inputs.panel(spark, data_dir), VOICE, DEFAULT_PLAN.plan_end)
 
 

@@ -1,7 +1,8 @@
 """CSV exports that each bring their own header and delimiter.
 
 Spark's CSV source binds the columns of all files by position and takes one delimiter, which would silently swap
-metrics. Here Arrow's parser cuts each file into cells by its own header, on executors, and Spark expressions do the rest.
+metrics. Here Arrow's parser cuts each file into cells by its own header, on executors, and Spark expressions do the
+rest.
 """
 
 import csv
@@ -76,8 +77,10 @@ class _Export:
         return records[self._first_record(records).end() :] if in_quotes or start == 0 else records
 
     def cells(self, start: int, end: int, in_quotes: bool) -> pa.Table:
-        """A piece's records, with one column per header. Only those with too few or too many cells go through Python."""
-        # The leading line break keeps the parser from refusing an empty piece, or taking a cell's start for a byte order mark.
+        """A piece's records, with one column per header. Only those with too few or too many cells go through Python.
+        """
+        # The leading line break keeps the parser from refusing an empty piece, or taking a cell's start for a byte
+        # order mark.
         text = b"\n" + self._whole_records(start, end, in_quotes).decode(errors="replace").encode()
         names, ragged = [str(position) for position in range(len(self.header) or 1)], []
         table = arrow_csv.read_csv(

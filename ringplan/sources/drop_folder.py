@@ -42,7 +42,9 @@ class DropFolder:
         def as_table(page: tuple) -> DataFrame:
             return spark.createDataFrame(pa.Table.from_struct_array(pa.array(page, _LISTING)), _LISTING_SCHEMA)
 
-        wanted = (file for file in self._list(spark) if file[0].endswith(f".{extension}") and not file[0].startswith("."))
+        wanted = (
+            file for file in self._list(spark) if file[0].endswith(f".{extension}") and not file[0].startswith(".")
+        )
         pages = batched(wanted, _FILES_PER_PAGE)
         first = next(pages, ())
         if len(first) < _FILES_PER_PAGE:
@@ -58,7 +60,9 @@ class DropFolder:
             return
         # Hadoop lists a mounted folder in one piece.
         with os.scandir(self._root) as entries:
-            yield from ((file.name, file.stat().st_size, file.stat().st_mtime_ns // 1000) for file in entries if file.is_file())
+            yield from (
+                (file.name, file.stat().st_size, file.stat().st_mtime_ns // 1000) for file in entries if file.is_file()
+            )
 
     def open(self, name: str) -> pa.NativeFile:
         """Open one of the folder's files for reading bytes."""

@@ -109,7 +109,9 @@ class ActiveSpells(LiveTable):
                 .groupBy(key)
                 .agg(F.min("first_date").alias("first_date"), F.max("n_rows").alias("n_rows"))
             )
-            self.table.merge(batch_id, changes, lambda stored, moved: replace_rows(key)(stored.where("n_rows > 0"), moved))
+            self.table.merge(
+                batch_id, changes, lambda stored, moved: replace_rows(key)(stored.where("n_rows > 0"), moved)
+            )
 
     def read(self) -> DataFrame:
         return self.table.read().where("n_rows > 0")

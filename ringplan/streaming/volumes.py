@@ -18,8 +18,9 @@ from ringplan.workspace import materialize, temporary_table
 class LiveWeekdayAverage(LiveTable):
     """Each group's daily volume with its centred three-row average over the same weekday.
 
-    An entry revises its two neighbours, whose averages need one more row each, and these may lie any number of weeks away.
-    An index with one row per series lists the months in which it has rows, so that a batch reads only the nearest ones.
+    An entry revises its two neighbours, whose averages need one more row each, and these may lie any number of weeks
+    away. An index with one row per series lists the months in which it has rows, so that a batch reads only the nearest
+    ones.
     """
 
     source_schema = VOICE_DAILY_SCHEMA
@@ -42,7 +43,9 @@ class LiveWeekdayAverage(LiveTable):
                 .agg(F.sum("volume").alias("volume"), F.bool_or("is_entered").alias("is_entered"))
             )
             neighbours = Window.partitionBy(*self._SERIES).orderBy(VOICE.date).rowsBetween(-1, 1)
-            averaged = with_weekday_average(days, VOICE).withColumn("is_revised", F.bool_or("is_entered").over(neighbours))
+            averaged = with_weekday_average(days, VOICE).withColumn(
+                "is_revised", F.bool_or("is_entered").over(neighbours)
+            )
             revised = averaged.where("is_revised").select(*VOICE.row_key, "volume", "weekday_avg")
             self.table.merge(batch_id, revised, replace_rows(VOICE.row_key))
 
@@ -55,7 +58,9 @@ class LiveWeekdayAverage(LiveTable):
 
         own = entered.groupBy(*self._SERIES).agg(F.collect_set(by_month(VOICE.date)).alias("months"))
         self._index.merge(batch_id, own, add_months)
-        indexed = own.select(*self._SERIES, F.explode("months").alias("month")).join(self._index.read(), list(self._SERIES))
+        indexed = own.select(
+            *self._SERIES, F.explode("months").alias("month")
+        ).join(self._index.read(), list(self._SERIES))
         nearby = F.filter("months", lambda _, at: F.abs(at + 1 - F.array_position("months", F.col("month"))) <= 2)
         return [month for (month,) in indexed.select(F.explode(nearby)).distinct().collect()]
 

@@ -63,7 +63,9 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 def fingerprint(table: DataFrame) -> str:
     """A short text that changes with the table's rows, but not with their order or the rounding of their sums."""
-    cells = (table[position].cast("float" if kind == "double" else kind) for position, (_, kind) in enumerate(table.dtypes))
+    cells = (
+        table[position].cast("float" if kind == "double" else kind) for position, (_, kind) in enumerate(table.dtypes)
+    )
     # Hashing skips nulls, so where they stand is hashed too.
     row_hash = F.xxhash64(*(F.struct(cell.isNull(), cell) for cell in cells))
     return "{} rows, checksum {}".format(*table.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first())

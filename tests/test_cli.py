@@ -30,7 +30,9 @@ def test_a_query_without_output_is_shown_whole(capsys):
 def test_another_years_forecast_takes_its_own_models_rules_and_holidays(spark, tmp_path, capsys):
     volumes(seasonal_volumes({"desk": 200}, "2025-01-01", "2026-02-14")).write.parquet(str(tmp_path / "volumes"))
     sheets = {"rules": tmp_path / "rules.csv", "holidays": tmp_path / "holidays.csv"}
-    sheets["rules"].write_text("rule_id,layer_no,priority,start_date,end_date,weekday_no,factor\n1,1,1,2026-07-03,2026-07-04,,3\n")
+    sheets["rules"].write_text(
+        "rule_id,layer_no,priority,start_date,end_date,weekday_no,factor\n1,1,1,2026-07-03,2026-07-04,,3\n"
+    )
     listed = (f"North America,{country},2026-07-04,,{factor}" for country, factor in HOLIDAYS)
     sheets["holidays"].write_text("\n".join(["continent,country,holiday_date,holiday_name,factor", *listed]))
     folders = {"volumes": tmp_path / "volumes", "output": tmp_path / "out"}

@@ -35,7 +35,9 @@ def test_group_encoding_recovers_patterns_and_tells_resting_groups_from_closed_o
     encoding = GroupEncoding.fit(volumes([*steady, *late, *closed, *winter, (None, day("2024-01-01"), 0)]), VOICE)
 
     april_monday = day("2025-04-07")
-    asked = volumes((group, april_monday, None) for group in ["steady", "opened late", "closed", "winter", "unseen", None])
+    asked = volumes(
+        (group, april_monday, None) for group in ["steady", "opened late", "closed", "winter", "unseen", None]
+    )
     found = {row.staff_group: row for row in encoding.transform(asked).collect()}
     assert found["steady"].group_weekday == pytest.approx(1.3 / (6.6 / 7), rel=0.02)
     assert found["steady"].group_month == pytest.approx(1.19, rel=0.02)

@@ -1,4 +1,5 @@
-"""What planners rely on in the ready-made forecasts, on the sample volumes plus groups that rest, pause, open or close."""
+"""What planners rely on in the ready-made forecasts, on the sample volumes plus groups that rest, pause, open or close.
+"""
 
 import math
 from collections import defaultdict
@@ -54,7 +55,9 @@ def grouped(rows, key) -> dict[object, list]:
 
 @of(models.volume_forecast)
 def test_only_a_group_that_has_really_closed_gets_no_summer(rows):
-    summers = grouped((row for row in rows if row.call_date.month in (6, 7, 8)), lambda row: (row.brand, row.call_date.year))
+    summers = grouped(
+        (row for row in rows if row.call_date.month in (6, 7, 8)), lambda row: (row.brand, row.call_date.year)
+    )
     usual = fmean(row.volume for row in summers["rests in winter", 2024])
     ratios = {name: fmean(row.forecast for row in summers[name, 2025]) / usual for name in IS_OPEN}
     assert ratios.pop("closed") < 0.15 and all(0.7 < ratio < 1.5 for ratio in ratios.values()), ratios
@@ -72,7 +75,9 @@ def test_a_pause_across_the_cut_does_not_end_a_group(rows):
 def test_the_trend_holds_each_regular_groups_level(rows, warehouse):
     last_year = "FROM voice_daily WHERE year(call_date) = 2024 GROUP BY ALL HAVING count(volume) > 300"
     levels = dict(rows_of(run_sql(warehouse, f"SELECT staff_group, avg(volume) {last_year}")))
-    groups = grouped((row for row in rows if row.staff_group in levels.keys() - IS_OPEN.keys()), lambda row: row.staff_group)
+    groups = grouped(
+        (row for row in rows if row.staff_group in levels.keys() - IS_OPEN.keys()), lambda row: row.staff_group
+    )
     ratios = [fmean(row.trend for row in own) / levels[name] for name, own in groups.items()]
     assert len(ratios) > 5 and 0.85 < median(ratios) < 1.15 and 0.5 < min(ratios) <= max(ratios) < 2
 

@@ -72,7 +72,9 @@ def test_spikes_outages_and_nulls_are_replaced_even_at_the_ends(cleaned):
 @pytest.mark.parametrize("name", ["outage of 3", "outage of 4", "outage of 5", "outage at the end", "slight spike"])
 def test_long_outages_and_slight_spikes_are_found_and_restored(cleaned, name):
     level = median(SERIES[name])
-    assert flagged(cleaned[name]) == [position for position, value in enumerate(SERIES[name]) if abs(value - level) > 100]
+    assert flagged(cleaned[name]) == [
+        position for position, value in enumerate(SERIES[name]) if abs(value - level) > 100
+    ]
     assert [row.clean_volume for row in cleaned[name]] == pytest.approx([level] * 150, abs=6)
 
 
