@@ -2,7 +2,7 @@
 
 import base64
 from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property, partial
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from ringplan.llm.batches import bounds, slices, to_lists
+from ringplan.llm.batches import bounds, from_lists, slices, to_lists
 from ringplan.llm.corpus import whole_text
 from ringplan.operators.columns import named
 
@@ -29,13 +29,11 @@ BYTE_CHARACTERS = "".join(
 _MAY_END_WHITE_SPACE = np.isin(range(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
 _WORDS_PER_CALL = 2048
 _TEXT_BYTES_PER_SLICE = 2**23
-_IDS_PER_SLICE = 2**20
+_IDS_PER_SLICE = 2**18
 
 
 class ByteBpe:
-    """A vocabulary in which a token's id is also its rank: of all neighbours that form a token, the lowest merges
-    first.
-    """
+    """A vocabulary whose ids are also ranks: of all neighbours that form a token, the lowest merges first."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -101,8 +99,7 @@ class ByteBpe:
         return ends - begun - self._starts_mid_character[ids], ends
 
     def decode(self, ids: np.ndarray, n_tokens: np.ndarray) -> pa.Array:
-        """The bytes of each list of tokens. They are joined before any is read as text, which mends split characters.
-        """
+        """The bytes of each list of tokens. Joining them before they are read as text mends split characters."""
         known = np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)
         data, token_bounds = _flat_bytes(self._bytes.take(known))
         return _binaries(data, token_bounds[bounds(n_tokens)])
@@ -121,13 +118,15 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe, packed: bool = False,
     table gives an empty one.
     """
 
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        ids, n_tokens = vocabulary.encode(texts)
-        spans = (to_lists(edge, n_tokens) for edge in vocabulary.offsets(ids, n_tokens))
-        token_ids = _pack(ids, n_tokens) if packed else to_lists(ids, n_tokens)
-        return [
-            pa.array(n_tokens, pa.int64()), token_ids, *spans, *(_decoded(vocabulary, token_ids) if round_trip else ())
-        ]
+    def encode(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
+        # Large slices repeat more words. Their results are several times the size of the text, so they leave in parts.
+        encoded = batch.drop_columns("source").append_column("source", to_lists(*vocabulary.encode(batch["source"])))
+        for part in slices([encoded], "source", _IDS_PER_SLICE):
+            ids, n_tokens = from_lists(part["source"])
+            spans = (to_lists(edge, n_tokens) for edge in vocabulary.offsets(ids, n_tokens))
+            token_ids = _pack(ids, n_tokens) if packed else to_lists(ids, n_tokens)
+            decoded = [_decoded(vocabulary, token_ids)] if round_trip else []
+            yield [*part.drop_columns("source").columns, pa.array(n_tokens, pa.int64()), token_ids, *spans, *decoded]
 
     ids_type = "binary" if packed else "array<int>"
     added = f"n_tokens long, token_ids {ids_type}, token_starts array<int>, token_ends array<int>"
@@ -143,19 +142,27 @@ def decode_documents(tokens: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     are treated as in `encode_documents`.
     """
 
-    decode = partial(_decoded, vocabulary)
+    def decode(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
+        yield [*batch.drop_columns("source").columns, _decoded(vocabulary, batch["source"])]
+
     decoded = _derive_columns(tokens, F.col("token_ids"), decode, "decoded_bytes binary", _IDS_PER_SLICE)
     return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
-def _decoded(vocabulary: ByteBpe, token_ids: pa.Array) -> list[pa.Array]:
-    return [vocabulary.decode(*_unpack(token_ids)).cast(pa.binary())]
+def _decoded(vocabulary: ByteBpe, token_ids: pa.Array) -> pa.Array:
+    return vocabulary.decode(*_unpack(token_ids)).cast(pa.binary())
 
 
 def _derive_columns(
-    table: DataFrame, source: Column, derive: Callable[[pa.Array], list[pa.Array]], schema: str, slice_size: int
+    table: DataFrame,
+    source: Column,
+    derive: Callable[[pa.RecordBatch], Iterator[list[pa.Array]]],
+    schema: str,
+    slice_size: int,
 ) -> DataFrame:
-    """Replace `text` by the columns that `derive` makes of slices of `source`. Each slice leaves the task on its own.
+    """Replace `text` by the columns of `schema`.
+
+    `derive` gets slices of the other columns and `source`, and yields those columns followed by the new ones.
     """
     added = StructType.fromDDL(schema)
     carried = table.drop("text", *added.names).columns
@@ -166,7 +173,8 @@ def _derive_columns(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "source", slice_size):
-            yield pa.record_batch([*batch.drop_columns("source").columns, *derive(batch["source"])], names=result.names)
+            yield from (pa.record_batch(columns, names=result.names) for columns in derive(batch))
+            pa.default_memory_pool().release_unused()
 
     return numbered.mapInArrow(apply, result).toDF(*carried, *added.names)
 
