@@ -5,19 +5,28 @@
 3. Buckets with the same lowest node, their anchor, are verified together, so a text that meets its near copy in every
    band still travels once. A large group is cut into blocks, and every two of them form a tile for a task of its own.
 4. Each tile verifies its candidate pairs on their full n-gram sets. No bucket is capped and no pair is listed.
+
+Counting links takes every tile. Dropping duplicates only takes the classes, so it leaves out the pairs that are already
+connected, and a huge group of near copies costs in proportion to its size instead of the square of it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringplan.llm.batches import bounds, from_lists, owners, positions, scramble, slices, to_lists, word_hashes
+from ringplan.llm.batches import bounds, owners, positions, scramble, slices, to_lists, word_hashes
 from ringplan.llm.corpus import digest, document_key, unused_name, whole_text
-from ringplan.llm.link_graph import TILE_LINKS_SCHEMA, collapse_copies, duplicate_classes, tile_links
+from ringplan.llm.link_graph import (
+    TILE_LINKS_SCHEMA,
+    collapse_copies,
+    connected_components,
+    duplicate_classes,
+    tile_links,
+)
 from ringplan.workspace import materialize
 
 # A text takes one seat of a block for each so many n-grams, so that blocks are bounded in bytes as well as in rows.
@@ -76,7 +85,7 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Null ids sort last, and different texts under one id are ordered by their hash. Repeated rows link with each other
     and get the same result. Other columns are ignored, and an empty table gives an empty one.
     """
-    return _classes(docs, similarity).select(
+    return _classes(docs, similarity, _all_links).select(
         F.col("key.id").alias("doc_id"),
         F.col("leader.id").alias("class_id"),
         "n_links",
@@ -91,22 +100,47 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     It is the `kept` document. If several rows have its id and text, one of them stays.
     """
     key = unused_name(docs, "key")
-    losers = _classes(docs, similarity).where("key != leader").select(F.col("key").alias(key))
+    losers = _classes(docs, similarity, _spanning_links).where("key != leader").select(F.col("key").alias(key))
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
     return distinct.join(losers, key, "left_anti").drop(key)
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(
+    docs: DataFrame, similarity: Similarity, find_links: Callable[[DataFrame, DataFrame, Similarity], DataFrame]
+) -> DataFrame:
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     signatures = materialize(_signatures(texts, similarity), "signatures")
     nodes = collapse_copies(signatures)
-    tiles = _tiles(nodes, similarity.block_size).join(texts.dropDuplicates(["key"]), "key")
+    links = find_links(_candidates(nodes), texts.dropDuplicates(["key"]), similarity)
+    return duplicate_classes(signatures, nodes, links)
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, similarity)
 
-    links = tiles.drop("key").groupBy("anchor", "low_block", "high_block").applyInArrow(verify, TILE_LINKS_SCHEMA)
-    return duplicate_classes(signatures, nodes, links)
+def _all_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verify every candidate pair, once."""
+    tiles = _tiles(_members(candidates, similarity.block_size), n_partners=F.col("n_blocks"))
+    return _verified(tiles.join(texts, "key"), similarity)
+
+
+def _spanning_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect the same classes as `_all_links`, but don't add up to the same counts.
+
+    An anchor's first block meets all its blocks, which is enough to connect most of a large group. Of the remaining
+    pairs, only those with a stray can still join two classes: a member outside the anchor's largest class so far.
+    """
+    members = _members(materialize(candidates.join(texts, "key"), "candidate-texts"), similarity.block_size)
+    probes = _tiles(members, n_partners=F.when(F.col("block") == 0, F.col("n_blocks")).otherwise(1))
+    links, remaining = _verified(probes, similarity), members.where("block > 0")
+    if remaining.isEmpty():
+        return links
+    links = materialize(links, "first-links")
+    components = connected_components(links.select("node", "root"))
+
+    def with_root(table: DataFrame) -> DataFrame:
+        found = table.join(components, "node", "left")
+        return found.withColumn("root", F.coalesce("component", "node")).drop("component")
+
+    late_links = _verified(_stray_tiles(with_root(remaining), similarity.block_size), similarity)
+    return with_root(links).unionByName(late_links)
 
 
 def _ngram_hashes(texts: pa.Array | pa.ChunkedArray, ngram_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,8 +175,8 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return digested.mapInArrow(sign, f"{digested.drop('text').schema.toDDL()}, n_grams long, bands array<long>")
 
 
-def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
-    """Each node that has candidates, once for every tile (`anchor`, `low_block`, `high_block`) that it belongs to.
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """Each node that shares a bucket, with the `band` and `anchor` of all that it has `shared`.
 
     Aggregates are stored before they are joined back, since adaptive execution can then split a hot bucket or anchor.
     """
@@ -150,19 +184,48 @@ def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
     members = entries.join(materialize(buckets.where("size > 1").drop("size"), "shared-buckets"), "bucket")
     shared = members.groupBy("node").agg(F.collect_list(F.struct("band", "anchor")).alias("shared"))
-    candidates = materialize(shared.join(nodes.drop("digest", "bands"), "node"), "candidates")
+    return materialize(shared.join(nodes.drop("digest", "bands"), "node"), "candidates")
+
 
+def _seats() -> Column:
+    return F.sum(F.ceil(F.col("n_grams") / _NGRAMS_PER_SEAT))
+
+
+def _members(candidates: DataFrame, block_size: int) -> DataFrame:
+    """Each candidate once for every `anchor` that it has, with that anchor's `n_blocks` and its own `block` there."""
     anchored = candidates.withColumn("anchor", F.explode(F.array_distinct("shared.anchor")))
-    seats = F.sum(F.ceil(F.col("n_grams") / _NGRAMS_PER_SEAT))
-    crowds = anchored.groupBy("anchor").agg(F.ceil(seats / block_size).alias("n_blocks")).where("n_blocks > 1")
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    return (
-        anchored.join(materialize(crowds, "crowds"), "anchor", "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("other", "n_blocks", "n_grams")
+    crowds = anchored.groupBy("anchor").agg(F.ceil(_seats() / block_size).alias("n_blocks")).where("n_blocks > 1")
+    sized = anchored.join(materialize(crowds, "crowds"), "anchor", "left").fillna({"n_blocks": 1})
+    return sized.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+
+
+def _tiles(members: DataFrame, n_partners: Column) -> DataFrame:
+    """Each member once for every tile (`low_block`, `high_block`) of its block with one of the first `n_partners`."""
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    return paired.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+
+
+def _stray_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Move those without their anchor's prevailing `root` to new blocks in front, and pair these with all blocks."""
+    classes = members.groupBy("anchor", "root").agg(_seats().alias("seats"))
+    crowds = classes.groupBy("anchor").agg(
+        F.max_by("root", "seats").alias("main_root"),
+        F.ceil((F.sum("seats") - F.max("seats")) / block_size).alias("stray_blocks"),
     )
+    is_stray, stray_blocks = F.col("root") != F.col("main_root"), F.col("stray_blocks")
+    draw = F.pmod(F.xxhash64("node", "anchor"), stray_blocks)
+    unsettled = members.join(materialize(crowds.where(stray_blocks > 0), "unsettled-crowds"), "anchor")
+    dealt = unsettled.withColumn("block", F.when(is_stray, draw).otherwise(stray_blocks + F.col("block")))
+    return _tiles(dealt, n_partners=stray_blocks + F.when(is_stray, F.col("n_blocks")).otherwise(0))
+
+
+def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify(tile, similarity)
+
+    tile_key = ["anchor", "low_block", "high_block"]
+    rows = tiles.select(*tile_key, "block", "node", "copies", "shared", "text")
+    return rows.groupBy(*tile_key).applyInArrow(verify, TILE_LINKS_SCHEMA)
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -181,8 +244,7 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _own_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The pairs of rows that share a bucket of the tile's anchor, and none of a lower one. Each is in one tile, once.
-    """
+    """The pairs of rows that share a bucket of the tile's anchor and none of a lower one, each marked once."""
     shared, own_anchor = tile["shared"].combine_chunks(), tile["anchor"][0].as_py()
     bands, anchors = (field.to_numpy() for field in shared.flatten().flatten())
     # In the bands where a row shares no bucket, it has a negative number of its own.

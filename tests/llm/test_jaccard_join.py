@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from ringplan.llm import jaccard_join
 from ringplan.llm.jaccard_join import Banding, Similarity, drop_near_duplicates, jaccard_classes
 from ringplan.llm.queries import ngram_jaccard_join
 from tests.llm.corpora import brute_force_classes, by_id, documents, with_clashing_columns, words
@@ -97,3 +98,35 @@ def test_exactly_one_row_of_each_class_stays_with_all_its_columns():
 
 def test_an_empty_table():
     assert_rows(jaccard_classes(documents([])), [])
+
+
+def variants_of(rng: random.Random, original: list[str], count: int, n_edits: int) -> list[str]:
+    places = (rng.sample(range(len(original)), n_edits) for _ in range(count))
+    return [" ".join(words(rng, 1)[0] if at in own else word for at, word in enumerate(original)) for own in places]
+
+
+def test_dropping_finds_the_links_that_a_crowds_first_block_misses():
+    rng = random.Random(4)
+    original = words(rng, 200)
+    # These share buckets with the crowd, but are too far from it to link. Each has one close copy of its own.
+    strays = variants_of(rng, original, 15, n_edits=6)
+    texts = dict(enumerate([*variants_of(rng, original, 40, n_edits=1), *strays, *(f"{x} end" for x in strays)]))
+    ngrams = {n: set(zip(*(text.split()[step:] for step in range(5)))) for n, text in texts.items()}
+    expected = brute_force_classes(ngrams, lambda a, b: len(a & b) / len(a | b) >= 0.8)
+    leaders = {leader for _, leader in expected.values()}
+    kept = drop_near_duplicates(documents(texts.items()), Similarity(block_size=12))
+    assert len(leaders) > 10 and by_id(kept).keys() == leaders
+
+
+def test_dropping_ships_each_of_many_near_copies_about_twice_per_anchor(monkeypatch):
+    shipped, verified = [], jaccard_join._verified
+
+    def counting(tiles, similarity):
+        shipped.extend(tiles.select("anchor", "node").collect())
+        return verified(tiles, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    rng = random.Random(5)
+    crowd = documents(enumerate(variants_of(rng, words(rng, 400), 600, n_edits=1)))
+    assert list(by_id(drop_near_duplicates(crowd, Similarity(block_size=30)))) == [0]
+    assert len(shipped) < 3 * len(set(shipped))
