@@ -26,8 +26,7 @@ def row_key(row_id: Column, content: Column) -> Column:
     It follows from the row alone, so a retried task and a second scan both arrive at the same key.
     """
     fields = {"unnamed": row_id.isNull(), "id": row_id, "content": F.xxhash64(content)}
-    # Fields are nullable once stored. If these weren't, joining with a stored key would take a cast and another
-    # shuffle.
+    # Fields are nullable once stored. If these weren't, a join with a stored key would cast and shuffle again.
     return F.struct(*(F.when(value.isNotNull(), value).alias(name) for name, value in fields.items()))
 
 

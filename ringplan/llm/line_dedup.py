@@ -50,11 +50,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
 def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
     """The `hash` of every window, with its document's `key` and the `start` and `end` of its lines."""
-    numbered = F.transform(
-        F.split(whole_text(), "\n"), lambda line, number: F.struct(
-            number.alias("number"), stripped(line).alias("content")
-        )
-    )
+    lines = F.split(whole_text(), "\n")
+    numbered = F.transform(lines, lambda line, at: F.struct(at.alias("number"), stripped(line).alias("content")))
     filled = docs.select(
         document_key().alias("key"), F.filter(numbered, lambda line: line["content"] != "").alias("lines")
     )

@@ -139,8 +139,6 @@ def mix(
     levels = {unused_name(rows, f"level_{number}"): named(margin.column) for number, margin in enumerate(margins)}
     draw = unused_name(rows, "draw")
     rates = rake(rows, margins, fraction, tokens).drop("tokens").toDF(*levels, "probability")
-    drawn = rows.withColumns(
-        {**levels, draw: uniform(F.lit(seed), *map(named, draw_by))}
-    ).drop("probability", "sampled")
-    calibrated = attach_lookup(drawn, rates, list(levels), spread_by=[draw])
+    drawn = rows.withColumns({**levels, draw: uniform(F.lit(seed), *map(named, draw_by))})
+    calibrated = attach_lookup(drawn.drop("probability", "sampled"), rates, list(levels), spread_by=[draw])
     return calibrated.withColumn("sampled", F.col(draw) < F.col("probability")).drop(draw, *levels)

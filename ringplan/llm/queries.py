@@ -74,9 +74,7 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> ByteBpe:
 
 
 def audited_tokens(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Each document's packed `token_ids`, the digests of these and of what they decode to, and the characters they
-    span.
-    """
+    """Each document's packed `token_ids`, their digest and that of what they decode to, and its `n_chars`."""
     return encode_documents(docs.select("doc_id", "text"), vocabulary, packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",

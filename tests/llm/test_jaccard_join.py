@@ -111,9 +111,7 @@ def test_dropping_finds_the_links_that_a_crowds_first_block_misses():
     # These share buckets with the crowd, but are too far from it to link. Each has one close copy of its own.
     strays = variants_of(rng, original, 15, n_edits=6)
     texts = dict(enumerate([*variants_of(rng, original, 40, n_edits=1), *strays, *(f"{x} end" for x in strays)]))
-    ngrams = {n: set(zip(*(text.split()[step:] for step in range(5)))) for n, text in texts.items()}
-    expected = brute_force_classes(ngrams, lambda a, b: len(a & b) / len(a | b) >= 0.8)
-    leaders = {leader for _, leader in expected.values()}
+    leaders = {leader for _, leader in expected_classes(texts).values()}
     kept = drop_near_duplicates(documents(texts.items()), Similarity(block_size=12))
     assert len(leaders) > 10 and by_id(kept).keys() == leaders
 
