@@ -109,8 +109,7 @@ def fit_forecasters(
 
     n_rows = features.encoding.overall["n_rows"]
     n_tasks = math.ceil(max(math.sqrt(n_rows / _MIN_TASK_ROWS), n_rows / _MAX_TASK_ROWS))
-    # Resampling depends on the place of each row, so that follows from the rows alone: not their layout, nor the
-    # cluster.
+    # Resampling depends on the place of each row, so that follows from the rows alone, not layout or cluster.
     placed = features.encoding.transform(training).repartition(n_tasks, *series.row_key)
     placed = placed.sortWithinPartitions(*series.row_key)
     rows = features.calendar.transform(placed).withColumn("label", F.col(series.value) / F.col("group_scale"))
@@ -141,9 +140,8 @@ class ModelSet:
         A folder with models that were fitted on other rows, or with other settings, is refused.
         """
         spark, missing = history.sparkSession, {}
-        trained_on, rows = Location(spark, path) / "trained-on", fingerprint(
-            history.select(*series.row_key, series.value)
-        )
+        trained_on = Location(spark, path) / "trained-on"
+        rows = fingerprint(history.select(*series.row_key, series.value))
         for number, learner in enumerate(learners, start=1):
             saved = Forecaster.saved_learner(Location(spark, path) / f"{_ID}{number}")
             if saved is None:
