@@ -27,6 +27,17 @@ def test_load_quantiles_of_a_queue_spread_over_many_tasks():
         assert_close_in_rank(loads[queue], quantiles, [0.25, 0.5, 0.75, 0.95], tolerance=0.005)
 
 
+def test_load_quantiles_of_the_sample(spark):
+    sample = data_dir("sf0.01")
+    exact = f"WITH {sql.TYPED} SELECT queue, list(calls_offered_adjusted) FROM typed GROUP BY ALL"
+    loads = dict(rows_of(run_sql(sample, exact)))
+    estimates = rows_of(queues.approx_queue_load_quantiles(spark, sample))
+    assert len(estimates) == len(loads)
+    for queue, n_rows, *quantiles in estimates:
+        assert n_rows == len(loads[queue])
+        assert_close_in_rank(loads[queue], quantiles, [0.25, 0.5, 0.75, 0.95], tolerance=0.005)
+
+
 def test_residual_bands_of_the_sample(spark):
     exact = f"""
         WITH {sql.PANEL}, {sql.PREDICTIONS}
