@@ -1,12 +1,12 @@
 """Exact range self-join of embeddings on cosine similarity.
 
 On the unit sphere, a cosine of at least t is a distance of at most r = sqrt(2 - 2t). Every vector is at home in the
-cell of its nearest pivot. By the triangle inequality, it can have a neighbour in another cell only if that cell's pivot
-is at most 2r farther away than its own, and it is a guest of such cells. Each cell then joins on its own, a large one
-in several tiles.
+cell of its nearest pivot. Of two neighbours in different cells, the triangle inequality puts at least one within r / 2
+of the boundary between them, so a vector is a guest only of the cells that it comes that close to. Each cell then joins
+on its own, a large one in several tiles. Where two neighbours are each other's guests, the lower cell links them.
 
 How much this prunes depends on the data. Clustered vectors stay in a few cells. Vectors spread evenly over many
-dimensions are about as far from one pivot as from the next, and the work approaches that of comparing all pairs.
+dimensions lie near many boundaries, and a share of all pairs is compared, which shrinks as the pivots grow in number.
 """
 
 import math
@@ -50,8 +50,9 @@ def cosine_classes(
     nodes = collapse_copies(rows.where(usable))
 
     n_pivots = min(math.ceil(2 * nodes.count() / block_size), max_pivots)
-    pivots = nodes.orderBy("digest").limit(n_pivots).select("embedding").toArrow()["embedding"]
-    routes = materialize(_routes(nodes, pivots, math.sqrt(2 - 2 * threshold)), "routes")
+    drawn = nodes.orderBy("digest").limit(n_pivots).select("embedding").toArrow()["embedding"]
+    radius = math.sqrt(2 - 2 * threshold)
+    routes = materialize(_routes(nodes, spread_out(np.divide(*_matrix(drawn)), radius), radius), "routes")
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, threshold)
@@ -86,21 +87,39 @@ def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def spread_out(candidates: np.ndarray, radius: float) -> np.ndarray:
+    """The pivots that lie beyond the radius of all kept before them.
+
+    Boundaries through a crowd of near copies would prune nothing, so it stays one cell and tiles split it.
+    """
+    kept = np.zeros(len(candidates), bool)
+    for number, candidate in enumerate(candidates):
+        kept[number] = (_distances(candidate[None], candidates[kept]) > radius).all()
+    return candidates[kept]
+
+
 def route(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Each point's home cell, and a point-by-cell matrix of where it is a guest."""
     distances = _distances(points, pivots)
     home, nearest = distances.argmin(axis=1), distances.min(axis=1, keepdims=True)
-    in_reach = distances - nearest <= 2 * radius + _SLACK
-    # In Euclidean space the bound tightens: the way into a cell also crosses the plane midway between the two pivots.
-    in_reach &= distances**2 - nearest**2 <= 2 * radius * _distances(pivots[home], pivots) + _SLACK
-    # Of two cells only one visits the other, so that a pair meets once. Parity decides, which evens out the guests.
-    ahead = np.arange(len(pivots)) - home[:, None]
-    return home, in_reach & np.where(ahead % 2, ahead > 0, ahead < 0)
+    guest = distances - nearest <= radius + _SLACK
+    # In Euclidean space the bound tightens: the boundary is the plane midway between the two pivots.
+    guest &= distances**2 - nearest**2 <= radius * _distances(pivots[home], pivots) + _SLACK
+    guest[np.arange(len(points)), home] = False
+    return home, guest
+
+
+def met_elsewhere(cell: int, visits: pa.Array | pa.ChunkedArray, homes: np.ndarray) -> np.ndarray:
+    """For a cell's residents with their `visits`, and its guests with their `homes`: the pairs a lower cell has too."""
+    cells, n_cells = from_lists(visits)
+    visited = np.zeros((len(n_cells), cell + 1), bool)
+    visited[owners(n_cells)[cells < cell], cells[cells < cell]] = True
+    return visited[:, np.minimum(homes, cell)]
 
 
-def _routes(nodes: DataFrame, pivots: pa.ChunkedArray, radius: float) -> DataFrame:
+def _routes(nodes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
     """Add each node's `home` cell and the cells that it `visits`."""
-    shared_pivots = nodes.sparkSession.sparkContext.broadcast(np.divide(*_matrix(pivots)))
+    shared_pivots = nodes.sparkSession.sparkContext.broadcast(pivots)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = shared_pivots.value
@@ -109,11 +128,11 @@ def _routes(nodes: DataFrame, pivots: pa.ChunkedArray, radius: float) -> DataFra
                 part = batch.slice(start, _ROWS_PER_PRODUCT)
                 # Cutting longer vectors to the pivots' length can only bring them closer together.
                 home, guest = route(np.divide(*_matrix(part["embedding"], centres.shape[1])), centres, radius)
-                visits = to_lists(guest.nonzero()[1], guest.sum(axis=1))
-                yield part.append_column("home", pa.array(home)).append_column("visits", visits)
+                visits = to_lists(guest.nonzero()[1].astype(np.int32), guest.sum(axis=1))
+                yield part.append_column("home", pa.array(home, pa.int32())).append_column("visits", visits)
 
     vectors = nodes.select("node", "copies", "embedding", F.size("embedding").alias("length"))
-    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, home long, visits array<long>")
+    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, home int, visits array<int>")
 
 
 def _tiles(routes: DataFrame, block_size: int) -> DataFrame:
@@ -129,9 +148,8 @@ def _tiles(routes: DataFrame, block_size: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(at_home, home_blocks + guest_blocks).otherwise(home_blocks) - 1)
     return (
         members.join(materialize(sizes.where(home_blocks > 0), "cells"), ["length", "cell"])
-        .select(
-            "node", "copies", "embedding", "length", "cell", block.alias("block"), F.explode(partners).alias("other")
-        )
+        .withColumns({"block": block, "visits": F.when(at_home, F.filter("visits", lambda cell: cell < F.col("home")))})
+        .withColumn("other", F.explode(partners))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .drop("other")
     )
@@ -146,4 +164,8 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     for start in range(0, len(left), _ROWS_PER_PRODUCT):
         part = slice(start, start + _ROWS_PER_PRODUCT)
         linked[part] = rows[part] @ columns.T / (row_norms[part] * column_norms.T) >= threshold
-    return tile_links(left, right, np.triu(linked, 1) if low == high else linked)
+    if low == high:
+        return tile_links(left, right, np.triu(linked, 1))
+    found = linked.any(axis=1)
+    linked[found] &= ~met_elsewhere(tile["cell"][0].as_py(), left["visits"].filter(found), right["home"].to_numpy())
+    return tile_links(left, right, linked)
