@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringplan.functions.dates import days_between
-from ringplan.functions.numbers import null_if_nan
+from ringplan.functions.numbers import null_if_nan, zero_if_null
 from ringplan.operators.columns import move_to_front, named
-from ringplan.operators.partitioning import heavy_task_count
+from ringplan.operators.partitioning import heavy_task_count, unfolding_task_count
 from ringplan.operators.series import Series, day_diagnostics
 
 
@@ -48,23 +48,26 @@ def complete_daily_grid(daily: DataFrame, series: Series, ordered: bool = False)
     `daily` has one row per group and day, its other columns are numeric, and it is read twice. Null keys form groups,
     and rows with a null day stay. There is no join with a calendar: each row unfolds into the days up to its group's
     next row. If `ordered`, the result is sorted by group and day with nulls last, without shuffling the added days.
+    Tasks are sized by groups times days, since a sparse table may unfold to many times its size.
     """
     day, window = F.col(series.date), series.by_date()
-    start = F.when(F.row_number().over(window) == 1, F.col("_first")).otherwise(day)
-    end = F.coalesce(F.date_sub(F.lead(day).over(window), 1), "_last")
+    n_cells = F.approx_count_distinct(F.xxhash64(*series.keys)) * (F.datediff(F.max(day), F.min(day)) + 1)
+    *span, n_rows = daily.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day)), zero_if_null(n_cells)).first()
+    first, last = (F.date_from_unix_date(F.lit(number)) for number in span)
+    start = F.when(F.row_number().over(window) == 1, first).otherwise(day)
+    end = F.coalesce(F.date_sub(F.lead(day).over(window), 1), last)
     covered = days_between(F.col("_start"), F.col("_end"))
     is_added = ~F.equal_null("_day", day)
     measures = [name for name in daily.columns if name not in series.row_key]
     order = [F.asc_nulls_last(name) for name in series.row_key]
-    n_tasks = heavy_task_count(daily)
+    n_tasks = unfolding_task_count(daily.sparkSession, n_rows)
     grouped = daily.repartitionByRange(n_tasks, *order[:-1]) if ordered else daily.repartition(n_tasks, *series.keys)
     grid = (
-        grouped.withColumns({"_first": first_date(daily, series.date), "_last": last_date(daily, series.date)})
-        .withColumns({"_start": start, "_end": end})
+        grouped.withColumns({"_start": start, "_end": end})
         .withColumn("_day", F.explode(F.when(day.isNull(), F.concat(F.array(day), covered)).otherwise(covered)))
         .withColumns({name: F.when(is_added, 0).otherwise(named(name)) for name in measures})
         .withColumns({series.date: F.col("_day"), "is_added": is_added})
-        .drop("_first", "_last", "_start", "_end", "_day")
+        .drop("_start", "_end", "_day")
     )
     return grid.sortWithinPartitions(*order) if ordered else grid
 

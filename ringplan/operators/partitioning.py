@@ -1,6 +1,10 @@
 """Choosing the number of tasks where adaptive execution would choose too few."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+_UNFOLDED_ROWS_PER_TASK = 2_000_000
 
 
 def heavy_task_count(table: DataFrame) -> int:
@@ -12,3 +16,8 @@ def heavy_task_count(table: DataFrame) -> int:
     megabytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // 2**20
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, min(megabytes, configured))
+
+
+def unfolding_task_count(spark: SparkSession, n_rows: int) -> int:
+    """Tasks for a step that makes `n_rows` rows, however few it starts from, but at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _UNFOLDED_ROWS_PER_TASK))

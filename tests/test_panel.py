@@ -1,10 +1,11 @@
+import re
 from datetime import timedelta
 
 import pytest
 
 from ringplan.operators import panel, series
 from ringplan.plans.voice_volumes import VOICE
-from tests.support import assert_rows, day, days, rows_of, volumes, weekly
+from tests.support import assert_rows, day, days, physical_plan, rows_of, volumes, weekly
 
 FIRST, SECOND, THIRD = days("2025-01-01", "2025-01-03")
 
@@ -40,6 +41,13 @@ def test_grid_without_any_date_adds_nothing():
     assert_rows(panel.complete_daily_grid(volumes([("a", None, 1)]), VOICE), [("a", None, 1.0, False)])
 
 
+def test_grid_tasks_follow_the_rows_that_come_out():
+    sparse = volumes([(f"group {number}", FIRST - timedelta(100 * number), 1) for number in range(2000)])
+    plan = physical_plan(panel.complete_daily_grid(sparse, VOICE))
+    (n_tasks,) = re.findall(r"Exchange hashpartitioning\(staff_group#\d+, (\d+)\)", plan)
+    assert 170 < int(n_tasks) < 230 and "Subquery" not in plan
+
+
 def test_each_group_is_extended_from_its_own_last_day():
     history = [("a", day("2025-12-29"), None), ("b", day("2025-12-27"), 1.0)]
     future = [("a", "2025-12-30"), ("a", "2025-12-31"), ("b", "2025-12-28"), ("b", "2025-12-29")]
