@@ -11,6 +11,7 @@ dimensions lie near many boundaries, and a share of all pairs is compared, which
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,12 @@ from ringplan.workspace import materialize
 # Widens the replication bounds by far more than rounding can narrow them. Links are decided without it.
 _SLACK = 1e-6
 _ROWS_PER_PRODUCT = 256
+# Large blocks mean few copies in the shuffle. They are linked in parts, which keeps the matrix of links small.
+_PARTS_PER_BLOCK = 4
 
 
 def cosine_classes(
-    embeddings: DataFrame, threshold: float = 0.95, block_size: int = 4096, max_pivots: int = 4096
+    embeddings: DataFrame, threshold: float = 0.95, block_size: int = 16_384, max_pivots: int = 4096
 ) -> DataFrame:
     """One row per row of (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id`, `kept` and `component_size`.
 
@@ -49,13 +52,14 @@ def cosine_classes(
     rows = rows.withColumn("digest", F.when(usable, digest(vector)).otherwise(digest(F.lit("unusable"), F.col("key"))))
     nodes = collapse_copies(rows.where(usable))
 
-    n_pivots = min(math.ceil(2 * nodes.count() / block_size), max_pivots)
+    part_size = math.ceil(block_size / _PARTS_PER_BLOCK)
+    n_pivots = min(math.ceil(nodes.count() / part_size), max_pivots)
     drawn = nodes.orderBy("digest").limit(n_pivots).select("embedding").toArrow()["embedding"]
     radius = math.sqrt(2 - 2 * threshold)
     routes = materialize(_routes(nodes, spread_out(np.divide(*_matrix(drawn)), radius), radius), "routes")
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, threshold)
+        return _join_tile(tile, threshold, part_size)
 
     tiles = _tiles(routes, block_size).groupBy("length", "cell", "low_block", "high_block")
     return duplicate_classes(rows, nodes, tiles.applyInArrow(join_tile, TILE_LINKS_SCHEMA)).select(
@@ -155,17 +159,47 @@ def _tiles(routes: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    blocks, low, high = tile["block"].to_numpy(), tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
-    left, right = (tile, tile) if low == high else (tile.filter(blocks == low), tile.filter(blocks == high))
-    length = tile["length"][0].as_py()
-    (rows, row_norms), (columns, column_norms) = (_matrix(side["embedding"], length) for side in (left, right))
-    linked = np.empty((len(left), len(right)), bool)
-    for start in range(0, len(left), _ROWS_PER_PRODUCT):
+def _join_tile(tile: pa.Table, threshold: float, part_size: int) -> pa.Table:
+    """Screen the tile's two blocks against each other, then link what is left of them part by part."""
+    length, cell, low, high = (tile[name][0].as_py() for name in ("length", "cell", "low_block", "high_block"))
+    left, right = (tile.filter(tile["block"].to_numpy() == block) for block in (low, high))
+
+    def parts(side: pa.Table) -> list[pa.Table]:
+        return [side.slice(start, part_size) for start in range(0, len(side), part_size)] or [side]
+
+    def units(side: pa.Table) -> np.ndarray:
+        return np.vstack([np.divide(*_matrix(part["embedding"], length)).astype(np.float32) for part in parts(side)])
+
+    near_left, near_right = _screen(units(left), units(right), threshold, same=low == high)
+    left_parts, right_parts, reports = parts(left.filter(near_left)), parts(right.filter(near_right)), []
+    for (row, residents), (column, others) in product(enumerate(left_parts), enumerate(right_parts)):
+        if low == high and column < row:
+            continue
+        linked = _linked(residents["embedding"], others["embedding"], length, threshold)
+        linked &= ~met_elsewhere(cell, residents["visits"], others["home"].to_numpy())
+        reports.append(tile_links(residents, others, np.triu(linked, 1) if (low, row) == (high, column) else linked))
+    return pa.concat_tables(reports)
+
+
+def _screen(rows: np.ndarray, columns: np.ndarray, threshold: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which unit vectors of each side may have a link, judged in single precision with room for all its rounding."""
+    limit = threshold - (rows.shape[1] + 4) * np.finfo(np.float32).eps
+    near_rows, near_columns = np.zeros(len(rows), bool), np.zeros(len(columns), bool)
+    for start in range(0, len(rows), _ROWS_PER_PRODUCT):
+        part = slice(start, start + _ROWS_PER_PRODUCT)
+        near = rows[part] @ columns.T >= limit
+        if same:
+            np.fill_diagonal(near[:, part], False)
+        near_rows[part] = near.any(axis=1)
+        near_columns |= near[near_rows[part]].any(axis=0)
+    return near_rows, near_rows if same else near_columns
+
+
+def _linked(left: pa.ChunkedArray, right: pa.ChunkedArray, length: int, threshold: float) -> np.ndarray:
+    """Whether the cosine of each left vector with each right one, in double precision, reaches the threshold."""
+    (rows, row_norms), (columns, column_norms) = _matrix(left, length), _matrix(right, length)
+    linked = np.empty((len(rows), len(columns)), bool)
+    for start in range(0, len(rows), _ROWS_PER_PRODUCT):
         part = slice(start, start + _ROWS_PER_PRODUCT)
         linked[part] = rows[part] @ columns.T / (row_norms[part] * column_norms.T) >= threshold
-    if low == high:
-        return tile_links(left, right, np.triu(linked, 1))
-    found = linked.any(axis=1)
-    linked[found] &= ~met_elsewhere(tile["cell"][0].as_py(), left["visits"].filter(found), right["home"].to_numpy())
-    return tile_links(left, right, linked)
+    return linked
