@@ -106,8 +106,7 @@ class ByteBpe:
 
 
 def encode_documents(docs: DataFrame, vocabulary: ByteBpe, packed: bool = False, round_trip: bool = False) -> DataFrame:
-    """Replace `text` by `n_tokens`, `token_ids`, and each token's span of code points in `token_starts` and
-    `token_ends`.
+    """Replace `text` by `n_tokens`, `token_ids`, and each token's code points from `token_starts` to `token_ends`.
 
     The ids are an array or, if `packed`, little-endian unsigned 32-bit integers in one binary value, as training
     loaders read them. There are no special tokens: their spellings are ordinary text. With `round_trip`, the same task

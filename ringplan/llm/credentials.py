@@ -51,7 +51,13 @@ _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _URL_WORD = r"[A-Za-z0-9._~%!$&*+=-]{1,128}"
 
 RULES = (
-    Rule("assign", "secret", rf"(?i)(password|passwd|secret|token|api_?key){_IS}(?P<value>[A-Za-z0-9+/_.=-]+)", 6, 0, True),
+    Rule(
+        "assign",
+        "secret",
+        rf"(?i)(password|passwd|secret|token|api_?key){_IS}(?P<value>[A-Za-z0-9+/_.=-]+)",
+        min_length=6,
+        strong=True,
+    ),
     Rule("access", "identifier", r"AKIA[A-Z0-9]{16,}", strong=True),
     Rule("hex", "secret", r"[0-9a-f]{24,}", strong=True),
     Rule("session_id", "identifier", r"\bASIA[A-Z0-9]{16}\b"),

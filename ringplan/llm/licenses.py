@@ -83,9 +83,8 @@ def _hits(docs: DataFrame, places: DataFrame, gram_sizes: list[int]) -> DataFram
     split = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("doc_id"), words)
     steps = range(gram_sizes[-1])
     shifted = F.arrays_zip(*(F.slice("words", step + 1, F.size("words")).alias(f"word_{step}") for step in steps))
-    rolling = split.select(
-        "row", "doc_id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer(shifted).alias("position", "run")
-    )
+    n_words = F.size("words").cast("long").alias("n_words")
+    rolling = split.select("row", "doc_id", n_words, F.posexplode_outer(shifted).alias("position", "run"))
     run = [F.col(f"run.word_{step}") for step in steps]
     grams = rolling.withColumn(
         "hash", F.explode(F.array(*(F.xxhash64(F.lit(size), *run[:size]) for size in gram_sizes)))

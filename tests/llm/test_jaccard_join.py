@@ -43,7 +43,8 @@ def corpus() -> dict:
     lists += [passage + words(rng, rng.randrange(1, 40)) for _ in range(30)]
     # Four n-grams of five lie exactly on the threshold, and seven of nine just below it.
     lists += [exact[:8], exact[:9], exact[::-1], exact[::-1][:11], ["echo"] * 6, ["echo"] * 600]
-    texts = [*map(" ".join, lists), None, "", "?!", "?!", "...", "Two words", "two, WORDS!", "two words more", "Ärger", "ärger"]
+    texts = [*map(" ".join, lists), None, "", "?!", "?!", "..."]
+    texts += ["Two words", "two, WORDS!", "two words more", "Ärger", "ärger"]
     return dict(zip(rng.sample(range(-50, 10**6), len(texts)), texts))
 
 

@@ -63,7 +63,12 @@ def test_the_query_finds_every_place_of_the_key_phrases(spark, tmp_path):
     found = by_id(license_scan(spark, str(tmp_path)))
     for number, text in enumerate(texts):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-        places = [(at, label) for at in range(len(words)) for p, label in phrases.items() if tuple(words[at : at + len(p)]) == p]
+        places = [
+            (at, label)
+            for at in range(len(words))
+            for phrase, label in phrases.items()
+            if tuple(words[at : at + len(phrase)]) == phrase
+        ]
         starts, labels, row = [at for at, _ in places], sorted({label for _, label in places}), found[number]
         assert (row["n_words"], row["n_base"], row["base_labels"]) == (len(words), len(places), ",".join(labels))
         assert (row["first_word"], row["last_word"]) == (min(starts, default=None), max(starts, default=None))
