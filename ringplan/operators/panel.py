@@ -100,15 +100,13 @@ def extend_to_horizon(panel: DataFrame, series: Series, plan_end: date) -> DataF
 
 
 def future_diagnostics(panel: DataFrame, series: Series, plan_end: date) -> DataFrame:
-    """Per group, `day_diagnostics` of the days to predict, how many are added ones, and how far they stop short of the
-    plan.
+    """Per group, `day_diagnostics` of the days to predict, how many are added, and how far they end before the plan.
 
     Besides the horizon, these are the panel's days of a weekday on which the group has no value at all.
     """
     known = F.count(series.value).over(Window.partitionBy(*series.keys, F.dayofweek(series.date)))
-    blank = panel.withColumn("_known", known).where("_known = 0").select(
-        *series.row_key, F.lit(False).alias("is_added")
-    )
+    unknown = panel.withColumn("_known", known).where("_known = 0")
+    blank = unknown.select(*series.row_key, F.lit(False).alias("is_added"))
     days = blank.unionByName(future_days(panel, series, plan_end).withColumn("is_added", F.lit(True)))
     found = day_diagnostics(days, series, F.count_if("is_added").alias("n_added"))
     short = found.withColumn("days_short", F.greatest(F.datediff(F.lit(plan_end), "end_date"), F.lit(0)))

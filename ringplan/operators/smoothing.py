@@ -77,9 +77,8 @@ def _local_line(values: np.ndarray, weights: np.ndarray, reach: int) -> np.ndarr
 def running_median(values: np.ndarray) -> np.ndarray:
     """The median of the rows around each. Unlike a line, it follows a lasting change of level at once."""
     padded = np.pad(values, ((0, 0), (_MEDIAN_ROWS // 2,) * 2), constant_values=np.nan)
-    return quantile(
-        sliding_window_view(padded, _MEDIAN_ROWS, axis=1).reshape(-1, _MEDIAN_ROWS), 0.5
-    ).reshape(values.shape)
+    windows = sliding_window_view(padded, _MEDIAN_ROWS, axis=1).reshape(-1, _MEDIAN_ROWS)
+    return quantile(windows, 0.5).reshape(values.shape)
 
 
 def _median_fit(values: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,9 +113,8 @@ def decompose(values: np.ndarray, telling: np.ndarray, period: int) -> tuple[np.
         limit = 6 * np.maximum(usual, rounding_noise(rows))
         weights[moving] = (1 - np.fmin(_divide(np.abs(rows - fit), limit, 0), 1) ** 2) ** 2 * ~np.isnan(rows)
         trend[moving], season[moving] = _refit(np.nan_to_num(rows), weights[moving], trend[moving], count(rows), period)
-        moving = moving[
-            ((np.abs(trend[moving] + season[moving] - fit) > _SETTLED * limit) & ~np.isnan(rows)).any(axis=1)
-        ]
+        has_moved = np.abs(trend[moving] + season[moving] - fit) > _SETTLED * limit
+        moving = moving[(has_moved & ~np.isnan(rows)).any(axis=1)]
         if not len(moving):
             break
     return trend, season, weights
