@@ -34,27 +34,26 @@ class Location:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
-    def files(self) -> Iterator[tuple[str, int, int]]:
-        """The name, size and modification time in microseconds of each file in the folder, fetched page by page."""
-        entries = self._system.listStatusIterator(self._path)
-        while entries.hasNext():
-            if (entry := entries.next()).isFile():
-                yield entry.getPath().getName(), entry.getLen(), 1000 * entry.getModificationTime()
-
-    def write_text(self, text: str = "") -> None:
+    def write_bytes(self, content: bytes) -> None:
         stream = self._system.create(self._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def holds(self, text: str) -> bool:
         """Whether this is a file with exactly that text."""
         return self.exists() and self.read_text() == text

@@ -1,68 +1,53 @@
 """A folder into which sites drop their reports.
 
 Spark's file sources hide names that start with an underscore and skip empty files. Both occur in drop folders and
-both matter, so these folders are listed here, a page at a time, and executors open the files through Arrow.
+both matter, so tasks list these folders through `folder_source`, and open the files through Arrow.
 """
 
 import math
-import os
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
-from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringplan.filesystem import Location
-from ringplan.workspace import scratch_path
+from ringplan.sources.folder_source import FORMAT, open_folder, register_folder_source
+from ringplan.workspace import materialize
 
 _BYTES_PER_TASK = 128 * 2**20
-_FILES_PER_PAGE = 100_000
-_LISTING = pa.struct({"source_file": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
-_LISTING_SCHEMA = "source_file string, size bigint, modified_at timestamp_ntz"
+
+
+def _is_report(extension: str) -> Column:
+    name = F.col("source_file")
+    return name.endswith(f".{extension}") & ~name.startswith(".")
 
 
 class DropFolder:
     """A folder on a file system that all executors can reach. Instances can be sent to tasks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        uri = re.sub(r"^s3[an]:", "s3:", Location(spark, path).uri())
-        self._system, self._root = fs.FileSystem.from_uri(uri)
+        self.path, self._uri = path, Location(spark, path).uri()
+        self._system, self._root = open_folder(self._uri)
+        register_folder_source(spark)
 
-    def files(self, spark: SparkSession, extension: str) -> DataFrame:
+    def files(self, spark: SparkSession, extension: str, where: Column | str = "true") -> DataFrame:
         """source_file, size and modified_at of the top-level files with exactly this extension, hidden ones aside.
 
-        A listing that fills a page is written to the shared folder page by page, so it is never held whole.
+        `where` is a condition on those columns. The listing is stored, so that all passes of a job see the same files.
         """
-
-        def as_table(page: tuple) -> DataFrame:
-            return spark.createDataFrame(pa.Table.from_struct_array(pa.array(page, _LISTING)), _LISTING_SCHEMA)
-
-        wanted = (
-            file for file in self._list(spark) if file[0].endswith(f".{extension}") and not file[0].startswith(".")
-        )
-        pages = batched(wanted, _FILES_PER_PAGE)
-        first = next(pages, ())
-        if len(first) < _FILES_PER_PAGE:
-            return as_table(first)
-        manifest = scratch_path(spark, "listing")
-        for page in chain([first], pages):
-            as_table(page).coalesce(1).write.parquet(manifest, mode="append")
-        return spark.read.schema(_LISTING_SCHEMA).parquet(manifest)
-
-    def _list(self, spark: SparkSession) -> Iterator[tuple[str, int, int]]:
-        if not isinstance(self._system, fs.LocalFileSystem):
-            yield from Location(spark, self.path).files()
-            return
-        # Hadoop lists a mounted folder in one piece.
-        with os.scandir(self._root) as entries:
-            yield from (
-                (file.name, file.stat().st_size, file.stat().st_mtime_ns // 1000) for file in entries if file.is_file()
-            )
+        if self._system.get_file_info(self._root).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"There is no folder {self.path}.")
+        listing = spark.read.load(self._uri, FORMAT, pushdown=True)
+        return materialize(listing.where(_is_report(extension)).where(where), "listing")
+
+    def arrivals(self, spark: SparkSession, extension: str) -> DataFrame:
+        """The `files` as a stream, in which each name comes once. Spark's state store holds the names that have."""
+        looks = spark.readStream.load(self._uri, FORMAT)
+        return looks.where(_is_report(extension)).dropDuplicates(["source_file"])
 
     def open(self, name: str) -> pa.NativeFile:
         """Open one of the folder's files for reading bytes."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringplan.sources import delimited, workbooks
@@ -17,7 +17,6 @@ _MAX_COLUMNS = 16_384
 def _all_headers(headers: DataFrame) -> list[str]:
     names = (
         headers.select(F.posexplode("headers").alias("position", "name"))
-        .where(F.col("name") != "source_file")
         .groupBy("name")
         .agg(F.avg("position").alias("position"))
         .orderBy("position", "name")
@@ -28,18 +27,52 @@ def _all_headers(headers: DataFrame) -> list[str]:
     return [row["name"] for row in names]
 
 
+class TextFolder:
+    """A folder's CSV files or workbooks as they were when it was listed, with their cells as text.
+
+    Attributes:
+        files: source_file, size and modified_at of the files that meet the condition `where`.
+        columns: The headers of all files, but for one named source_file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_type: str = "csv", where: Column | str = "true"):
+        if file_type not in _READERS:
+            raise ValueError(f"file_type must be csv or xlsx, not {file_type!r}.")
+        self._reader, self._folder = _READERS[file_type], DropFolder(spark, path)
+        self.files = self._folder.files(spark, file_type, where)
+        self._headers = _all_headers(self.file_headers())
+        self.columns = [name for name in self._headers if name != "source_file"]
+
+    def file_headers(self) -> DataFrame:
+        """source_file and headers of each file."""
+        return self._reader.read_headers(self._folder, self.files)
+
+    def rows(self, only: Collection[str] | None = None) -> DataFrame:
+        """source_file and all `columns`, or only some, of every record."""
+        wanted = [name for name in self.columns if only is None or name in only]
+        return self._reader.read_rows(self._folder, self.files, wanted)
+
+    def cells(self, files: DataFrame | None = None) -> DataFrame:
+        """source_file, column_name and cell of each cell that isn't null, in all `files` or in some of them."""
+        numbers = [f"cell_{position}" for position in range(len(self._headers))]
+        rows = self._reader.read_rows(self._folder, self.files if files is None else files, self._headers)
+        names = F.lit(self._headers).cast("array<string>").alias("column_name")
+        pairs = F.arrays_zip(names, F.array(*numbers).cast("array<string>").alias("cell"))
+        return rows.toDF("source_file", *numbers).select("source_file", F.inline(pairs)).where("cell IS NOT NULL")
+
+
 def read_folder(
-    spark: SparkSession, path: str, file_type: str = "csv", only: Collection[str] | None = None
+    spark: SparkSession,
+    path: str,
+    file_type: str = "csv",
+    only: Collection[str] | None = None,
+    where: Column | str = "true",
 ) -> DataFrame:
     """Stack a folder's CSV files or workbooks by header, each row tagged with its source_file.
 
     The table has a text column for every header of any file, null in the rows of files that lack it. `only` limits
-    those to the given names and spares the work of reading the rest. Subfolders and hidden files are ignored, and
-    unreadable workbooks give no rows; `workbooks.read_cells` tells which those are.
+    those to the given names and spares the work of reading the rest. `where` picks files by source_file, size or
+    modified_at, and the others are never opened. Subfolders and hidden files are ignored, and unreadable workbooks give
+    no rows; `workbooks.read_cells` tells which those are.
     """
-    if file_type not in _READERS:
-        raise ValueError(f"file_type must be csv or xlsx, not {file_type!r}.")
-    reader, folder = _READERS[file_type], DropFolder(spark, path)
-    files = folder.files(spark, file_type)
-    headers = _all_headers(reader.read_headers(folder, files))
-    return reader.read_rows(folder, files, [name for name in headers if only is None or name in only])
+    return TextFolder(spark, path, file_type, where).rows(only)

@@ -1,7 +1,5 @@
 """Watching the drop folder and appending each new export's typed rows to a table, exactly once."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,62 +9,45 @@ from ringplan.plans.queue_metrics import conform_exports, needed_headers
 from ringplan.sinks.exports import export_table
 from ringplan.sources import delimited
 from ringplan.sources.drop_folder import DropFolder
-from ringplan.sources.tables import stream_parquet
 from ringplan.streaming.runner import start_stream
-
-_ARRIVALS_SCHEMA = "source_file string, size bigint"
+from ringplan.workspace import temporary_table
 
 
 class ExportIngest:
     """Keeps `path`/rows filled with the conformed rows of every CSV file that appears in a drop folder.
 
-    Spark's file stream would never show a file whose name starts with an underscore. So new names are appended to a
-    table of arrivals, and that table is the stream. Files must appear whole; a name is read once, even if its file
-    changes later. A metric that a file lacks is 0 in its rows.
+    Files must appear whole; a name is read once, even if its file changes later. A metric that a file lacks is 0 in its
+    rows.
     """
 
     def __init__(self, spark: SparkSession, drop_folder: str, mapping: ColumnMapping, path: str):
         self._spark, self._folder, self._mapping = spark, DropFolder(spark, drop_folder), mapping
-        self._arrivals, self._rows, self._checkpoint = (
-            Location(spark, path) / name for name in ("arrivals", "rows", "checkpoint")
-        )
+        self._rows, self._checkpoint = (Location(spark, path) / name for name in ("rows", "checkpoint"))
 
     def catch_up(self) -> DataFrame:
         """Take in the files that are new since the last run, stop, and return the table."""
-        self._note_arrivals()
         self._start().awaitTermination()
         return self.read()
 
     def watch(self, poll_seconds: float = 60) -> None:
         """Take in files as they appear, until the stream is stopped or fails."""
-        self._note_arrivals()
-        stream = self._start(every="1 second")
+        stream = self._start(every=f"{round(1000 * poll_seconds)} milliseconds")
         try:
-            while not stream.awaitTermination(poll_seconds):
-                self._note_arrivals()
+            stream.awaitTermination()
         finally:
             stream.stop()
 
     def read(self) -> DataFrame:
         return self._spark.read.parquet(self._rows.path).drop("batch")
 
-    def _note_arrivals(self) -> None:
-        new = self._folder.files(self._spark, "csv").select("source_file", "size")
-        if self._arrivals.exists():
-            known = self._spark.read.schema(_ARRIVALS_SCHEMA).parquet(f"{self._arrivals.path}/*")
-            new = new.join(known, "source_file", "left_anti")
-            if new.isEmpty():
-                return
-        # If this stops halfway, the names that didn't make it are new again at the next look. That look has a folder
-        # of its own, since appending to this one would also commit what the stopped tasks left there.
-        new.write.parquet((self._arrivals / uuid.uuid4().hex).path)
-
     def _start(self, every: str | None = None) -> StreamingQuery:
-        arrivals = stream_parquet(self._spark, f"{self._arrivals.path}/*", _ARRIVALS_SCHEMA)
-        return start_stream(arrivals, self._checkpoint.path, self._append, every)
-
-    def _append(self, files: DataFrame, number: int) -> None:
-        exports = delimited.read_rows(self._folder, files, needed_headers(self._mapping))
-        # Each batch has a folder of its own, so one that is repeated replaces itself.
-        batch = self._rows / f"batch={number}"
-        export_table(conform_exports(exports, self._mapping, keep=["source_file"]), batch.path)
+        return start_stream(self._folder.arrivals(self._spark, "csv"), self._checkpoint.path, self._append, every)
+
+    def _append(self, arrivals: DataFrame, number: int) -> None:
+        # The folder is looked at once, so that the stream remembers exactly the names that are read here.
+        with temporary_table(arrivals, "arrivals") as files:
+            if number == 0 or not files.isEmpty():
+                exports = delimited.read_rows(self._folder, files, needed_headers(self._mapping))
+                # Each batch has a folder of its own, so one that is repeated replaces itself.
+                batch = self._rows / f"batch={number}"
+                export_table(conform_exports(exports, self._mapping, keep=["source_file"]), batch.path)

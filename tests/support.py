@@ -44,6 +44,14 @@ def frame(schema: str, rows: Iterable[Sequence]) -> DataFrame:
     return SparkSession.active().createDataFrame(table, struct)
 
 
+def drop(folder: Path, files: dict[str, str]) -> str:
+    """Put text files into a folder, and return its path."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def days(first: str, last: str) -> list[date]:
     return [day(first) + timedelta(offset) for offset in range((day(last) - day(first)).days + 1)]
 

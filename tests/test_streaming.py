@@ -1,3 +1,4 @@
+import os
 import threading
 import time
 from datetime import datetime
@@ -199,6 +200,16 @@ def test_each_dropped_file_is_appended_exactly_once(spark, tmp_path, monkeypatch
         assert_rows(rows.select("source_file", OFFERED), [("a.csv", 1.0), ("_b.csv", 2.0)])
 
 
+def test_an_old_file_that_is_moved_in_is_new_and_a_changed_one_is_not(spark, tmp_path):
+    drop_file(tmp_path, "a.csv", 1)
+    open_ingest(spark, tmp_path).catch_up()
+    drop_file(tmp_path, "a.csv", 5)
+    drop_file(tmp_path, "archived.csv", 2)
+    os.utime(tmp_path / "archived.csv", (0, 0))
+    rows = open_ingest(spark, tmp_path).catch_up()
+    assert_rows(rows.select("source_file", OFFERED), [("a.csv", 1.0), ("archived.csv", 2.0)])
+
+
 def test_watching_picks_up_files_that_appear_later(spark, tmp_path):
     ingest = open_ingest(spark, tmp_path)
     watcher = threading.Thread(target=ingest.watch, args=[0.5], daemon=True)
