@@ -73,6 +73,19 @@ def rename_all(table: DataFrame, rename: Callable[[str], str]) -> DataFrame:
     return table.toDF(*map(rename, table.columns))
 
 
+def with_distinct_names(table: DataFrame) -> DataFrame:
+    """Add underscores to names that are empty or repeat an earlier one but for case, which no stored table may have."""
+    taken = {""}
+
+    def claim(name: str) -> str:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        return name
+
+    return rename_all(table, claim)
+
+
 def drop_matching(table: DataFrame, pattern: str) -> DataFrame:
     """Drop the columns in whose names the regular expression is found."""
     return table.drop(*(name for name in table.columns if re.search(pattern, name)))

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringplan.operators.columns import rename_all
+from ringplan.operators.columns import rename_all, with_distinct_names
 from ringplan.plans import queue_audits, queue_metrics
 from ringplan.plans.queue_metrics import DAY, OFFERED
 from ringplan.plans.voice_volumes import WORKBOOK_HEADERS, VolumeTable, read_workbooks
 from ringplan.queries import inputs
 from ringplan.queries import shared_sql as sql
+from ringplan.sinks.exports import export_table
 from ringplan.sources.folders import read_folder
 from ringplan.sources.tables import read_table
+from ringplan.sources.typed_folders import TypedFolder
 from ringplan.streaming.export_ingest import ExportIngest
 from ringplan.workspace import scratch_path
 
@@ -112,6 +114,58 @@ SELECT source_file, len(headers)::INT AS n_columns, n_rows,
 FROM files, sheet"""
 
 
+def infer_export_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the CSV exports as one typed table, and show each file's guessed types beside those of the other files."""
+    typed = TypedFolder(spark, inputs.restored_folder(spark, data_dir, "export_files").path)
+    export_table(with_distinct_names(typed.rows()), output or scratch_path(spark, "typed-exports"))
+    return typed.file_types()
+
+
+def _first_type(enough: str) -> str:
+    tests = (f"WHEN avg(is_{name}::INT) {enough} THEN '{name}'" for name in ("boolean", "double", "date", "timestamp"))
+    return f"CASE WHEN count(cell) = 0 THEN NULL {' '.join(tests)} ELSE 'string' END"
+
+
+_FITS = rf"""{_SCANNED},
+headers AS (SELECT source_file, headers, unnest(list_distinct(headers)) AS column_name FROM files),
+fits AS (
+    SELECT source_file, column_name,
+        nullif(nullif(trim(cells[list_position(headers, column_name)], ' '), ''), 'NA') AS cell,
+        lower(cell) IN ('true', 'false') AS is_boolean,
+        regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND NOT regexp_matches(cell, '^[+-]?0\d')
+            AS is_double,
+        ({sql.utc_timestamp("cell")}) IS NOT NULL AS is_timestamp, is_timestamp AND length(cell) = 10 AS is_date
+    FROM records JOIN headers USING (source_file) WHERE record_no > 1 AND cell IS NOT NULL)"""
+
+INFER_EXPORT_SCHEMA_SQL = f"""
+WITH {_FITS},
+per_file AS (
+    SELECT source_file, column_name, count(cell) AS n_values, {_first_type("= 1")} AS file_type
+    FROM headers LEFT JOIN fits USING (source_file, column_name) GROUP BY ALL),
+per_folder AS (SELECT column_name, {_first_type("= 1")} AS folder_type FROM fits GROUP BY ALL),
+votes AS (SELECT column_name, file_type, count(*) AS n_files FROM per_file WHERE n_values > 0 GROUP BY ALL),
+usual AS (
+    SELECT DISTINCT ON (column_name) column_name, file_type AS usual_type FROM votes
+    ORDER BY n_files DESC, list_position(['boolean', 'double', 'date', 'timestamp', 'string'], file_type))
+SELECT *, coalesce(file_type <> usual_type, false) AS disagrees
+FROM per_file LEFT JOIN per_folder USING (column_name) LEFT JOIN usual USING (column_name)"""
+
+
+def export_type_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CSV export, the texts that keep a column of mostly numbers or times from being read as such."""
+    return TypedFolder(spark, inputs.restored_folder(spark, data_dir, "export_files").path).misfits()
+
+
+EXPORT_TYPE_MISFITS_SQL = f"""
+WITH {_FITS}
+SELECT source_file, column_name, main_type, cell, count(*) AS n_cells
+FROM fits JOIN (SELECT column_name, {_first_type("> 0.5")} AS main_type FROM fits GROUP BY ALL) USING (column_name)
+WHERE NOT CASE main_type
+    WHEN 'boolean' THEN is_boolean WHEN 'double' THEN is_double WHEN 'date' THEN is_date
+    WHEN 'timestamp' THEN is_timestamp END
+GROUP BY ALL"""
+
+
 def queue_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole queue job: from the folder of CSV exports to the written, gap-free table of offered calls."""
     folder = inputs.restored_folder(spark, data_dir, "export_files")
