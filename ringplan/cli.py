@@ -11,13 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ringplan.models.learners import LEARNERS, Learner, parse_learner
+from ringplan.operators.columns import with_distinct_names
 from ringplan.operators.mapping import ColumnMapping
 from ringplan.plans import roster as staffing
 from ringplan.plans.forecast_review import latest_ensemble
 from ringplan.plans.hierarchy_forecast import run_hierarchy_job
 from ringplan.plans.queue_metrics import run_folder_job, run_history_job
 from ringplan.plans.queue_refresh import CurrentExports, DailyOfferedCalls
-from ringplan.plans.voice_volumes import VolumeTable, read_volumes
+from ringplan.plans.track_record import TrackRecord
+from ringplan.plans.voice_volumes import VolumeTable, read_volumes, voice_panel
 from ringplan.plans.volume_forecast import TREE_MODELS, run_forecast_job
 from ringplan.queries.catalog import QUERIES
 from ringplan.session import get_session
@@ -33,6 +35,7 @@ from ringplan.sources.tables import (
     UPLIFT_RULES_SCHEMA,
     stream_parquet,
 )
+from ringplan.sources.typed_folders import TypedFolder
 from ringplan.streaming.export_ingest import ExportIngest
 from ringplan.streaming.queues import ActiveSpells, DeliveryMonitor, LiveQueueTotals
 from ringplan.streaming.runner import LiveTable
@@ -42,13 +45,14 @@ from ringplan.streaming.volumes import LiveForecastError, LiveWeekdayAverage
 _OPTIONS = {
     "folder": {"help": "the drop folder"},
     "exports": {"help": "landed export rows, as Parquet"},
-    "mapping": {"help": "the column mapping sheet, as Parquet or .csv"},
-    "queues": {"help": "the queue list, as Parquet or .csv"},
-    "roster": {"help": "the roster, as Parquet or .csv"},
+    "mapping": {"help": "the column mapping sheet, as Parquet, .csv or table:NAME"},
+    "queues": {"help": "the queue list, as Parquet, .csv or table:NAME"},
+    "roster": {"help": "the roster, as Parquet, .csv or table:NAME"},
     "volumes": {"help": "calls per staff group and day, as Parquet, .csv or one .xlsx workbook"},
     "table": {"help": "the folder of the table that the job maintains"},
     "batch": {"help": "a name for this batch; a batch of a known name is skipped"},
     "output": {"help": "where to write the result"},
+    "file_type": {"help": "which of the folder's files to read", "choices": ["csv", "xlsx"]},
     "file_format": {"choices": ["parquet", "csv"]},
     "as_of": {"help": "the day of the run, yyyy-mm-dd", "type": date.fromisoformat},
     "plan_end": {"help": "the last day to forecast; by default the end of the as-of year", "type": date.fromisoformat},
@@ -62,6 +66,7 @@ _OPTIONS = {
     "poll_seconds": {"help": "keep watching, looking this often; by default stop when caught up", "type": float},
     "source": {"help": "the folder in which Parquet files of new rows appear"},
     "predictions": {"help": "other tools' predictions, as Parquet"},
+    "lead_days": {"help": "count only forecasts made at least this many days ahead", "type": int},
     "every": {"help": "keep running at an interval such as '5 minutes'; by default stop when caught up"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(QUERIES), "metavar": "NAME"},
     "data": {"help": "the warehouse folder"},
@@ -90,6 +95,14 @@ def _follow(spark: SparkSession, table: LiveTable, source: str, every: str | Non
     table.start(stream_parquet(spark, source, table.source_schema), every).awaitTermination()
 
 
+def type_folder(spark: SparkSession, folder: str, output: str, file_type: str = "csv") -> None:
+    """Write a drop folder as one typed table, beside each file's types and the cells that don't fit their column."""
+    typed = TypedFolder(spark, folder, file_type)
+    tables = {"rows": with_distinct_names(typed.rows()), "types": typed.file_types(), "misfits": typed.misfits()}
+    for name, table in tables.items():
+        export_table(table, f"{output}/{name}")
+
+
 def queue_metrics(
     spark: SparkSession, folder: str, mapping: str, queues: str, output: str, file_format: str = "parquet"
 ) -> None:
@@ -157,6 +170,15 @@ def hierarchy_forecast(
     run_hierarchy_job(spark.read.parquet(exports), *_sheets(spark, mapping, queues), output, _plan(as_of, plan_end))
 
 
+def track_record(
+    spark: SparkSession, volumes: str, predictions: str, table: str, output: str | None = None, lead_days: int = 1
+) -> None:
+    """Store actuals and forecasts as catalog tables, and set each day beside the last forecast made before it."""
+    record = TrackRecord()
+    record.store(voice_panel(read_volumes(spark, volumes)), spark.read.parquet(predictions), table)
+    _deliver(record.read(spark, lead_days), output, "parquet")
+
+
 def headcount(
     spark: SparkSession, roster: str, as_of: date, output: str | None = None, file_format: str = "parquet"
 ) -> None:
@@ -197,6 +219,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None,
 
 
 _COMMANDS = (
+    type_folder,
     queue_metrics,
     queue_history,
     refresh_daily,
@@ -205,6 +228,7 @@ _COMMANDS = (
     merge_workbooks,
     forecast,
     hierarchy_forecast,
+    track_record,
     headcount,
     follow_queue_totals,
     follow_deliveries,

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringplan.operators.accuracy import stack_with_actuals, with_prediction_bands
 from ringplan.plans import forecast_review
+from ringplan.plans.track_record import TrackRecord
 from ringplan.plans.voice_volumes import VOICE
 from ringplan.queries import inputs
 from ringplan.queries import shared_sql as sql
 from ringplan.sources.tables import read_table
+from ringplan.workspace import scratch_path
 
 _PAIRS = f"""{sql.PANEL}, {sql.PREDICTIONS},
 pairs AS (
@@ -159,3 +161,24 @@ SELECT holiday_date, count(*) AS n_groups, sum(volume) AS volume, sum(usual) AS
 FROM (SELECT holiday_date, avg(factor) AS listed_factor FROM holidays GROUP BY ALL)
 JOIN compared ON call_date = holiday_date
 WHERE volume + usual IS NOT NULL GROUP BY holiday_date, listed_factor"""
+
+
+def forecast_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store actuals and all runs' forecasts in the catalog, and set each day beside the last forecast made before it.
+    """
+    record, forecasts = TrackRecord(), read_table(spark, data_dir, "model_forecasts")
+    record.store(inputs.panel(spark, data_dir), forecasts, scratch_path(spark, "track-record"))
+    return record.read(spark)
+
+
+FORECAST_TRACK_RECORD_SQL = f"""
+WITH {sql.PANEL}, {sql.PREDICTIONS},
+made AS (
+    SELECT staff_group, call_date, run_date, avg(prediction) AS forecast
+    FROM runs WHERE run_date < call_date AND prediction IS NOT NULL GROUP BY ALL),
+last_made AS (
+    SELECT *, count(*) OVER same_day AS n_runs FROM made
+    WINDOW same_day AS (PARTITION BY staff_group, call_date) QUALIFY run_date = max(run_date) OVER same_day)
+SELECT staff_group, call_date, volume, coalesce(n_runs, 0) AS n_runs, run_date,
+    (call_date - run_date)::INT AS lead_days, forecast, volume - forecast AS residual
+FROM panel LEFT JOIN last_made USING (staff_group, call_date)"""

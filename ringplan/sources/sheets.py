@@ -24,9 +24,10 @@ def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_sheet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Load a sheet that was exported as CSV, if the path ends in .csv, or else as Parquet."""
+    """Load a sheet from CSV if the path ends in .csv, from the catalog if it is table:NAME, or else from Parquet."""
     if path.rstrip("/").endswith(".csv"):
         return read_snapshot(spark, path, schema)
-    declared, sheet = StructType.fromDDL(schema), spark.read.parquet(path)
+    declared, name = StructType.fromDDL(schema), path.removeprefix("table:")
+    sheet = spark.read.parquet(path) if name == path else spark.table(name)
     require_columns(sheet.columns, declared.names, path)
     return sheet.select(*(sheet[field.name].cast(field.dataType) for field in declared))

@@ -1,7 +1,7 @@
 import pytest
 
 from ringplan.cli import main
-from ringplan.queries import queues, roster, series, streams
+from ringplan.queries import queues, review, roster, series, streams
 from tests.support import assert_rows, assert_same_table, data_dir, day, rows_of, run_sql, seasonal_volumes, volumes
 from tests.workbook_writer import workbook
 
@@ -21,6 +21,19 @@ def test_headcount_is_written(spark, tmp_path):
     assert_same_table(spark.read.parquet(str(tmp_path)), run_sql(data_dir("sf0.001"), roster.ROSTER_HEADCOUNT_SQL))
 
 
+def test_a_sheet_may_be_a_catalog_table(spark, tmp_path):
+    spark.read.parquet(sample("roster")).createOrReplaceTempView("staff")
+    run("headcount", roster="table:staff", as_of="2025-03-01", output=tmp_path)
+    assert_same_table(spark.read.parquet(str(tmp_path)), run_sql(data_dir("sf0.001"), roster.ROSTER_HEADCOUNT_SQL))
+
+
+def test_the_track_record_is_written(spark, tmp_path):
+    given = {"volumes": sample("voice_daily"), "predictions": sample("model_forecasts")}
+    run("track-record", **given, table=tmp_path / "tables", output=tmp_path / "out")
+    expected = run_sql(data_dir("sf0.001"), review.FORECAST_TRACK_RECORD_SQL)
+    assert_same_table(spark.read.parquet(str(tmp_path / "out")), expected)
+
+
 def test_a_query_without_output_is_shown_whole(capsys):
     run("query", name="time_split", data=data_dir("sf0.001"))
     shown = capsys.readouterr().out
@@ -62,6 +75,14 @@ def test_queue_metrics_go_from_csv_to_csv(tmp_path):
     assert written.read_text().splitlines()[1:] == ["2025-01-01,Europe,Portugal,Alpha,,Voice,7.0"]
 
 
+def test_a_folder_is_written_typed_with_its_misfits(spark, tmp_path):
+    (tmp_path / "site.csv").write_text("calls,Calls,\n1,2,true\n3,4,false\n5,n/a,\n")
+    run("type-folder", folder=tmp_path, output=tmp_path / "out")
+    rows, misfits = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("rows", "misfits"))
+    assert rows.dtypes == [("source_file", "string"), ("calls", "double"), ("Calls_", "string"), ("_", "boolean")]
+    assert_rows(misfits, [("site.csv", "Calls", "double", "n/a", 1)])
+
+
 def test_a_refresh_publishes_the_daily_table(spark, tmp_path):
     run("refresh-daily", exports=sample("queue_export"), queues=sample("queue_list"), table=tmp_path, batch="all")
     expected = run_sql(data_dir("sf0.001"), queues.QUEUE_DAILY_INCREMENTAL_SQL)
