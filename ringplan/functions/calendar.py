@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 # As numbered by Spark's dayofweek.
 SUNDAY, MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY = range(1, 8)
 
+WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+MONTH_NAMES = (
+    *("January", "February", "March", "April", "May", "June"),
+    *("July", "August", "September", "October", "November", "December"),
+)
+
 # Days in a week, fortnight, month, quarter and year.
 SEASONAL_PERIODS = (7, 14, 30, 90, 365)
 
@@ -29,9 +35,8 @@ _SIGNATURE = {
     "week3": "int((dayofyear({day}) + 6) div 7) % 3",
     "week4": "int((dayofyear({day}) + 6) div 7) % 4",
     "mday7": "int(day({day}) div 7) + 1",
-    "month_lbl": """elt(month({day}), 'January', 'February', 'March', 'April', 'May', 'June', 'July', 'August',
-        'September', 'October', 'November', 'December')""",
-    "wday_lbl": "elt(dayofweek({day}), 'Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday')",
+    "month_lbl": f"elt(month({{day}}), {', '.join(map(repr, MONTH_NAMES))})",
+    "wday_lbl": f"elt(dayofweek({{day}}), {', '.join(map(repr, WEEKDAY_NAMES))})",
     "year_iso": "extract(YEAROFWEEK FROM {day})",
     "week_iso": "weekofyear({day})",
     "month_xts": "month({day}) - 1",

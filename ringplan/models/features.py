@@ -11,8 +11,6 @@ from ringplan.filesystem import Location
 from ringplan.functions.calendar import date_signature
 from ringplan.models.group_encoding import GROUP_PREDICTORS, GroupEncoding
 from ringplan.operators.columns import drop_matching
-from ringplan.operators.joins import join_matching_nulls
-from ringplan.operators.numbering import number_in_order
 from ringplan.operators.series import Series
 from ringplan.sinks.exports import export_table
 
@@ -37,8 +35,6 @@ CYCLE_PREDICTORS = (
     "date_mday7",
 )
 
-_MONTHS, _WEEKDAYS = 12, 7
-
 
 def with_calendar_features(rows: DataFrame, date_column: str) -> DataFrame:
     """Add the calendar features that matter for whole days."""
@@ -91,35 +87,6 @@ class CalendarRecipe:
         )
 
 
-@dataclass(frozen=True)
-class IndicatorSlots:
-    """One-hot positions: 12 months, then 7 weekdays from Sunday, then the training groups in order.
-
-    The groups stay a table. MLlib's StringIndexer would gather all their names in one process.
-    """
-
-    series: Series
-    groups: DataFrame
-    n_slots: int
-
-    @classmethod
-    def fit(cls, training: DataFrame, series: Series) -> "IndicatorSlots":
-        groups, n_groups = number_in_order(training.select(*series.keys).distinct(), series.keys, "group_slot")
-        first_slot = _MONTHS + _WEEKDAYS
-        slots = groups.withColumn("group_slot", (F.col("group_slot") + first_slot).cast("int"))
-        return cls(series, slots, first_slot + n_groups)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the positions of each row's ones. group_slot is null for a group that training didn't see."""
-        return join_matching_nulls(rows, self.groups, self.series.keys).select(
-            *rows.columns,
-            (F.month(self.series.date) - 1).alias("month_slot"),
-            (F.dayofweek(self.series.date) - 1 + _MONTHS).alias("weekday_slot"),
-            "group_slot",
-            F.lit(self.n_slots).alias("n_slots"),
-        )
-
-
 @dataclass(frozen=True)
 class FeatureSet:
     """All fitted predictors of a model."""

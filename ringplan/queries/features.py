@@ -1,11 +1,15 @@
 """Queries that show the predictors which models are given."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringplan.functions import calendar
 from ringplan.functions.dates import iso_instant
-from ringplan.models.features import CYCLE_PREDICTORS, TIME_PREDICTORS, CalendarRecipe, IndicatorSlots
+from ringplan.models.features import CYCLE_PREDICTORS, TIME_PREDICTORS, CalendarRecipe
+from ringplan.models.recipes import calendar_recipe, describe_columns, indicator_recipe, with_roles
+from ringplan.models.roles import ID
 from ringplan.operators.adjustments import attach_by_date, country_units
 from ringplan.operators.columns import where_parsed
 from ringplan.operators.panel import extend_to_horizon
@@ -14,6 +18,7 @@ from ringplan.queries import inputs
 from ringplan.queries import shared_sql as sql
 from ringplan.settings import DEFAULT_PLAN
 from ringplan.sources.tables import read_table
+from ringplan.workspace import materialize
 
 
 def calendar_signature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +53,14 @@ SELECT *, date_index_num * date_year AS index_x_year, {sql.cycles("call_date")}
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's indicator positions for month, weekday and group. Groups first seen in the hold-out have none."""
     days, training = inputs.split_panel(spark, data_dir)
-    return IndicatorSlots.fit(training, VOICE).transform(days.select(VOICE.row_key))
+    recipe = indicator_recipe(VOICE).fit(training)
+    return recipe.transform(days).select(
+        *VOICE.row_key,
+        F.col("date_month_lbl_slot").alias("month_slot"),
+        F.col("date_wday_lbl_slot").alias("weekday_slot"),
+        F.col("staff_group_slot").alias("group_slot"),
+        F.lit(recipe.stages[-1].n_slots).alias("n_slots"),
+    )
 
 
 ONE_HOT_ENCODE_SQL = f"""
@@ -61,6 +73,45 @@ SELECT staff_group, call_date, (month(call_date) - 1)::INT AS month_slot,
 FROM panel LEFT JOIN slots USING (staff_group)"""
 
 
+def recipe_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the fitted recipe with its kind, role, origin and training range. In recipe 2 the date is an ID.
+    """
+    _, days = inputs.split_panel(spark, data_dir)
+    training = materialize(days.select(*VOICE.row_key, F.col("volume").alias("target")), "training")
+    recipe = calendar_recipe(replace(VOICE, value="target")).fit(training)
+    first, second = (
+        describe_columns(variant, training).select(F.lit(number).alias("recipe_no"), "*")
+        for number, variant in enumerate([recipe, with_roles(recipe, {VOICE.date: ID})], start=1)
+    )
+    return first.unionByName(second)
+
+
+RECIPE_COLUMN_ROLES_SQL = f"""
+WITH training AS (FROM ({FEATURE_MATRIX_SQL}) WHERE split_name = 'train' AND volume IS NOT NULL),
+year AS (SELECT unnest(generate_series(DATE '2001-01-01', DATE '2001-12-31', INTERVAL 1 DAY)) AS day),
+ones AS (
+    SELECT unnest(['date_month_lbl_' || date_month_lbl, 'date_wday_lbl_' || date_wday_lbl,
+        'staff_group_' || staff_group]) AS name, 1 AS one FROM training
+    UNION ALL SELECT unnest(['date_month_lbl_' || monthname(day), 'date_wday_lbl_' || dayname(day)]), 0 FROM year),
+numbers AS (
+    UNPIVOT (SELECT {", ".join(f"{name}::DOUBLE AS {name}" for name in (*TIME_PREDICTORS, *CYCLE_PREDICTORS))}
+        FROM training) ON COLUMNS(*)),
+described AS (
+    SELECT name, 'numeric' AS kind, 'derived' AS origin, min(value) AS min_value, max(value) AS max_value,
+        NULL::BIGINT AS n_ones
+    FROM numbers GROUP BY name
+    UNION ALL SELECT name, 'indicator', 'derived', (sum(one) = (SELECT count(*) FROM training))::INT, max(one),
+        sum(one)::BIGINT
+    FROM ones GROUP BY name
+    UNION ALL VALUES
+        ('call_date', 'date', 'original', NULL, NULL, NULL), ('target', 'numeric', 'original', NULL, NULL, NULL))
+SELECT recipe_no, name AS column_name, kind,
+    CASE WHEN name = 'target' THEN 'outcome' WHEN kind = 'date' AND recipe_no = 2 THEN 'ID' ELSE 'predictor' END
+        AS role,
+    origin, min_value, max_value, n_ones
+FROM described, (VALUES (1), (2)) AS recipes(recipe_no)"""
+
+
 def fourier_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sine and cosine waves for weekly, fortnightly, monthly, quarterly and yearly seasonality."""
     waves = calendar.fourier_terms(VOICE.date)

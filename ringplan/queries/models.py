@@ -11,6 +11,7 @@ from ringplan.models.per_group import forecast_each_group
 from ringplan.operators.adjustments import country_units
 from ringplan.operators.outliers import clean_and_smooth
 from ringplan.plans.hierarchy_forecast import run_hierarchy_job
+from ringplan.plans.indicator_forecast import save_indicator_model, score_indicator_model
 from ringplan.plans.voice_volumes import VOICE
 from ringplan.plans.volume_forecast import (
     ALL_MODELS,
@@ -63,6 +64,13 @@ def model_trend_seasonal_boost(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(inputs.panel(spark, data_dir)).predict_holdout(TrendSeasonalBoost())
 
 
+def indicator_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out as a product of month, weekday and group effects, by a pipeline that was saved and loaded again."""
+    study, folder = Study(inputs.panel(spark, data_dir)), scratch_path(spark, "indicator-model")
+    save_indicator_model(study.train, study.target, folder)
+    return score_indicator_model(folder, study.test.drop(study.target.value))
+
+
 def score_model_set(spark: SparkSession, data_dir: str, leave_out: Collection[int] = ()) -> DataFrame:
     """The hold-out and its residuals under both tree models, after they were saved and loaded again."""
     study, folder = Study(inputs.panel(spark, data_dir)), scratch_path(spark, "models")

@@ -2,7 +2,8 @@ import math
 
 import pytest
 
-from ringplan.models.features import CalendarRecipe, GroupEncoding, IndicatorSlots
+from ringplan.models.features import CalendarRecipe, GroupEncoding
+from ringplan.models.recipes import indicator_recipe
 from ringplan.plans.voice_volumes import VOICE
 from tests.support import assert_rows, day, days, frame, seasonal_volumes, volumes
 
@@ -22,9 +23,13 @@ def test_statistics_from_training_apply_to_new_dates():
 
 def test_groups_first_seen_after_training_have_no_indicator():
     sunday = day("2025-12-28")
-    slots = IndicatorSlots.fit(volumes([("b", sunday, 1), ("B", sunday, 1), ("b", sunday, 2)]), VOICE)
-    encoded = slots.transform(volumes([("b", sunday, 1), ("new", sunday, 1)])).drop("call_date", "volume")
-    assert_rows(encoded, [("b", 11, 12, 20, 21), ("new", 11, 12, None, 21)])
+    recipe = indicator_recipe(VOICE).fit(volumes([("b", sunday, 1), ("B", sunday, 1), ("b", sunday, 2)]))
+    encoded = recipe.transform(volumes([("b", sunday, 1), ("new", sunday, 1), (None, None, 1)]))
+    assert_rows(
+        encoded.select("staff_group", "date_month_lbl_slot", "date_wday_lbl_slot", "staff_group_slot"),
+        [("b", 11, 12, 20), ("new", 11, 12, None), (None, None, None, None)],
+    )
+    assert recipe.stages[-1].n_slots == 21
 
 
 def test_group_encoding_recovers_patterns_and_tells_resting_groups_from_closed_ones():
