@@ -22,6 +22,8 @@ _PASSES = 2
 _FENCE = 3
 # The season is taken out before looking for outliers if its strength is at least this.
 _STRONG_SEASON = 0.6
+# The level has shifted where the running median jumps by this many times the usual move from one row to the next.
+_SHIFT = 3
 
 # Series are padded to a multiple of this length, and smoothed in blocks small enough for the processor's cache.
 _WIDTH_STEP = 56
@@ -37,22 +39,27 @@ def _telling(values: np.ndarray) -> np.ndarray:
     return ~np.isnan(values) & (busy[:, :-2] | busy[:, 1:-1] | busy[:, 2:])
 
 
+def _trend(adjusted: np.ndarray, telling: np.ndarray, suspect: np.ndarray) -> np.ndarray:
+    """A smooth trend that breaks where the level shifts for good, as when a group opens, pauses or closes."""
+    median = smoothing.running_median(adjusted)
+    moves, jumps = (np.diff(heights, prepend=np.nan) for heights in (adjusted, median))
+    usual_move = smoothing.quantile(np.where(telling, np.abs(moves), np.nan), 0.5)
+    shifts = np.cumsum(np.where(np.abs(jumps) > _SHIFT * usual_move, jumps, 0), axis=1)
+    # The super smoother isn't robust: left in, a spike would bend it and get its neighbours flagged too.
+    return shifts + smoothing.super_smooth(np.where(suspect, median, adjusted) - shifts)
+
+
 def _clean(values: np.ndarray, present: np.ndarray, period: int) -> tuple[np.ndarray, ...]:
     telling, flagged = _telling(values), np.zeros_like(present)
     clean = np.where(present, smoothing.interpolate(values), np.nan)
     min_spread = smoothing.rounding_noise(values)
     for _ in range(_PASSES):
-        trend, season, weights = smoothing.decompose(clean, telling, period)
-        removed = season * (smoothing.seasonal_strength(clean - trend, season) >= _STRONG_SEASON)
-        # The super smoother isn't robust: left in, a spike would bend it and get its neighbours flagged too.
-        smooth = smoothing.super_smooth(np.where(present & (weights == 0), trend, clean - removed))
-        residual = np.where(np.isnan(values), np.nan, clean - removed - smooth)
+        rough_trend, season, weights = smoothing.decompose(clean, telling, period)
+        adjusted = clean - season * (smoothing.seasonal_strength(clean - rough_trend, season) >= _STRONG_SEASON)
+        residual = np.where(np.isnan(values), np.nan, adjusted - _trend(adjusted, telling, present & (weights == 0)))
         # Every value is tested. But idle stretches stay out of the quartiles, which they would shrink to nothing.
         lower, upper = (smoothing.quantile(np.where(telling, residual, np.nan), share) for share in (0.25, 0.75))
         margin = _FENCE * np.maximum(upper - lower, min_spread)
-        # Where a group opens, pauses or closes, the smoother cuts the corner. The running median is the trend there.
-        from_median = clean - removed - smoothing.running_median(clean - removed)
-        residual = np.where(np.abs(from_median) < np.abs(residual), from_median, residual)
         flagged |= (residual < lower - margin) | (residual > upper + margin)
 
         kept = np.where(flagged, np.nan, values)

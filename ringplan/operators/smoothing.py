@@ -74,21 +74,18 @@ def _local_line(values: np.ndarray, weights: np.ndarray, reach: int) -> np.ndarr
     return interpolate(y - x * (xy - x * y) / np.maximum(xx - x * x, 0.001))
 
 
-def running_median(values: np.ndarray) -> np.ndarray:
-    """The median of the rows around each. Unlike a line, it follows a lasting change of level at once."""
-    padded = np.pad(values, ((0, 0), (_MEDIAN_ROWS // 2,) * 2), constant_values=np.nan)
-    windows = sliding_window_view(padded, _MEDIAN_ROWS, axis=1).reshape(-1, _MEDIAN_ROWS)
-    return quantile(windows, 0.5).reshape(values.shape)
+def running_median(values: np.ndarray, size: int = _MEDIAN_ROWS) -> np.ndarray:
+    """The median of the `size` nearest rows. Unlike a line, it follows a lasting change of level at once."""
+    length, padded = count(values), np.pad(values, ((0, 0), (0, size)), constant_values=np.nan)
+    medians = np.median(sliding_window_view(padded, size, axis=1), axis=2)
+    running = _at(medians, np.minimum(np.arange(values.shape[1]) - size // 2, length - size))
+    return np.where(length < size, quantile(values, 0.5), running)
 
 
 def _median_fit(values: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
     """A first trend and season that no spike or outage can pull, even at the end: running and phase medians."""
-    (n_rows, width), length, size = values.shape, count(values), period * math.ceil(_MEDIAN_ROWS / period)
-    padded = np.pad(values, ((0, 0), (0, size)), constant_values=np.nan)
-    medians = np.median(sliding_window_view(padded, size, axis=1), axis=2)
-    running = _at(medians, np.minimum(np.arange(width) - size // 2, length - size))
-    trend = np.where(length < size, quantile(values, 0.5), running)
-    season = np.zeros((n_rows, width))
+    width, length = values.shape[1], count(values)
+    trend, season = running_median(values, period * math.ceil(_MEDIAN_ROWS / period)), np.zeros(values.shape)
     for phase in range(min(period, width)):
         season[:, phase::period] = quantile((values - trend)[:, phase::period], 0.5)
     return np.nan_to_num(trend), np.where(length >= 3 * period, season, 0)

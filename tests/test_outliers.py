@@ -31,6 +31,9 @@ SERIES = {
     "flat with a spike": planted([100] * 40, {20: 1000}),
     **{f"outage of {n}": planted(noisy([200] * 150, seed=n), dict.fromkeys(range(70, 70 + n), 0)) for n in (3, 4, 5)},
     "outage at the end": planted(noisy([200] * 150), {148: 0, 149: 0}),
+    "long outage at the end": noisy([200] * 145) + [0] * 5,
+    "closed lately": noisy([200] * 144) + [0] * 6,
+    "doubled": planted(noisy([200] * 70 + [400] * 80), {68: 160, 72: 440}),
     "slight spike": planted(noisy([5000] * 150, noise=2), {70: 5120}),
     "constant": planted([5.1] * 40, {3: None}),
     "straight": list(range(50)),
@@ -69,7 +72,7 @@ def test_spikes_outages_and_nulls_are_replaced_even_at_the_ends(cleaned):
     assert [row.clean_volume for row in cleaned["spiky"]] == pytest.approx(list(range(100, 200)), abs=8)
 
 
-@pytest.mark.parametrize("name", ["outage of 3", "outage of 4", "outage of 5", "outage at the end", "slight spike"])
+@pytest.mark.parametrize("name", [*(name for name in SERIES if "outage" in name), "slight spike"])
 def test_long_outages_and_slight_spikes_are_found_and_restored(cleaned, name):
     level = median(SERIES[name])
     assert flagged(cleaned[name]) == [
@@ -95,6 +98,28 @@ def test_regular_series_have_no_outliers(cleaned, name):
     assert flagged(cleaned[name]) == []
 
 
+def test_the_trend_breaks_at_a_lasting_shift(cleaned):
+    assert flagged(cleaned["closed lately"]) == []
+    assert flagged(cleaned["doubled"]) == [68, 72]
+
+
+@pytest.mark.parametrize("name", ["spiky", "seasonal", "doubled", "outage of 5", "slight spike"])
+def test_flags_and_quartiles_come_from_the_same_residuals(monkeypatch, name):
+    values, residuals, trend = np.array([SERIES[name]], float), [], outliers._trend
+
+    def noting_trend(adjusted, *others):
+        residuals.append(adjusted - trend(adjusted, *others))
+        return trend(adjusted, *others)
+
+    monkeypatch.setattr(outliers, "_trend", noting_trend)
+    _, found, _ = outliers._clean(values, np.ones(values.shape, bool), period=7)
+    expected = np.zeros_like(found)
+    for residual in residuals:
+        lower, upper = np.quantile(residual[outliers._telling(values)], [0.25, 0.75])
+        expected |= (np.abs(residual - (lower + upper) / 2) > 3.5 * (upper - lower)) & ~np.isnan(values)
+    assert len(residuals) == 2 and found.any() and (found == expected).all()
+
+
 def test_idle_years_do_not_make_the_working_ones_outliers(cleaned):
     assert len(flagged(cleaned["opened late"])) <= 4
 
@@ -154,12 +179,14 @@ def test_super_smoother_keeps_a_line_and_follows_a_wave_through_noise():
     assert np.abs(smooth[1] - wave).mean() < 3
 
 
-def test_sample_volumes_lose_their_spikes_and_little_else(spark):
-    series = by_series(queries.clean_outliers(spark, data_dir("sf0.01"))).values()
+@pytest.mark.parametrize(("table", "flagged_share"), [("voice_daily", 0.04), ("voice_rounds", 0.05)])
+def test_sample_volumes_lose_their_spikes_and_little_else(spark, tmp_path, table, flagged_share):
+    (tmp_path / "voice_daily.parquet").symlink_to(f"{data_dir('sf0.01')}/{table}.parquet")
+    series = by_series(queries.clean_outliers(spark, str(tmp_path))).values()
     known = [[row for row in rows if row.volume is not None] for rows in series]
     every = [row for rows in known for row in rows]
     assert all(row.clean_volume == row.volume for row in every if not row.is_outlier)
-    assert sum(row.is_outlier for row in every) < 0.04 * len(every)
+    assert sum(row.is_outlier for row in every) < flagged_share * len(every)
     spikes = []
     for rows in known:
         if len(rows) >= 30 and (usual := median(row.volume for row in rows)) >= 20:
