@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +70,15 @@ def fingerprint(table: DataFrame) -> str:
     # Hashing skips nulls, so where they stand is hashed too.
     row_hash = F.xxhash64(*(F.struct(cell.isNull(), cell) for cell in cells))
     return "{} rows, checksum {}".format(*table.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first())
+
+
+def source_stamp(table: DataFrame) -> str:
+    """Like `fingerprint`, but a table that is read straight from files goes by their paths, sizes and times.
+
+    That reads none of its columns. Any other table may have changed while its files did not, so its rows are hashed.
+    """
+    if table._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
+        with suppress(AnalysisException):
+            file = table.metadataColumn("_metadata")
+            table = table.select(file["file_path"], file["file_size"], file["file_modification_time"]).distinct()
+    return fingerprint(table)
