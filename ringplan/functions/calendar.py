@@ -76,7 +76,7 @@ def date_signature(date_column: str) -> dict[str, Column]:
     return _signature(f"`{date_column}`", f"unix_date(`{date_column}`) * 86400L", "0")
 
 
-def fourier_terms(date_column: str, periods: Iterable[int] = SEASONAL_PERIODS, orders: int = 2) -> dict[str, Column]:
+def fourier_terms(date_column: str, periods: Iterable[float] = SEASONAL_PERIODS, orders: int = 2) -> dict[str, Column]:
     """Sine and cosine waves over the days since 1970, named like sin7_k1, by column name."""
     # Reducing the day count first makes each wave repeat exactly, not just to rounding error.
     return {

@@ -107,10 +107,10 @@ class FeatureSet:
         """The numeric columns that `transform` adds. The date itself identifies a row and is none of them."""
         return [*TIME_PREDICTORS, *CYCLE_PREDICTORS, *GROUP_PREDICTORS, *self.calendar.extra_predictors]
 
-    def elapsed(self) -> Column:
-        """Time on a scale where the first training day with calls is 0 and the last is 1."""
+    def elapsed(self, day: Column) -> Column:
+        """A day on a scale where the first training day with calls is 0 and the last is 1."""
         first, last = self.encoding.overall["first_busy"], self.encoding.overall["last_busy"]
-        return (F.unix_date(self.series.date) - first) / max(last - first, 1)
+        return (F.unix_date(day) - first) / max(last - first, 1)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.calendar.transform(self.encoding.transform(rows))

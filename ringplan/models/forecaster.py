@@ -93,28 +93,33 @@ class Forecaster:
         return cls(learner, features, model)
 
 
-def fit_forecasters(
-    history: DataFrame, series: Series, learners: Sequence[Learner], extras: Sequence[str] = ()
-) -> list[Forecaster]:
-    """Fit the features once, and every learner on them, to the series' value in the rows where it is known.
+def training_rows(history: DataFrame, series: Series, extras: Sequence[str] = ()) -> tuple[FeatureSet, DataFrame]:
+    """Features fitted on the rows where the series' value is known, and those rows, stored as learners take them.
 
     `history` has one row per group and day and is read several times. `extras` names further numeric predictors.
     """
-    spark = history.sparkSession
     training = history.where(F.col(series.value).isNotNull()).select(*series.row_key, series.value, *extras)
     features = FeatureSet.fit(training, series, extras)
+    n_rows = features.encoding.overall["n_rows"] or 1
+    n_tasks = math.ceil(max(math.sqrt(n_rows / _MIN_TASK_ROWS), n_rows / _MAX_TASK_ROWS))
+    # MLlib's sampling depends on the place of each row, so that follows from the rows alone, not layout or cluster.
+    placed = features.encoding.transform(training).repartition(n_tasks, *series.row_key)
+    rows = features.calendar.transform(placed.sortWithinPartitions(*series.row_key)).withColumns(
+        {"row_id": F.xxhash64(*series.row_key), "label": F.col(series.value) / F.col("group_scale")}
+    )
+    kept = [series.date, "row_id", *features.predictors, *BUSY_FACTORS, "group_scale", "label"]
+    return features, checkpoint(rows.select(kept))
+
+
+def fit_forecasters(
+    history: DataFrame, series: Series, learners: Sequence[Learner], extras: Sequence[str] = ()
+) -> list[Forecaster]:
+    """Fit the features once, and every learner on the same `training_rows`."""
+    features, rows = training_rows(history, series, extras)
     if not features.encoding.has_calls:
         _LOG.warning("There is no volume to learn from, so all predictions will be 0.")
         return [Forecaster(learner, features, None) for learner in learners]
-
-    n_rows = features.encoding.overall["n_rows"]
-    n_tasks = math.ceil(max(math.sqrt(n_rows / _MIN_TASK_ROWS), n_rows / _MAX_TASK_ROWS))
-    # Resampling depends on the place of each row, so that follows from the rows alone, not layout or cluster.
-    placed = features.encoding.transform(training).repartition(n_tasks, *series.row_key)
-    placed = placed.sortWithinPartitions(*series.row_key)
-    rows = features.calendar.transform(placed).withColumn("label", F.col(series.value) / F.col("group_scale"))
-    rows = checkpoint(rows.select(series.date, *features.predictors, *BUSY_FACTORS, "label"))
-    models = side_by_side(spark, (partial(learner.fit, rows, features) for learner in learners))
+    models = side_by_side(history.sparkSession, (partial(learner.fit, rows, features) for learner in learners))
     return [Forecaster(learner, features, model) for learner, model in zip(learners, models)]
 
 

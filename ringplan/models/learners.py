@@ -1,27 +1,32 @@
-"""The model families, each fitted by MLlib over all groups at once.
+"""The model families, each fitted over all groups at once.
 
 Learners see a `label` that is the target divided by its group's level, so small and large groups weigh the same and
 share what they have in common. A learner holds settings only; what it has learnt is a PipelineModel.
 """
 
 import json
-import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from datetime import date
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import MinMaxScaler, StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringplan.functions.calendar import fourier_terms
+from ringplan.models.changepoints import SparseTrend
 from ringplan.models.features import CYCLE_PREDICTORS, FeatureSet
+from ringplan.models.forest import BaggedForest
 from ringplan.models.group_encoding import BUSY_FACTORS
+from ringplan.models.support_vectors import SupportVectorRegression
+from ringplan.workspace import temporary_table
+
+_BUSY_SHARE = " * ".join(BUSY_FACTORS)
+_BEND = "bend_"
 
 
 class Learner(ABC):
@@ -70,32 +75,31 @@ class BoostedTrees(Learner):
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """The mean of trees grown on resampled rows and random subsets of the predictors (Breiman 2001)."""
+    """The mean of trees grown on resampled rows and random subsets of the predictors. See `BaggedForest`.
+
+    Unless `n_trees` fixes the size, the out-of-bag error in calls decides it.
+    """
 
     name = "random_forest"
 
-    n_trees: int = 30
-    max_depth: int = 8
-    min_leaf_rows: int = 5
-    max_bins: int = 32
+    n_trees: int | None = None
+    max_trees: int = BaggedForest.max_trees
+    batch_trees: int = BaggedForest.batch_trees
+    tolerance: float = BaggedForest.tolerance
+    max_depth: int = BaggedForest.max_depth
+    min_leaf_rows: int = BaggedForest.min_leaf_rows
+    max_bins: int = BaggedForest.max_bins
     seed: int = 1
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
-        forest = RandomForestRegressor(
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
-        return Pipeline(stages=[_assemble(features.predictors), forest]).fit(rows)
+        return Pipeline(stages=[BaggedForest(features.predictors, "row_id", "group_scale", **asdict(self))]).fit(rows)
 
 
 @dataclass(frozen=True)
 class TrendSeasonal(Learner):
     """A piecewise-linear trend plus weekly and yearly waves (Taylor and Letham 2018), as a ridge regression.
 
+    The trend bends only on the dates that `SparseTrend` picks, among `n_changepoints`, for the groups' common level.
     With `regressors`, the calendar features, the group's encoding and any extra predictors have effects too. All inputs
     are centred on their training means, so the trend holds the group's level and `seasonal` swings around 0.
     """
@@ -103,16 +107,17 @@ class TrendSeasonal(Learner):
     name = "trend_seasonal"
     parts = ("trend", "seasonal")
 
-    n_changepoints: int = 25
-    # Changepoints lie in this first share of the history, so that the last slope rests on enough days.
-    changepoint_range: float = 0.8
-    weekly_orders: int = 3
-    yearly_orders: int = 10
+    n_changepoints: int = SparseTrend.n_candidates
+    changepoint_range: float = SparseTrend.candidate_range
+    weekly_orders: int = SparseTrend.weekly_orders
+    yearly_orders: int = SparseTrend.yearly_orders
+    strictness: float = SparseTrend.strictness
     penalty: float = 0.001
     regressors: bool = True
 
     def fit(self, rows: DataFrame, features: FeatureSet, weight: str | None = None) -> PipelineModel:
-        terms = self._trend_terms(features) | self._seasonal_terms(features)
+        bends = self._pick_changepoints(rows, features.series.date, F.col(weight) if weight else F.lit(1))
+        terms = self._trend_terms(features, bends) | self._seasonal_terms(features)
         others = [*CYCLE_PREDICTORS, "group_weekday", "group_month", *features.calendar.extra_predictors]
         centring = StandardScaler(inputCol="features", outputCol="centred", withMean=True, withStd=False)
         # The normal equations need one pass over the rows. Unscaled, the penalty bears mostly on changes of slope.
@@ -123,7 +128,7 @@ class TrendSeasonal(Learner):
         return Pipeline(stages=[_assemble(columns), centring, ridge]).fit(rows.withColumns(terms))
 
     def predict(self, model: PipelineModel, rows: DataFrame, features: FeatureSet) -> DataFrame:
-        (_, centring, ridge), trend_terms = model.stages, self._trend_terms(features)
+        (_, centring, ridge), trend_terms = model.stages, self._trend_terms(features, self.changepoints(model))
         lines = zip(trend_terms, ridge.coefficients.toArray().tolist(), centring.mean.toArray().tolist())
         trend = F.expr(
             " + ".join(f"{slope!r}D * ({name} - {mean!r}D)" for name, slope, mean in lines)
@@ -131,10 +136,25 @@ class TrendSeasonal(Learner):
         scored = model.transform(rows.withColumns(trend_terms | self._seasonal_terms(features)))
         return scored.withColumn("trend", trend).withColumn("seasonal", F.col("prediction") - F.col("trend"))
 
-    def _trend_terms(self, features: FeatureSet) -> dict[str, Column]:
-        time = features.elapsed()
-        knots = np.linspace(0, self.changepoint_range, self.n_changepoints + 1)[1:].tolist()
-        terms = {"time": time} | {f"bend_{i}": F.greatest(time, F.lit(knot)) for i, knot in enumerate(knots)}
+    @staticmethod
+    def changepoints(model: PipelineModel) -> list[date]:
+        """The dates on which a fitted trend bends."""
+        inputs = model.stages[0].getInputCols()
+        return [date.fromisoformat(name.removeprefix(_BEND)) for name in inputs if name.startswith(_BEND)]
+
+    def _pick_changepoints(self, rows: DataFrame, date_column: str, weight: Column) -> list[date]:
+        # The regressors know when a group is idle, so that is no change of the common level.
+        expected = F.expr(_BUSY_SHARE if self.regressors else "1")
+        level = F.try_divide(F.sum(weight * F.col("label")), F.sum(weight * expected))
+        orders = self.weekly_orders, self.yearly_orders
+        search = SparseTrend(self.n_changepoints, self.changepoint_range, *orders, self.strictness)
+        with temporary_table(rows.groupBy(date_column).agg(level.alias("level")).dropna(), "levels") as levels:
+            return search.fit(levels, date_column).changepoints
+
+    def _trend_terms(self, features: FeatureSet, bends: Sequence[date]) -> dict[str, Column]:
+        today = F.col(features.series.date)
+        terms = {"time": features.elapsed(today)}
+        terms |= {f"{_BEND}{day:%Y%m%d}": features.elapsed(F.greatest(today, F.lit(day))) for day in bends}
         return terms | ({"group_line": F.expr("group_mean * group_drift")} if self.regressors else {})
 
     def _seasonal_terms(self, features: FeatureSet) -> dict[str, Column]:
@@ -157,10 +177,9 @@ class TrendSeasonalBoost(Learner):
     max_depth: int = BoostedTrees.max_depth
 
     _BASE = TrendSeasonal(regressors=False)
-    _BUSY_SHARE = " * ".join(BUSY_FACTORS)
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
-        busy = F.expr(self._BUSY_SHARE)
+        busy = F.expr(_BUSY_SHARE)
         unscaled = rows.withColumns(
             {"label": F.coalesce(F.try_divide("label", busy), F.lit(0.0)), "weight": busy * busy}
         )
@@ -176,71 +195,25 @@ class TrendSeasonalBoost(Learner):
 
     def _with_base(self, base: PipelineModel, rows: DataFrame, features: FeatureSet) -> DataFrame:
         scored = self._BASE.predict(base, rows, features)
-        return scored.select(*rows.columns, (F.col("prediction") * F.expr(self._BUSY_SHARE)).alias("base_prediction"))
+        return scored.select(*rows.columns, (F.col("prediction") * F.expr(_BUSY_SHARE)).alias("base_prediction"))
 
 
 @dataclass(frozen=True)
 class RadialKernel(Learner):
-    """Regression with a Gaussian kernel and Huber's loss, which grows linearly for large errors.
-
-    An exact kernel needs all pairs of rows. Random Fourier features (Rahimi and Recht 2007) approximate it with a
-    fixed number of waves over the standardized predictors, which leaves a linear regression. The waves are too alike
-    for MLlib's own Huber solver to converge, so the loss is minimized by reweighted least squares.
-    """
+    """Regression with a Gaussian kernel and a loss that ignores small errors. See `SupportVectorRegression`."""
 
     name = "rbf_kernel"
 
-    n_waves: int = 128
-    # The kernel's width, in units of the typical distance of a row from the mean row.
-    width: float = 4.0
-    # The error, as a share of the group's level, from which the loss grows linearly.
-    linear_from: float = 0.1
-    # Reweighting ends when a pass lowers the loss by no more than this share.
-    tolerance: float = 0.002
-    penalty: float = 0.0001
+    penalty: float = SupportVectorRegression.penalty
+    epsilon: float = SupportVectorRegression.epsilon
+    # A narrower kernel learns the quirks of single training days, which all groups share, and predicts worse.
+    width: float = 16.0
+    n_landmarks: int = SupportVectorRegression.n_landmarks
+    tolerance: float = SupportVectorRegression.tolerance
     seed: int = 1
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
-        scaler = StandardScaler(inputCol="features", outputCol="standardized", withMean=True)
-        bounds = MinMaxScaler(inputCol="standardized", outputCol="within_bounds")
-        scaling = Pipeline(stages=[_assemble(features.predictors), scaler, bounds]).fit(rows)
-        ridge = LinearRegression(
-            featuresCol="waves", weightCol="weight", solver="normal", regParam=self.penalty, standardization=False
-        )
-        error = F.abs(F.col("label") - F.col("prediction"))
-        weight = (self.linear_from / F.greatest(error, F.lit(self.linear_from))).alias("weight")
-        squared_part = F.least(error, F.lit(self.linear_from))
-        mean_loss = F.avg(squared_part * (error - squared_part / 2))
-        waves = self._with_waves(scaling, rows).select("waves", "label").persist()
-        try:
-            huber, loss_before = ridge.fit(waves.withColumn("weight", F.lit(1.0))), math.inf
-            while (loss := huber.transform(waves).agg(mean_loss).first()[0]) < loss_before * (1 - self.tolerance):
-                huber, loss_before = ridge.fit(huber.transform(waves).select(*waves.columns, weight)), loss
-        finally:
-            waves.unpersist()
-        return PipelineModel([scaling, huber])
-
-    def predict(self, model: PipelineModel, rows: DataFrame, features: FeatureSet) -> DataFrame:
-        scaling, huber = model.stages
-        return huber.transform(self._with_waves(scaling, rows))
-
-    def _with_waves(self, scaling: PipelineModel, rows: DataFrame) -> DataFrame:
-        # Away from the training rows the fitted waves are arbitrary, so predictors are held within their range there.
-        lowest, highest = scaling.stages[-1].originalMin.toArray(), scaling.stages[-1].originalMax.toArray()
-        n_inputs, n_waves, random = len(lowest), self.n_waves, np.random.RandomState(self.seed)
-        directions = random.normal(0, 1 / (self.width * math.sqrt(n_inputs)), (n_inputs, n_waves))
-        phases = random.uniform(0, math.tau, n_waves)
-
-        @F.arrow_udf("array<double>")
-        def waves(points: pa.Array) -> pa.Array:
-            held = points.flatten().to_numpy().reshape(-1, n_inputs).clip(lowest, highest)
-            heights = np.cos(held @ directions + phases)
-            return pa.ListArray.from_arrays(np.arange(len(points) + 1) * n_waves, heights.ravel())
-
-        # Told the size, MLlib doesn't compute a first partition on its own just to find it out.
-        sized = {"ml_attr": {"num_attrs": n_waves}}
-        vectors = array_to_vector(waves(vector_to_array(F.col("standardized"))))
-        return scaling.transform(rows).withColumn("waves", vectors).withMetadata("waves", sized)
+        return Pipeline(stages=[SupportVectorRegression(features.predictors, **asdict(self))]).fit(rows)
 
 
 LEARNERS = {

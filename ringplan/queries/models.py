@@ -5,11 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringplan.models.changepoints import SparseTrend, common_level
 from ringplan.models.forecaster import ModelSet
 from ringplan.models.learners import BoostedTrees, RadialKernel, RandomForest, TrendSeasonal, TrendSeasonalBoost
 from ringplan.models.per_group import forecast_each_group
 from ringplan.operators.adjustments import country_units
 from ringplan.operators.outliers import clean_and_smooth
+from ringplan.plans.forest_sizing import size_forest
 from ringplan.plans.hierarchy_forecast import run_hierarchy_job
 from ringplan.plans.indicator_forecast import save_indicator_model, score_indicator_model
 from ringplan.plans.voice_volumes import VOICE
@@ -24,7 +26,7 @@ from ringplan.plans.volume_forecast import (
 )
 from ringplan.queries import inputs
 from ringplan.sources.tables import read_table
-from ringplan.workspace import scratch_path
+from ringplan.workspace import materialize, scratch_path
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,14 @@ def model_trend_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(inputs.panel(spark, data_dir)).predict_holdout(TrendSeasonal())
 
 
+def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All groups' common level on each training day, its trend and season, and the few dates where the slope changes.
+    """
+    study = Study(inputs.panel(spark, data_dir))
+    levels = materialize(common_level(study.train, study.target), "levels")
+    return SparseTrend().fit(levels, VOICE.date).transform(levels)
+
+
 def model_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out as predicted by one gradient-boosted tree model over all groups."""
     return Study(inputs.panel(spark, data_dir)).predict_holdout(BoostedTrees())
@@ -54,8 +64,13 @@ def model_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(inputs.panel(spark, data_dir)).predict_holdout(RandomForest())
 
 
+def forest_error_curve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The out-of-bag and held-out error of 1 to 500 trees. The forest of the size that is enough is saved."""
+    return size_forest(Study(inputs.panel(spark, data_dir)), output or scratch_path(spark, "sized-forest"))
+
+
 def model_rbf_kernel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hold-out as predicted by one radial-kernel regression over all groups."""
+    """The hold-out as predicted by one support-vector regression with a radial kernel over all groups."""
     return Study(inputs.panel(spark, data_dir)).predict_holdout(RadialKernel())
 
 

@@ -4,7 +4,7 @@
 import math
 from collections import defaultdict
 from itertools import combinations
-from statistics import fmean, median
+from statistics import correlation, fmean, median
 
 import pyarrow.parquet as pq
 import pytest
@@ -82,6 +82,22 @@ def test_the_trend_holds_each_regular_groups_level(rows, warehouse):
     assert len(ratios) > 5 and 0.85 < median(ratios) < 1.15 and 0.5 < min(ratios) <= max(ratios) < 2
 
 
+@of(models.indicator_model_forecast)
+def test_effects_follow_their_levels_and_beat_the_groups_means(rows, warehouse):
+    training = f"FROM ({series.TIME_SPLIT_SQL}) WHERE split_name = 'train' AND volume IS NOT NULL GROUP BY ALL"
+    measures = "count(*), avg(volume), avg(ln(1 + abs(volume)))"
+    known = rows_of(run_sql(warehouse, f"SELECT staff_group, {measures} {training}"))
+    effects = {(row.staff_group, row.group_effect) for row in rows}
+    by_group, means = dict(effects), {name: mean for name, _, mean, _ in known}
+    assert len(effects) == len(by_group) and all(by_group[name] == 0 for name in by_group.keys() - means.keys())
+    assert len({(row.intercept, row.call_date.month, row.month_effect) for row in rows}) == 3
+    assert len({(row.call_date.weekday(), row.weekday_effect) for row in rows}) == 7
+    long_known = [(by_group[name], level) for name, n_days, _, level in known if n_days >= 365 and name in by_group]
+    assert len(long_known) >= 10 and correlation(*zip(*long_known)) > 0.9
+    scored = [row for row in rows if row.volume is not None and row.staff_group in means.keys() - IS_OPEN.keys()]
+    assert sum(abs(row.volume - row.prediction) - abs(row.volume - means[row.staff_group]) for row in scored) < 0
+
+
 @of(models.future_forecast_table)
 def test_every_day_has_an_actual_or_three_predictions(rows, warehouse):
     by_day = grouped(rows, lambda row: (row.staff_group, row.call_date, row.volume))
@@ -93,6 +109,14 @@ def test_every_day_has_an_actual_or_three_predictions(rows, warehouse):
             assert volume is None and len(own) == 3
             assert 2 * amounts["ensemble"] == pytest.approx(amounts["boosted_trees"] + amounts["random_forest"])
 
+    lines = grouped(rows, lambda row: (row.staff_group, row.model_name))
+    long_known = {name for name, model in lines if model == "ACTUAL" and len(lines[name, model]) >= 365}
+    for model in ("boosted_trees", "random_forest", "ensemble"):
+        levels = ([fmean(row.amount for row in lines[name, line]) for line in (model, "ACTUAL")] for name in long_known)
+        assert 0.7 < median(predicted / actual for predicted, actual in levels) < 1.5
+        weekdays = grouped(lines["opened late", model], lambda row: row.call_date.weekday())
+        assert fmean(row.amount for row in weekdays[0]) > 2 * fmean(row.amount for row in weekdays[6])
+
 
 @of(models.planning_cycle_forecast)
 def test_a_cycles_forecast_is_its_base_times_both_factors(rows):
