@@ -4,12 +4,16 @@ Lists of different lengths travel as one flat array of values and one array of l
 """
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
+
+from ringplan.operators.columns import named
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 2**18) -> Iterator[pa.RecordBatch]:
@@ -21,6 +25,32 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 2**18) ->
             yield batch.slice(start, end - start)
 
 
+def derive_columns(
+    table: DataFrame,
+    source: Column,
+    derive: Callable[[pa.RecordBatch], Iterator[list[pa.Array]]],
+    schema: str,
+    slice_size: int,
+) -> DataFrame:
+    """Replace `text` by the columns of `schema`.
+
+    `derive` gets slices of the other columns and `source`, and yields those columns followed by the new ones.
+    """
+    added = StructType.fromDDL(schema)
+    carried = table.drop("text", *added.names).columns
+    numbered = table.select(
+        *(named(name).alias(f"carried_{n}") for n, name in enumerate(carried)), source.alias("source")
+    )
+    result = StructType([*numbered.drop("source").schema, *added])
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "source", slice_size):
+            yield from (pa.record_batch(columns, names=result.names) for columns in derive(batch))
+            pa.default_memory_pool().release_unused()
+
+    return numbered.mapInArrow(apply, result).toDF(*carried, *added.names)
+
+
 def bounds(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -41,6 +71,11 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds(lengths), pa.int32()), values)
 
 
+def binaries(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes between each edge and the next, without copying them."""
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and lengths of lists without null items. A null list is empty."""
     return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -1,21 +1,19 @@
 """Byte-level BPE encoding and decoding with the `tokenizers` library, over Arrow batches and without a shuffle."""
 
 import base64
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from ringplan.llm.batches import bounds, from_lists, slices, to_lists
+from ringplan.llm.batches import binaries, bounds, derive_columns, from_lists, slices, to_lists
 from ringplan.llm.corpus import whole_text
-from ringplan.operators.columns import named
 
 # The pieces that are merged separately: contractions, letters, digits, other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,7 +76,7 @@ class ByteBpe:
         is_cut[blanks] = ~_MAY_END_WHITE_SPACE[data[blanks - 1]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = _binaries(data, cuts).dictionary_encode()
+        words = binaries(data, cuts).dictionary_encode()
         encoded = self._encode_words(words.dictionary).take(words.indices)
         return encoded.values.to_numpy(), np.diff(encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
 
@@ -102,7 +100,7 @@ class ByteBpe:
         """The bytes of each list of tokens. Joining them before they are read as text mends split characters."""
         known = np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)
         data, token_bounds = _flat_bytes(self._bytes.take(known))
-        return _binaries(data, token_bounds[bounds(n_tokens)])
+        return binaries(data, token_bounds[bounds(n_tokens)])
 
 
 def encode_documents(docs: DataFrame, vocabulary: ByteBpe, packed: bool = False, round_trip: bool = False) -> DataFrame:
@@ -130,7 +128,7 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe, packed: bool = False,
     ids_type = "binary" if packed else "array<int>"
     added = f"n_tokens long, token_ids {ids_type}, token_starts array<int>, token_ends array<int>"
     added += ", decoded_bytes binary" if round_trip else ""
-    return _derive_columns(docs, whole_text(), encode, added, _TEXT_BYTES_PER_SLICE)
+    return derive_columns(docs, whole_text(), encode, added, _TEXT_BYTES_PER_SLICE)
 
 
 def decode_documents(tokens: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -144,7 +142,7 @@ def decode_documents(tokens: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     def decode(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
         yield [*batch.drop_columns("source").columns, _decoded(vocabulary, batch["source"])]
 
-    decoded = _derive_columns(tokens, F.col("token_ids"), decode, "decoded_bytes binary", _IDS_PER_SLICE)
+    decoded = derive_columns(tokens, F.col("token_ids"), decode, "decoded_bytes binary", _IDS_PER_SLICE)
     return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
@@ -152,32 +150,6 @@ def _decoded(vocabulary: ByteBpe, token_ids: pa.Array) -> pa.Array:
     return vocabulary.decode(*_unpack(token_ids)).cast(pa.binary())
 
 
-def _derive_columns(
-    table: DataFrame,
-    source: Column,
-    derive: Callable[[pa.RecordBatch], Iterator[list[pa.Array]]],
-    schema: str,
-    slice_size: int,
-) -> DataFrame:
-    """Replace `text` by the columns of `schema`.
-
-    `derive` gets slices of the other columns and `source`, and yields those columns followed by the new ones.
-    """
-    added = StructType.fromDDL(schema)
-    carried = table.drop("text", *added.names).columns
-    numbered = table.select(
-        *(named(name).alias(f"carried_{n}") for n, name in enumerate(carried)), source.alias("source")
-    )
-    result = StructType([*numbered.drop("source").schema, *added])
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "source", slice_size):
-            yield from (pa.record_batch(columns, names=result.names) for columns in derive(batch))
-            pa.default_memory_pool().release_unused()
-
-    return numbered.mapInArrow(apply, result).toDF(*carried, *added.names)
-
-
 def _flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries, and their bounds."""
     values = values.cast(pa.large_binary())
@@ -186,12 +158,8 @@ def _flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges - edges[0]
 
 
-def _binaries(data: np.ndarray, edges: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
-
-
 def _pack(ids: np.ndarray, n_tokens: np.ndarray) -> pa.Array:
-    return _binaries(ids.astype("<u4"), 4 * bounds(n_tokens)).cast(pa.binary())
+    return binaries(ids.astype("<u4"), 4 * bounds(n_tokens)).cast(pa.binary())
 
 
 def _unpack(token_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
