@@ -1,9 +1,11 @@
 """The corpus operators with their production settings, as functions of a session and a warehouse folder.
 
-They read `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic) and `embeddings` (vec_id, embedding).
+They read `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic) and `embeddings` (vec_id, embedding,
+label).
 """
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +19,19 @@ from ringplan.llm.license_templates import KEY_PHRASES, TEMPLATES
 from ringplan.llm.licenses import find_licenses
 from ringplan.llm.line_dedup import remove_repeated_lines
 from ringplan.llm.mixing import Margin, count_tokens, keyword_topic, mix
+from ringplan.llm.sentence_pieces import PieceModel, encode_pieces
 from ringplan.llm.sharding import assign_shards, rendezvous_shard
 from ringplan.llm.toxicity import ToxicityModel, Training, fit_toxicity, score_toxicity
+from ringplan.llm.vector_codes import encode_vectors, train_codebooks
 from ringplan.llm.vector_join import cosine_classes
+from ringplan.operators.joins import attach_lookup
 from ringplan.sources.tables import read_table
 from ringplan.workspace import materialize
 
 SHARD_WEIGHTS = (1.0,) * 40
 RECORD_OVERHEAD_BYTES = 16
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 # Documents carry no topic, so these keywords give them one.
 TOPICS = {
@@ -90,6 +96,35 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited_tokens(read_table(spark, data_dir, "documents"), load_vocabulary()).drop("token_ids")
 
 
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of pieces, the digests of their ids and of what those decode to, and the bytes they span.
+    """
+    model = PieceModel.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / PIECE_MODEL_FILE)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_pieces(docs, model, round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+        F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_bytes"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's code of 16 bytes and its error, the summed error of its label, and the codebooks' digest."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    books = train_codebooks(embeddings)
+    codes = materialize(encode_vectors(embeddings, books).select("vec_id", "label", "code", "error"), "codes")
+    by_label = materialize(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")), "label-errors")
+    return attach_lookup(codes, by_label, ["label"], spread_by=["vec_id", "code"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(",".join(map(str, books.entries.flat)).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and how many others share 80% or more of its five-word n-grams."""
     return jaccard_classes(read_table(spark, data_dir, "documents"))
