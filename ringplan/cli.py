@@ -40,6 +40,7 @@ from ringplan.streaming.export_ingest import ExportIngest
 from ringplan.streaming.queues import ActiveSpells, DeliveryMonitor, LiveQueueTotals
 from ringplan.streaming.runner import LiveTable
 from ringplan.streaming.volumes import LiveForecastError, LiveWeekdayAverage
+from ringplan.workspace import scratch_scope
 
 # The options by the name of the command parameter that takes them. One without a default is required.
 _OPTIONS = {
@@ -255,4 +256,5 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    options.pop("command")(get_session(), **options)
+    with scratch_scope():
+        options.pop("command")(get_session(), **options)

@@ -5,6 +5,7 @@ import logging
 import math
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import combinations, groupby
@@ -36,7 +37,7 @@ _MIN_TASK_ROWS, _MAX_TASK_ROWS = 4_000, 2_000_000
 def side_by_side(spark: SparkSession, fits: Iterable[Callable[[], _Result]]) -> list[_Result]:
     """Run independent fits at the same time, so that one's tasks fill the waits between another's passes."""
     with ThreadPoolExecutor() as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(fit)) for fit in fits]
         return [fit.result() for fit in running]
 
 

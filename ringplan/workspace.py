@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,10 @@ from ringplan.filesystem import Location
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that `materialize` has made: by their table, and within the current `scratch_scope`.
+_FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[Location]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -37,9 +43,33 @@ def materialize(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()
     Unlike a cache this survives lost executors, and later steps get column pruning and true sizes.
     """
     spark = table.sparkSession
-    path = scratch_path(spark, purpose)
-    table.write.partitionBy(list(partition_by)).parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    folder = Location(spark, scratch_path(spark, purpose))
+    _SCOPE.get([]).append(folder)
+    table.write.partitionBy(list(partition_by)).parquet(folder.path)
+    stored = spark.read.schema(table.schema).parquet(folder.path)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned and nothing reads any more. Other tables are left alone.
+    """
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all that `materialize` stores within the block once it ends. Results must be written inside it."""
+    folders: list[Location] = []
+    outer = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ringplan.filesystem import Location
 from ringplan.sources.tables import COLUMN_MAPPING_SCHEMA, QUEUE_EXPORT_SCHEMA, QUEUE_LIST_SCHEMA, VOICE_DAILY_SCHEMA
+from ringplan.workspace import scratch_path
 
 day = date.fromisoformat
 
@@ -158,6 +160,12 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def scratch_tables() -> set[str]:
+    """The names of all that this application has in the shared folder."""
+    spark = SparkSession.active()
+    return set(Location(spark, scratch_path(spark, "any").rpartition("/")[0]).names())
+
+
 @contextmanager
 def settings(overrides: dict[str, str]) -> Iterator[None]:
     """Change session settings that are otherwise at their defaults, for the length of a block."""
