@@ -26,19 +26,29 @@ def accuracy_metrics(rows: DataFrame, series: Series, model_keys: Sequence[str])
     Terms that would divide by zero are skipped, and a measure without terms is null. mase (Hyndman and Koehler 2006)
     scales by the mean change between a group's consecutive scored days; rsq is the squared correlation.
     """
+    by_model = replace(series, keys=(*model_keys, *series.keys))
+    return summarize_errors(with_changes(scored_pairs(rows, series.value), by_model), series, model_keys)
+
+
+def with_changes(rows: DataFrame, series: Series) -> DataFrame:
+    """The rows that have a value, each with its absolute `change` since the series' previous such row."""
+    actual = F.col(series.value)
+    return rows.where(actual.isNotNull()).withColumn("change", F.abs(actual - F.lag(actual).over(series.by_date())))
+
+
+def summarize_errors(rows: DataFrame, series: Series, model_keys: Sequence[str]) -> DataFrame:
+    """`accuracy_metrics` of rows from `with_changes`. Models that all predict the same days can share that step."""
     actual, prediction, error = F.col(series.value), F.col("prediction"), F.abs("residual")
-    previous = F.lag(actual).over(replace(series, keys=(*model_keys, *series.keys)).by_date())
     # corr() fails on a constant column in ANSI mode, where the answer should be null.
     rsq = F.try_divide(F.covar_pop(actual, prediction) ** 2, F.var_pop(actual) * F.var_pop(prediction))
     return (
         scored_pairs(rows, series.value)
-        .withColumn("_change", F.abs(actual - previous))
         .groupBy(*model_keys)
         .agg(
             F.count("*").alias("n_rows"),
             F.avg(error).alias("mae"),
             (100 * F.avg(F.try_divide(error, F.abs(actual)))).alias("mape"),
-            F.try_divide(F.avg(error), F.avg("_change")).alias("mase"),
+            F.try_divide(F.avg(error), F.avg("change")).alias("mase"),
             (100 * F.avg(F.try_divide(2 * error, F.abs(actual) + F.abs(prediction)))).alias("smape"),
             F.sqrt(F.avg(error * error)).alias("rmse"),
             F.when(rsq > 1, 1.0).otherwise(rsq).alias("rsq"),
@@ -66,14 +76,14 @@ def with_prediction_bands(
 def stack_with_actuals(predictions: DataFrame, panel: DataFrame, series: Series, beside: str = "") -> DataFrame:
     """One long table for charts: the known actuals, then every model's predictions.
 
-    Each row ends in the day's actual, or in the panel's column `beside`.
+    Each row ends in the day's actual, or in the panel's column `beside`. Predictions that lack it are joined to it.
     """
-    value = F.col(series.value)
+    value, shown = F.col(series.value), beside or series.value
     actuals = panel.where(value.isNotNull()).withColumns(
         {"row_kind": F.lit("actual"), "model_name": F.lit("ACTUAL"), "amount": value}
     )
-    predicted = predictions.join(panel, series.row_key, "left").withColumns(
-        {"row_kind": F.lit("prediction"), "amount": F.col("prediction")}
-    )
-    columns = ["row_kind", "model_name", *series.row_key, "amount", beside or series.value]
+    if shown not in predictions.columns:
+        predictions = predictions.join(panel, series.row_key, "left")
+    predicted = predictions.withColumns({"row_kind": F.lit("prediction"), "amount": F.col("prediction")})
+    columns = ["row_kind", "model_name", *series.row_key, "amount", shown]
     return actuals.select(columns).unionByName(predicted.select(columns))

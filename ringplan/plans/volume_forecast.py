@@ -18,7 +18,7 @@ from ringplan.models.learners import (
     TrendSeasonal,
     TrendSeasonalBoost,
 )
-from ringplan.operators.accuracy import accuracy_metrics, stack_with_actuals, with_prediction_bands
+from ringplan.operators.accuracy import stack_with_actuals, summarize_errors, with_changes, with_prediction_bands
 from ringplan.operators.adjustments import attach_by_date
 from ringplan.operators.columns import move_to_front
 from ringplan.operators.outliers import clean_and_smooth
@@ -73,18 +73,22 @@ class Study:
 
     def compare(self, tested: ModelSet) -> DataFrame:
         """Held-out accuracy against the target: of the mean ensemble as model 1, then of its members."""
-        return accuracy_metrics(self._with_ensemble(tested, self.test), self.target, ["model_id", "model_desc"])
+        predictions = self._with_ensemble(tested, with_changes(self.test, self.target))
+        return summarize_errors(predictions, self.target, ["model_id", "model_desc"])
 
     def rank_ensembles(self, tested: ModelSet) -> DataFrame:
         """Held-out accuracy of the mean of every non-empty choice of members, with rank_no 1 for the lowest rmse."""
-        scores = accuracy_metrics(tested.predict_every_mean(self.test), self.target, ["members", "n_members"])
+        predictions = tested.predict_every_mean(with_changes(self.test, self.target))
+        scores = summarize_errors(predictions, self.target, ["members", "n_members"])
         # One row per choice of members is left, 31 for five models.
         rank = F.row_number().over(Window.orderBy("rmse", "n_members", "members"))
         return move_to_front(scores.withColumn("rank_no", rank), ["members", "n_members", "rank_no"])
 
     def chart_table(self, models: ModelSet, days: DataFrame, beside: str = "") -> DataFrame:
         """The target's history stacked with what the members and their mean predict for `days`: test or future."""
-        predictions = self._with_ensemble(models, days.select(self.target.row_key))
+        shown = beside or self.target.value
+        known = days[shown] if shown in days.columns else F.lit(None).cast("double").alias(shown)
+        predictions = self._with_ensemble(models, days.select(*self.target.row_key, known))
         named = predictions.withColumnRenamed("model_desc", "model_name")
         return stack_with_actuals(named, self.history, self.target, beside)
 
