@@ -6,12 +6,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_STEPS = 1000
-_TOLERANCE = 1e-9
+_MAX_STEPS = 20_000
+# A fit is finished when no parameter's slope exceeds this. One misjudged example alone makes a slope of nearly 1.
+TOLERANCE = 1e-3
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
+    return (1 + np.tanh(values / 2)) / 2
+
+
+def _softplus(values: np.ndarray) -> np.ndarray:
+    return np.maximum(values, 0) + np.log1p(np.exp(-np.abs(values)))
 
 
 @dataclass(frozen=True)
@@ -28,6 +33,11 @@ class Indicators:
     def column_sums(self, row_values: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, row_values[self.rows], self.shape[1]).astype(float)
 
+    def only(self, wanted_rows: np.ndarray) -> "Indicators":
+        """The rows that a mask marks."""
+        kept, numbers = wanted_rows[self.rows], np.cumsum(wanted_rows) - 1
+        return Indicators(numbers[self.rows[kept]], self.columns[kept], (int(wanted_rows.sum()), self.shape[1]))
+
 
 @dataclass(frozen=True)
 class CumulativeLink:
@@ -39,61 +49,110 @@ class CumulativeLink:
 
     def probabilities(self, features: Indicators) -> np.ndarray:
         """The chance of each grade, for each row."""
-        edges = np.concatenate([[-np.inf], self.thresholds, [np.inf]])
-        return np.diff(_sigmoid(edges - features.row_sums(self.weights)[:, None]))
+        return np.diff(_sigmoid(self._edges - features.row_sums(self.weights)[:, None]))
 
-    @classmethod
-    def fit(cls, features: Indicators, labels: np.ndarray, penalty: float) -> "CumulativeLink":
-        """Maximize the likelihood less `penalty` times half the squared weights.
+    def loss(self, features: Indicators, labels: np.ndarray) -> float:
+        """The negative log-likelihood of the rows' grades."""
+        chances = self.probabilities(features)[np.arange(len(labels)), self.grades.searchsorted(labels)]
+        return -np.log(chances.clip(1e-15)).sum()
+
+    def residuals(self, features: Indicators, labels: np.ndarray) -> np.ndarray:
+        """How fast each row's log-likelihood rises with its score. Their sum over a feature's rows is its slope."""
+        below, above = self._margins(features, self.grades.searchsorted(labels))
+        return _sigmoid(below) - _sigmoid(-above)
 
-        The grades are those that occur. If only one does, it is always predicted; if none does, grade 0 is.
+    @classmethod
+    def fit(
+        cls,
+        features: Indicators,
+        labels: np.ndarray,
+        penalty: float,
+        costs: np.ndarray | float = 0.0,
+        start: "CumulativeLink | None" = None,
+    ) -> "CumulativeLink":
+        """Maximize the likelihood less `penalty` times half the squared weights and `costs` times the absolute ones.
+
+        The grades are those that occur. If only one does, it is always predicted; if none does, grade 0 is. `start` is
+        a fit of the same labels on the first few features, and only saves time. A fit that doesn't finish raises.
         """
         grades, ranks = np.unique(labels, return_inverse=True)
-        n_weights = features.shape[1]
-        if len(grades) < 2:
+        n_weights, n_thresholds = features.shape[1], len(grades) - 1
+        if n_thresholds < 1:
             return cls(grades if len(grades) else np.zeros(1, int), np.zeros(n_weights), np.empty(0))
 
-        def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def unpack(parameters: np.ndarray) -> CumulativeLink:
             # Each threshold after the first is a positive step above the one before, so they can never cross.
             weights, first, steps = np.split(parameters, [n_weights, n_weights + 1])
-            return weights, np.cumsum(np.concatenate([first, np.logaddexp(0, steps)]))
+            return cls(grades, weights, np.cumsum(np.concatenate([first, _softplus(steps)])))
 
-        def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            weights, thresholds = unpack(parameters)
-            edges, scores = np.concatenate([[-np.inf], thresholds, [np.inf]]), features.row_sums(weights)
-            below, above = edges[ranks] - scores, edges[ranks + 1] - scores
+        def loss(parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            link = unpack(parameters)
+            below, above = link._margins(features, ranks)
+            too_low, too_high = _sigmoid(below), _sigmoid(-above)
             # sigmoid(above) - sigmoid(below), as three factors that stay accurate far out in the tails.
-            width = np.maximum(-np.expm1(below - above), 1e-100)
-            total = (np.logaddexp(0, -above) + np.logaddexp(0, below) - np.log(width)).sum()
-            by_below, by_above = _sigmoid(below) + (1 / width - 1), -_sigmoid(-above) - (1 / width - 1)
-            by_threshold = np.bincount(ranks, by_below)[1:] + np.bincount(ranks, by_above)[:-1]
+            widths = np.maximum(-np.expm1(-np.diff(link._edges)), 1e-100)
+            total = _softplus(-above).sum() + _softplus(below).sum() - n_rows @ np.log(widths)
+            squeeze = n_rows * (1 / widths - 1)
+            by_threshold = (np.bincount(ranks, too_low) + squeeze)[1:] - (np.bincount(ranks, too_high) + squeeze)[:-1]
             by_step = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], _sigmoid(parameters[n_weights + 1 :])])
-            by_weight = penalty * weights - features.column_sums(by_below + by_above)
-            return total + penalty * weights @ weights / 2, np.concatenate([by_weight, by_step])
-
-        return cls(grades, *unpack(_minimize(loss, np.zeros(n_weights + len(grades) - 1))))
-
-
-def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, until a step no longer lowers the loss noticeably."""
-    value, gradient = loss(point)
-    history = deque(maxlen=10)
-    scale = 1 / max(np.linalg.norm(gradient), 1)
+            by_weight = penalty * link.weights - features.column_sums(too_low - too_high)
+            bends = too_low * (1 - too_low) + too_high * (1 - too_high)
+            curvature = np.append(features.column_sums(bends), np.full(n_thresholds, bends.sum())) + penalty + 1e-9
+            return total + penalty * link.weights @ link.weights / 2, np.append(by_weight, by_step), curvature
+
+        n_rows, point = np.bincount(ranks), np.zeros(n_weights + n_thresholds)
+        if start is not None:
+            point[: len(start.weights)] = start.weights
+            point[n_weights:] = start.thresholds[0], *np.log(np.expm1(np.diff(start.thresholds)))
+        return unpack(_minimize(loss, np.append(np.broadcast_to(costs, n_weights), np.zeros(n_thresholds)), point))
+
+    @property
+    def _edges(self) -> np.ndarray:
+        return np.concatenate([[-np.inf], self.thresholds, [np.inf]])
+
+    def _margins(self, features: Indicators, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The thresholds below and above each row's grade, less its score."""
+        scores = features.row_sums(self.weights)
+        return self._edges[ranks] - scores, self._edges[ranks + 1] - scores
+
+
+def _minimize(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], costs: np.ndarray, point: np.ndarray
+) -> np.ndarray:
+    """The least `loss` plus `costs` times the absolute parameters, by orthant-wise L-BFGS (Andrew and Gao, 2007).
+
+    `loss` gives its value, its gradient, and roughly its curvature along each parameter.
+    """
+    (value, gradient, curvature), history = loss(point), deque(maxlen=20)
     for _ in range(_MAX_STEPS):
-        step, amounts = -gradient, []
-        for moved, bent in reversed(history):
-            amounts.append(moved @ step / (moved @ bent))
-            step = step - amounts[-1] * bent
-        step = scale * step
-        for (moved, bent), amount in zip(history, reversed(amounts)):
-            step = step + (amount - bent @ step / (moved @ bent)) * moved
-        while (trial := loss(point + step))[0] > value + 1e-4 * gradient @ step:
+        signs = np.where(point != 0, np.sign(point), -np.sign(gradient) * (np.abs(gradient) > costs))
+        free = signs != 0
+        slope = (gradient + costs * signs) * free
+        if np.abs(slope).max() <= TOLERANCE:
+            return point
+        step = _quasi_newton_step(slope, curvature, [(moved * free, bent * free) for moved, bent in history])
+        while True:
+            # A weight that would change its sign stops at 0.
+            moved = np.where(((point + step) * signs < 0) & (costs > 0), -point, step)
+            trial = loss(point + moved)
+            if trial[0] + (costs * signs) @ moved <= value + 1e-4 * min(slope @ moved, 0) + 1e-13 * value:
+                break
             step = step / 2
-        gain, bent = value - trial[0], trial[1] - gradient
-        point, (value, gradient) = point + step, trial
-        if gain <= _TOLERANCE * max(value, 1):
-            break
-        if step @ bent > 0:
-            history.append((step, bent))
-            scale = step @ bent / (bent @ bent)
-    return point
+        history.append((moved, trial[1] - gradient))
+        point, (value, gradient, curvature) = point + moved, trial
+    raise RuntimeError(f"The ordinal regression didn't reach its optimum in {_MAX_STEPS} steps.")
+
+
+def _quasi_newton_step(slope: np.ndarray, curvature: np.ndarray, history: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """`history` has the latest moves, each with the change of the gradient that it brought."""
+    history = [(moved, bent) for moved, bent in history if moved @ bent > 1e-4 * moved**2 @ curvature]
+    step, amounts = -slope, []
+    for moved, bent in reversed(history):
+        amounts.append(moved @ step / (moved @ bent))
+        step = step - amounts[-1] * bent
+    step = step / curvature
+    for moved, bent in history[-1:]:
+        step = step * (moved @ bent) / (bent**2 @ (1 / curvature))
+    for (moved, bent), amount in zip(history, reversed(amounts)):
+        step = step + (amount - bent @ step / (moved @ bent)) * moved
+    return step

@@ -1,11 +1,12 @@
 """Grading toxicity by ordinal regression on the words that a text contains.
 
-Spark draws a bounded sample of labelled documents, counts their words, and keeps those that tell clean from toxic. The
-model is fitted on that small sparse matrix. All documents are then scored, whole, in one pass without a shuffle.
+Spark draws a bounded sample of labelled documents and lists, for every word, the examples that hold it. `word_lasso`
+fits over all those words, and leaves a weight on the ones that earn it. All documents are then scored, whole, in one
+pass without a shuffle.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringplan.llm.batches import from_lists, owners, slices, to_lists, word_hashes
+from ringplan.llm.batches import owners, slices, to_lists, word_hashes
 from ringplan.llm.corpus import unused_name, whole_text
 from ringplan.llm.ordinal import CumulativeLink, Indicators
+from ringplan.llm.word_lasso import WordLasso
 from ringplan.workspace import temporary_table
 
+_LOG = logging.getLogger(__name__)
+
 _SEVERITY = "expected_severity double, grade int, toxic_probability double, grade_probabilities array<double>"
-# A word marks abuse if at least this share of the examples that contain it are toxic.
+# A word with a positive weight marks abuse if at least this share of the examples that contain it are toxic.
 _MARKER_PRECISION = 0.8
 
 
@@ -28,17 +32,18 @@ _MARKER_PRECISION = 0.8
 class Training:
     """How the model is fitted.
 
-    At most `max_examples` labelled documents are used, picked by a hash of their id. The features are the at most
-    `max_words` words whose chi-squared statistic is highest and reaches `min_chi_squared`. These two limits bound what
-    the submitting process holds.
-
-    Labels that only flag a document can be refined: with `toxic_grades` above 1, the toxic examples are divided into
-    that many grades of about equal size, by how many different markers of abuse they contain.
+    Attributes:
+        max_examples: At most so many labelled documents are used, picked by a hash of their id. All their words count.
+        strictness: How much a word must tell to get a weight cheaply; see `word_costs`. Unless it is given, it is
+            chosen by cross-validation over `n_folds`.
+        penalty: The cost of half the squared weights, which makes words that come together share their weight.
+        toxic_grades: Above 1, labels are read as flags, and the toxic examples are divided into that many grades of
+            about equal size, by how many different markers of abuse they contain.
     """
 
     max_examples: int = 50_000
-    max_words: int = 2048
-    min_chi_squared: float = 30.0
+    strictness: float | None = None
+    n_folds: int = 3
     penalty: float = 0.1
     toxic_grades: int = 1
 
@@ -68,24 +73,23 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, grade: str, training: Training = Training()) -> ToxicityModel:
     """Learn from `labels`, which give a `doc_id` an integer in the column `grade`: 0 for clean, and higher for worse.
 
-    Labels with a null id, a null or negative grade, or no document are ignored. An id is one example: its highest grade
-    counts, with the first of its texts in sort order. If the examples have only one grade, the model always predicts
-    it, and without examples it finds everything clean.
+    Labels with a null id, a null or negative grade, or no document are ignored. An id is one example, with its highest
+    grade and the words of all its texts. If the examples have only one grade, the model always predicts it, and without
+    examples it finds everything clean. A model in which no word has earned a weight comes with a warning.
     """
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).where("grade >= 0")
     known = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).join(docs.select("doc_id").distinct(), "doc_id")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-    single = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
-    hashed = single.select(
-        F.xxhash64("doc_id").alias("order"), "grade", F.array_distinct(_words("text")).alias("words")
-    )
-    with temporary_table(hashed, "toxicity-examples") as examples:
-        words = _telling_words(examples, training)
-        features, grades = _training_matrix(examples, words)
-    if training.toxic_grades > 1:
-        grades = _graded_by_markers(features, grades > 0, training.toxic_grades)
-    return ToxicityModel(words, CumulativeLink.fit(features, grades, training.penalty))
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples).toArrow()
+    grades = sample["grade"].to_numpy()
+    if len(np.unique(grades)) < 2:
+        link = CumulativeLink(np.array([grades.max(initial=0)]), np.empty(0), np.empty(0))
+        model = ToxicityModel(np.empty(0, np.int64), link)
+    else:
+        with temporary_table(_postings(docs, sample["doc_id"]), "toxicity-words") as postings:
+            model = _fit_words(WordLasso(postings, len(grades), training.penalty), grades, training)
+    if not len(model.words):
+        _LOG.warning("No word tells the grades of the %d examples apart, so all texts will score alike.", len(grades))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
@@ -131,39 +135,29 @@ def _presence(hashes: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> Ind
     return Indicators(*np.divmod(cells, len(words)), (len(lengths), len(words)))
 
 
-def _telling_words(examples: DataFrame, training: Training) -> np.ndarray:
-    """The words that toxic examples contain more often than chance explains."""
-    is_toxic = F.col("grade") > 0
-    total, toxic = examples.agg(F.count("*"), F.count_if(is_toxic)).first()
-    if toxic in (0, total):
-        return np.empty(0, np.int64)
-    occurrences = examples.select("grade", F.explode("words").alias("word"))
-    counts = occurrences.groupBy("word").agg(F.count("*").alias("holders"), F.count_if(is_toxic).alias("toxic"))
-    holders, rate = F.col("holders"), toxic / total
-    excess = F.col("toxic") - holders * rate
-    chi_squared = F.try_divide(excess * excess, holders * (1 - holders / total) * rate * (1 - rate))
-    telling = counts.where((excess > 0) & (chi_squared >= training.min_chi_squared))
-    best = telling.orderBy(chi_squared.desc(), "word").limit(training.max_words)
-    return np.sort(best.select("word").toArrow()["word"].to_numpy())
-
-
-def _training_matrix(examples: DataFrame, words: np.ndarray) -> tuple[Indicators, np.ndarray]:
-    """The examples' features and grades, in an order that doesn't depend on how they were partitioned."""
+def _postings(docs: DataFrame, ids: pa.ChunkedArray) -> DataFrame:
+    """Each `word` of the documents with those ids, and its `examples`: the places among the ids of those that hold it.
+    """
+    numbered = docs.sparkSession.createDataFrame(pa.table({"doc_id": ids, "example": np.arange(len(ids), dtype="i4")}))
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(numbered), "doc_id")
+    # An inner explode would make Spark compute the words twice, first to skip the texts that have none.
+    occurrences = texts.select("example", F.explode_outer(F.array_distinct(_words("text"))).alias("word")).dropna()
+    return occurrences.groupBy("word").agg(F.sort_array(F.collect_set("example")).alias("examples"))
 
-    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "words"):
-            present = _presence(*from_lists(batch["words"]), words)
-            columns = to_lists(present.columns.astype(np.int32), np.bincount(present.rows, minlength=len(batch)))
-            yield batch.drop_columns("words").append_column("columns", columns)
 
-    table = examples.mapInArrow(narrow, "order long, grade int, columns array<int>").toArrow().sort_by("order")
-    columns, lengths = from_lists(table["columns"])
-    return Indicators(owners(lengths), columns, (len(table), len(words))), table["grade"].to_numpy()
+def _fit_words(lasso: WordLasso, grades: np.ndarray, training: Training) -> ToxicityModel:
+    flags = (grades > grades.min()).astype(int)
+    strictness = training.strictness or lasso.best_strictness(flags, training.n_folds)
+    if training.toxic_grades > 1:
+        speaks_for_abuse = lasso.fit(flags, strictness).weights > 0
+        grades = _graded_by_markers(lasso.features, speaks_for_abuse, grades > 0, training.toxic_grades)
+    link = lasso.fit(grades, strictness)
+    return ToxicityModel(lasso.words[link.weights != 0], replace(link, weights=link.weights[link.weights != 0]))
 
 
-def _graded_by_markers(features: Indicators, is_toxic: np.ndarray, toxic_grades: int) -> np.ndarray:
-    is_marker = features.column_sums(is_toxic) >= _MARKER_PRECISION * features.column_sums(np.ones(len(is_toxic)))
-    markers = features.row_sums(is_marker)[is_toxic]
+def _graded_by_markers(features: Indicators, suspect: np.ndarray, is_toxic: np.ndarray, n_grades: int) -> np.ndarray:
+    is_precise = features.column_sums(is_toxic) >= _MARKER_PRECISION * features.column_sums(np.ones(len(is_toxic)))
+    markers = features.row_sums(suspect & is_precise)[is_toxic]
     grades = np.zeros(len(is_toxic), int)
-    grades[is_toxic] = 1 + np.searchsorted(np.sort(markers), markers) * toxic_grades // len(markers)
+    grades[is_toxic] = 1 + np.searchsorted(np.sort(markers), markers) * n_grades // len(markers)
     return grades

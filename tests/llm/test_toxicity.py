@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ringplan.llm import ordinal, word_lasso
 from ringplan.llm.ordinal import CumulativeLink, Indicators
 from ringplan.llm.queries import toxicity_severity
-from ringplan.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
+from ringplan.llm.toxicity import ToxicityModel, Training, drop_toxic, fit_toxicity, score_toxicity
 from ringplan.sources.tables import read_table
 from tests.llm.corpora import by_id, documents, with_clashing_columns, words
 from tests.support import assert_rows, data_dir, frame, rows_of
@@ -78,19 +79,71 @@ def test_odd_labels_and_repeated_rows_change_nothing(examples, docs, model):
     assert again.link.weights.tolist() == model.link.weights.tolist()
 
 
-def test_the_limits_bound_what_is_collected(examples, docs, monkeypatch):
-    monkeypatch.setattr(CumulativeLink, "fit", lambda features, *_: features.shape)
+def test_the_sample_bounds_what_is_collected(examples, docs, monkeypatch):
+    sizes, fit = set(), CumulativeLink.fit
+    monkeypatch.setattr(CumulativeLink, "fit", lambda rows, *others: sizes.add(rows.shape[0]) or fit(rows, *others))
     labels = frame(LABELS, [example[::2] for example in examples])
-    assert fit_toxicity(docs, labels, "severity", Training(max_examples=400, max_words=5)).link == (400, 5)
+    fit_toxicity(docs, labels, "severity", Training(max_examples=400, strictness=30))
+    assert sizes == {400}
+
+
+def dense_chances(present: np.ndarray, grades: np.ndarray, training: Training) -> np.ndarray:
+    """The chances of three grades after a fit on all columns at once, by accelerated proximal gradient steps."""
+    correlations = np.corrcoef(present.T, grades > 0)[-1, :-1]
+    costs = np.append((training.strictness / (len(grades) * correlations**2)) ** 4, [0, 0])
+    point = ahead = np.append(np.zeros(present.shape[1]), [0.0, 1.0])
+    for _ in range(6000):
+        at_most = 1 / (1 + np.exp((present @ ahead[:-2])[:, None] - ahead[-2:]))
+        chances = np.diff(at_most, prepend=0, append=1)
+        by_threshold = np.diff(np.eye(3)[grades] / chances) * at_most * (1 - at_most)
+        by_weight = training.penalty * ahead[:-2] - present.T @ by_threshold.sum(axis=1)
+        moved = ahead - 1e-3 * np.append(by_weight, by_threshold.sum(axis=0))
+        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - 1e-3 * costs, 0)
+        point, ahead = shrunk, shrunk + 0.98 * (shrunk - point)
+    return chances
+
+
+def test_the_fit_equals_a_dense_one_on_all_words_however_few_join_in_a_pass(monkeypatch):
+    monkeypatch.setattr(word_lasso, "_WORDS_PER_PASS", 8)
+    rng, training = np.random.default_rng(8), Training(strictness=2)
+    present, weights = rng.random((300, 80)) < 0.15, np.append([3, 3, 2, 2, -3, -3], np.zeros(74))
+    grades = np.searchsorted([0.5, 2.5], present @ weights + rng.logistic(size=300))
+    docs = documents((number, " ".join(f"w{at}" for at in np.flatnonzero(row))) for number, row in enumerate(present))
+    model = fit_toxicity(docs, frame(LABELS, enumerate(grades.tolist())), "severity", training)
+    assert 8 < len(model.words) < 40 and model.link.weights.min() < -2
+    found = [row["grade_probabilities"] for _, row in sorted(by_id(score_toxicity(docs, model)).items())]
+    assert np.array(found) == pytest.approx(dense_chances(present.astype(float), grades, training), abs=1e-3)
+
+
+@pytest.mark.parametrize("n_labels", [10, 28])
+def test_a_few_clear_labels_are_enough(n_labels):
+    rng = random.Random(9)
+    docs = documents((number, " ".join(words(rng, 20)) + " rude1" * (number % 2)) for number in range(60))
+    model = fit_toxicity(docs, frame(LABELS, [(number, number % 2) for number in range(n_labels)]), "severity")
+    assert_rows(score_toxicity(docs, model).select("doc_id", "toxic"), [(n, n % 2 == 1) for n in range(60)])
+
+
+def test_a_fit_that_does_not_finish_is_an_error(monkeypatch):
+    monkeypatch.setattr(ordinal, "_MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="optimum"):
+        CumulativeLink.fit(Indicators(np.arange(5), np.zeros(5, int), (10, 1)), np.arange(10) // 5, penalty=0.01)
+
+
+def test_a_tie_at_the_cutoff_is_clean():
+    undecided = ToxicityModel(np.empty(0, np.int64), CumulativeLink(np.arange(2), np.empty(0), np.zeros(1)))
+    docs = documents([(1, "w1")])
+    assert_rows(score_toxicity(docs, undecided).select("toxic_probability", "toxic"), [(0.5, False)])
+    assert_rows(drop_toxic(docs, undecided), [(1, "w1")])
 
 
 @pytest.mark.parametrize(
     ("labels", "grade"), [([], 0), ([(1, 0)], 0), ([(1, 2), (2, 2)], 2), ([(1, 0), (2, 0), (3, 1)], 0)]
 )
-def test_too_few_labels_give_a_constant_model(labels, grade):
+def test_too_few_labels_give_a_constant_model_and_a_warning(labels, grade, caplog):
     table = documents([(1, "a"), (2, None), (3, "b")])
     scored = score_toxicity(table, fit_toxicity(table, frame(LABELS, labels), "severity"))
     assert_rows(scored.select("grade", "toxic"), [(grade, grade > 0)] * 3)
+    assert "score alike" in caplog.text
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, tmp_path):
