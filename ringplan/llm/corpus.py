@@ -1,8 +1,11 @@
-"""Column expressions that give all corpus operators the same idea of a text and of a document's identity."""
+"""What gives all corpus operators the same idea of a text and of a document's identity."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of `fetch` has at most 2 ** this many rows of 64 bits: 16 MB with their numbers.
+_BITMAP_ROW_BITS = 20
+
 
 def whole_text(column: str = "text") -> Column:
     """The text with null read as empty, and any bytes that aren't UTF-8 as the replacement character."""
@@ -34,6 +37,24 @@ def document_key() -> Column:
     return row_key(F.col("doc_id"), whole_text())
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's `key` and whole `text`."""
+    return docs.select(document_key().alias("key"), whole_text().alias("text"))
+
+
+def fetch(wanted: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a stored table of `wanted` keys to one of the large `rows` each, while shuffling few of the other rows.
+
+    A bitmap of the keys' hashes is broadcast first. Its size is bounded, so it lets more others through as the keys
+    grow in number: one row in seventy beside a million keys, and one in seven beside ten million.
+    """
+    hashed = F.xxhash64(*keys)
+    place = {"bitmap_row": F.shiftrightunsigned(hashed, 64 - _BITMAP_ROW_BITS), "bit": F.pmod(hashed, 64).cast("int")}
+    bitmap = wanted.withColumns(place).groupBy("bitmap_row").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
+    likely = rows.withColumns(place).join(F.broadcast(bitmap), "bitmap_row").where(F.getbit("bits", "bit") == 1)
+    return wanted.hint("merge").join(likely.select(rows.columns).dropDuplicates(keys), keys)
+
+
 def uniform(*values: Column) -> Column:
     """A number strictly between 0 and 1 that looks random but is fixed by the values."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2.0**52

@@ -6,8 +6,9 @@
    band still travels once. A large group is cut into blocks, and every two of them form a tile for a task of its own.
 4. Each tile verifies its candidate pairs on their full n-gram sets. No bucket is capped and no pair is listed.
 
-Counting links takes every tile. Dropping duplicates only takes the classes, so it leaves out the pairs that are already
-connected, and a huge group of near copies costs in proportion to its size instead of the square of it.
+A huge group of near copies costs in proportion to its size, not to the square of it. To count links, its members are
+measured against the group's centre, and those close to it form a clique whose pairs need no tiles. Dropping duplicates
+only takes the classes, so it leaves out all pairs that are already connected.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringplan.llm.batches import bounds, owners, positions, scramble, slices, to_lists, word_hashes
-from ringplan.llm.corpus import digest, document_key, unused_name, whole_text
+from ringplan.llm.corpus import digest, document_key, fetch, keyed_texts, unused_name
 from ringplan.llm.link_graph import (
     TILE_LINKS_SCHEMA,
     collapse_copies,
@@ -32,6 +33,8 @@ from ringplan.workspace import materialize
 # A text takes one seat of a block for each so many n-grams, so that blocks are bounded in bytes as well as in rows.
 _NGRAMS_PER_SEAT = 1024
 _NGRAMS_PER_PRODUCT = 4096
+# A large group's centre is the n-grams that most of about so many of its members have.
+_WITNESSES = 15
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ class Similarity:
     """Which texts are near duplicates, and how hard to look for them.
 
     `recall` is the chance of finding a pair that lies exactly on the `threshold`; it climbs steeply above. `block_size`
-    is the number of texts on each side of a tile. It bounds a task's memory and changes no result.
+    is the number of texts on each side of a tile. It bounds a task's memory and costs no link.
     """
 
     ngram_words: int = 5
@@ -85,7 +88,7 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Null ids sort last, and different texts under one id are ordered by their hash. Repeated rows link with each other
     and get the same result. Other columns are ignored, and an empty table gives an empty one.
     """
-    return _classes(docs, similarity, _all_links).select(
+    return _classes(keyed_texts(docs), similarity, _all_links).select(
         F.col("key.id").alias("doc_id"),
         F.col("leader.id").alias("class_id"),
         "n_links",
@@ -94,53 +97,97 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), earlier: DataFrame | None = None
+) -> DataFrame:
     """Exactly one row of each class of `jaccard_classes`, with all its columns unchanged, whatever their names.
 
-    It is the `kept` document. If several rows have its id and text, one of them stays.
+    It is the `kept` document. If several rows have its id and text, one of them stays. `earlier` gives some documents,
+    by their `key`, a further `text` that they once had. Such a document stays only if it leads the classes of both.
     """
-    key = unused_name(docs, "key")
-    losers = _classes(docs, similarity, _spanning_links).where("key != leader").select(F.col("key").alias(key))
+    key, texts = unused_name(docs, "key"), keyed_texts(docs)
+    classes = _classes(texts if earlier is None else texts.unionByName(earlier), similarity, _spanning_links)
+    losers = classes.where("key != leader").select(F.col("key").alias(key))
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
     return distinct.join(losers, key, "left_anti").drop(key)
 
 
 def _classes(
-    docs: DataFrame, similarity: Similarity, find_links: Callable[[DataFrame, DataFrame, Similarity], DataFrame]
+    texts: DataFrame, similarity: Similarity, find_links: Callable[[DataFrame, Similarity], DataFrame]
 ) -> DataFrame:
-    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    texts = texts.withColumn("digest", digest(F.col("text")))
     signatures = materialize(_signatures(texts, similarity), "signatures")
     nodes = collapse_copies(signatures)
-    links = find_links(_candidates(nodes), texts.dropDuplicates(["key"]), similarity)
-    return duplicate_classes(signatures, nodes, links)
+    candidates = materialize(fetch(_candidates(nodes), texts, ["key", "digest"]), "candidate-texts")
+    return duplicate_classes(signatures, nodes, find_links(candidates, similarity))
 
 
-def _all_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify every candidate pair, once."""
-    tiles = _tiles(_members(candidates, similarity.block_size), n_partners=F.col("n_blocks"))
-    return _verified(tiles.join(texts, "key"), similarity)
+def _all_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Count every link once: those within a clique from its size, and all others by verifying their pair."""
+    members = _members(candidates, similarity.block_size)
+    inner = _clique_links(members, candidates, similarity)
+    rooted = _with_roots(candidates, inner.select("node", "root"))
+    return inner.unionByName(_verified(_stray_tiles(_anchored(rooted), similarity.block_size), similarity))
 
 
-def _spanning_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _spanning_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect the same classes as `_all_links`, but don't add up to the same counts.
 
     An anchor's first block meets all its blocks, which is enough to connect most of a large group. Of the remaining
     pairs, only those with a stray can still join two classes: a member outside the anchor's largest class so far.
     """
-    members = _members(materialize(candidates.join(texts, "key"), "candidate-texts"), similarity.block_size)
+    members = _members(candidates, similarity.block_size)
     probes = _tiles(members, n_partners=F.when(F.col("block") == 0, F.col("n_blocks")).otherwise(1))
-    links, remaining = _verified(probes, similarity), members.where("block > 0")
+    links, remaining = _verified(probes.withColumn("root", F.col("node")), similarity), members.where("block > 0")
     if remaining.isEmpty():
         return links
     links = materialize(links, "first-links")
     components = connected_components(links.select("node", "root"))
+    late_links = _verified(_stray_tiles(_with_roots(remaining, components), similarity.block_size), similarity)
+    return _with_roots(links, components).unionByName(late_links)
+
 
-    def with_root(table: DataFrame) -> DataFrame:
-        found = table.join(components, "node", "left")
-        return found.withColumn("root", F.coalesce("component", "node")).drop("component")
+def _with_roots(table: DataFrame, roots: DataFrame) -> DataFrame:
+    """Set `root` from a table of nodes and their roots. A node that it doesn't list is its own."""
+    found = table.join(roots.toDF("node", "found"), "node", "left")
+    return found.withColumn("root", F.coalesce("found", "node")).drop("found")
 
-    late_links = _verified(_stray_tiles(with_root(remaining), similarity.block_size), similarity)
-    return with_root(links).unionByName(late_links)
+
+def _clique_links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links among those members of each large group that lie so near its centre that any two of them are similar.
+
+    A node is measured only in its largest group. The witnesses go to all blocks, which so arrive at the same centre.
+    """
+
+    def near_centre(block: pa.Table) -> pa.Table:
+        is_near = _near_centre(block["text"], block["is_witness"].to_numpy(), similarity)
+        is_home = block["block"].to_numpy() == block["place"].to_numpy()
+        return block.filter(is_near & is_home).select(["anchor", "node", "copies"])
+
+    largest = F.max(F.struct("n_members", "anchor", "n_blocks", "block")).alias("group")
+    homes = members.where("n_blocks > 1").groupBy("node").agg(largest).select("node", "group.*")
+    draw = F.pmod(F.xxhash64("node", "anchor"), "n_members")
+    is_witness = (F.col("block") == 0) & (draw < _WITNESSES * F.col("n_blocks"))
+    places = F.when(is_witness, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("block"))
+    dealt = homes.join(candidates, "node").select(
+        "anchor", "block", "node", "copies", "text", is_witness.alias("is_witness"), F.explode(places).alias("place")
+    )
+    measured = dealt.groupBy("anchor", "place").applyInArrow(near_centre, "anchor long, node long, copies long")
+    near = materialize(measured, "near-centre")
+    cliques = near.groupBy("anchor").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    return near.join(materialize(cliques, "cliques"), "anchor").selectExpr("node", "size - copies AS links", "root")
+
+
+def _near_centre(texts: pa.ChunkedArray, is_witness: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Which texts are so like the n-grams that most witnesses have that any two of them reach the threshold.
+
+    Two texts share at least the centre less what each lacks of it, and together have at most the centre plus what each
+    adds. So it is enough that each would reach the threshold with another that lacks and adds as much as itself.
+    """
+    grams, holders = _ngram_sets(*_ngram_hashes(texts, similarity.ngram_words))
+    in_centre = 2 * np.bincount(grams, is_witness[holders]) > is_witness.sum()
+    lacking, added = in_centre.sum() - np.bincount(holders, in_centre[grams]), np.bincount(holders, ~in_centre[grams])
+    return in_centre.sum() - 2 * lacking > similarity.threshold * (in_centre.sum() + 2 * added)
 
 
 def _ngram_hashes(texts: pa.Array | pa.ChunkedArray, ngram_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +203,7 @@ def _ngram_hashes(texts: pa.Array | pa.ChunkedArray, ngram_words: int) -> tuple[
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Replace each text by its `digest`, `n_grams` and `bands`. A text without words has no bands."""
+    """Replace each text by its `n_grams` and `bands`. A text without words has no bands."""
     banding = Banding.for_recall(similarity.threshold, similarity.recall, similarity.max_hashes)
     # Multiplying by an odd number permutes the 32-bit integers.
     permutations = scramble(np.arange(banding.bands * banding.rows)).astype(np.uint32) | 1
@@ -171,8 +218,7 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
             signed = batch.drop_columns("text").append_column("n_grams", pa.array(n_grams))
             yield signed.append_column("bands", to_lists(bands, banding.bands * (n_grams > 0)))
 
-    digested = texts.withColumn("digest", digest(F.col("text")))
-    return digested.mapInArrow(sign, f"{digested.drop('text').schema.toDDL()}, n_grams long, bands array<long>")
+    return texts.mapInArrow(sign, f"{texts.drop('text').schema.toDDL()}, n_grams long, bands array<long>")
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
@@ -184,17 +230,22 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
     members = entries.join(materialize(buckets.where("size > 1").drop("size"), "shared-buckets"), "bucket")
     shared = members.groupBy("node").agg(F.collect_list(F.struct("band", "anchor")).alias("shared"))
-    return materialize(shared.join(nodes.drop("digest", "bands"), "node"), "candidates")
+    return materialize(shared.join(nodes.drop("bands"), "node"), "candidates")
 
 
 def _seats() -> Column:
     return F.sum(F.ceil(F.col("n_grams") / _NGRAMS_PER_SEAT))
 
 
+def _anchored(candidates: DataFrame) -> DataFrame:
+    """Each candidate once for every `anchor` that it has."""
+    return candidates.withColumn("anchor", F.explode(F.array_distinct("shared.anchor")))
+
+
 def _members(candidates: DataFrame, block_size: int) -> DataFrame:
-    """Each candidate once for every `anchor` that it has, with that anchor's `n_blocks` and its own `block` there."""
-    anchored = candidates.withColumn("anchor", F.explode(F.array_distinct("shared.anchor")))
-    crowds = anchored.groupBy("anchor").agg(F.ceil(_seats() / block_size).alias("n_blocks")).where("n_blocks > 1")
+    """The `_anchored` candidates with their `block`, and their anchor's `n_blocks` and, if several, `n_members`."""
+    anchored, n_blocks = _anchored(candidates), F.ceil(_seats() / block_size).alias("n_blocks")
+    crowds = anchored.groupBy("anchor").agg(n_blocks, F.count("*").alias("n_members")).where("n_blocks > 1")
     sized = anchored.join(materialize(crowds, "crowds"), "anchor", "left").fillna({"n_blocks": 1})
     return sized.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
 
@@ -206,17 +257,23 @@ def _tiles(members: DataFrame, n_partners: Column) -> DataFrame:
 
 
 def _stray_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Move those without their anchor's prevailing `root` to new blocks in front, and pair these with all blocks."""
+    """Tiles in which every two members of an anchor meet if they differ in their `root`.
+
+    Where one root has more than a block, it gets the last blocks, which meet only those of the others: the strays.
+    """
     classes = members.groupBy("anchor", "root").agg(_seats().alias("seats"))
+    main_seats = F.when(F.max("seats") > block_size, F.max("seats")).otherwise(0)
     crowds = classes.groupBy("anchor").agg(
+        F.count("*").alias("n_roots"),
         F.max_by("root", "seats").alias("main_root"),
-        F.ceil((F.sum("seats") - F.max("seats")) / block_size).alias("stray_blocks"),
+        F.ceil(main_seats / block_size).alias("main_blocks"),
+        F.ceil((F.sum("seats") - main_seats) / block_size).alias("stray_blocks"),
     )
-    is_stray, stray_blocks = F.col("root") != F.col("main_root"), F.col("stray_blocks")
-    draw = F.pmod(F.xxhash64("node", "anchor"), stray_blocks)
-    unsettled = members.join(materialize(crowds.where(stray_blocks > 0), "unsettled-crowds"), "anchor")
-    dealt = unsettled.withColumn("block", F.when(is_stray, draw).otherwise(stray_blocks + F.col("block")))
-    return _tiles(dealt, n_partners=stray_blocks + F.when(is_stray, F.col("n_blocks")).otherwise(0))
+    main_blocks, stray_blocks, draw = F.col("main_blocks"), F.col("stray_blocks"), F.xxhash64("node", "anchor")
+    is_stray = (F.col("root") != F.col("main_root")) | (main_blocks == 0)
+    block = F.when(is_stray, F.pmod(draw, stray_blocks)).otherwise(stray_blocks + F.pmod(draw, main_blocks))
+    unsettled = members.join(materialize(crowds.where("n_roots > 1"), "unsettled-crowds"), "anchor")
+    return _tiles(unsettled.withColumn("block", block), stray_blocks + F.when(is_stray, main_blocks).otherwise(0))
 
 
 def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -224,15 +281,15 @@ def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         return _verify(tile, similarity)
 
     tile_key = ["anchor", "low_block", "high_block"]
-    rows = tiles.select(*tile_key, "block", "node", "copies", "shared", "text")
+    rows = tiles.select(*tile_key, "block", "node", "root", "copies", "shared", "text")
     return rows.groupBy(*tile_key).applyInArrow(verify, TILE_LINKS_SCHEMA)
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Link the candidate pairs that are this tile's to decide and that reach the threshold."""
-    blocks = tile["block"].to_numpy()
+    blocks, roots = tile["block"].to_numpy(), tile["root"].to_numpy()
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low_block", "high_block"))
-    pairs = _own_pairs(tile, left, right)
+    pairs = _own_pairs(tile, left, right) & (roots[left, None] != roots[right])
     rows, columns = pairs.any(axis=1), pairs.any(axis=0)
     left, right, pairs = left[rows], right[columns], pairs[rows][:, columns]
     if pairs.size:
@@ -256,11 +313,15 @@ def _own_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return np.triu(pairs, 1) if np.array_equal(left, right) else pairs
 
 
+def _ngram_sets(hashes: np.ndarray, n_grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of an n-gram and of a text that holds it, for all distinct such pairs, in that order."""
+    entries = np.sort(np.unique(hashes, return_inverse=True)[1] * len(n_grams) + owners(n_grams))
+    return np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(n_grams))
+
+
 def _jaccard(hashes: np.ndarray, n_grams: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarity of each left text to each right one, as products of text-by-n-gram indicator matrices."""
-    numbers = np.unique(hashes, return_inverse=True)[1]
-    entries = np.sort(numbers * len(n_grams) + owners(n_grams))
-    grams, texts = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(n_grams))
+    grams, texts = _ngram_sets(hashes, n_grams)
     set_sizes, holders = np.bincount(texts), np.bincount(grams)
     texts, holders = texts[holders[grams] > 1], holders[holders > 1]
     starts = bounds(holders)

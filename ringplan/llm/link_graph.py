@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringplan.workspace import materialize
+from ringplan.workspace import materialize, release
 
 TILE_LINKS_SCHEMA = "node long, links long, root long"
 
@@ -71,10 +71,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stored = materialize(neighbourhoods.where(F.isnotnull("parent")), "parents")
         parents = stored.drop("unsettled")
         if stored.where("unsettled").isEmpty():
+            release(edges)
             return parents.toDF("node", "component")
         joined = edges.join(parents.toDF("high", "parent"), "high").join(parents.toDF("low", "next"), "low", "left")
         upper_end = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
-        edges = materialize(_downwards(joined, upper_end, F.coalesce("next", "low")), "edges")
+        moved = materialize(_downwards(joined, upper_end, F.coalesce("next", "low")), "edges")
+        release(edges, stored)
+        edges = moved
 
 
 def _downwards(edges: DataFrame, one: Column, other: Column) -> DataFrame:

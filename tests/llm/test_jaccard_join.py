@@ -117,15 +117,34 @@ def test_dropping_finds_the_links_that_a_crowds_first_block_misses():
     assert len(leaders) > 10 and by_id(kept).keys() == leaders
 
 
-def test_dropping_ships_each_of_many_near_copies_about_twice_per_anchor(monkeypatch):
-    shipped, verified = [], jaccard_join._verified
+@pytest.fixture
+def shipped(monkeypatch) -> list:
+    """Collects the anchor and node of every text that is sent to a tile."""
+    rows, verified = [], jaccard_join._verified
 
     def counting(tiles, similarity):
-        shipped.extend(tiles.select("anchor", "node").collect())
+        rows.extend(tiles.select("anchor", "node").collect())
         return verified(tiles, similarity)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return rows
+
+
+def test_dropping_ships_each_of_many_near_copies_about_twice_per_anchor(shipped):
     rng = random.Random(5)
     crowd = documents(enumerate(variants_of(rng, words(rng, 400), 600, n_edits=1)))
     assert list(by_id(drop_near_duplicates(crowd, Similarity(block_size=30)))) == [0]
     assert len(shipped) < 3 * len(set(shipped))
+
+
+def test_counting_ships_a_clique_only_to_meet_its_strays_and_stays_exact(shipped):
+    rng = random.Random(6)
+    original = words(rng, 200)
+    close = variants_of(rng, original, 400, n_edits=1)
+    # These lie too far from the centre for the clique. Some link with all of it, and some with only a part.
+    strays = [*variants_of(rng, original, 4, n_edits=3), *variants_of(rng, original, 6, n_edits=4)]
+    texts = dict(enumerate([*close, *close[:50], *strays]))
+    expected = expected_classes(texts)
+    assert len({n_links for n_links, _ in expected.values()}) > 5
+    assert found_classes(jaccard_classes(documents(texts.items()), Similarity(block_size=30))) == expected
+    assert len(shipped) < 1.5 * len(set(shipped))
