@@ -56,7 +56,11 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write the result of `assign_shards` to a new folder, as `shard=<n>/part=<m>` in slot order, one task per part."""
+    """Write the result of `assign_shards` to a new folder, as `shard=<n>/part=<m>` in slot order, one task per part.
+
+    Every row is written as it is, with its nulls, repeats and texts of any length. If the rows have a column `part` of
+    their own, the folders' name gets an underscore. An empty table gives a folder without shards.
+    """
     part = unused_name(sharded, "part")
     parts = sharded.withColumn(part, F.floor(F.col("slot") / rows_per_file)).repartition("shard", part)
     parts.sortWithinPartitions("shard", part, "slot").write.partitionBy("shard", part).parquet(path)

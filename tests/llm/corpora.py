@@ -2,7 +2,9 @@
 
 import random
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ def by_id(table: DataFrame, column: str = "doc_id") -> dict[object, dict]:
     return {row[column]: row for row in rows}
 
 
+def hashed(*values: bytes) -> int:
+    """Spark's xxhash64, unsigned, of texts as UTF-8 and of integers as their little-endian bytes."""
+    return reduce(lambda seed, value: xxhash.xxh64_intdigest(value, seed), values, 42)
+
+
+def drawn(*values: bytes) -> float:
+    """The number between 0 and 1 that the top 52 bits of the values' hash stand for."""
+    return ((hashed(*values) >> 12) + 0.5) / 2**52
+
+
 def brute_force_classes(items: dict[int, object], is_linked: Callable) -> dict[int, tuple[int, int]]:
     """Each id's number of links and the smallest id that it reaches, from all pairs."""
     links = {a: [b for b in items if a != b and is_linked(items[a], items[b])] for a in items}

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from ringplan.llm.license_templates import NOTICES, Template
-from ringplan.llm.licenses import find_licenses
+from ringplan.llm.licenses import WORD, find_licenses
 from ringplan.llm.queries import license_scan
 from tests.llm.corpora import by_id, documents, with_clashing_columns
 from tests.support import assert_rows, data_dir, rows_of, run_sql
@@ -41,6 +41,32 @@ def test_each_notice_is_found_reworded_in_a_comment_and_no_other_is():
         assert [(x["label"], 0.8 < x["score"] < 1) for x in found[number]["matches"]] == [(notice.label, True)]
 
 
+def fewest_edits(wording: list[str], words: list[str]) -> int:
+    """The least edit distance of the wording from any stretch of the words."""
+    row = [0] * (len(words) + 1)
+    for wanted in wording:
+        above, row = row, [row[0] + 1]
+        for at, word in enumerate(words):
+            row.append(min(above[at] + (word != wanted), above[at + 1] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_reworded_notices_score_as_by_the_edit_distance_from_every_stretch():
+    rng, texts, expected = random.Random(7), [], []
+    for number, notice in [*enumerate(NOTICES)] * 6:
+        wording = re.findall(WORD, notice.text.lower())
+        words, places = list(wording), range(3, len(wording) - 3, 4)
+        for at in sorted(rng.sample(places, rng.randint(0, len(places))), reverse=True):
+            words[at : at + 1] = rng.choice([[], ["other"], ["further", words[at]]])
+        texts.append(["filler"] * rng.randrange(30) + words + ["filler"] * 5)
+        score = round(1 - fewest_edits(wording, texts[-1]) / len(wording), 9)
+        expected.append((number, [score] if score >= notice.min_score else []))
+    found = by_id(find_licenses(documents(enumerate(map(" ".join, texts))), NOTICES))
+    assert {bool(scores) for _, scores in expected} == {True, False}
+    for doc_id, (number, scores) in enumerate(expected):
+        assert [x["score"] for x in found[doc_id]["matches"] if x["template"] == number] == pytest.approx(scores)
+
+
 def test_rows_stand_alone_whatever_their_ids_and_other_columns():
     rows = [(1, "Apache License Version"), (1, "x License Version 2.0"), (None, "cc by"), (None, "cc by"), (2, None)]
     found = find_licenses(with_clashing_columns(documents(rows))).select("doc_id", "n_words", "matches.label")

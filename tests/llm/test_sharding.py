@@ -1,3 +1,4 @@
+import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ringplan.llm.queries import rendezvous_shards
 from ringplan.llm.sharding import assign_shards, rendezvous_shard, write_shards
-from tests.llm.corpora import by_id, documents, with_clashing_columns
+from tests.llm.corpora import by_id, documents, drawn, hashed, with_clashing_columns
 from tests.support import assert_rows, data_dir, physical_plan, rows_of, run_sql
 
 KEYS = 40_000
@@ -24,6 +25,17 @@ def assert_gapless(table):
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def test_every_key_goes_to_the_highest_of_all_bids(spark):
+    weights = [1, 0, 2.5, 5, 1]
+
+    def winner(key: int) -> int:
+        packed = hashed(str(key).encode()).to_bytes(8, "little")
+        bids = [weight / -math.log(drawn(packed, shard.to_bytes(4, "little"))) for shard, weight in enumerate(weights)]
+        return bids.index(max(bids))
+
+    assert shards(spark, weights) == [(winner(key),) for key in range(KEYS)]
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     counts = Counter(shard for (shard,) in shards(spark, [1, 0, 2, 5]))
     assert [counts[shard] / KEYS for shard in range(4)] == pytest.approx([1 / 8, 0, 2 / 8, 5 / 8], rel=0.04)
@@ -70,6 +82,17 @@ def test_files_hold_consecutive_slots(spark, tmp_path):
         assert slots == list(range(first, first + len(slots)))
 
 
+def test_odd_rows_and_empty_tables_are_written_as_they_are(spark, tmp_path):
+    rows = [(None, None), (1, ""), (1, ""), (2, "x" * 2_000_000)]
+    sharded = assign_shards(with_clashing_columns(documents(rows)).withColumn("part", F.lit("mine")), "doc_id", [1, 1])
+    write_shards(sharded, str(tmp_path / "odd"))
+    written = spark.read.parquet(str(tmp_path / "odd"))
+    assert "part_" in written.columns
+    assert_rows(written.select(*(f"`{name}`" for name in sharded.columns)), rows_of(sharded))
+    write_shards(assign_shards(documents([]), "doc_id", [1]), str(tmp_path / "empty"))
+    assert not list((tmp_path / "empty").glob("shard=*"))
+
+
 def test_the_query_describes_every_document(spark, tmp_path):
     texts = dict(rows_of(run_sql(data_dir("sf0.01"), "SELECT doc_id, text FROM documents"))) | {-1: None, -2: "é😀"}
     documents(texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
