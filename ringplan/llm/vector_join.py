@@ -28,6 +28,12 @@ _SLACK = 1e-6
 _ROWS_PER_PRODUCT = 256
 # Large blocks mean few copies in the shuffle. They are linked in parts, which keeps the matrix of links small.
 _PARTS_PER_BLOCK = 4
+# Blocks of longer vectors have fewer rows, so that they are bounded in bytes too.
+_COMPONENTS_PER_ROW = 256
+# Even a table that fits into one block is spread over several cells, and so over several tasks.
+_MIN_PIVOTS = 8
+# Longer vectors are routed by their first so many components, which bounds the pivots' size and loses no link.
+_PIVOT_COMPONENTS = 2048
 
 
 def cosine_classes(
@@ -40,8 +46,9 @@ def cosine_classes(
     a tile, and `max_pivots` bounds what is collected and broadcast. Neither changes the result.
 
     A vector that is null, empty or zero, or holds a null, NaN or infinity, links with nothing. Nor do vectors of
-    different lengths link. Null ids sort last, and different vectors under one id are ordered by their hash. Repeated
-    rows link with each other and get the same result. Other columns are ignored, and an empty table gives an empty one.
+    different lengths link, and very long ones are compared whole, in smaller blocks. Null ids sort last, and different
+    vectors under one id are ordered by their hash. Repeated rows link with each other and get the same result. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     if not -1 <= threshold <= 1 or min(block_size, max_pivots) < 1:
         raise ValueError("The threshold must be a cosine, and the block size and number of pivots positive.")
@@ -53,10 +60,11 @@ def cosine_classes(
     nodes = collapse_copies(rows.where(usable))
 
     part_size = math.ceil(block_size / _PARTS_PER_BLOCK)
-    n_pivots = min(math.ceil(nodes.count() / part_size), max_pivots)
-    drawn = nodes.orderBy("digest").limit(n_pivots).select("embedding").toArrow()["embedding"]
+    n_pivots = min(max(math.ceil(nodes.count() / part_size), _MIN_PIVOTS), max_pivots)
+    heads = nodes.select("digest", F.slice(vector, 1, _PIVOT_COMPONENTS).alias("head"))
+    drawn, norms = _matrix(heads.orderBy("digest").limit(n_pivots).toArrow()["head"])
     radius = math.sqrt(2 - 2 * threshold)
-    routes = materialize(_routes(nodes, spread_out(np.divide(*_matrix(drawn)), radius), radius), "routes")
+    routes = materialize(_routes(nodes, spread_out(drawn / np.where(norms > 0, norms, 1), radius), radius), "routes")
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, threshold, part_size)
@@ -143,9 +151,10 @@ def _tiles(routes: DataFrame, block_size: int) -> DataFrame:
     """Deal each cell's residents, then its guests, into blocks, and pair every block with each block of residents."""
     members = routes.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
     at_home = F.col("cell") == F.col("home")
+    block_rows = F.ceil(block_size / F.ceil(F.col("length") / _COMPONENTS_PER_ROW))
     sizes = members.groupBy("length", "cell").agg(
-        F.ceil(F.count_if(at_home) / block_size).alias("home_blocks"),
-        F.ceil(F.count_if(~at_home) / block_size).alias("guest_blocks"),
+        F.ceil(F.count_if(at_home) / block_rows).alias("home_blocks"),
+        F.ceil(F.count_if(~at_home) / block_rows).alias("guest_blocks"),
     )
     home_blocks, guest_blocks, draw = F.col("home_blocks"), F.col("guest_blocks"), F.xxhash64("node")
     block = F.when(at_home, F.pmod(draw, home_blocks)).otherwise(home_blocks + F.pmod(draw, guest_blocks))
