@@ -1,14 +1,14 @@
 """Removing passages that the corpus already has, by overlapping windows of lines, in Spark expressions alone.
 
-Every run of three consecutive lines is hashed. The first occurrence of a window in the corpus stays, and the lines that
-any later occurrence covers go. A single line that repeats, such as a heading, is left alone, and the first occurrence
-of every line survives.
+Every run of three consecutive lines is hashed, and the lines go that any but its first occurrence in the corpus covers.
+Where a repeat overlaps that first occurrence, their common lines go too: the lines x y x y x become x y. A single line
+that repeats, such as a heading, is left alone, and the first occurrence of every line survives.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringplan.llm.corpus import digest, document_key, stripped, unused_name, whole_text
+from ringplan.llm.corpus import digest, document_key, fetch, keyed_texts, stripped, unused_name, whole_text
 from ringplan.workspace import materialize
 
 
@@ -48,6 +48,23 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     )
 
 
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `key` of each of the `docs` that has lost lines, and the `text` that it had among the `originals`.
+
+    An original has the document's id, all of its lines, and more. So a document without an id has none, and neither has
+    one that merely shares its id with another text. Only the lines' hashes and the texts that are found are shuffled.
+    """
+
+    def outlines(table: DataFrame, key: str, lines: str) -> DataFrame:
+        hashes = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(line))
+        return table.select("doc_id", document_key().alias(key), hashes.alias(lines)).distinct()
+
+    pairs = outlines(docs, "cut_key", "rest").join(outlines(originals, "key", "lines").hint("merge"), "doc_id")
+    was_cut = (F.size("rest") < F.size("lines")) & (F.size(F.array_except("rest", "lines")) == 0)
+    found = fetch(materialize(pairs.where(was_cut).select("cut_key", "key"), "cut"), keyed_texts(originals), ["key"])
+    return materialize(found.select(F.col("cut_key").alias("key"), "text"), "uncut-texts")
+
+
 def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
     """The `hash` of every window, with its document's `key` and the `start` and `end` of its lines."""
     lines = F.split(whole_text(), "\n")

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ringplan.llm.line_dedup import remove_repeated_lines
+from ringplan.llm.line_dedup import remove_repeated_lines, uncut_texts
 from ringplan.llm.queries import LINE_WINDOW_DEDUP_SQL, line_window_dedup
 from tests.llm.corpora import by_id, documents, with_clashing_columns
 from tests.support import assert_rows, assert_same_table, data_dir, physical_plan, rows_of, run_sql
@@ -63,3 +63,10 @@ def test_the_query_equals_its_sql(spark, corpus, tmp_path):
     documents(corpus.items()).write.parquet(str(tmp_path / "documents.parquet"))
     for folder in (str(tmp_path), data_dir("sf0.01")):
         assert_same_table(line_window_dedup(spark, folder), run_sql(folder, LINE_WINDOW_DEDUP_SQL))
+
+
+def test_only_a_text_with_all_of_a_documents_lines_and_more_is_its_uncut_one():
+    originals = documents([(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "d\ne"), (3, "f\ng"), (None, "h\ni"), (4, None)])
+    docs = documents([(1, "a\nc"), (1, "a\nc"), (2, "d\ne"), (3, "other"), (None, "h"), (4, None), (5, "new")])
+    found = uncut_texts(with_clashing_columns(docs), with_clashing_columns(originals))
+    assert_rows(found.select("key.id", "text"), [(1, "a\nb\nc")])
