@@ -5,7 +5,6 @@ fitting (Deming and Stephan, 1940) then scales the cells' sampling rates to each
 settle. Only the cells take part in that. The documents are read once to be summed and once to be drawn.
 """
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,9 +15,7 @@ from pyspark.sql import functions as F
 from ringplan.llm.corpus import uniform, unused_name
 from ringplan.operators.columns import named
 from ringplan.operators.joins import attach_lookup
-from ringplan.workspace import materialize
-
-_log = logging.getLogger(__name__)
+from ringplan.workspace import materialize, release
 
 # The rate of a level that can't fill its target grows with every sweep. It is held here, well short of overflowing.
 _MAX_RATE = 1e12
@@ -54,19 +51,13 @@ def count_tokens(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("long")
 
 
-def keyword_topic(text: Column, topics: Mapping[str, Sequence[str]], otherwise: str) -> Column:
-    """The first topic of which the text contains a keyword, exactly as it is written."""
-    found = (F.when(text.contains(keyword), topic) for topic, keywords in topics.items() for keyword in keywords)
-    return F.coalesce(*found, F.lit(otherwise))
-
-
 def rake(
     rows: DataFrame,
     margins: Sequence[Margin],
     fraction: float,
     tokens: str = "n_tokens",
     tolerance: float = 1e-3,
-    max_sweeps: int = 100,
+    max_sweeps: int = 1000,
 ) -> DataFrame:
     """One row per cell: its levels as `level_0`, `level_1`, ..., its `tokens` and its sampling `probability`.
 
@@ -75,52 +66,89 @@ def rake(
     its target is taken whole, and the sample may fall short. Where margins contradict each other, the later one
     prevails.
 
-    Sweeps end when no probability moves by more than `tolerance` times the fraction, or with a warning after
-    `max_sweeps`.
+    Such shortfalls show in `level_0_target` and `level_0_reached`, and so on: the share of the planned tokens that the
+    level should have, and the share that its probabilities give it.
+
+    Sweeps end when no probability moves by more than `tolerance` times the fraction. It is an error if that takes more
+    than `max_sweeps`.
     """
     if not margins or not 0 < fraction <= 1:
         raise ValueError("Mixing needs at least one margin, and a fraction above 0 and at most 1.")
     levels = [f"level_{number}" for number in range(len(margins))]
     counted = F.sum(F.greatest(named(tokens), F.lit(0))).cast("double").alias("tokens")
     cells = rows.groupBy(*(named(margin.column).alias(level) for margin, level in zip(margins, levels))).agg(counted)
-    cells = materialize(cells, "cells")
-    is_small = cells.count() <= _CELLS_PER_TASK
+    stored = materialize(cells, "cells")
+    n_cells, all_tokens = stored.agg(F.count("*"), F.sum("tokens")).first()
+    planned = fraction * (all_tokens or 0.0)
 
     def arranged(table: DataFrame) -> DataFrame:
-        return table.coalesce(1) if is_small else table
+        return table.coalesce(1) if n_cells <= _CELLS_PER_TASK else table
 
-    cells = _with_targets(arranged(cells), dict(zip(levels, margins)), fraction)
-    cells = cells.withColumn("rate", F.lit(float(fraction)))
+    cells = _with_targets(arranged(stored), dict(zip(levels, margins))).withColumn("rate", F.lit(float(fraction)))
     probability = F.least("rate", F.lit(1.0))
+    reached = {
+        level: F.try_divide(F.sum(F.col("tokens") * probability).over(Window.partitionBy(level)), F.lit(planned))
+        for level in levels
+    }
     for _ in range(max_sweeps):
         cells = cells.withColumn("before", probability)
         for level in levels:
-            expected = F.sum(F.col("tokens") * probability).over(Window.partitionBy(level))
-            factor = F.coalesce(F.try_divide(f"{level}_target", expected), F.sign(f"{level}_weight"))
+            factor = F.coalesce(F.try_divide(f"{level}_target", reached[level]), F.sign(f"{level}_weight"))
             cells = cells.withColumn("rate", F.least(F.col("rate") * factor, F.lit(_MAX_RATE)))
-        cells = arranged(materialize(cells, "raked-cells"))
+        swept = materialize(cells, "raked-cells")
+        release(stored)
+        stored, cells = swept, arranged(swept)
         if cells.where(F.abs(probability - F.col("before")) > tolerance * fraction).isEmpty():
             break
     else:
-        _log.warning("The sampling rates had not settled after %d sweeps; the margins may be incompatible.", max_sweeps)
-    return cells.select(*levels, "tokens", probability.alias("probability"))
+        raise RuntimeError(f"The sampling rates had not settled after {max_sweeps} sweeps.")
+    shares = (column for level in levels for column in (f"{level}_target", reached[level].alias(f"{level}_reached")))
+    rates = materialize(cells.select(*levels, "tokens", probability.alias("probability"), *shares), "rates")
+    release(stored)
+    return rates
 
 
-def _with_targets(cells: DataFrame, margins: Mapping[str, Margin], fraction: float) -> DataFrame:
-    """Add, for each margin, the weight of the cell's level and the tokens that the sample should have of it."""
+def _with_targets(cells: DataFrame, margins: Mapping[str, Margin]) -> DataFrame:
+    """Add, for each margin, the weight of the cell's level and the share of the sample that the level should have."""
     for level, margin in margins.items():
         available = F.sum("tokens").over(Window.partitionBy(level))
         weight = margin.weight(F.col(level), F.greatest(available, F.lit(1.0)))
         # A level's weight is divided among its cells, so that a sum over cells counts each level with tokens once.
         part = weight * F.try_divide("tokens", available)
         cells = cells.withColumns({f"{level}_weight": weight, f"{level}_part": part})
-    per_weight = cells.agg(
-        *(F.try_divide(fraction * F.sum("tokens"), F.sum(f"{level}_part")) for level in margins)
-    ).first()
+    per_weight = cells.agg(*(F.try_divide(F.lit(1), F.sum(f"{level}_part")) for level in margins)).first()
     targets = {f"{level}_target": F.col(f"{level}_weight") * (unit or 0.0) for level, unit in zip(margins, per_weight)}
     return cells.withColumns(targets).drop(*(f"{level}_part" for level in margins))
 
 
+def draw(
+    rows: DataFrame,
+    rates: DataFrame,
+    margins: Sequence[Margin],
+    draw_by: Sequence[str] = ("doc_id",),
+    seed: int = 0,
+    report: bool = False,
+) -> DataFrame:
+    """Add each row's `probability` from the `rates` that `rake` gave for these margins, and whether it is `sampled`.
+
+    With `report`, each margin also adds its level's shares as `<column>_target` and `<column>_reached`.
+
+    The draw is a hash of the seed and the `draw_by` columns, so reruns and retried tasks pick the same rows, and rows
+    that agree in those columns, nulls included, draw the same number. A very long document is drawn like any other,
+    whole or not at all. A row whose cell has no rate gets nulls. Columns with the names of the results are replaced and
+    all others pass through. An empty table gives an empty one.
+    """
+    cells = {f"level_{number}": margin.column for number, margin in enumerate(margins)}
+    shown = ("target", "reached") if report else ()
+    shares = {f"{level}_{share}": f"{column}_{share}" for level, column in cells.items() for share in shown}
+    keys, added = [unused_name(rows, level) for level in cells], ["probability", *shares.values()]
+    number = unused_name(rows, "draw")
+    drawn = rows.withColumns(dict(zip(keys, map(named, cells.values()))))
+    drawn = drawn.withColumn(number, uniform(F.lit(seed), *map(named, draw_by))).drop(*added, "sampled")
+    calibrated = attach_lookup(drawn, rates.select(*cells, "probability", *shares).toDF(*keys, *added), keys, [number])
+    return calibrated.withColumn("sampled", F.col(number) < F.col("probability")).drop(number, *keys)
+
+
 def mix(
     rows: DataFrame,
     margins: Sequence[Margin],
@@ -128,17 +156,10 @@ def mix(
     tokens: str = "n_tokens",
     draw_by: Sequence[str] = ("doc_id",),
     seed: int = 0,
+    report: bool = False,
 ) -> DataFrame:
-    """Add each row's calibrated `probability` from `rake`, and whether it is `sampled`.
+    """`rake` the rows, then `draw` from them.
 
-    The draw is a hash of the seed and the `draw_by` columns, so reruns and retried tasks pick the same rows, and rows
-    that agree in those columns, nulls included, draw the same number. Null and negative token counts are 0, and such
-    rows are drawn like the rest of their cell. A very long document is drawn like any other, whole or not at all.
-    Columns with the names of the results are replaced and all others pass through. An empty table gives an empty one.
+    Null and negative token counts are 0, and such rows are drawn like the rest of their cell.
     """
-    levels = {unused_name(rows, f"level_{number}"): named(margin.column) for number, margin in enumerate(margins)}
-    draw = unused_name(rows, "draw")
-    rates = rake(rows, margins, fraction, tokens).drop("tokens").toDF(*levels, "probability")
-    drawn = rows.withColumns({**levels, draw: uniform(F.lit(seed), *map(named, draw_by))})
-    calibrated = attach_lookup(drawn.drop("probability", "sampled"), rates, list(levels), spread_by=[draw])
-    return calibrated.withColumn("sampled", F.col(draw) < F.col("probability")).drop(draw, *levels)
+    return draw(rows, rake(rows, margins, fraction, tokens), margins, draw_by, seed, report)

@@ -18,9 +18,10 @@ from ringplan.llm.jaccard_join import jaccard_classes
 from ringplan.llm.license_templates import KEY_PHRASES, TEMPLATES
 from ringplan.llm.licenses import find_licenses
 from ringplan.llm.line_dedup import remove_repeated_lines
-from ringplan.llm.mixing import Margin, count_tokens, keyword_topic, mix
+from ringplan.llm.mixing import Margin, count_tokens, draw, mix, rake
 from ringplan.llm.sentence_pieces import PieceModel, encode_pieces
 from ringplan.llm.sharding import assign_shards, rendezvous_shard
+from ringplan.llm.topics import learn_topics, word_counts
 from ringplan.llm.toxicity import ToxicityModel, Training, fit_toxicity, score_toxicity
 from ringplan.llm.vector_codes import encode_vectors, train_codebooks
 from ringplan.llm.vector_join import cosine_classes
@@ -33,15 +34,11 @@ RECORD_OVERHEAD_BYTES = 16
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
-# Documents carry no topic, so these keywords give them one.
-TOPICS = {
-    "legal": ("icense", "ights reserved", "opyright"),
-    "technical": ("password", "token", "://"),
-    "correspondence": ("@",),
-}
 # Half of the tokens are kept. Large sources are damped most, languages less, and topics only a little.
 MIXTURE = (Margin("topic", exponent=0.9), Margin("lang", exponent=0.7), Margin("source", exponent=0.5))
 MIXTURE_FRACTION = 0.5
+# The text's hash gives documents without an id draws of their own.
+_DRAW_BY = ("doc_id", "text_hash")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,20 +208,30 @@ FROM reach GROUP BY vec_id
 """
 
 
-def mixing_profile() -> list[Column]:
-    """What mixing needs to know of a document. The text's hash gives documents without an id draws of their own."""
+def _mixing_profile() -> list[Column]:
+    """What mixing needs to know of a document."""
     return [
         *map(F.col, ("doc_id", "source", "lang")),
-        keyword_topic(F.col("text"), TOPICS, otherwise="general").alias("topic"),
         count_tokens(F.col("text")).alias("n_tokens"),
+        word_counts(whole_text()).alias("word_counts"),
         F.xxhash64(whole_text()).alias("text_hash"),
     ]
 
 
-def mix_profiles(profiles: DataFrame) -> DataFrame:
-    return mix(profiles, MIXTURE, MIXTURE_FRACTION, draw_by=["doc_id", "text_hash"]).drop("text_hash")
-
-
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's source, language, topic and tokens, its calibrated probability, and whether it is sampled."""
-    return mix_profiles(materialize(read_table(spark, data_dir, "documents").select(mixing_profile()), "profiles"))
+    """Each document's source, language, tokens and learnt topic, its calibrated probability, and whether it is sampled.
+
+    Beside them stand the target shares of its topic, language and source, and the shares that raking reached.
+    """
+    profiles = materialize(read_table(spark, data_dir, "documents").select(_mixing_profile()), "profiles")
+    with_topics = materialize(learn_topics(profiles).assign(profiles), "topics")
+    return mix(with_topics, MIXTURE, MIXTURE_FRACTION, draw_by=_DRAW_BY, report=True).drop("text_hash")
+
+
+def sampled_documents(docs: DataFrame) -> DataFrame:
+    """The rows that `raked_mixture` would sample, with all their columns. Texts are read twice, and never shuffled."""
+    profiles = materialize(docs.select(_mixing_profile()), "profiles")
+    topics = learn_topics(profiles)
+    rates = rake(topics.assign(profiles), MIXTURE, MIXTURE_FRACTION)
+    whole = topics.assign(docs.select(*_mixing_profile(), F.struct("*").alias("document")))
+    return draw(whole, rates, MIXTURE, _DRAW_BY).where("sampled").select("document.*")

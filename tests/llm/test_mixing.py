@@ -3,10 +3,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringplan.llm import mixing
-from ringplan.llm.mixing import Margin, count_tokens, keyword_topic, mix, rake
+from ringplan.llm.mixing import Margin, count_tokens, mix, rake
 from ringplan.llm.queries import MIXTURE, MIXTURE_FRACTION, raked_mixture
-from tests.llm.corpora import documents, with_clashing_columns
-from tests.support import assert_rows, data_dir, frame, physical_plan, rows_of, settings
+from tests.llm.corpora import documents, drawn, with_clashing_columns
+from tests.support import assert_rows, data_dir, frame, physical_plan, rows_of, scratch_tables, settings
 
 SCHEMA = "doc_id long, source string, lang string, n_tokens long"
 
@@ -45,8 +45,27 @@ def test_the_sample_meets_correlated_margins_even_where_a_cell_is_exhausted(spar
 
 def test_a_short_level_is_taken_whole_and_an_unlisted_one_left_out():
     table = frame(SCHEMA, [(1, "small", "en", 10), (2, "large", "en", 890), (3, "unlisted", "en", 100)])
-    mixed = mix(table, [Margin("source", {"small": 1, "large": 1})], 0.5)
-    assert_rows(mixed.select("doc_id", "probability"), [(1, 1.0), (2, 250 / 890), (3, 0.0)])
+    mixed = mix(table, [Margin("source", {"small": 1, "large": 1})], 0.5, report=True)
+    assert_rows(
+        mixed.select("doc_id", "probability", "source_target", "source_reached"),
+        [(1, 1.0, 0.5, 10 / 500), (2, 250 / 890, 0.5, 0.5), (3, 0.0, 0.0, 0.0)],
+    )
+
+
+def test_the_sample_is_the_rows_whose_hash_falls_below_their_probability():
+    table = frame(SCHEMA, [(number, "b" if number % 4 else "a", "en", 1) for number in range(400)])
+    mixed = mix(table, [Margin("source", exponent=0)], 0.3, seed=7)
+    numbers = {n: drawn((7).to_bytes(4, "little"), n.to_bytes(8, "little")) for n in range(400)}
+    assert_rows(mixed.select("doc_id", "sampled"), [(n, numbers[n] < (0.2 if n % 4 else 0.6)) for n in numbers])
+
+
+def test_sweeps_leave_one_table_and_too_few_of_them_are_an_error():
+    table = frame(SCHEMA, [(1, "a", "en", 900), (2, "a", "de", 100), (3, "b", "en", 300), (4, "b", "de", 300)])
+    margins, before = [Margin("source", exponent=0), Margin("lang", exponent=0)], scratch_tables()
+    rake(table, margins, 0.1, tolerance=0.01)
+    assert len(scratch_tables() - before) == 1
+    with pytest.raises(RuntimeError, match="not settled"):
+        rake(table, margins, 0.1, max_sweeps=1)
 
 
 def test_odd_rows_draw_alike_however_they_are_partitioned_or_joined(monkeypatch):
@@ -70,12 +89,9 @@ def test_an_empty_table_and_senseless_settings():
         Margin("source", {"a": -1})
 
 
-def test_tokens_and_topics_of_odd_texts():
+def test_tokens_of_odd_texts():
     table = documents(enumerate([None, "", " a\tcat\n dog ", f"{'x ' * 500_000}dog"]))
-    topic = keyword_topic(F.col("text"), {"cats": ["cat"], "dogs": ["puppy", "dog"]}, otherwise="none")
-    assert_rows(
-        table.select(count_tokens(F.col("text")), topic), [(0, "none"), (0, "none"), (3, "cats"), (500_001, "dogs")]
-    )
+    assert_rows(table.select(count_tokens(F.col("text"))), [(0,), (0,), (3,), (500_001,)])
 
 
 def test_the_query_meets_all_three_margins(spark):
@@ -83,6 +99,10 @@ def test_the_query_meets_all_three_margins(spark):
     for margin in MIXTURE:
         damped = {level: share**margin.exponent for level, share in shares(mixed, margin.column, "1").items()}
         targets = {level: weight / sum(damped.values()) for level, weight in damped.items()}
-        assert len(targets) > 1 and shares(mixed, margin.column, "probability") == pytest.approx(targets, rel=2e-3)
+        reached = shares(mixed, margin.column, "probability")
+        assert len(targets) > 3 and reached == pytest.approx(targets, rel=2e-3)
+        for share, expected in (("target", targets), ("reached", reached)):
+            assert dict(rows_of(mixed.select(margin.column, f"{margin.column}_{share}"))) == pytest.approx(expected)
+    assert max(shares(mixed, "topic", "1").values()) < 0.3
     expected = mixed.agg(F.sum(F.col("n_tokens") * F.col("probability")) / F.sum("n_tokens")).first()[0]
     assert expected == pytest.approx(MIXTURE_FRACTION, rel=1e-3)
