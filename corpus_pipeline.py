@@ -5,16 +5,19 @@ return the columns that they were given, whatever else is among them and whateve
 a null text counts as empty. Texts of any length are processed whole, and an empty table gives an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringplan.llm.jaccard_join import drop_near_duplicates
-from ringplan.llm.line_dedup import remove_repeated_lines
-from ringplan.llm.queries import audited_tokens, load_vocabulary, mix_profiles, mixing_profile, toxicity_model
+from ringplan.llm.line_dedup import remove_repeated_lines, uncut_texts
+from ringplan.llm.queries import audited_tokens, load_vocabulary, sampled_documents, toxicity_model
 from ringplan.llm.toxicity import drop_toxic
 from ringplan.operators.columns import named
 from ringplan.sources.tables import read_table
-from ringplan.workspace import materialize
+from ringplan.staging import run_stages
+from ringplan.workspace import scratch_path, source_stamp
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +38,17 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the one with the smallest id, of each group of repeated rows, copies and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep one row, the one with the smallest id, of each group of repeated rows, copies and near copies.
+
+    Removing repeated lines leaves of a near copy just what sets it apart. So a document that has lost lines is also
+    compared by the text that it has in the warehouse. Only documents that have come this far take part.
+    """
+    return drop_near_duplicates(docs, earlier=uncut_texts(docs, read_table(spark, sf_dir, "documents")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target shares of sources, languages and topics. Repeated rows stay or go together."""
-    profiles = docs.select(*mixing_profile(), F.struct("*").alias("document"))
-    return mix_profiles(profiles).where("sampled").select("document.*")
+    """Sample to the target shares of sources, languages and learnt topics. Repeated rows stay or go together."""
+    return sampled_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +65,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the warehouse's `documents`. Each hands its result on as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the warehouse's `documents`. Each hands its result on as Parquet in `folder`.
+
+    By default that is a new one in the shared folder. Given that of a stopped run, this one continues after its last
+    complete stage, unless the warehouse has changed. A run leaves behind only the documents that the last stage reads.
+    """
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     *filters, (_, last) = STAGES
-    for name, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return last(spark, docs, sf_dir)
+    stages = {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in filters}
+    inputs = f"documents: {source_stamp(docs)}; labels: {source_stamp(labels)}"
+    return last(spark, run_stages(docs, stages, folder or scratch_path(spark, "pipeline"), inputs), sf_dir)
