@@ -5,18 +5,23 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ringplan.llm.queries import ngram_jaccard_join
+from ringplan.sources.tables import read_table
 from ringplan.workspace import materialize
-from tests.llm.corpora import with_clashing_columns, words
-from tests.support import frame, rows_of
+from tests.llm.corpora import by_id, with_clashing_columns, words
+from tests.support import Stop, assert_rows, data_dir, frame, rows_of, scratch_tables, stop
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 _RNG = random.Random(11)
 PASSAGE, SHORT = "first line\nsecond line\nthird line", " ".join(words(_RNG, 100))
+ARTICLE = "\n".join(" ".join(words(_RNG, 20)) for _ in range(9))
 TEXTS = [(number, " ".join(words(_RNG, 30)) + " rude1 rude2" * (number % 5 == 0)) for number in range(1, 301)]
 TEXTS += [(401, f"{PASSAGE}\none"), (402, f"two\n{PASSAGE}"), (403, PASSAGE), (404, SHORT), (405, f"{SHORT} more")]
 TEXTS += [(406, None), (407, ""), (None, "no id"), (408, "twice"), (408, "twice"), (409, " ".join(words(_RNG, 20_000)))]
+TEXTS += [(410, f"{ARTICLE}\nthe end"), (411, f"{ARTICLE}\nanother end")]
 ROWS = [
     (n, text, _RNG.choice(["en", "de", None]), _RNG.choice(["a", "a", "b", None]), len(text or "")) for n, text in TEXTS
 ]
@@ -31,25 +36,64 @@ def warehouse(tmp_path_factory):
     return str(folder)
 
 
-def test_every_stage_works_on_what_the_one_before_kept(spark, warehouse, monkeypatch):
-    stored = {}
-    monkeypatch.setattr(
-        corpus_pipeline, "materialize", lambda table, name: stored.setdefault(name, materialize(table, name))
-    )
-    tokens = rows_of(corpus_pipeline.run(spark, warehouse).select("doc_id", "decoded_sha256"))
-    for table in stored.values():
-        assert table.dtypes == with_clashing_columns(frame(SCHEMA, [])).dtypes
-    clean, shortened, distinct, mixed = map(rows_of, stored.values())
-    assert {row[5:] for row in mixed} == {("mine",) * len(mixed[0][5:])}
+def test_every_stage_works_once_on_what_the_one_before_kept_even_across_a_stop(spark, warehouse, tmp_path, monkeypatch):
+    given, scratch = [], scratch_tables()
+
+    def watched(stage):
+        def run(spark, docs, sf_dir):
+            assert docs.dtypes == with_clashing_columns(frame(SCHEMA, [])).dtypes
+            given.append(rows_of(docs))
+            return stage(spark, docs, sf_dir)
+
+        return run
 
+    stages = {name: watched(stage) for name, stage in corpus_pipeline.STAGES}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list((stages | {"mixing": stop}).items()))
+    with pytest.raises(Stop):
+        corpus_pipeline.run(spark, warehouse, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+    tokens = rows_of(corpus_pipeline.run(spark, warehouse, str(tmp_path)).select("doc_id", "decoded_sha256"))
+    assert scratch_tables() == scratch
+    assert sorted(path.name.split("-")[0] for path in tmp_path.iterdir()) == ["mixing", "near_duplicates"]
+
+    _, clean, shortened, distinct, mixed = given
+    assert {row[5:] for row in mixed} == {("mine",) * len(mixed[0][5:])}
     assert sorted(repr(row[:5]) for row in clean) == sorted(repr(row) for row in ROWS if "rude" not in (row[1] or ""))
-    assert {(row[0], row[1], row[4]) for row in set(shortened) - set(clean)} == {(402, "two", 3)}
-    assert {row[0] for row in set(clean) - set(shortened)} == {402, 403} and len(shortened) == len(clean) - 1
-    assert sorted(row[0] for row in (Counter(shortened) - Counter(distinct)).elements()) == [405, 407, 408]
+    cut = {(row[0], row[1], row[4]) for row in set(shortened) - set(clean)}
+    assert cut == {(402, "two", 3), (411, "another end", 11)}
+    assert {row[0] for row in set(clean) - set(shortened)} == {402, 403, 411} and len(shortened) == len(clean) - 1
+    assert sorted(row[0] for row in (Counter(shortened) - Counter(distinct)).elements()) == [405, 407, 408, 411]
     assert set(mixed) < set(distinct) and len(mixed) > 50
     assert dict(tokens) == {row[0]: sha256((row[1] or "").encode()).hexdigest() for row in mixed}
 
 
+def test_no_near_copy_in_the_sample_corpus_survives_beside_its_original(spark):
+    sample = data_dir("sf0.1")
+    shortened = corpus_pipeline.deduplicate_lines(spark, read_table(spark, sample, "documents"), sample)
+    kept = corpus_pipeline.deduplicate_documents(spark, materialize(shortened, "shortened"), sample)
+    classes = by_id(ngram_jaccard_join(spark, sample))
+    survivors = Counter(classes[doc_id]["class_id"] for (doc_id,) in rows_of(kept.select("doc_id")))
+    assert max(survivors.values()) == 1
+    assert len(survivors) > 0.99 * len({row["class_id"] for row in classes.values()})
+
+
+def test_mixing_damps_a_large_source_to_its_target_share(spark, warehouse):
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"),
+        F.expr("concat('word', id % 101, ' word', id % 103)").alias("text"),
+        F.lit("en").alias("lang"),
+        F.expr("if(id % 5 = 0, 'small', 'large')").alias("source"),
+    )
+    kept = dict(rows_of(corpus_pipeline.mix_sources(spark, docs, warehouse).groupBy("source").count()))
+    assert kept == pytest.approx({"small": 10_000 / 3, "large": 20_000 / 3}, rel=0.03)
+
+
+def test_encoding_takes_null_empty_long_and_repeated_texts(spark, warehouse):
+    tokens = corpus_pipeline.tokenize(spark, read_table(spark, warehouse, "documents"), warehouse)
+    expected = [(doc_id, sha256((text or "").encode()).hexdigest(), bool(text)) for doc_id, text in TEXTS]
+    assert_rows(tokens.selectExpr("doc_id", "decoded_sha256", "n_tokens > 0"), expected)
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_may_be_left_with_nothing(spark, warehouse, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, frame(SCHEMA, []), warehouse).isEmpty()
