@@ -15,9 +15,20 @@ from ringplan.filesystem import Location
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The folders that `materialize` has made: by their table, and within the current `scratch_scope`.
-_FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
-_SCOPE: ContextVar[list[Location]] = ContextVar("scratch_scope")
+
+class _OwnFolders:
+    """The folders that `materialize` has made: by their table, and within the current `scratch_scope`."""
+
+    def __init__(self) -> None:
+        self.by_table: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+        self.in_scope: ContextVar[list[Location]] = ContextVar("scratch_scope")
+
+    def __reduce__(self) -> tuple:
+        # Code travels to tasks with all that it refers to. A task has made no folders, so it gets an empty record.
+        return _OwnFolders, ()
+
+
+_OWN = _OwnFolders()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,10 +55,10 @@ def materialize(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()
     """
     spark = table.sparkSession
     folder = Location(spark, scratch_path(spark, purpose))
-    _SCOPE.get([]).append(folder)
+    _OWN.in_scope.get([]).append(folder)
     table.write.partitionBy(list(partition_by)).parquet(folder.path)
     stored = spark.read.schema(table.schema).parquet(folder.path)
-    _FOLDERS[stored] = folder
+    _OWN.by_table[stored] = folder
     return stored
 
 
@@ -55,7 +66,7 @@ def release(*tables: DataFrame) -> None:
     """Remove the files of tables that `materialize` returned and nothing reads any more. Other tables are left alone.
     """
     for table in tables:
-        if folder := _FOLDERS.pop(table, None):
+        if folder := _OWN.by_table.pop(table, None):
             folder.remove()
 
 
@@ -63,11 +74,11 @@ def release(*tables: DataFrame) -> None:
 def scratch_scope() -> Iterator[None]:
     """Remove all that `materialize` stores within the block once it ends. Results must be written inside it."""
     folders: list[Location] = []
-    outer = _SCOPE.set(folders)
+    outer = _OWN.in_scope.set(folders)
     try:
         yield
     finally:
-        _SCOPE.reset(outer)
+        _OWN.in_scope.reset(outer)
         for folder in folders:
             folder.remove()
 
