@@ -62,7 +62,9 @@ def times_drawn(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:
 
 
 def _binned(points: pa.Array, edges: np.ndarray) -> np.ndarray:
-    return np.column_stack(list(map(np.searchsorted, edges, as_matrix(points, len(edges)).T))).astype(np.uint8)
+    """Values are compared in single precision, so that no split can rest on the rounding of sums."""
+    values = as_matrix(points, len(edges)).astype(np.float32)
+    return np.column_stack(list(map(np.searchsorted, edges, values.T))).astype(np.uint8)
 
 
 def _descend(tree: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -195,7 +197,7 @@ class BaggedForest(Estimator, Stage):
             raise ValueError("A forest needs a tree, a row per leaf, 2 to 256 bins and a depth under 256.")
         n_rows, mean = rows.agg(F.count("*"), F.avg("label")).first()
         sample = sample_points(rows, list(self.inputs), _BINNING_ROWS, n_rows, self.seed)
-        edges = np.array([self._edges(values) for values in sample.T])
+        edges = np.array([self._edges(values) for values in sample.astype(np.float32).T])
         blocks, trees = checkpoint(self._packed(rows, edges)), []
         while True:
             trees += self._grow(blocks, range(len(trees), min(len(trees) + self.batch_trees, limit)), mean or 0.0)

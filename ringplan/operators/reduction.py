@@ -51,9 +51,11 @@ def reduce_batches(
 def sample_points(table: DataFrame, columns: list[str], size: int, n_rows: int, seed: int) -> np.ndarray:
     """At most `size` distinct points of a table with `n_rows` rows, picked by a hash of their values.
 
-    Neither the order of the rows nor their partitions matter, and tasks hand on little more than the sample.
+    Neither the order of the rows nor their partitions matter, and tasks hand on little more than the sample. The hash
+    is of single-precision values, since the last digits of a derived value depend on the order in which it was summed.
     """
-    drawn = table.select(as_point(columns).alias("point")).withColumn("draw", F.xxhash64(F.lit(seed), "point"))
+    draw = F.xxhash64(F.lit(seed), F.col("point").cast("array<float>"))
+    drawn = table.select(as_point(columns).alias("point")).withColumn("draw", draw)
     share = 2 * size / max(n_rows, 1)
     while True:
         lowest = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct().orderBy("draw").limit(size).toArrow()
