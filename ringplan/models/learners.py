@@ -27,6 +27,7 @@ from ringplan.workspace import temporary_table
 
 _BUSY_SHARE = " * ".join(BUSY_FACTORS)
 _BEND = "bend_"
+_STEPS_PER_YEAR = {"date_quarter": 4, "date_month": 12, "date_week": 53, "date_yday": 366}
 
 
 class Learner(ABC):
@@ -213,7 +214,8 @@ class RadialKernel(Learner):
     seed: int = 1
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
-        return Pipeline(stages=[SupportVectorRegression(features.predictors, **asdict(self))]).fit(rows)
+        regression = SupportVectorRegression(features.predictors, periods=_STEPS_PER_YEAR, **asdict(self))
+        return Pipeline(stages=[regression]).fit(rows)
 
 
 LEARNERS = {

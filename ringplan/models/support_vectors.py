@@ -6,8 +6,8 @@ each step from sums that tasks take over their own rows. With every row as a lan
 """
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -27,8 +27,11 @@ _LEAST_EIGENVALUE = 1e-9
 
 
 def _similarities(points: np.ndarray, landmarks: np.ndarray, ranges: np.ndarray) -> np.ndarray:
-    """The kernel between points and landmarks. `ranges` has each input's lowest value, highest value and unit."""
-    lowest, highest, unit = ranges
+    """The kernel between points and landmarks. `ranges` has each input's lowest and highest value, unit and period."""
+    lowest, highest, unit, period = ranges
+    # An input that goes round, such as the month, may lie nearer to the other end of its range in the next turn.
+    off_middle = points - (lowest + highest) / 2
+    points = np.where(np.abs(off_middle) > period / 2, points - np.copysign(period, off_middle), points)
     rows, marks = ((values.clip(lowest, highest) - lowest) / unit for values in (points, landmarks))
     return np.exp(2 * rows @ marks.T - np.sum(rows**2, axis=1)[:, None] - np.sum(marks**2, axis=1))
 
@@ -67,6 +70,8 @@ class SupportVectorRegression(Estimator, Stage):
         width: The kernel's width, in units of the typical distance of a row from the mean row.
         n_landmarks: How many rows, picked by a hash, the function is built from.
         tolerance: The fit ends when it can't gain more than this share of its objective. One that doesn't raises.
+        periods: The length of the cycle of those inputs that go round. A January that training didn't have then counts
+            as December, not as the first month that it did have.
     """
 
     inputs: Sequence[str]
@@ -76,6 +81,7 @@ class SupportVectorRegression(Estimator, Stage):
     n_landmarks: int = 128
     tolerance: float = 0.01
     seed: int = 1
+    periods: Mapping[str, float] = field(default_factory=dict)
 
     def _fit(self, rows: DataFrame) -> "SupportVectorModel":
         inputs = list(self.inputs)
@@ -86,7 +92,8 @@ class SupportVectorRegression(Estimator, Stage):
         if not n_rows:
             raise ValueError("There are no rows to learn from.")
         units = np.where(np.less(*bounds), deviations, 1) * self.width * math.sqrt(2 * len(inputs))
-        ranges, spread = np.array([*bounds, units]), spread or 1.0
+        periods = [self.periods.get(name, math.inf) for name in inputs]
+        ranges, spread = np.array([*bounds, units, periods]), spread or 1.0
         landmarks = sample_points(rows, inputs, self.n_landmarks, n_rows, self.seed)
         # In these coordinates, the function's norm is the length of its weights.
         strengths, directions = np.linalg.eigh(_similarities(landmarks, landmarks, ranges))
