@@ -25,16 +25,16 @@ def word_counts(text: Column) -> Column:
     """How many of the text's words of four or more letters and digits, in any case, hash into each bucket."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]{4,}+"), 0)
     # Counting a character in a string is far cheaper than counting an item in an array.
-    spelling = F.array_join(F.transform(words, lambda word: F.char(_FIRST_SYMBOL + F.pmod(F.hash(word), N_BUCKETS))), "")
+    symbols = F.transform(words, lambda word: F.char(_FIRST_SYMBOL + F.pmod(F.hash(word), N_BUCKETS)))
     return F.transform(
-        F.array_repeat(spelling, N_BUCKETS),
+        F.array_repeat(F.array_join(symbols, ""), N_BUCKETS),
         lambda whole, bucket: F.octet_length(whole) - F.octet_length(F.replace(whole, F.char(_FIRST_SYMBOL + bucket))),
     )
 
 
 @dataclass(frozen=True)
 class Topics:
-    """Each `lang` with its `usual` direction of word counts, and the directions in which the topics depart from that."""
+    """Each `lang` with its `usual` direction of word counts, and the directions in which the topics depart from it."""
 
     languages: DataFrame
     centres: list[list[float]]
@@ -60,23 +60,39 @@ def learn_topics(rows: DataFrame, n_topics: int = 8, rounds: int = 4) -> Topics:
     """
     if n_topics < 1 or rounds < 0:
         raise ValueError("There must be at least one topic, and the number of rounds can't be negative.")
-    totals = rows.groupBy("lang").agg(_summed("word_counts").alias("total"))
-    languages = materialize(totals.select("lang", _direction(F.col("total")).alias("usual")), "usual-words")
+    usual = _totals(rows, "lang", "word_counts").select("lang", _direction(F.col("total")).alias("usual"))
+    languages = materialize(usual, "usual-words")
     joined = attach_lookup(rows.select("lang", "word_counts"), languages, ["lang"], spread_by=["word_counts"])
-    departures = joined.select(_departure("usual").alias("departure"))
-    directions = departures.select(_direction(F.col("departure"), _UNIT).cast("array<smallint>").alias("direction"))
+    directions = joined.select(_departure("usual").alias("departure")).select(
+        F.monotonically_increasing_id().alias("row"),
+        _direction(F.col("departure"), _UNIT).cast("array<smallint>").alias("direction"),
+    )
     with temporary_table(directions, "directions") as stored:
-        topic = F.pmod(F.xxhash64("direction"), n_topics)
+        dealt = stored.withColumn("topic", F.pmod(F.xxhash64("direction"), n_topics))
         for _ in range(rounds + 1):
-            sums = [total for _, total in sorted(stored.groupBy(topic).agg(_summed("direction")).collect())]
-            centres = [[value / math.hypot(*total) for value in total] for total in sums if any(total)]
-            centres = centres or [[0.0] * N_BUCKETS]
-            topic = _nearest(F.col("direction"), centres)
+            totals = [total for _, total in sorted(_totals(dealt, "topic", "direction").collect()) if any(total)]
+            centres = [[value / math.hypot(*total) for value in total] for total in totals] or [[0.0] * N_BUCKETS]
+            dealt = _dealt_again(stored, centres)
     return Topics(languages, centres)
 
 
-def _summed(vector: str) -> Column:
-    return F.expr(f"array({', '.join(f'sum({vector}[{bucket}])' for bucket in range(N_BUCKETS))})")
+def _totals(rows: DataFrame, group: str, vector: str) -> DataFrame:
+    """Each group with the `total` of its vectors."""
+    entries = rows.select(group, F.posexplode(vector).alias("bucket", "value"))
+    sums = entries.groupBy(group, "bucket").agg(F.sum("value").alias("value"))
+    return sums.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("bucket", "value")))["value"].alias("total"))
+
+
+def _dealt_again(directions: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Each direction with its `_nearest` topic. Spark compiles these sums, while it interprets loops over arrays."""
+    entries = directions.select("row", "direction", F.posexplode("direction").alias("bucket", "value"))
+    scores = F.array(*(F.sum(F.col("value") * F.get(_listed(centre), "bucket")) for centre in centres))
+    scored = entries.groupBy("row", "direction").agg(scores.alias("scores"))
+    return scored.selectExpr("direction", "array_position(scores, array_max(scores)) - 1 AS topic")
+
+
+def _listed(centre: list[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{weight!r}D' for weight in centre)})")
 
 
 def _dot(left: Column, right: Column) -> Column:
@@ -99,7 +115,6 @@ def _departure(usual: str) -> Column:
 
 
 def _nearest(vector: Column, centres: list[list[float]]) -> Column:
-    listed = F.from_json(F.lit(repr(centres)), "array<array<double>>")
-    scores = F.zip_with(F.array_repeat(vector, len(centres)), listed, _dot)
+    scores = F.zip_with(F.array_repeat(vector, len(centres)), F.array(*map(_listed, centres)), _dot)
     ranked = F.transform(scores, lambda score, topic: F.struct((-score).alias("distance"), topic.alias("topic")))
     return F.array_min(ranked)["topic"]
