@@ -13,6 +13,8 @@ SNAPSHOT_DAY = 15
 
 # Spreadsheets count days from this origin.
 _SERIAL_ORIGIN = date(1899, 12, 30)
+# Workbooks of the 1904 date system start counting this many days later.
+DAYS_TO_1904 = (date(1904, 1, 1) - _SERIAL_ORIGIN).days
 
 # Spark's cast also takes '2024', '2024-3-5' or a bare time of day, so the shape is checked first.
 _DAY = r"\d{4}-\d\d-\d\d"
@@ -50,6 +52,14 @@ def serial_date(serial: Column) -> Column:
     return F.when(in_range, F.date_add(F.lit(_SERIAL_ORIGIN), F.floor(serial).cast("int")))
 
 
+def serial_text(serial: Column) -> Column:
+    """A spreadsheet serial as ISO 8601 text to the nearest second, midnight as a bare date; null like `serial_date`."""
+    seconds = F.rint(serial * SECONDS_PER_DAY)
+    day, clock = serial_date(seconds / SECONDS_PER_DAY).cast("string"), F.pmod(seconds, SECONDS_PER_DAY)
+    parts = (part.try_cast("int") for part in (clock / 3600, clock % 3600 / 60, clock % 60))
+    return F.concat(day, F.when(clock > 0, F.format_string("T%02d:%02d:%02d", *parts)).otherwise(""))
+
+
 def coerce_date(value: Column, data_type: T.DataType) -> Column:
     """The UTC date of a column of ISO text, timestamps, dates or spreadsheet serials."""
     if isinstance(data_type, T.StringType):

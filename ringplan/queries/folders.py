@@ -198,6 +198,13 @@ def scan_xlsx_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_workbooks(folder, folder.files(spark, "xlsx"), scratch_path(spark, "unreadable-workbooks"))
 
 
+def infer_workbook_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the workbooks as one typed table, and show each one's types, dates being known by their cell formats."""
+    typed = TypedFolder(spark, inputs.restored_folder(spark, data_dir, "workbook_files").path, "xlsx")
+    export_table(with_distinct_names(typed.rows()), output or scratch_path(spark, "typed-workbooks"))
+    return typed.file_types()
+
+
 def rename_lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks' cells as untyped text under the warehouse's names: lower case, and call_date for date."""
     cells = read_folder(spark, inputs.restored_folder(spark, data_dir, "workbook_files").path, "xlsx")

@@ -1,6 +1,7 @@
 """A whole drop folder as one table."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +31,25 @@ def _all_headers(headers: DataFrame) -> list[str]:
 class TextFolder:
     """A folder's CSV files or workbooks as they were when it was listed, with their cells as text.
 
+    With `iso_dates`, the numbers that a workbook shows as dates come as ISO 8601 text instead of as serials.
+
     Attributes:
         files: source_file, size and modified_at of the files that meet the condition `where`.
         columns: The headers of all files, but for one named source_file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_type: str = "csv", where: Column | str = "true"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_type: str = "csv",
+        where: Column | str = "true",
+        iso_dates: bool = False,
+    ):
         if file_type not in _READERS:
             raise ValueError(f"file_type must be csv or xlsx, not {file_type!r}.")
         self._reader, self._folder = _READERS[file_type], DropFolder(spark, path)
+        self._read_rows = partial(self._reader.read_rows, **({"iso_dates": iso_dates} if file_type == "xlsx" else {}))
         self.files = self._folder.files(spark, file_type, where)
         self._headers = _all_headers(self.file_headers())
         self.columns = [name for name in self._headers if name != "source_file"]
@@ -50,12 +61,12 @@ class TextFolder:
     def rows(self, only: Collection[str] | None = None) -> DataFrame:
         """source_file and all `columns`, or only some, of every record."""
         wanted = [name for name in self.columns if only is None or name in only]
-        return self._reader.read_rows(self._folder, self.files, wanted)
+        return self._read_rows(self._folder, self.files, wanted)
 
     def cells(self, files: DataFrame | None = None) -> DataFrame:
         """source_file, column_name and cell of each cell that isn't null, in all `files` or in some of them."""
         numbers = [f"cell_{position}" for position in range(len(self._headers))]
-        rows = self._reader.read_rows(self._folder, self.files if files is None else files, self._headers)
+        rows = self._read_rows(self._folder, self.files if files is None else files, self._headers)
         names = F.lit(self._headers).cast("array<string>").alias("column_name")
         pairs = F.arrays_zip(names, F.array(*numbers).cast("array<string>").alias("cell"))
         return rows.toDF("source_file", *numbers).select("source_file", F.inline(pairs)).where("cell IS NOT NULL")

@@ -28,11 +28,12 @@ def _first_type_holding(n_cells: Column) -> Column:
 class TypedFolder:
     """The types of a folder's CSV files or workbooks, and its rows in those types.
 
-    Files, headers and null cells are those of `read_folder`. A workbook stores its dates as numbers, and they stay so.
+    Files, headers and null cells are those of `read_folder`. A workbook stores its dates as numbers: those that it
+    shows as dates count as dates, or as timestamps if they have a time of day, and all others as numbers.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_type: str = "csv", where: Column | str = "true"):
-        self._text = TextFolder(spark, path, file_type, where)
+        self._text = TextFolder(spark, path, file_type, where, iso_dates=True)
 
     @cached_property
     def _file_counts(self) -> DataFrame:

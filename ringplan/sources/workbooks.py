@@ -5,21 +5,28 @@ A workbook is a zip archive and can't be split, but the format limits a sheet to
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringplan.functions.dates import DAYS_TO_1904, serial_text
 from ringplan.functions.text import trimmed_or_null
 from ringplan.sources.drop_folder import DropFolder, task_count
 
-# A cell's text, and whether the workbook stores it as a number.
-_Cell = tuple[str, bool]
+# A cell's text, is_number and date_shift, as `read_cells` describes them.
+_Cell = tuple[str, bool, int | None]
+
+# The built-in number formats that show a calendar date, those of East Asian editions included.
+_DATE_FORMAT_IDS = frozenset(map(str, (14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57, 58)))
+# What a format code prints as it stands or uses as padding, and its colours, conditions and locales.
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 
 # What lock files, cut-off uploads and other non-workbooks raise while being unpacked from memory. A failure to fetch
 # a file comes earlier and fails the task, so that Spark retries it.
@@ -54,7 +61,28 @@ def _string(item: ElementTree.Element, namespace: str) -> str:
     return "".join(part.findtext(f"{namespace}t", "") for part in [item, *item.findall(f"{namespace}r")])
 
 
-def _cell(element: ElementTree.Element, namespace: str, shared_strings: Sequence[str]) -> _Cell | None:
+def _date_styles(style_sheet: ElementTree.Element) -> Iterator[str]:
+    """The numbers of the cell styles that show a date. Those for a bare time of day or a duration don't."""
+    codes = {own.get("numFmtId"): own.get("formatCode", "") for own in style_sheet.findall("{*}numFmts/{*}numFmt")}
+    for number, style in enumerate(style_sheet.findall("{*}cellXfs/{*}xf")):
+        code = codes.get(style.get("numFmtId"), "d" if style.get("numFmtId") in _DATE_FORMAT_IDS else "")
+        if re.search("d|mmm|yy", _FORMAT_LITERALS.sub("", code), re.IGNORECASE):
+            yield str(number)
+
+
+def _date_shifts(archive: zipfile.ZipFile, book: ElementTree.Element, parts: Mapping[str, str]) -> dict[str, int]:
+    """The date_shift by cell style. Styles that are missing or damaged don't make the values unreadable."""
+    is_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.findall("{*}workbookPr"))
+    try:
+        styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"])))
+    except _DAMAGE:
+        return {}
+    return dict.fromkeys(styles, DAYS_TO_1904 if is_1904 else 0)
+
+
+def _cell(
+    element: ElementTree.Element, namespace: str, shared_strings: Sequence[str], date_shifts: Mapping[str, int]
+) -> _Cell | None:
     kind, stored = element.get("t", "n"), element.findtext(f"{namespace}v", "")
     if kind == "inlineStr":
         stored = "".join(_string(item, namespace) for item in element.findall(f"{namespace}is"))
@@ -63,8 +91,10 @@ def _cell(element: ElementTree.Element, namespace: str, shared_strings: Sequence
     elif kind == "b" and stored:
         stored = "TRUE" if stored == "1" else "FALSE"
     elif kind == "e":
-        return "", False
-    return (stored, kind == "n") if stored else None
+        return "", False, None
+    elif kind == "n" and stored:
+        return stored, True, date_shifts.get(element.get("s", "0"))
+    return (stored, False, None) if stored else None
 
 
 def _column_number(address: str) -> int:
@@ -79,11 +109,13 @@ def _first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, _Cell]]]:
     archive = zipfile.ZipFile(io.BytesIO(content))
     workbook = _related_parts(archive, "")["officeDocument"]
     parts = _related_parts(archive, workbook)
-    first_tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
+    book = ElementTree.fromstring(archive.read(workbook))
+    first_tab = book.findall("{*}sheets/{*}sheet")[0]
     namespace = first_tab.tag.removesuffix("sheet")
     (link,) = (value for name, value in first_tab.attrib.items() if name.endswith("}id"))
     string_table = ElementTree.fromstring(archive.read(parts["sharedStrings"])) if "sharedStrings" in parts else []
     shared_strings = [_string(item, namespace) for item in string_table]
+    date_shifts = _date_shifts(archive, book, parts)
 
     row_number = 0
     for _, row in ElementTree.iterparse(archive.open(parts[link])):
@@ -91,7 +123,7 @@ def _first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, _Cell]]]:
             row_number, column, cells = int(row.get("r", row_number + 1)), 0, {}
             for element in row.findall(f"{namespace}c"):
                 column = _column_number(element.get("r", "")) or column + 1
-                if cell := _cell(element, namespace, shared_strings):
+                if cell := _cell(element, namespace, shared_strings, date_shifts):
                     cells[column] = cell
             row.clear()
             if cells:
@@ -102,7 +134,7 @@ def _header(rows: Iterator[tuple[int, dict[int, _Cell]]]) -> dict[str, int]:
     """Take the first row, as column numbers by name. Of two equal names the left one counts."""
     _, cells = next(rows, (0, {}))
     header = {}
-    for column, (name, _) in cells.items():
+    for column, (name, *_) in cells.items():
         header.setdefault(name, column)
     return header
 
@@ -137,10 +169,11 @@ def read_headers(folder: DropFolder, files: DataFrame) -> DataFrame:
 def read_cells(folder: DropFolder, files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """source_file, sheet_row, cells and problem of every row below the header that holds a value.
 
-    `cells` has the text and is_number of the named columns, in their order. A file that can't be read to its end
-    gives none of its rows, only one with a null sheet_row and the problem.
+    `cells` has the text, is_number and date_shift of the named columns, in their order. Only a number that the sheet
+    shows as a date has a date_shift: the days to add for a serial of the usual origin. A file that can't be read to its
+    end gives none of its rows, only one with a null sheet_row and the problem.
     """
-    cell_type = pa.struct({"text": pa.string(), "is_number": pa.bool_()})
+    cell_type = pa.struct({"text": pa.string(), "is_number": pa.bool_(), "date_shift": pa.int32()})
     schema = pa.schema(
         {"source_file": pa.string(), "sheet_row": pa.int32(), "cells": pa.list_(cell_type), "problem": pa.string()}
     )
@@ -161,13 +194,21 @@ def read_cells(folder: DropFolder, files: DataFrame, columns: Sequence[str]) ->
         for name, content in _contents(folder, batches):
             yield from read_workbook(name, content)
 
-    return _spread(files).mapInArrow(
-        read, "source_file string, sheet_row int, cells array<struct<text: string, is_number: boolean>>, problem string"
-    )
+    cell = "struct<text: string, is_number: boolean, date_shift: int>"
+    return _spread(files).mapInArrow(read, f"source_file string, sheet_row int, cells array<{cell}>, problem string")
+
+
+def read_rows(folder: DropFolder, files: DataFrame, columns: Sequence[str], iso_dates: bool = False) -> DataFrame:
+    """source_file and the named columns of the readable workbooks, as trimmed text.
+
+    Dates are their serials. With `iso_dates`, those that the sheet shows as dates are ISO 8601 text where they can be.
+    """
 
+    def text(cell: Column) -> Column:
+        stored = trimmed_or_null(cell["text"])
+        shown = F.when(cell["date_shift"].isNotNull(), serial_text(cell["text"].try_cast("double") + cell["date_shift"]))
+        return F.coalesce(shown, stored) if iso_dates else stored
 
-def read_rows(folder: DropFolder, files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """source_file and the named columns of the readable workbooks, as trimmed text. Dates are their serials."""
-    texts = (trimmed_or_null(F.col("cells")[position]["text"]) for position in range(len(columns)))
+    texts = (text(F.col("cells")[position]) for position in range(len(columns)))
     readable = read_cells(folder, files, columns).where(F.col("problem").isNull())
     return readable.select("source_file", *texts).toDF("source_file", *columns)

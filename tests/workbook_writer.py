@@ -18,20 +18,22 @@ def _links(*targets: tuple[str, str]) -> str:
     return f'<Relationships xmlns="{namespace}">{"".join(entries)}</Relationships>'
 
 
-def workbook_of_xml(rows: str, shared_strings: str = "") -> bytes:
+def workbook_of_xml(rows: str, shared_strings: str = "", styles: str = "", settings: str = "") -> bytes:
     """A workbook whose first tab, stored as its second sheet, has these rows. A draft tab follows."""
     tabs = '<sheet name="Daily" sheetId="7" r:id="rId2"/><sheet name="Draft" sheetId="1" r:id="rId1"/>'
     parts = {
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{settings}<sheets>{tabs}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": _links(
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),
             ("sharedStrings", "sharedStrings.xml"),
+            *([("styles", "styles.xml")] if styles else []),
         ),
         "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData/></worksheet>',
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{shared_strings}</sst>',
+        "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}">{styles}</styleSheet>',
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
