@@ -180,6 +180,13 @@ def track_record(
     _deliver(record.read(spark, lead_days), output, "parquet")
 
 
+def look_back(spark: SparkSession, table: str, output: str | None = None, lead_days: int = 1) -> None:
+    """Set each day beside the last forecast made before it, from the tables that track-record has stored."""
+    record = TrackRecord()
+    record.attach(spark, table)
+    _deliver(record.read(spark, lead_days), output, "parquet")
+
+
 def headcount(
     spark: SparkSession, roster: str, as_of: date, output: str | None = None, file_format: str = "parquet"
 ) -> None:
@@ -230,6 +237,7 @@ _COMMANDS = (
     forecast,
     hierarchy_forecast,
     track_record,
+    look_back,
     headcount,
     follow_queue_totals,
     follow_deliveries,

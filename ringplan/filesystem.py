@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme. A catalog would look for a relative one in its own warehouse."""
+        return self._system.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The absolute, percent-encoded address, with the cluster's default scheme filled in."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringplan.plans.forecast_review import all_predictions, ensemble_mean
 from ringplan.plans.voice_volumes import VOICE
-from ringplan.sinks.catalog_tables import save_bucketed
+from ringplan.sinks.catalog_tables import attach_bucketed, save_bucketed
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,10 @@ class TrackRecord:
         tables = {self.actuals: panel, self.forecasts: means}
         save_bucketed(panel.sparkSession, tables, VOICE.row_key, folder, n_buckets)
 
+    def attach(self, spark: SparkSession, folder: str) -> None:
+        """Make the tables that were last stored in `folder`, by whichever session, readable in this one."""
+        attach_bucketed(spark, [self.actuals, self.forecasts], folder)
+
     def read(self, spark: SparkSession, min_lead_days: int = 1) -> DataFrame:
         """Each actual day beside the last forecast that was made at least `min_lead_days` before it, if any.
 

@@ -1,13 +1,24 @@
-"""Named tables in the session's catalog, stored so that joins and sums on their keys need no shuffle."""
+"""Named tables in the session's catalog, stored so that joins and sums on their keys need no shuffle.
 
+Only a catalog knows that files are bucketed, and without a metastore it ends with its session. So each complete set of
+tables is also described in a small file beside them, from which any later session can enter them in its own catalog.
+"""
+
+import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ringplan.filesystem import Location
 from ringplan.operators.partitioning import heavy_task_count
 
+# No table can have this name, so it can lie among the tables' folders.
+_LAYOUTS = "table-layouts"
+
 
 def _check_replaceable(spark: SparkSession, name: str) -> None:
     if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", name, re.ASCII):
@@ -31,10 +42,47 @@ def save_bucketed(
         for name, table in tables.items():
             # Partitions and buckets share a hash function, so each task holds exactly one bucket.
             writer = table.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
-            writer.saveAsTable(f"{name}_{version}", format="parquet", path=f"{folder.rstrip('/')}/{name}/{version}")
+            place = (Location(spark, folder) / name / version).qualified()
+            writer.saveAsTable(f"{name}_{version}", format="parquet", path=place)
+        layouts = Location(spark, folder) / _LAYOUTS
+        schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
+        layout = {"version": version, "keys": list(keys), "n_buckets": n_buckets, "schemas": schemas}
+        (layouts / str(max(_run_numbers(layouts), default=0) + 1)).write_text(json.dumps(layout))
         for name in tables:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
             spark.sql(f"ALTER TABLE {name}_{version} RENAME TO {name}")
     finally:
         for name in tables:
             spark.sql(f"DROP TABLE IF EXISTS {name}_{version}")
+
+
+def attach_bucketed(spark: SparkSession, names: Sequence[str], folder: str) -> None:
+    """Enter tables in this session's catalog, buckets included, as the last run that saved them all left them.
+
+    No row is read or written. A run that stopped halfway is passed over, so the tables always belong together.
+    """
+    for name in names:
+        _check_replaceable(spark, name)
+    layout = _last_layout(Location(spark, folder) / _LAYOUTS, names)
+    keys = ", ".join(f"`{key.replace('`', '``')}`" for key in layout["keys"])
+    for name in names:
+        columns = StructType.fromJson(layout["schemas"][name]).toNullable().toDDL()
+        place = re.sub(r"['\\]", r"\\\g<0>", (Location(spark, folder) / name / layout["version"]).qualified())
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) "
+            f"INTO {layout['n_buckets']:d} BUCKETS LOCATION '{place}'"
+        )
+
+
+def _run_numbers(layouts: Location) -> list[int]:
+    return sorted(int(name) for name in layouts.names() if name.isdecimal())
+
+
+def _last_layout(layouts: Location, names: Sequence[str]) -> dict:
+    for number in reversed(_run_numbers(layouts)):
+        with suppress(json.JSONDecodeError):
+            layout = json.loads((layouts / str(number)).read_text())
+            if set(names) <= set(layout["schemas"]):
+                return layout
+    raise FileNotFoundError(f"{layouts.path} has no record of a run that saved {' and '.join(names)}.")

@@ -1,3 +1,4 @@
+import os
 import uuid
 
 import pyarrow.parquet as pq
@@ -5,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ringplan import cli
 from ringplan.plans.track_record import TrackRecord
 from tests.support import assert_rows, day, frame, physical_plan, rows_of, seasonal_volumes, volumes
 
@@ -84,3 +86,33 @@ def test_other_peoples_tables_and_odd_names_are_refused(spark, tmp_path):
         with pytest.raises(ValueError, match=reason):
             refused.store(volumes([]), predictions([]), str(tmp_path))
     assert spark.table(record.actuals).count() == len(ACTUALS)
+
+
+def forget(spark, record):
+    """Leave the catalog as a new session without a metastore would find it."""
+    for name in (record.actuals, record.forecasts):
+        spark.sql(f"DROP TABLE {name}")
+
+
+def test_a_later_session_finds_the_last_complete_tables_with_their_buckets(spark, tmp_path):
+    record, folder = new_record(), tmp_path / "planner's 100% tables"
+    record.store(volumes(ACTUALS[:1]), predictions([]), str(folder), n_buckets=2)
+    record.store(volumes(ACTUALS), predictions(), str(folder), n_buckets=3)
+    # What a run leaves behind if it is killed while describing its tables.
+    (folder / "table-layouts" / "10").write_text('{"version": "')
+    forget(spark, record)
+    record.attach(spark, str(folder))
+    plan = physical_plan(record.read(spark))
+    assert plan.count("3 out of 3") == 2 and "Exchange" not in plan
+    assert_rows(record.read(spark), EXPECTED)
+    with pytest.raises(FileNotFoundError, match="no record"):
+        new_record().attach(spark, str(folder))
+
+
+def test_looking_back_needs_only_the_folder_which_may_be_relative(spark, tmp_path):
+    record, folder, output = TrackRecord(), os.path.relpath(tmp_path / "tables"), str(tmp_path / "report")
+    record.store(volumes(ACTUALS), predictions(), folder, n_buckets=2)
+    assert (tmp_path / "tables" / record.actuals).is_dir()
+    forget(spark, record)
+    cli.look_back(spark, folder, output)
+    assert_rows(spark.read.parquet(output), EXPECTED)
