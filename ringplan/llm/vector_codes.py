@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringplan.llm.batches import from_lists, owners, positions, to_lists
@@ -22,6 +22,7 @@ from ringplan.operators.reduction import reduce_batches
 
 _MASK_BITS = 64
 _COMPONENTS_PER_SLICE = 2**20
+_STORED_BOOKS = "scale long, shape array<int>, components array<long>"
 
 
 class SlicedCodebook:
@@ -81,6 +82,20 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the codebooks as one row of Parquet. Stored codes depend on them, so an existing path is an error."""
+        row = self.scale, list(self.entries.shape), self.entries.ravel().tolist()
+        spark.createDataFrame([row], _STORED_BOOKS).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """The codebooks that `save` wrote, to encode further vectors or decode stored codes in a later job."""
+        rows = spark.read.schema(_STORED_BOOKS).parquet(path).take(2)
+        if len(rows) != 1 or None in tuple(rows[0]):
+            raise ValueError(f"{path} doesn't hold one set of codebooks.")
+        scale, shape, components = rows[0]
+        return cls(np.array(components, np.int64).reshape(shape), scale)
+
     def on_grid(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """The vectors' integers by part, vector and position within the part."""
         (values, lengths), (n_parts, _, part_width) = from_lists(vectors), self.entries.shape
