@@ -175,7 +175,8 @@ class BaggedForest(Estimator, Stage):
         unit_column: What a row's error is multiplied by in the out-of-bag error; 1 without it.
         n_trees: A fixed size. Without it, batches of trees are added until even endless more would lower the root mean
             squared error by no more than the share `tolerance`, or until there are `max_trees`.
-        max_depth: Bounds the model, which every task holds. Without a bound it would grow with the data.
+        max_depth: Bounds the model, which every task holds, by default to 0.4 MB a tree. Without a bound it would grow
+            with the data.
     """
 
     inputs: Sequence[str]
@@ -185,7 +186,7 @@ class BaggedForest(Estimator, Stage):
     max_trees: int = 500
     batch_trees: int = 50
     tolerance: float = 0.01
-    max_depth: int = 10
+    max_depth: int = 14
     min_leaf_rows: int = 5
     max_bins: int = 32
     seed: int = 1

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from ringplan.filesystem import Location
 from ringplan.models import forest as forests
-from ringplan.models.forecaster import Forecaster
+from ringplan.models.forecaster import Forecaster, fit_forecasters
 from ringplan.models.forest import BaggedForest, times_drawn
+from ringplan.models.learners import RandomForest
+from ringplan.plans.volume_forecast import Study
 from ringplan.queries import inputs, models
 from tests.support import data_dir, frame
 
@@ -87,6 +89,16 @@ def test_impossible_settings_are_refused(rows):
             replace(SMALL, **setting).fit(rows)
 
 
+def test_trees_of_the_default_depth_predict_the_sample_as_well_as_fully_grown_ones(spark):
+    study = Study(inputs.panel(spark, data_dir("sf0.01")))
+    learners = [RandomForest(n_trees=50), RandomForest(n_trees=50, max_depth=255)]
+    bounded, full = (
+        forecaster.predict(study.test).selectExpr("avg(abs(volume - prediction))").first()[0]
+        for forecaster in fit_forecasters(study.train, study.target, learners)
+    )
+    assert bounded <= 1.005 * full
+
+
 def test_the_sample_curve_falls_and_the_chosen_forest_is_kept(spark, tmp_path):
     curve = {row.n_trees: row for row in models.forest_error_curve(spark, data_dir("sf0.001"), str(tmp_path)).collect()}
     assert list(curve) == [1, 2, 5, 10, *range(25, 501, 25)] and curve[500].oob_rmse < curve[1].oob_rmse
