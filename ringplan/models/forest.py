@@ -3,11 +3,12 @@
 MLlib's forest doesn't tell which rows a tree has seen, and can't be grown further. Here a row's weight in a tree is a
 Poisson draw that follows from the row's id, so any task can repeat it. A batch of trees grows by one level per Spark
 job: tasks sum their rows per node, predictor and bin, the sums are shuffled by tree and node, and the receiving tasks
-pick the splits. Rows never move, and only the splits come back.
+pick the splits. Rows never move, and only the splits come back. A wide level takes several jobs, and each job's shuffle
+files go when it ends, so the disk that is needed doesn't grow with the number or depth of the trees.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
 
@@ -26,9 +27,11 @@ from ringplan.workspace import checkpoint
 _NODE = np.dtype([("depth", "u1"), ("predictor", "u2"), ("cut", "u1"), ("left", "i4"), ("value", "f4")])
 _NO_CUT = 255
 _CELL = np.dtype([("cell", "i4"), ("weight", "f4"), ("total", "f8")])
-_SPLITS = "tree long, node long, choice long, cut long, left_value double, right_value double"
+_SPLIT = np.dtype([("node", "i4"), ("choice", "u2"), ("cut", "u1"), ("values", "f4", 2)])
 
 _BLOCK_ROWS, _BLOCKS_AT_ONCE, _NODES_PER_GROUP = 30_000, 64, 1024
+# A task's sums for this many nodes take about as much room as the rows that it holds at once.
+_NODES_PER_JOB = 2**17
 # The bins are quantiles of this many rows.
 _BINNING_ROWS = 10_000
 
@@ -58,7 +61,7 @@ class _Block:
 def times_drawn(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:
     """How often each row is in a tree's resample. `ids` are unsigned 64-bit hashes."""
     (multiplier,) = np.random.SeedSequence([seed, tree]).generate_state(1, np.uint64) | 1
-    return _TIMES_DRAWN[(ids * multiplier >> 48).view(np.int64)]
+    return _TIMES_DRAWN.take((ids * multiplier >> 48).view(np.int64))
 
 
 def _binned(points: pa.Array, edges: np.ndarray) -> np.ndarray:
@@ -67,44 +70,68 @@ def _binned(points: pa.Array, edges: np.ndarray) -> np.ndarray:
     return np.column_stack(list(map(np.searchsorted, edges, values.T))).astype(np.uint8)
 
 
-def _descend(tree: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The node in which each of the rows ends."""
-    predictor, left, cut = tree["predictor"].astype(int), tree["left"].astype(int), tree["cut"].copy()
-    starts, nodes = rows * bins.shape[1], np.zeros(len(rows), int)
-    for _ in range(tree["depth"][-1]):
-        nodes = left.take(nodes) + (bins.take(starts + predictor.take(nodes)) > cut.take(nodes))
-    return nodes
+def _descent(tree: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from a matrix of bins and the places where some of its rows start to the nodes in which those end."""
+    predictor, depth = tree["predictor"].astype(int), int(tree["depth"][-1])
+    # Adding a bin to this carries into the node's number just if the bin is above the cut.
+    onward = (tree["left"].astype(int) << 8) + (_NO_CUT - tree["cut"])
+
+    def descend(bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        nodes = (onward[0] + bins.take(starts + predictor[0])) >> 8
+        for _ in range(depth - 1):
+            places = predictor.take(nodes, mode="wrap")
+            places += starts
+            nodes = onward.take(nodes, mode="wrap")
+            nodes += bins.take(places, mode="wrap")
+            nodes >>= 8
+        return nodes
+
+    return descend
+
+
+def _in_jobs(trees: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """The trees in lots whose last levels have at most `_NODES_PER_JOB` nodes, unless a single one has more."""
+    widest = max(len(choices) for _, choices in trees.values())
+    n_jobs = math.ceil(len(trees) / max(_NODES_PER_JOB // widest, 1))
+    return map(dict, batched(trees.items(), math.ceil(len(trees) / n_jobs)))
 
 
 def _best_splits(
     blocks: DataFrame, trees: dict[int, tuple[np.ndarray, np.ndarray]], n_bins: int, min_leaf_rows: int, seed: int
-) -> pa.Table:
-    """The best split, if any, of each node of the last level. Trees come with those nodes' choices of predictors."""
+) -> dict[int, np.ndarray]:
+    """By tree, the best split, if any, of each node of the last level. Trees come with those nodes' predictors."""
     shapes = {number: choices.shape for number, (_, choices) in trees.items()}
 
     def cell_sums(number: int, held: Sequence[_Block]) -> np.ndarray:
-        (tree, choices), sums = trees[number], 0
+        """A row of cells per node. As one complex number, a weight and a weighted label are added in a single step."""
+        tree, choices = trees[number]
+        descend, width = _descent(tree), choices.shape[1] * n_bins
+        # Rows that have ended in an earlier leaf are summed in a spare node in front.
+        predictors = np.pad(choices, ((1, 0), (0, 0))).T.astype(int, order="C")
+        sums = np.zeros((1 + len(choices)) * width, complex)
         for block in held:
             drawn = times_drawn(block.ids, seed, number)
-            rows = np.flatnonzero(drawn)
-            nodes = _descend(tree, block.bins, rows) - (len(tree) - len(choices))
-            rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
-            places = nodes * choices.shape[1] + np.arange(choices.shape[1])[:, None]
-            cells = (places * n_bins + block.bins.take(rows * block.bins.shape[1] + choices.take(places))).ravel()
-            weights = drawn[rows].astype(float)
-            terms = (np.tile(term, len(places)) for term in (weights, weights * block.labels[rows]))
-            sums = sums + np.array([np.bincount(cells, term, choices.size * n_bins) for term in terms])
-        return sums
+            rows = np.flatnonzero(drawn > 0)
+            starts, terms = rows * block.bins.shape[1], drawn.take(rows).astype(complex)
+            terms.imag = terms.real * block.labels.take(rows)
+            nodes = np.maximum(descend(block.bins, starts) - (len(tree) - len(choices) - 1), 0)
+            firsts = nodes * width
+            for choice, predictor in enumerate(predictors):
+                places = predictor.take(nodes, mode="wrap")
+                places += starts
+                np.add.at(sums[choice * n_bins :], firsts + block.bins.take(places, mode="wrap"), terms)
+        return sums[width:].reshape(-1, width)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in batched(_Block.unpack(batches), _BLOCKS_AT_ONCE):
-            for number, (n_nodes, n_choices) in shapes.items():
-                sums = cell_sums(number, held).reshape(2, n_nodes, n_choices * n_bins)
-                firsts, parts = range(0, n_nodes, _NODES_PER_GROUP), []
+            for number in shapes:
+                sums = cell_sums(number, held)
+                firsts, parts = range(0, len(sums), _NODES_PER_GROUP), []
                 for first in firsts:
-                    weights, totals = sums[:, first : first + _NODES_PER_GROUP].reshape(2, -1)
-                    filled = np.flatnonzero(weights > 0)
-                    parts.append(np.rec.fromarrays([filled, weights[filled], totals[filled]], dtype=_CELL).tobytes())
+                    cells = sums[first : first + _NODES_PER_GROUP].ravel()
+                    filled = np.flatnonzero(cells.real > 0)
+                    cells = cells.take(filled)
+                    parts.append(np.rec.fromarrays([filled, cells.real, cells.imag], dtype=_CELL).tobytes())
                 yield pa.record_batch({"tree": [number] * len(parts), "first": list(firsts), "cells": parts})
 
     def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,20 +152,26 @@ def _best_splits(
         nodes = np.flatnonzero(gains.max(axis=1) > 0)
         best = gains.argmax(axis=1)[nodes]
         found = np.searchsorted(cells, nodes * gains.shape[1] + best)
-        columns = [np.full(len(nodes), number), first + nodes, *np.divmod(best, n_bins), left[found], right[found]]
-        yield pa.record_batch(columns, ["tree", "node", "choice", "cut", "left_value", "right_value"])
+        splits = np.zeros(len(nodes), _SPLIT)
+        splits["node"], (splits["choice"], splits["cut"]) = first + nodes, np.divmod(best, n_bins)
+        splits["values"] = np.column_stack([left[found], right[found]])
+        yield pa.record_batch({"tree": [number], "first": [first], "splits": [splits.tobytes()]})
 
     sums = blocks.mapInArrow(count, "tree long, first long, cells binary")
-    return sums.groupBy("tree", "first").applyInArrow(choose, _SPLITS).toArrow()
+    chosen = sums.groupBy("tree", "first").applyInArrow(choose, "tree long, first long, splits binary").rdd
+    by_tree = dict.fromkeys(trees, b"")
+    for number, _, splits in sorted(chosen.collect()):
+        by_tree[number] += splits
+    chosen.cleanShuffleDependencies(blocking=True)
+    return {number: np.frombuffer(splits, _SPLIT) for number, splits in by_tree.items()}
 
 
-def _with_splits(tree: np.ndarray, choices: np.ndarray, splits: pa.Table) -> np.ndarray:
-    _, nodes, chosen, cuts, *values = (column.to_numpy() for column in splits.columns)
-    children, parents = np.zeros(2 * len(nodes), _NODE), len(tree) - len(choices) + nodes
+def _with_splits(tree: np.ndarray, choices: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    children, parents = np.zeros(2 * len(splits), _NODE), len(tree) - len(choices) + splits["node"]
     children["depth"], children["cut"] = tree["depth"][-1] + 1, _NO_CUT
-    children["left"], children["value"] = len(tree) + np.arange(len(children)), np.column_stack(values).ravel()
+    children["left"], children["value"] = len(tree) + np.arange(len(children)), splits["values"].ravel()
     grown = np.concatenate([tree, children])
-    grown["predictor"][parents], grown["cut"][parents] = choices[nodes, chosen], cuts
+    grown["predictor"][parents], grown["cut"][parents] = choices[splits["node"], splits["choice"]], splits["cut"]
     grown["left"][parents] = children["left"][::2]
     return grown
 
@@ -152,7 +185,7 @@ def _out_of_bag(blocks: DataFrame, trees: Sequence[np.ndarray], seed: int) -> np
             votes, total, squares = np.zeros((3, len(block.ids)))
             for number, tree in enumerate(trees):
                 rows = np.flatnonzero(times_drawn(block.ids, seed, number) == 0)
-                predicted = tree["value"][_descend(tree, block.bins, rows)].astype(float)
+                predicted = tree["value"][_descent(tree)(block.bins, rows * block.bins.shape[1])].astype(float)
                 errors = (predicted - block.labels[rows]) * block.units[rows]
                 votes[rows] += 1
                 total[rows] += errors
@@ -199,12 +232,17 @@ class BaggedForest(Estimator, Stage):
         n_rows, mean = rows.agg(F.count("*"), F.avg("label")).first()
         sample = sample_points(rows, list(self.inputs), _BINNING_ROWS, n_rows, self.seed)
         edges = np.array([self._edges(values) for values in sample.astype(np.float32).T])
-        blocks, trees = checkpoint(self._packed(rows, edges)), []
+        # Every task sends sums for all nodes, so there are no more tasks than the cores and their memory call for.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = cores * max(math.ceil(n_rows / (cores * _BLOCK_ROWS * _BLOCKS_AT_ONCE)), 1)
+        blocks, trees = checkpoint(self._packed(rows, edges)).coalesce(n_tasks), []
         while True:
             trees += self._grow(blocks, range(len(trees), min(len(trees) + self.batch_trees, limit)), mean or 0.0)
+            if self.n_trees is not None and len(trees) < limit:
+                continue
             errors = _out_of_bag(blocks, trees, self.seed)
             model = ForestModel(self.inputs, edges, np.concatenate(trees), list(map(len, trees)), n_rows, errors)
-            if len(trees) == limit or self.n_trees is None and model.gain_left() <= self.tolerance:
+            if len(trees) == limit or model.gain_left() <= self.tolerance:
                 return model
 
     def _edges(self, values: np.ndarray) -> np.ndarray:
@@ -240,11 +278,9 @@ class BaggedForest(Estimator, Stage):
             }
             if not growing:
                 break
-            splits = _best_splits(blocks, growing, self.max_bins, self.min_leaf_rows, self.seed)
-            splits = splits.sort_by([("tree", "ascending"), ("node", "ascending")])
-            by_tree = np.unique(splits["tree"].to_numpy(), return_index=True, return_counts=True)
-            for number, start, size in zip(*by_tree):
-                trees[number] = _with_splits(*growing[number], splits.slice(start, size))
+            for lot in _in_jobs(growing):
+                for number, splits in _best_splits(blocks, lot, self.max_bins, self.min_leaf_rows, self.seed).items():
+                    trees[number] = _with_splits(*growing[number], splits)
         return list(trees.values())
 
     def _choices(self, tree: int, depth: int, n_nodes: int) -> np.ndarray:
@@ -295,9 +331,10 @@ class ForestModel(Model, Stage):
 
         @F.arrow_udf("array<double>")
         def means(points: pa.Array) -> pa.Array:
-            bins, rows, total, stages = _binned(points, edges), np.arange(len(points)), np.zeros(len(points)), []
+            bins, total, stages = _binned(points, edges), np.zeros(len(points)), []
+            starts = np.arange(len(points)) * len(edges)
             for n_trees, tree in enumerate(trees, start=1):
-                total += tree["value"][_descend(tree, bins, rows)]
+                total += tree["value"][_descent(tree)(bins, starts)]
                 if n_trees in sizes:
                     stages.append(total / n_trees)
             return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(stages), np.column_stack(stages).ravel())

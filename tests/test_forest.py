@@ -1,4 +1,5 @@
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -113,3 +114,22 @@ def test_the_sample_curve_falls_and_the_chosen_forest_is_kept(spark, tmp_path):
     error, baseline = scored.selectExpr("avg(abs(volume - prediction))", "avg(abs(volume - mean))").first()
     assert kept.model.stages[0].n_trees == enough and curve[enough].holdout_mae == pytest.approx(error)
     assert all(row.holdout_mae < baseline for size, row in curve.items() if size >= 25)
+
+
+def test_wide_levels_take_several_jobs_whose_shuffle_files_go_at_once(spark, rows, small, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    best_splits, widths, left_behind = forests._best_splits, [], set()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def noting_splits(blocks, trees, *others):
+        before, splits = shuffle_files(), best_splits(blocks, trees, *others)
+        left_behind.update(shuffle_files() - before)
+        widths.append(sum(len(choices) for _, choices in trees.values()))
+        return splits
+
+    monkeypatch.setattr(forests, "_best_splits", noting_splits)
+    monkeypatch.setattr(forests, "_NODES_PER_JOB", 24)
+    assert SMALL.fit(rows).nodes.tobytes() == small.nodes.tobytes()
+    assert max(widths) <= 24 and len(widths) > SMALL.max_depth and not left_behind
