@@ -1,10 +1,13 @@
 """Choosing the number of tasks where adaptive execution would choose too few."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 _UNFOLDED_ROWS_PER_TASK = 2_000_000
+# Compressed files of this size hold about half a million rows, or 100 MB in a hash table or a sort.
+_SOURCE_BYTES_PER_TASK = 8 * 2**20
 
 
 def heavy_task_count(table: DataFrame) -> int:
@@ -18,6 +21,25 @@ def heavy_task_count(table: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, min(megabytes, configured))
 
 
+def holding_task_count(table: DataFrame) -> int | None:
+    """Tasks for a step that holds its rows in memory, by the size of the table's sources.
+
+    Scans and adaptive execution size tasks by compressed bytes, which a sum or sort unpacks to many times as much.
+    None if the sources are small or of unknown size, and Spark's own choice should stand.
+    """
+    spark, leaves = table.sparkSession, table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    n_tasks = math.ceil(sum(size for size in sizes if size < unknown) / _SOURCE_BYTES_PER_TASK)
+    return n_tasks if n_tasks > spark.sparkContext.defaultParallelism else None
+
+
+def in_small_tasks(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table, dealt by key over `holding_task_count` tasks, for a window or a sum that merges few rows per key."""
+    n_tasks = holding_task_count(table)
+    return table.repartition(n_tasks, *keys) if n_tasks else table
+
+
 def unfolding_task_count(spark: SparkSession, n_rows: int) -> int:
     """Tasks for a step that makes `n_rows` rows, however few it starts from, but at least one per core."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _UNFOLDED_ROWS_PER_TASK))

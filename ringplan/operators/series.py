@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringplan.functions.dates import SECONDS_PER_DAY
+from ringplan.operators.partitioning import in_small_tasks
 
 # The name of a time scale, and the median gap in days under which it applies. Longer gaps mean 'year'.
 _TIME_SCALES = (("day", 7), ("week", 28), ("month", 89), ("quarter", 365))
@@ -52,7 +53,7 @@ def or_previous(value: Column, window: WindowSpec) -> Column:
 def with_date_bounds(table: DataFrame, series: Series) -> DataFrame:
     """Put each group's first_date and last_date on all its rows."""
     group = Window.partitionBy(*series.keys)
-    return table.withColumns(
+    return in_small_tasks(table, series.keys).withColumns(
         {"first_date": F.min(series.date).over(group), "last_date": F.max(series.date).over(group)}
     )
 

@@ -20,6 +20,7 @@ from ringplan.operators.columns import (
 from ringplan.operators.joins import join_matching_nulls
 from ringplan.operators.mapping import ColumnMapping
 from ringplan.operators.panel import complete_daily_grid
+from ringplan.operators.partitioning import in_small_tasks
 from ringplan.operators.prior_years import with_prior_years
 from ringplan.operators.series import Series
 from ringplan.settings import DEFAULT_PLAN, PlanSettings
@@ -106,16 +107,19 @@ def place_queues(rows: DataFrame, queue_list: DataFrame, period: str = DAY) -> D
     Rows count once per listing of their queue; those of unlisted queues count once, under an all-null hierarchy.
     Summing comes before the join, so a queue that all sites report reaches it as one row per period, and no key is hot.
     """
-    totals = sum_numeric(rows.withColumn("n_rows", F.lit(1)), ["queue", period])
+    # Longer periods shrink enough where they are read. Days hardly do, and would fill a scanning task's memory.
+    dealt = in_small_tasks(rows, ["queue", DAY]) if period == DAY else rows
+    totals = sum_numeric(dealt.withColumn("n_rows", F.lit(1)), ["queue", period])
     times = F.coalesce("n_listings", F.lit(1))
     weighted = ((named(name) * times).alias(name) for name in columns_of_type(totals, T.NumericType))
     placed = join_matching_nulls(totals, voice_listings(queue_list), ["queue"])
     return placed.select("queue", *HIERARCHY, period, *weighted)
 
 
-def hierarchy_totals(rows: DataFrame, queue_list: DataFrame) -> DataFrame:
-    """Totals of conformed rows per hierarchy and day that occurs, unplaced rows included."""
-    return sum_numeric(place_queues(rows, queue_list), HIERARCHY_DAYS.row_key)
+def hierarchy_totals(rows: DataFrame, queue_list: DataFrame, levels: Sequence[str] = HIERARCHY) -> DataFrame:
+    """Totals of conformed rows per hierarchy, or some `levels` of it, and day that occurs, unplaced rows included."""
+    keys = [*levels, DAY]
+    return sum_numeric(in_small_tasks(place_queues(rows, queue_list), keys), keys)
 
 
 def reported(totals: DataFrame) -> DataFrame:
