@@ -23,7 +23,8 @@ def _divide(top: np.ndarray, bottom: np.ndarray, otherwise: float) -> np.ndarray
 
 
 def _at(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    return np.take_along_axis(values, positions.clip(0, values.shape[1] - 1), axis=1)
+    width = values.shape[1]
+    return values.take(positions.clip(0, width - 1) + width * np.arange(len(values))[:, None])
 
 
 def count(values: np.ndarray) -> np.ndarray:
@@ -41,6 +42,8 @@ def quantile(values: np.ndarray, share: float) -> np.ndarray:
 def interpolate(values: np.ndarray) -> np.ndarray:
     """Fill NaN on straight lines between the known values, and level with the first and last of them."""
     width, known = values.shape[1], ~np.isnan(values)
+    if known.all():
+        return values
     position = np.arange(width)
     before = np.maximum.accumulate(np.where(known, position, -1), axis=1)
     after = np.minimum.accumulate(np.where(known, position, width)[:, ::-1], axis=1)[:, ::-1]
@@ -51,8 +54,12 @@ def interpolate(values: np.ndarray) -> np.ndarray:
 
 def _window_sum(values: np.ndarray, kernel: np.ndarray, step: int = 1) -> np.ndarray:
     reach, width = len(kernel) // 2 * step, values.shape[1]
-    padded = np.pad(values, ((0, 0), (reach, reach)))
-    return sum(weight * padded[:, tap * step : tap * step + width] for tap, weight in enumerate(kernel))
+    # With the series in columns, each tap is one unbroken stretch of memory, and needs no array of its own.
+    padded, (total, term) = np.zeros((width + 2 * reach, len(values))), np.zeros((2, width, len(values)))
+    padded[reach : reach + width] = values.T
+    for tap, weight in enumerate(kernel):
+        total += np.multiply(weight, padded[tap * step : tap * step + width], out=term)
+    return total.T.copy()
 
 
 def centred_mean(values: np.ndarray) -> np.ndarray:
@@ -77,7 +84,9 @@ def _local_line(values: np.ndarray, weights: np.ndarray, reach: int) -> np.ndarr
 def running_median(values: np.ndarray, size: int = _MEDIAN_ROWS) -> np.ndarray:
     """The median of the `size` nearest rows. Unlike a line, it follows a lasting change of level at once."""
     length, padded = count(values), np.pad(values, ((0, 0), (0, size)), constant_values=np.nan)
-    medians = np.median(sliding_window_view(padded, size, axis=1), axis=2)
+    ordered = np.sort(sliding_window_view(padded, size, axis=1), axis=2)
+    middles = (ordered[..., (size - 1) // 2] + ordered[..., size // 2]) / 2
+    medians = np.where(np.isnan(ordered[..., -1]), np.nan, middles)
     running = _at(medians, np.minimum(np.arange(values.shape[1]) - size // 2, length - size))
     return np.where(length < size, quantile(values, 0.5), running)
 

@@ -202,3 +202,16 @@ def test_prepared_series_average_their_cleaned_neighbours(spark):
         smooth = [row.amount for row in rows if row.measure == "weekday_avg"]
         assert smooth == pytest.approx([np.mean(clean[max(at - 1, 0) : at + 2]) for at in range(len(clean))])
         assert {row.weekday_name for row in rows} == {f"{rows[0].call_date:%A}"}
+
+
+def test_series_without_gaps_are_not_interpolated_anew():
+    values = np.arange(12.0).reshape(2, 6)
+    assert smoothing.interpolate(values) is values
+
+
+@pytest.mark.parametrize("step", [1, 7])
+def test_window_sums_equal_the_plain_ones_to_the_last_digit(step):
+    values, kernel = np.random.default_rng(3).random((4, 30)), np.array([0.1, 0.7, 0.3])
+    padded = np.pad(values, ((0, 0), (step, step)))
+    plain = sum(weight * padded[:, tap * step : tap * step + 30] for tap, weight in enumerate(kernel))
+    assert np.array_equal(smoothing._window_sum(values, kernel, step), plain)
