@@ -2,7 +2,7 @@ import pytest
 
 from ringplan.operators import partitioning
 from ringplan.operators.series import with_date_bounds
-from ringplan.plans.queue_metrics import DAY, HIERARCHY_DAYS, OFFERED, conform_exports, hierarchy_totals
+from ringplan.plans.queue_metrics import DAY, HIERARCHY_DAYS, OFFERED, conform_exports, hierarchy_totals, reported
 from tests.support import assert_rows, days, export_row, exports, queue_list, rows_of
 
 N_TASKS = 97
@@ -37,3 +37,7 @@ def in_many_tasks(monkeypatch, source, step):
 
 def test_sums_and_date_bounds_get_more_tasks_as_the_source_grows(monkeypatch, source, listings):
     in_many_tasks(monkeypatch, source, lambda rows: with_date_bounds(hierarchy_totals(rows, listings), HIERARCHY_DAYS))
+
+
+def test_reported_totals_get_more_tasks_as_the_source_grows(monkeypatch, source, listings):
+    in_many_tasks(monkeypatch, source, lambda rows: reported(hierarchy_totals(rows, listings)))
