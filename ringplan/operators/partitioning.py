@@ -5,7 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-_UNFOLDED_ROWS_PER_TASK = 2_000_000
+# Unfolded rows are often sorted next, so a task gets as many as it would for a sum.
+_UNFOLDED_ROWS_PER_TASK = 500_000
 # Compressed files of this size hold about half a million rows, or 100 MB in a hash table or a sort.
 _SOURCE_BYTES_PER_TASK = 8 * 2**20
 

@@ -147,7 +147,7 @@ def year_over_year(
     """Each brand's gap-free daily offered calls per country, as volume, beside those of the prior years."""
     brand_days = Series(("continent", "country", "brand"), DAY)
     rows = conform_exports(exports, mapping).select("queue", DAY, F.col(OFFERED).alias("volume"))
-    totals = materialize(sum_numeric(place_queues(rows, queue_list), brand_days.row_key).drop("n_rows"), "totals")
+    totals = materialize(hierarchy_totals(rows, queue_list, brand_days.keys).drop("n_rows"), "totals")
     grid = reported(complete_daily_grid(totals, brand_days)).where(F.col(DAY).isNotNull()).drop("is_added")
     return with_prior_years(grid, brand_days, plan.as_of, plan.years_back)
 

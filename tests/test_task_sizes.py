@@ -41,3 +41,11 @@ def test_sums_and_date_bounds_get_more_tasks_as_the_source_grows(monkeypatch, so
 
 def test_reported_totals_get_more_tasks_as_the_source_grows(monkeypatch, source, listings):
     in_many_tasks(monkeypatch, source, lambda rows: reported(hierarchy_totals(rows, listings)))
+
+
+def test_brand_totals_get_more_tasks_as_the_source_grows(monkeypatch, source, listings):
+    in_many_tasks(monkeypatch, source, lambda rows: hierarchy_totals(rows, listings, ["continent", "country", "brand"]))
+
+
+def test_a_task_unfolds_at_most_half_a_million_days(spark):
+    assert partitioning.unfolding_task_count(spark, 500_000_000) >= 1000
