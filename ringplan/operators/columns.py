@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringplan.functions.numbers import zero_if_null
+from ringplan.operators.partitioning import holding_task_count
 
 
 def quoted(name: str) -> str:
@@ -93,4 +94,5 @@ def drop_matching(table: DataFrame, pattern: str) -> DataFrame:
 
 def sort_nulls_last(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort ascending by the keys, with nulls last, as spreadsheet users expect."""
-    return table.orderBy(*(F.asc_nulls_last(key) for key in keys))
+    order, n_tasks = [F.asc_nulls_last(key) for key in keys], holding_task_count(table)
+    return (table.repartitionByRange(n_tasks, *order) if n_tasks else table).orderBy(*order)

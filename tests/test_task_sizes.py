@@ -1,6 +1,7 @@
 import pytest
 
 from ringplan.operators import partitioning
+from ringplan.operators.columns import sort_nulls_last
 from ringplan.operators.series import with_date_bounds
 from ringplan.plans.queue_metrics import DAY, HIERARCHY_DAYS, OFFERED, conform_exports, hierarchy_totals, reported
 from tests.support import assert_rows, days, export_row, exports, queue_list, rows_of
@@ -49,3 +50,11 @@ def test_brand_totals_get_more_tasks_as_the_source_grows(monkeypatch, source, li
 
 def test_a_task_unfolds_at_most_half_a_million_days(spark):
     assert partitioning.unfolding_task_count(spark, 500_000_000) >= 1000
+
+
+def test_a_sort_gets_more_tasks_as_the_source_grows_and_keeps_its_order(monkeypatch, source, listings):
+    def ordered(rows):
+        return sort_nulls_last(hierarchy_totals(rows, listings), HIERARCHY_DAYS.row_key)
+
+    expected = rows_of(ordered(source[0]))
+    assert rows_of(in_many_tasks(monkeypatch, source, ordered)) == expected
