@@ -180,26 +180,17 @@ class TrendSeasonalBoost(Learner):
     _BASE = TrendSeasonal(regressors=False)
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
-        day = features.series.date
-        with temporary_table(self._two_rows_a_day(rows, day), "days") as days:
-            base = self._BASE.fit(days, features, "weight")
-            curve = self._BASE.predict(base, days.select(day).distinct(), features).select(day, "prediction")
+        busy, day = F.expr(_BUSY_SHARE), features.series.date
+        unscaled = rows.withColumns(
+            {"label": F.coalesce(F.try_divide("label", busy), F.lit(0.0)), "weight": busy * busy}
+        )
+        base = self._BASE.fit(unscaled, features, "weight")
+        by_day = self._BASE.predict(base, rows.select(day).distinct(), features).select(day, "prediction")
+        with temporary_table(by_day, "base-curve") as curve:
             # A broadcast leaves every row in its place, on which MLlib's sampling depends.
             based = rows.join(F.broadcast(curve), day, "left")
-            left_over = based.withColumn("label", F.col("label") - F.col("prediction") * F.expr(_BUSY_SHARE))
-            trees = BoostedTrees(self.n_trees, self.max_depth).fit(left_over.drop("prediction"), features)
-        return PipelineModel([base, trees])
-
-    @staticmethod
-    def _two_rows_a_day(rows: DataFrame, day: str) -> DataFrame:
-        """Rows with each day's weight, mean label and spread of labels: all that a fit on the date alone depends on."""
-        busy = F.expr(_BUSY_SHARE)
-        label, weight = F.coalesce(F.try_divide("label", busy), F.lit(0.0)), busy * busy
-        total = F.sum(weight)
-        mean, square = (F.coalesce(F.try_divide(F.sum(weight * x), total), F.lit(0.0)) for x in (label, label**2))
-        spread = F.sqrt(F.greatest(square - mean**2, F.lit(0.0)))
-        days = rows.groupBy(day).agg((total / 2).alias("weight"), F.array(mean - spread, mean + spread).alias("pair"))
-        return days.select(day, "weight", F.explode("pair").alias("label"))
+            left_over = based.withColumn("label", F.col("label") - F.col("prediction") * busy).drop("prediction")
+            return PipelineModel([base, BoostedTrees(self.n_trees, self.max_depth).fit(left_over, features)])
 
     def predict(self, model: PipelineModel, rows: DataFrame, features: FeatureSet) -> DataFrame:
         base, trees = model.stages

@@ -1,23 +1,22 @@
-import pytest
 from pyspark.sql import functions as F
 
 from ringplan.models.forecaster import training_rows
-from ringplan.models.learners import TrendSeasonal, TrendSeasonalBoost
+from ringplan.models.learners import BoostedTrees, TrendSeasonalBoost
 from ringplan.plans.voice_volumes import VOICE
-from tests.support import days, seasonal_volumes, volumes
+from tests.support import days, physical_plan, rows_of, seasonal_volumes, volumes
 
 
-def test_the_base_is_fitted_on_two_rows_a_day_and_equals_the_fit_on_all_rows():
+def test_the_trees_get_the_exact_residuals_in_order_without_waves_being_computed_per_row(monkeypatch):
     resting = [("resting", today, 40 * (today.day % 3)) for today in days("2024-03-01", "2025-02-14")]
     history = volumes(seasonal_volumes({"small": 100, "medium": 300, "large": 600}, first="2024-01-01") + resting)
     features, rows = training_rows(history, VOICE)
-    base, _ = TrendSeasonalBoost(n_trees=1, max_depth=1).fit(rows, features).stages
-    assert base.stages[-1].summary.numInstances == 2 * len(days("2024-01-01", "2025-02-14"))
+    learner, seen = TrendSeasonalBoost(), {}
 
-    plain, busy = TrendSeasonal(regressors=False), F.expr("group_mean * group_activity")
-    unscaled = rows.withColumns({"label": F.coalesce(F.try_divide("label", busy), F.lit(0.0)), "weight": busy * busy})
-    found, expected = (
-        plain.predict(model, rows, features).orderBy("row_id").select("prediction").toArrow()[0].to_pylist()
-        for model in (base, plain.fit(unscaled, features, "weight"))
-    )
-    assert found == pytest.approx(expected, rel=1e-9)
+    def noting_fit(_, left_over, __):
+        seen.update(plan=physical_plan(left_over), residuals=rows_of(left_over.select("row_id", "label")))
+
+    monkeypatch.setattr(BoostedTrees, "fit", noting_fit)
+    base, _ = learner.fit(rows, features).stages
+    row_by_row = learner._with_base(base, rows, features).select("row_id", F.col("label") - F.col("base_prediction"))
+    assert seen["residuals"] == rows_of(row_by_row)
+    assert "SIN(" in physical_plan(row_by_row).upper() and "SIN(" not in seen["plan"].upper()
