@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringplan.functions.dates import days_between
 from ringplan.functions.numbers import null_if_nan, zero_if_null
 from ringplan.operators.columns import move_to_front, named
-from ringplan.operators.partitioning import heavy_task_count, unfolding_task_count
+from ringplan.operators.partitioning import UNFOLDED_ROWS_PER_TASK, heavy_task_count, unfolding_task_count
 from ringplan.operators.series import Series, day_diagnostics
 
 
@@ -42,7 +42,9 @@ def group_last_dates(panel: DataFrame, series: Series) -> DataFrame:
     return panel.groupBy(*series.keys).agg(F.max(series.date).alias("last_date"))
 
 
-def complete_daily_grid(daily: DataFrame, series: Series, ordered: bool = False) -> DataFrame:
+def complete_daily_grid(
+    daily: DataFrame, series: Series, ordered: bool = False, rows_per_task: int = UNFOLDED_ROWS_PER_TASK
+) -> DataFrame:
     """Give every group every day of the whole table's span. Added days have `is_added` true and 0 in all measures.
 
     `daily` has one row per group and day, its other columns are numeric, and it is read twice. Null keys form groups,
@@ -60,7 +62,7 @@ def complete_daily_grid(daily: DataFrame, series: Series, ordered: bool = False)
     is_added = ~F.equal_null("_day", day)
     measures = [name for name in daily.columns if name not in series.row_key]
     order = [F.asc_nulls_last(name) for name in series.row_key]
-    n_tasks = unfolding_task_count(daily.sparkSession, n_rows)
+    n_tasks = unfolding_task_count(daily.sparkSession, n_rows, rows_per_task)
     grouped = daily.repartitionByRange(n_tasks, *order[:-1]) if ordered else daily.repartition(n_tasks, *series.keys)
     grid = (
         grouped.withColumns({"_start": start, "_end": end})

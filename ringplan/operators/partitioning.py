@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Unfolded rows are often sorted next, so a task gets as many as it would for a sum.
-_UNFOLDED_ROWS_PER_TASK = 500_000
+UNFOLDED_ROWS_PER_TASK = 2_000_000
+# Unfolded rows that are sorted next stay in memory, so a task gets as many as it would for a sum.
+HELD_ROWS_PER_TASK = 500_000
 # Compressed files of this size hold about half a million rows, or 100 MB in a hash table or a sort.
 _SOURCE_BYTES_PER_TASK = 8 * 2**20
 
@@ -41,6 +42,6 @@ def in_small_tasks(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.repartition(n_tasks, *keys) if n_tasks else table
 
 
-def unfolding_task_count(spark: SparkSession, n_rows: int) -> int:
+def unfolding_task_count(spark: SparkSession, n_rows: int, rows_per_task: int = UNFOLDED_ROWS_PER_TASK) -> int:
     """Tasks for a step that makes `n_rows` rows, however few it starts from, but at least one per core."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _UNFOLDED_ROWS_PER_TASK))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))

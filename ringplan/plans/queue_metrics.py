@@ -20,7 +20,7 @@ from ringplan.operators.columns import (
 from ringplan.operators.joins import join_matching_nulls
 from ringplan.operators.mapping import ColumnMapping
 from ringplan.operators.panel import complete_daily_grid
-from ringplan.operators.partitioning import in_small_tasks
+from ringplan.operators.partitioning import HELD_ROWS_PER_TASK, in_small_tasks
 from ringplan.operators.prior_years import with_prior_years
 from ringplan.operators.series import Series
 from ringplan.settings import DEFAULT_PLAN, PlanSettings
@@ -148,7 +148,8 @@ def year_over_year(
     brand_days = Series(("continent", "country", "brand"), DAY)
     rows = conform_exports(exports, mapping).select("queue", DAY, F.col(OFFERED).alias("volume"))
     totals = materialize(hierarchy_totals(rows, queue_list, brand_days.keys).drop("n_rows"), "totals")
-    grid = reported(complete_daily_grid(totals, brand_days)).where(F.col(DAY).isNotNull()).drop("is_added")
+    days = complete_daily_grid(totals, brand_days, rows_per_task=HELD_ROWS_PER_TASK)
+    grid = reported(days).where(F.col(DAY).isNotNull()).drop("is_added")
     return with_prior_years(grid, brand_days, plan.as_of, plan.years_back)
 
 

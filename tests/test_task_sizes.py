@@ -49,7 +49,7 @@ def test_brand_totals_get_more_tasks_as_the_source_grows(monkeypatch, source, li
 
 
 def test_a_task_unfolds_at_most_half_a_million_days(spark):
-    assert partitioning.unfolding_task_count(spark, 500_000_000) >= 1000
+    assert partitioning.unfolding_task_count(spark, 500_000_000, partitioning.HELD_ROWS_PER_TASK) >= 1000
 
 
 def test_a_sort_gets_more_tasks_as_the_source_grows_and_keeps_its_order(monkeypatch, source, listings):
