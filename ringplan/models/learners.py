@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringplan.functions.calendar import fourier_terms
+from ringplan.models.boosting import MAX_BINS, MAX_DEPTH, GradientBoosting
 from ringplan.models.changepoints import SparseTrend
 from ringplan.models.features import CYCLE_PREDICTORS, FeatureSet
 from ringplan.models.forest import BaggedForest
@@ -28,6 +29,8 @@ from ringplan.workspace import temporary_table
 _BUSY_SHARE = " * ".join(BUSY_FACTORS)
 _BEND = "bend_"
 _STEPS_PER_YEAR = {"date_quarter": 4, "date_month": 12, "date_week": 53, "date_yday": 366}
+# Up to this many rows MLlib boosts faster, since its tasks start sooner and its cache of the rows is small.
+_CACHED_ROWS = 1_000_000
 
 
 class Learner(ABC):
@@ -52,7 +55,10 @@ def _assemble(columns: list[str]) -> VectorAssembler:
 
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
-    """Gradient-boosted regression trees with squared loss (Friedman 2001)."""
+    """Gradient-boosted regression trees with squared loss (Friedman 2001).
+
+    Long histories get their trees from `GradientBoosting`, within its bounds, and others the same trees from MLlib.
+    """
 
     name = "boosted_trees"
 
@@ -63,6 +69,9 @@ class BoostedTrees(Learner):
     seed: int = 1
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
+        n_rows = features.encoding.overall["n_rows"] or 0
+        if n_rows > _CACHED_ROWS and 1 <= self.max_depth <= MAX_DEPTH and self.max_bins <= MAX_BINS:
+            return Pipeline(stages=[GradientBoosting(features.predictors, **asdict(self))]).fit(rows)
         # MLlib fits each tree to twice the residual.
         trees = GBTRegressor(
             maxIter=self.n_trees,

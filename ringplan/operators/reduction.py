@@ -24,6 +24,15 @@ def as_matrix(points: pa.Array, width: int) -> np.ndarray:
     return points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), width)
 
 
+def at_least(n_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, joined until each but the last has `n_rows` rows or more."""
+    for first in batches:
+        held = [first]
+        while sum(map(len, held)) < n_rows and (further := next(batches, None)) is not None:
+            held.append(further)
+        yield pa.concat_batches(held)
+
+
 def reduce_batches(
     table: DataFrame,
     summarize: Callable[[pa.RecordBatch], np.ndarray],
