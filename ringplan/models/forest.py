@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringplan.models.stages import Stage
-from ringplan.operators.reduction import as_matrix, as_point, reduce_batches, sample_points
+from ringplan.models.tree_levels import places_below
+from ringplan.operators.reduction import as_matrix, as_point, at_least, reduce_batches, sample_points
 from ringplan.workspace import checkpoint
 
 # A tree is an array of nodes, level by level. A row goes to node `left`, or to the next one if its bin of the predictor
@@ -34,6 +35,8 @@ _BLOCK_ROWS, _BLOCKS_AT_ONCE, _NODES_PER_GROUP = 30_000, 64, 1024
 _NODES_PER_JOB = 2**17
 # The bins are quantiles of this many rows.
 _BINNING_ROWS = 10_000
+# Rows pass this many levels of a tree by comparisons of whole columns, and further ones by lookups.
+_NARROW_LEVELS = 4
 
 # How often a row is in a full-size resample with replacement, for each of 2**16 equally likely draws.
 _TIMES_DRAWN = np.searchsorted(
@@ -43,7 +46,7 @@ _TIMES_DRAWN = np.searchsorted(
 
 @dataclass(frozen=True)
 class _Block:
-    """Many training rows in one of Spark's, so that a pass costs the JVM nothing per row."""
+    """Many training rows in one of Spark's, so that a pass costs the JVM nothing per row. Bins lie by predictor."""
 
     bins: np.ndarray
     ids: np.ndarray
@@ -55,32 +58,39 @@ class _Block:
         for batch in batches:
             for cells in zip(*batch.columns):
                 bins, ids, *numbers = map(np.frombuffer, (cell.as_py() for cell in cells), ("u1", "u8", "f4", "f4"))
-                yield cls(bins.reshape(len(ids), -1), ids, *numbers)
+                yield cls(bins.reshape(-1, len(ids)), ids, *numbers)
 
 
 def times_drawn(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:
     """How often each row is in a tree's resample. `ids` are unsigned 64-bit hashes."""
     (multiplier,) = np.random.SeedSequence([seed, tree]).generate_state(1, np.uint64) | 1
-    return _TIMES_DRAWN.take((ids * multiplier >> 48).view(np.int64))
+    draws = ids * multiplier
+    draws >>= 48
+    return _TIMES_DRAWN.take(draws.view(np.int64), mode="wrap")
 
 
 def _binned(points: pa.Array, edges: np.ndarray) -> np.ndarray:
     """Values are compared in single precision, so that no split can rest on the rounding of sums."""
     values = as_matrix(points, len(edges)).astype(np.float32)
-    return np.column_stack(list(map(np.searchsorted, edges, values.T))).astype(np.uint8)
+    return np.array(list(map(np.searchsorted, edges, values.T)), np.uint8)
 
 
 def _descent(tree: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function from a matrix of bins and the places where some of its rows start to the nodes in which those end."""
+    """A function from the bins of each predictor and the numbers of some rows to the nodes in which those end."""
     predictor, depth = tree["predictor"].astype(int), int(tree["depth"][-1])
     # Adding a bin to this carries into the node's number just if the bin is above the cut.
     onward = (tree["left"].astype(int) << 8) + (_NO_CUT - tree["cut"])
-
-    def descend(bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        nodes = (onward[0] + bins.take(starts + predictor[0])) >> 8
-        for _ in range(depth - 1):
-            places = predictor.take(nodes, mode="wrap")
-            places += starts
+    reached, narrow = np.zeros(1, int), []
+    for _ in range(min(depth, _NARROW_LEVELS)):
+        narrow += reached.tolist()
+        reached = (onward[reached, None] + [0, _NO_CUT]).ravel() >> 8
+    splits = predictor[narrow].tolist(), tree["cut"][narrow].tolist()
+
+    def descend(bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        nodes, starts = reached.take(places_below(bins, *splits).take(rows)), predictor * bins.shape[1]
+        for _ in range(depth - _NARROW_LEVELS):
+            places = starts.take(nodes, mode="wrap")
+            places += rows
             nodes = onward.take(nodes, mode="wrap")
             nodes += bins.take(places, mode="wrap")
             nodes >>= 8
@@ -105,22 +115,23 @@ def _best_splits(
     def cell_sums(number: int, held: Sequence[_Block]) -> np.ndarray:
         """A row of cells per node. As one complex number, a weight and a weighted label are added in a single step."""
         tree, choices = trees[number]
-        descend, width = _descent(tree), choices.shape[1] * n_bins
+        descend = _descent(tree)
         # Rows that have ended in an earlier leaf are summed in a spare node in front.
         predictors = np.pad(choices, ((1, 0), (0, 0))).T.astype(int, order="C")
-        sums = np.zeros((1 + len(choices)) * width, complex)
+        # Each choice has its own stretch of cells, which is then small enough for the processor's cache.
+        sums = np.zeros((len(predictors), (1 + len(choices)) * n_bins), complex)
         for block in held:
             drawn = times_drawn(block.ids, seed, number)
             rows = np.flatnonzero(drawn > 0)
-            starts, terms = rows * block.bins.shape[1], drawn.take(rows).astype(complex)
-            terms.imag = terms.real * block.labels.take(rows)
-            nodes = np.maximum(descend(block.bins, starts) - (len(tree) - len(choices) - 1), 0)
-            firsts = nodes * width
-            for choice, predictor in enumerate(predictors):
-                places = predictor.take(nodes, mode="wrap")
-                places += starts
-                np.add.at(sums[choice * n_bins :], firsts + block.bins.take(places, mode="wrap"), terms)
-        return sums[width:].reshape(-1, width)
+            terms = drawn.take(rows).astype(complex)
+            np.multiply(terms.real, block.labels.take(rows), out=terms.imag)
+            nodes = np.maximum(descend(block.bins, rows) - (len(tree) - len(choices) - 1), 0)
+            firsts = nodes * n_bins
+            for cells, starts in zip(sums, predictors * len(block.ids)):
+                places = starts.take(nodes, mode="wrap")
+                places += rows
+                np.add.at(cells, np.add(firsts, block.bins.take(places, mode="wrap"), out=places), terms)
+        return sums.reshape(len(sums), -1, n_bins)[:, 1:].swapaxes(0, 1).reshape(len(choices), -1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in batched(_Block.unpack(batches), _BLOCKS_AT_ONCE):
@@ -180,12 +191,12 @@ def _out_of_bag(blocks: DataFrame, trees: Sequence[np.ndarray], seed: int) -> np
     """For each number of first trees, the four sums that `ForestModel.out_of_bag` describes."""
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        sums = np.zeros((len(trees), 4))
+        sums, descents = np.zeros((len(trees), 4)), list(map(_descent, trees))
         for block in _Block.unpack([batch]):
             votes, total, squares = np.zeros((3, len(block.ids)))
-            for number, tree in enumerate(trees):
+            for number, (tree, descend) in enumerate(zip(trees, descents)):
                 rows = np.flatnonzero(times_drawn(block.ids, seed, number) == 0)
-                predicted = tree["value"][_descent(tree)(block.bins, rows * block.bins.shape[1])].astype(float)
+                predicted = tree["value"][descend(block.bins, rows)].astype(float)
                 errors = (predicted - block.labels[rows]) * block.units[rows]
                 votes[rows] += 1
                 total[rows] += errors
@@ -253,11 +264,8 @@ class BaggedForest(Estimator, Stage):
 
     def _packed(self, rows: DataFrame, edges: np.ndarray) -> DataFrame:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for first in batches:
-                held = [first]
-                while sum(map(len, held)) < _BLOCK_ROWS and (further := next(batches, None)) is not None:
-                    held.append(further)
-                points, *others = pa.concat_batches(held).columns
+            for batch in at_least(_BLOCK_ROWS, batches):
+                points, *others = batch.columns
                 parts = [_binned(points, edges), *(column.to_numpy() for column in others)]
                 yield pa.record_batch([[part.tobytes()] for part in parts], ["bins", "ids", "labels", "units"])
 
@@ -332,9 +340,9 @@ class ForestModel(Model, Stage):
         @F.arrow_udf("array<double>")
         def means(points: pa.Array) -> pa.Array:
             bins, total, stages = _binned(points, edges), np.zeros(len(points)), []
-            starts = np.arange(len(points)) * len(edges)
+            rows = np.arange(len(points))
             for n_trees, tree in enumerate(trees, start=1):
-                total += tree["value"][_descent(tree)(bins, starts)]
+                total += tree["value"][_descent(tree)(bins, rows)]
                 if n_trees in sizes:
                     stages.append(total / n_trees)
             return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(stages), np.column_stack(stages).ravel())

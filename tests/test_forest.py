@@ -133,3 +133,17 @@ def test_wide_levels_take_several_jobs_whose_shuffle_files_go_at_once(spark, row
     monkeypatch.setattr(forests, "_NODES_PER_JOB", 24)
     assert SMALL.fit(rows).nodes.tobytes() == small.nodes.tobytes()
     assert max(widths) <= 24 and len(widths) > SMALL.max_depth and not left_behind
+
+
+@pytest.mark.parametrize("n_levels", [0, 2, 8])
+def test_comparing_columns_and_looking_nodes_up_end_in_the_same_leaves(rows, monkeypatch, n_levels):
+    model = replace(SMALL, n_trees=1, max_depth=6, min_leaf_rows=100).fit(rows)
+    bins = np.array(list(map(np.searchsorted, model.edges, POINTS.T)), np.uint8)
+
+    def leaf(row, node=0):
+        _, predictor, cut, left, _ = model.nodes[node].tolist()
+        return node if left == node else leaf(row, left + int(bins[predictor, row] > cut))
+
+    monkeypatch.setattr(forests, "_NARROW_LEVELS", n_levels)
+    some = np.arange(0, 1500, 3)
+    assert forests._descent(model.nodes)(bins, some).tolist() == list(map(leaf, some))
