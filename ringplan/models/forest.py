@@ -3,12 +3,14 @@
 MLlib's forest doesn't tell which rows a tree has seen, and can't be grown further. Here a row's weight in a tree is a
 Poisson draw that follows from the row's id, so any task can repeat it. A batch of trees grows by one level per Spark
 job: tasks sum their rows per node, predictor and bin, the sums are shuffled by tree and node, and the receiving tasks
-pick the splits. Rows never move, and only the splits come back. A wide level takes several jobs, and each job's shuffle
-files go when it ends, so the disk that is needed doesn't grow with the number or depth of the trees.
+pick the splits. Only the splits come back. A wide level takes several jobs, and each job's shuffle files go when it
+ends, so the disk that is needed doesn't grow with the number or depth of the trees.
+
+Rows move at most once: where many share a day, they are first put in order of days, and then summed as `DayRows`.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
 
@@ -18,10 +20,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringplan.models.day_trees import DayRows
 from ringplan.models.stages import Stage
 from ringplan.models.tree_levels import places_below
 from ringplan.operators.reduction import as_matrix, as_point, at_least, reduce_batches, sample_points
-from ringplan.workspace import checkpoint
+from ringplan.workspace import checkpoint, drop_unused_files
 
 # A tree is an array of nodes, level by level. A row goes to node `left`, or to the next one if its bin of the predictor
 # is above `cut`. A leaf sends all rows to itself.
@@ -37,6 +40,8 @@ _NODES_PER_JOB = 2**17
 _BINNING_ROWS = 10_000
 # Rows pass this many levels of a tree by comparisons of whole columns, and further ones by lookups.
 _NARROW_LEVELS = 4
+# Putting rows in order of days pays from this many rows a day.
+_ROWS_PER_DAY = 500
 
 # How often a row is in a full-size resample with replacement, for each of 2**16 equally likely draws.
 _TIMES_DRAWN = np.searchsorted(
@@ -46,20 +51,38 @@ _TIMES_DRAWN = np.searchsorted(
 
 @dataclass(frozen=True)
 class _Block:
-    """Many training rows in one of Spark's, so that a pass costs the JVM nothing per row. Bins lie by predictor."""
+    """Many training rows in one of Spark's, so that a pass costs the JVM nothing per row. Bins lie by predictor.
+
+    If the rows are in order of days, `day_starts` has the first row of each. Otherwise it is empty.
+    """
 
     bins: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     units: np.ndarray
+    day_starts: np.ndarray
+
+    SCHEMA = "bins binary, ids binary, labels binary, units binary, day_starts binary"
+
+    def pack(self) -> pa.RecordBatch:
+        return pa.record_batch({name: [part.tobytes()] for name, part in vars(self).items()})
 
     @classmethod
     def unpack(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["_Block"]:
         for batch in batches:
             for cells in zip(*batch.columns):
-                bins, ids, *numbers = map(np.frombuffer, (cell.as_py() for cell in cells), ("u1", "u8", "f4", "f4"))
+                parts = (cell.as_buffer() for cell in cells)
+                bins, ids, *numbers = map(np.frombuffer, parts, ("u1", "u8", "f4", "f4", "i8"))
                 yield cls(bins.reshape(-1, len(ids)), ids, *numbers)
 
+    def resample(self, seed: int, tree: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in a tree's resample, and for each its weight plus 1j times its weighted label."""
+        drawn = times_drawn(self.ids, seed, tree)
+        rows = np.flatnonzero(drawn > 0)
+        terms = drawn.take(rows, mode="wrap").astype(complex)
+        np.multiply(terms.real, self.labels.take(rows, mode="wrap"), out=terms.imag)
+        return rows, terms
+
 
 def times_drawn(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:
     """How often each row is in a tree's resample. `ids` are unsigned 64-bit hashes."""
@@ -75,6 +98,50 @@ def _binned(points: pa.Array, edges: np.ndarray) -> np.ndarray:
     return np.array(list(map(np.searchsorted, edges, values.T)), np.uint8)
 
 
+def _packed(examples: DataFrame, edges: np.ndarray) -> DataFrame:
+    """Blocks of the rows as they lie."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in at_least(_BLOCK_ROWS, batches):
+            points, *others = batch.columns
+            yield _Block(_binned(points, edges), *(column.to_numpy() for column in others), np.zeros(0, int)).pack()
+
+    return examples.mapInArrow(pack, _Block.SCHEMA)
+
+
+def _packed_by_day(
+    examples: DataFrame, edges: np.ndarray, days: np.ndarray, counts: np.ndarray, n_tasks: int
+) -> DataFrame:
+    """Blocks of the rows in order of days, in even tasks. `counts` has the rows of each of the sorted `days`."""
+    record = np.dtype([("bins", "u1", len(edges)), ("id", "u8"), ("label", "f4"), ("unit", "f4"), ("day", "i4")])
+    n_rows, n_before = counts.sum(), np.cumsum(counts) - counts
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in at_least(_BLOCK_ROWS, batches):
+            records = np.empty(len(batch), record)
+            records["bins"] = _binned(batch["point"], edges).T
+            for name in record.names[1:]:
+                records[name] = batch[name].to_numpy()
+            # A row's hash gives it a place within its day, so a day that is too large for one task spans several.
+            day = days.searchsorted(records["day"])
+            tasks = (n_before[day] + batch["id"].to_numpy() % counts[day]) * n_tasks // n_rows
+            order = tasks.argsort()
+            targets, starts = np.unique(tasks[order], return_index=True)
+            pieces = [piece.tobytes() for piece in np.split(records.take(order), starts[1:])]
+            yield pa.record_batch({"task": targets.astype(np.int32), "records": pieces})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = np.frombuffer(b"".join(cell.as_buffer() for batch in batches for cell in batch["records"]), record)
+        order = records["day"].argsort()
+        for first in range(0, len(order), _BLOCK_ROWS):
+            part = records.take(order[first : first + _BLOCK_ROWS])
+            _, day_starts = np.unique(part["day"], return_index=True)
+            yield _Block(part["bins"].T, part["id"], part["label"], part["unit"], day_starts).pack()
+
+    dealt = examples.mapInArrow(deal, "task int, records binary").repartitionById(n_tasks, "task")
+    return dealt.mapInArrow(pack, _Block.SCHEMA)
+
+
 def _descent(tree: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function from the bins of each predictor and the numbers of some rows to the nodes in which those end."""
     predictor, depth = tree["predictor"].astype(int), int(tree["depth"][-1])
@@ -107,24 +174,29 @@ def _in_jobs(trees: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[dict[i
 
 
 def _best_splits(
-    blocks: DataFrame, trees: dict[int, tuple[np.ndarray, np.ndarray]], n_bins: int, min_leaf_rows: int, seed: int
+    blocks: DataFrame,
+    trees: dict[int, tuple[np.ndarray, np.ndarray]],
+    daily: np.ndarray,
+    n_bins: int,
+    min_leaf_rows: int,
+    seed: int,
 ) -> dict[int, np.ndarray]:
     """By tree, the best split, if any, of each node of the last level. Trees come with those nodes' predictors."""
     shapes = {number: choices.shape for number, (_, choices) in trees.items()}
 
-    def cell_sums(number: int, held: Sequence[_Block]) -> np.ndarray:
+    def cell_sums(number: int, held: Sequence[_Block], by_day: DayRows | None) -> np.ndarray:
         """A row of cells per node. As one complex number, a weight and a weighted label are added in a single step."""
         tree, choices = trees[number]
+        if by_day and (pruned := by_day.prune(tree)):
+            resample = (block.resample(seed, number) for block in held)
+            return by_day.cell_sums(pruned, len(tree) - len(choices), choices, resample)
         descend = _descent(tree)
         # Rows that have ended in an earlier leaf are summed in a spare node in front.
         predictors = np.pad(choices, ((1, 0), (0, 0))).T.astype(int, order="C")
         # Each choice has its own stretch of cells, which is then small enough for the processor's cache.
         sums = np.zeros((len(predictors), (1 + len(choices)) * n_bins), complex)
         for block in held:
-            drawn = times_drawn(block.ids, seed, number)
-            rows = np.flatnonzero(drawn > 0)
-            terms = drawn.take(rows).astype(complex)
-            np.multiply(terms.real, block.labels.take(rows), out=terms.imag)
+            rows, terms = block.resample(seed, number)
             nodes = np.maximum(descend(block.bins, rows) - (len(tree) - len(choices) - 1), 0)
             firsts = nodes * n_bins
             for cells, starts in zip(sums, predictors * len(block.ids)):
@@ -135,8 +207,10 @@ def _best_splits(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in batched(_Block.unpack(batches), _BLOCKS_AT_ONCE):
+            in_order = [(block.bins, block.day_starts) for block in held if len(block.day_starts)]
+            by_day = DayRows(in_order, daily, n_bins) if in_order else None
             for number in shapes:
-                sums = cell_sums(number, held)
+                sums = cell_sums(number, held, by_day)
                 firsts, parts = range(0, len(sums), _NODES_PER_GROUP), []
                 for first in firsts:
                     cells = sums[first : first + _NODES_PER_GROUP].ravel()
@@ -221,6 +295,8 @@ class BaggedForest(Estimator, Stage):
             squared error by no more than the share `tolerance`, or until there are `max_trees`.
         max_depth: Bounds the model, which every task holds, by default to 0.4 MB a tree. Without a bound it would grow
             with the data.
+        date_column, daily_inputs: The rows' day, and the inputs that follow from it alone. Naming them makes the same
+            forest grow faster where many rows share a day.
     """
 
     inputs: Sequence[str]
@@ -234,6 +310,8 @@ class BaggedForest(Estimator, Stage):
     min_leaf_rows: int = 5
     max_bins: int = 32
     seed: int = 1
+    date_column: str | None = None
+    daily_inputs: Collection[str] = ()
 
     def _fit(self, rows: DataFrame) -> "ForestModel":
         limit = self.max_trees if self.n_trees is None else self.n_trees
@@ -246,7 +324,7 @@ class BaggedForest(Estimator, Stage):
         # Every task sends sums for all nodes, so there are no more tasks than the cores and their memory call for.
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = cores * max(math.ceil(n_rows / (cores * _BLOCK_ROWS * _BLOCKS_AT_ONCE)), 1)
-        blocks, trees = checkpoint(self._packed(rows, edges)).coalesce(n_tasks), []
+        blocks, trees = self._stored(rows, n_rows, edges, n_tasks), []
         while True:
             trees += self._grow(blocks, range(len(trees), min(len(trees) + self.batch_trees, limit)), mean or 0.0)
             if self.n_trees is not None and len(trees) < limit:
@@ -256,25 +334,36 @@ class BaggedForest(Estimator, Stage):
             if len(trees) == limit or model.gain_left() <= self.tolerance:
                 return model
 
+    @property
+    def _daily(self) -> np.ndarray:
+        return np.array([name in self.daily_inputs for name in self.inputs])
+
     def _edges(self, values: np.ndarray) -> np.ndarray:
         edges = np.unique(values)[:-1]
         if len(edges) >= self.max_bins:
             edges = np.unique(np.quantile(values, np.arange(1, self.max_bins) / self.max_bins, method="lower"))
         return np.pad(edges, (0, self.max_bins - 1 - len(edges)), constant_values=np.inf)
 
-    def _packed(self, rows: DataFrame, edges: np.ndarray) -> DataFrame:
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in at_least(_BLOCK_ROWS, batches):
-                points, *others = batch.columns
-                parts = [_binned(points, edges), *(column.to_numpy() for column in others)]
-                yield pa.record_batch([[part.tobytes()] for part in parts], ["bins", "ids", "labels", "units"])
-
+    def _stored(self, rows: DataFrame, n_rows: int, edges: np.ndarray, n_tasks: int) -> DataFrame:
+        """The rows as a checkpoint of `_Block`s."""
         # Sums of single-precision labels are all but exact, so the order in which they arrive can't tip a split.
-        numbers = (F.col("label"), F.col(self.unit_column) if self.unit_column else F.lit(1))
-        examples = rows.select(as_point(self.inputs), F.xxhash64(self.id_column), *(x.cast("float") for x in numbers))
-        return examples.toDF("point", "id", "label", "unit").mapInArrow(
-            pack, "bins binary, ids binary, labels binary, units binary"
-        )
+        label, unit = F.col("label"), F.col(self.unit_column) if self.unit_column else F.lit(1)
+        columns = {
+            "point": as_point(self.inputs),
+            "id": F.xxhash64(self.id_column),
+            "label": label.cast("float"),
+            "unit": unit.cast("float"),
+        }
+        examples = [column.alias(name) for name, column in columns.items()]
+        if self.date_column and n_rows > _BLOCK_ROWS and DayRows.can_pack(self._daily, self.max_bins):
+            day = F.unix_date(self.date_column).alias("day")
+            per_day = rows.groupBy(day).count().toArrow().sort_by("day")
+            if n_rows >= _ROWS_PER_DAY * len(per_day):
+                days, counts = (column.to_numpy() for column in per_day.columns)
+                blocks = checkpoint(_packed_by_day(rows.select(*examples, day), edges, days, counts, n_tasks))
+                drop_unused_files(rows.sparkSession)
+                return blocks
+        return checkpoint(_packed(rows.select(examples), edges)).coalesce(n_tasks)
 
     def _grow(self, blocks: DataFrame, numbers: range, mean: float) -> list[np.ndarray]:
         trees = {number: np.array([(0, 0, _NO_CUT, 0, mean)], _NODE) for number in numbers}
@@ -287,7 +376,8 @@ class BaggedForest(Estimator, Stage):
             if not growing:
                 break
             for lot in _in_jobs(growing):
-                for number, splits in _best_splits(blocks, lot, self.max_bins, self.min_leaf_rows, self.seed).items():
+                found = _best_splits(blocks, lot, self._daily, self.max_bins, self.min_leaf_rows, self.seed)
+                for number, splits in found.items():
                     trees[number] = _with_splits(*growing[number], splits)
         return list(trees.values())
 

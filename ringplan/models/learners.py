@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ringplan.functions.calendar import fourier_terms
 from ringplan.models.boosting import MAX_BINS, MAX_DEPTH, GradientBoosting
 from ringplan.models.changepoints import SparseTrend
-from ringplan.models.features import CYCLE_PREDICTORS, FeatureSet
+from ringplan.models.features import CYCLE_PREDICTORS, TIME_PREDICTORS, FeatureSet
 from ringplan.models.forest import BaggedForest
 from ringplan.models.group_encoding import BUSY_FACTORS
 from ringplan.models.support_vectors import SupportVectorRegression
@@ -53,6 +53,11 @@ def _assemble(columns: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=columns, outputCol="features")
 
 
+def _calendar(features: FeatureSet) -> dict[str, str | Sequence[str]]:
+    """The settings that tell a tree fit which predictors all groups share on a day."""
+    return {"date_column": features.series.date, "daily_inputs": (*TIME_PREDICTORS, *CYCLE_PREDICTORS)}
+
+
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
     """Gradient-boosted regression trees with squared loss (Friedman 2001).
@@ -102,7 +107,8 @@ class RandomForest(Learner):
     seed: int = 1
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
-        return Pipeline(stages=[BaggedForest(features.predictors, "row_id", "group_scale", **asdict(self))]).fit(rows)
+        forest = BaggedForest(features.predictors, "row_id", "group_scale", **asdict(self), **_calendar(features))
+        return Pipeline(stages=[forest]).fit(rows)
 
 
 @dataclass(frozen=True)
