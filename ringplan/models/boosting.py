@@ -3,11 +3,12 @@
 MLlib caches some 300 bytes of objects per row, and rereads what doesn't fit for every level of every tree. Here rows
 are stored once, in blocks with a byte per predictor, and nothing is cached. A tree grows by one level per Spark job:
 tasks sum their rows' residuals per node, predictor and bin, and only those sums come back. Of two sibling nodes just
-the smaller is summed, since the other has the rest of their parent's sums.
+the smaller is summed, since the other has the rest of their parent's sums. Predictors that follow from the date are
+stored once per day of a block, and what a day brings to a node is added to them as one sum.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,26 +62,70 @@ class _Tree:
         return places_below(bins, self.predictors, self.cuts)
 
 
+@dataclass(frozen=True)
+class _Block:
+    """Many training rows in one of Spark's. Bins lie by predictor: by day for the `daily` ones, and else by row."""
+
+    daily: np.ndarray
+    day_bins: np.ndarray
+    row_bins: np.ndarray
+    days: np.ndarray
+    labels: np.ndarray
+
+    SCHEMA = "daily binary, day_bins binary, row_bins binary, days binary, labels binary"
+
+    def pack(self) -> pa.RecordBatch:
+        parts = vars(self) | {"days": self.days.astype(np.min_scalar_type(self.days.max()))}
+        return pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
+
+    @classmethod
+    def unpack(cls, batch: pa.RecordBatch) -> Iterator["_Block"]:
+        for cells in zip(*batch.columns):
+            daily, day_bins, row_bins, days, labels = (np.frombuffer(cell.as_buffer(), "u1") for cell in cells)
+            labels = labels.view("f8")
+            days = days.view(f"u{len(days) // len(labels)}").astype(int)
+            day_bins, row_bins = day_bins.reshape(-1, days.max() + 1), row_bins.reshape(-1, len(days))
+            yield cls(daily.view(bool), day_bins, row_bins, days, labels)
+
+    def take(self, rows: np.ndarray) -> "_Block":
+        by_row = (part.take(rows, axis=-1, mode="wrap") for part in (self.row_bins, self.days, self.labels))
+        return _Block(self.daily, self.day_bins, *by_row)
+
+    def bins(self, trees: Sequence[_Tree]) -> np.ndarray:
+        """Each row's bins by predictor. Of the daily ones, only those that the trees split on are filled in."""
+        used = {predictor for tree in trees for predictor in tree.predictors}
+        bins = np.zeros((len(self.daily), len(self.days)), np.uint8)
+        bins[~self.daily] = self.row_bins
+        for predictor, by_day in zip(np.flatnonzero(self.daily), self.day_bins):
+            if predictor in used:
+                bins[predictor] = by_day.take(self.days, mode="wrap")
+        return bins
+
+
 def _cell_sums(
     blocks: DataFrame, earlier: Sequence[_Tree], tree: _Tree, wanted: np.ndarray, shape: tuple[int, int]
 ) -> np.ndarray:
     """By wanted place of `tree`, predictor and bin: the number of rows plus 1j times what `earlier` leave of them."""
     n_inputs, n_bins = shape
-    firsts = np.full(len(tree.values), -1)
-    firsts[wanted] = np.arange(len(wanted)) * n_bins
+    numbers, firsts = np.full(len(tree.values), -1), np.arange(len(wanted)) * n_bins
+    numbers[wanted] = np.arange(len(wanted))
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         sums = np.zeros((n_inputs, len(wanted) * n_bins), complex)
-        for cells in zip(*batch.columns):
-            bins, labels = (np.frombuffer(cell.as_buffer(), kind) for cell, kind in zip(cells, ("u1", "f8")))
-            bins = bins.reshape(n_inputs, -1)
-            starts = firsts.take(tree.places(bins))
-            if len(rows := np.flatnonzero(starts >= 0)) < len(starts):
-                bins, labels, starts = bins.take(rows, axis=1), labels.take(rows), starts.take(rows)
-            terms = np.ones(len(rows), complex)
-            terms.imag = labels - sum(each.values.take(each.places(bins)) for each in earlier)
-            for total, column in zip(sums, bins):
-                np.add.at(total, starts + column, terms)
+        for block in _Block.unpack(batch):
+            nodes = numbers.take(tree.places(block.bins([tree])), mode="wrap")
+            if len(rows := np.flatnonzero(nodes >= 0)) < len(nodes):
+                block, nodes = block.take(rows), nodes.take(rows, mode="wrap")
+            bins, terms, starts = block.bins(earlier), np.ones(len(rows), complex), nodes * n_bins
+            terms.imag = block.labels - sum(each.values.take(each.places(bins), mode="wrap") for each in earlier)
+            for predictor, column in zip(np.flatnonzero(~block.daily), block.row_bins):
+                np.add.at(sums[predictor], starts + column, terms)
+            by_day = np.zeros(block.day_bins.shape[1] * len(wanted), complex)
+            np.add.at(by_day, block.days * len(wanted) + nodes, terms)
+            pairs = np.flatnonzero(by_day.real > 0)
+            (days, nodes), terms = np.divmod(pairs, len(wanted)), by_day[pairs]
+            for predictor, column in zip(np.flatnonzero(block.daily), block.day_bins):
+                np.add.at(sums[predictor], firsts.take(nodes) + column.take(days), terms)
         return sums
 
     return reduce_batches(blocks, summarize).reshape(n_inputs, len(wanted), n_bins).swapaxes(0, 1)
@@ -104,7 +149,7 @@ class GradientBoosting(Estimator, Stage):
     """Learn `label` from the numeric `inputs` of a stored table without nulls, under squared loss.
 
     The first tree is fitted to the label and counts in full. Each further one is fitted to the residuals, and counts
-    by `learning_rate`.
+    by `learning_rate`. Naming the `daily_inputs`, which follow from `date_column` alone, gives the same trees sooner.
     """
 
     inputs: Sequence[str]
@@ -113,6 +158,8 @@ class GradientBoosting(Estimator, Stage):
     learning_rate: float
     max_bins: int
     seed: int
+    date_column: str | None = None
+    daily_inputs: Collection[str] = ()
 
     def _fit(self, rows: DataFrame) -> "BoostedModel":
         if not (1 <= self.max_depth <= MAX_DEPTH and 2 <= self.max_bins <= MAX_BINS):
@@ -143,14 +190,19 @@ class GradientBoosting(Estimator, Stage):
         return as_matrix(DataFrame(drawn, spark).toArrow()["point"].combine_chunks(), len(self.inputs))
 
     def _packed(self, rows: DataFrame, edges: Sequence[Sequence[float]]) -> DataFrame:
+        daily = np.array([bool(self.date_column) and name in self.daily_inputs for name in self.inputs])
+
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in at_least(_BLOCK_ROWS, batches):
-                *columns, labels = (column.to_numpy() for column in batch.columns)
-                bins = np.array(list(map(np.searchsorted, edges, columns)), np.uint8)
-                yield pa.record_batch({"bins": [bins.tobytes()], "labels": [labels.tobytes()]})
-
-        examples = rows.select(*(F.col(name).cast("double") for name in (*self.inputs, "label")))
-        return examples.mapInArrow(pack, "bins binary, labels binary")
+                *columns, labels, dates = (column.to_numpy() for column in batch.columns)
+                _, firsts, days = np.unique(dates, return_index=True, return_inverse=True)
+                day_bins = [np.searchsorted(edges[x], columns[x][firsts]) for x in np.flatnonzero(daily)]
+                row_bins = [np.searchsorted(edges[x], columns[x]) for x in np.flatnonzero(~daily)]
+                yield _Block(daily, np.array(day_bins, np.uint8), np.array(row_bins, np.uint8), days, labels).pack()
+
+        day = F.unix_date(self.date_column) if self.date_column else F.lit(0)
+        examples = rows.select(*(F.col(name).cast("double") for name in (*self.inputs, "label")), day)
+        return examples.mapInArrow(pack, _Block.SCHEMA)
 
     def _grow(self, blocks: DataFrame, earlier: Sequence[_Tree], rate: float, shape: tuple[int, int]) -> _Tree:
         tree = _Tree([], [], np.zeros(1))

@@ -76,7 +76,8 @@ class BoostedTrees(Learner):
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
         n_rows = features.encoding.overall["n_rows"] or 0
         if n_rows > _CACHED_ROWS and 1 <= self.max_depth <= MAX_DEPTH and self.max_bins <= MAX_BINS:
-            return Pipeline(stages=[GradientBoosting(features.predictors, **asdict(self))]).fit(rows)
+            boosting = GradientBoosting(features.predictors, **asdict(self), **_calendar(features))
+            return Pipeline(stages=[boosting]).fit(rows)
         # MLlib fits each tree to twice the residual.
         trees = GBTRegressor(
             maxIter=self.n_trees,

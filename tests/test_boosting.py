@@ -49,3 +49,23 @@ def test_impossible_settings_and_labels_are_refused():
             replace(SMALL, **setting).fit(rows)
     with pytest.raises(ValueError, match="finite labels"):
         SMALL.fit(rows)
+
+
+@pytest.mark.parametrize("daily_inputs", [["weekday", "week"], ["weekday", "week", "season"]])
+def test_inputs_that_follow_from_the_date_are_stored_by_day_and_give_the_same_trees(spark, monkeypatch, daily_inputs):
+    rows = spark.range(0, 30_000, 1, 2).selectExpr(
+        "id",
+        "date_from_unix_date(int(id % 300)) AS date",
+        "id % 300 % 7 AS weekday",
+        "id % 300 div 7 AS week",
+        "cos(id % 300 / 50) AS season",
+        "sin(weekday) + season * week / 40 + sin(id) AS label",
+    )
+    stored, checkpoint = [], boosting.checkpoint
+    monkeypatch.setattr(boosting, "checkpoint", lambda table: stored.append(checkpoint(table)) or stored[-1])
+    plain = replace(SMALL, inputs=["weekday", "season", "week"], max_depth=3)
+    dated = replace(plain, date_column="date", daily_inputs=daily_inputs)
+    expected, found = (predictions(learner.fit(rows), rows, "id") for learner in (plain, dated))
+    assert found == pytest.approx(expected, abs=1e-12)
+    row_bytes = [blocks.selectExpr("sum(length(row_bins)) / 30000").first()[0] for blocks in stored]
+    assert row_bytes == [3, 3 - len(daily_inputs)]
