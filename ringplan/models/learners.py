@@ -14,16 +14,18 @@ from typing import ClassVar
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringplan.functions.calendar import fourier_terms
 from ringplan.models.boosting import MAX_BINS, MAX_DEPTH, GradientBoosting
 from ringplan.models.changepoints import SparseTrend
-from ringplan.models.features import CYCLE_PREDICTORS, TIME_PREDICTORS, FeatureSet
+from ringplan.models.features import CYCLE_PREDICTORS, TIME_PREDICTORS, FeatureSet, with_calendar_features
 from ringplan.models.forest import BaggedForest
 from ringplan.models.group_encoding import BUSY_FACTORS
 from ringplan.models.support_vectors import SupportVectorRegression
+from ringplan.operators.reduction import moment_rows
 from ringplan.workspace import temporary_table
 
 _BUSY_SHARE = " * ".join(BUSY_FACTORS)
@@ -31,6 +33,8 @@ _BEND = "bend_"
 _STEPS_PER_YEAR = {"date_quarter": 4, "date_month": 12, "date_week": 53, "date_yday": 366}
 # Up to this many rows MLlib boosts faster, since its tasks start sooner and its cache of the rows is small.
 _CACHED_ROWS = 1_000_000
+# A regression on more rows than this is fitted to the moments of each day.
+_REGRESSED_ROWS = 1_000_000
 
 
 class Learner(ABC):
@@ -54,7 +58,7 @@ def _assemble(columns: list[str]) -> VectorAssembler:
 
 
 def _calendar(features: FeatureSet) -> dict[str, str | Sequence[str]]:
-    """The settings that tell a tree fit which predictors all groups share on a day."""
+    """The settings that tell a fit which predictors all groups share on a day."""
     return {"date_column": features.series.date, "daily_inputs": (*TIME_PREDICTORS, *CYCLE_PREDICTORS)}
 
 
@@ -142,7 +146,18 @@ class TrendSeasonal(Learner):
         if weight:
             ridge.setWeightCol(weight)
         columns = [*terms, *(others if self.regressors else ())]
-        return Pipeline(stages=[_assemble(columns), centring, ridge]).fit(rows.withColumns(terms))
+        if (features.encoding.overall["n_rows"] or 0) <= _REGRESSED_ROWS:
+            return Pipeline(stages=[_assemble(columns), centring, ridge]).fit(rows.withColumns(terms))
+
+        # The group's terms and the extra predictors differ within a day. All others follow from the date.
+        day, assembler = features.series.date, _assemble(columns)
+        own = [name for name in columns if name.startswith("group_") or name in features.calendar.extra_predictors]
+        moments = moment_rows(rows.withColumns(terms), day, [*own, "label"], F.col(weight) if weight else F.lit(1))
+        with temporary_table(moments, "day-moments") as stored:
+            daily_terms = {name: term for name, term in terms.items() if name not in own}
+            days = assembler.transform(with_calendar_features(stored, day).withColumns(daily_terms))
+            centred = centring.fit(days.agg(Summarizer.mean(F.col("features"), F.col("n_rows")).alias("features")))
+            return PipelineModel([assembler, centred, ridge.setWeightCol("weight").fit(centred.transform(days))])
 
     def predict(self, model: PipelineModel, rows: DataFrame, features: FeatureSet) -> DataFrame:
         (_, centring, ridge), trend_terms = model.stages, self._trend_terms(features, self.changepoints(model))
@@ -234,7 +249,8 @@ class RadialKernel(Learner):
     seed: int = 1
 
     def fit(self, rows: DataFrame, features: FeatureSet) -> PipelineModel:
-        regression = SupportVectorRegression(features.predictors, periods=_STEPS_PER_YEAR, **asdict(self))
+        settings = asdict(self) | _calendar(features)
+        regression = SupportVectorRegression(features.predictors, periods=_STEPS_PER_YEAR, **settings)
         return Pipeline(stages=[regression]).fit(rows)
 
 

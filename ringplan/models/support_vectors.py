@@ -3,10 +3,12 @@
 The exact solution weighs every training row, and needs all pairs of them. Here it weighs a fixed number of landmark
 rows (Williams and Seeger 2001), while all rows count in the loss. That is minimized by Newton's method (Chapelle 2007),
 each step from sums that tasks take over their own rows. With every row as a landmark, the result is the exact one.
+
+Tasks sum over the landmarks' similarities as they are. Only the sums are turned into the coordinates of the weights.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -16,26 +18,57 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringplan.models.day_table import DayTable
 from ringplan.models.stages import Stage
 from ringplan.operators.reduction import as_matrix, as_point, reduce_batches, sample_points
+from ringplan.workspace import temporary_table
 
 # The lengths of a Newton step that one pass compares.
 _STEP_LENGTHS = 2.0 ** np.array([1, 0.5, 0, -0.5, *range(-1, -12, -1), -14, -17, -20])
 _MAX_STEPS = 200
 # Directions in which the landmarks differ by less than this share of the most are rounding noise.
 _LEAST_EIGENVALUE = 1e-9
+# The similarities of this many rows fit in the processor's cache.
+_CHUNK_ROWS = 512
 
 
-def _similarities(points: np.ndarray, landmarks: np.ndarray, ranges: np.ndarray) -> np.ndarray:
-    """The kernel between points and landmarks. `ranges` has each input's lowest and highest value, unit and period."""
+def _scaled(points: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """Points in the kernel's units. `ranges` has each input's lowest and highest value, unit and period."""
     lowest, highest, unit, period = ranges
     # An input that goes round, such as the month, may lie nearer to the other end of its range in the next turn.
     off_middle = points - (lowest + highest) / 2
     points = np.where(np.abs(off_middle) > period / 2, points - np.copysign(period, off_middle), points)
-    rows, marks = ((values.clip(lowest, highest) - lowest) / unit for values in (points, landmarks))
+    return (points.clip(lowest, highest) - lowest) / unit
+
+
+def _similarities(points: np.ndarray, landmarks: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """The kernel between points and landmarks."""
+    rows, marks = _scaled(points, ranges), _scaled(landmarks, ranges)
     return np.exp(2 * rows @ marks.T - np.sum(rows**2, axis=1)[:, None] - np.sum(marks**2, axis=1))
 
 
+def _designs(rows: np.ndarray, marks: np.ndarray, centre: np.ndarray) -> Iterator[np.ndarray]:
+    """For each chunk of scaled rows: a column of ones, and the kernel to the scaled landmarks less its `centre`."""
+    # With their squared lengths and a 1 added to both sides, a single product gives all squared distances.
+    rows = np.column_stack([rows, np.einsum("ij,ij->i", rows, rows), np.ones(len(rows))])
+    marks = np.vstack([2 * marks.T, -np.ones(len(marks)), -np.sum(marks**2, axis=1)])
+    marks, centre = np.pad(marks, ((0, 0), (1, 0))), np.append(0, centre)
+    for first in range(0, len(rows), _CHUNK_ROWS):
+        design = rows[first : first + _CHUNK_ROWS] @ marks
+        yield np.subtract(np.exp(design, out=design), centre, out=design)
+
+
+def _ranges(rows: DataFrame, table: DayTable) -> tuple[np.ndarray, float]:
+    """Each input's lowest value, highest value and standard deviation, and the label's standard deviation."""
+    measures = (as_point(map(measure, table.own_inputs)) for measure in (F.min, F.max, F.stddev_pop))
+    spread, *own = rows.agg(F.stddev_pop("label"), *measures).first()
+    off_mean = table.values - (table.values @ table.counts)[:, None] / table.n_rows
+    deviations = np.sqrt(off_mean**2 @ table.counts / table.n_rows)
+    ranges = np.empty((3, len(table.inputs)))
+    ranges[:, table.daily], ranges[:, ~table.daily] = (table.values.min(1), table.values.max(1), deviations), own
+    return ranges, spread
+
+
 @dataclass(frozen=True)
 class _Tube:
     """The loss that is 0 within `epsilon` and then grows linearly, with its two corners rounded over `smoothing`."""
@@ -47,7 +80,10 @@ class _Tube:
         return (np.stack([errors, -errors]) - self.epsilon) / self.smoothing
 
     def rounded_loss(self, errors: np.ndarray) -> np.ndarray:
-        return self.smoothing * np.logaddexp(0, self._beyond(errors)).sum(axis=(0, 1))
+        # This is np.logaddexp(0, beyond), from functions that work on several numbers at once.
+        beyond = self._beyond(errors)
+        rounding = np.log1p(np.exp(-np.minimum(np.abs(beyond), 60)))
+        return self.smoothing * (np.maximum(beyond, 0) + rounding).sum(axis=(0, -1))
 
     def slopes(self, design: np.ndarray, errors: np.ndarray) -> np.ndarray:
         """The true loss, its share of the duality gap, and the rounded loss's gradient and Hessian, end to end."""
@@ -55,7 +91,8 @@ class _Tube:
         force, bend = over - under, (over * (1 - over) + under * (1 - under)) / self.smoothing
         loss = np.maximum(np.abs(errors) - self.epsilon, 0).sum()
         gap = loss - force @ errors + self.epsilon * np.abs(force).sum()
-        near_corner = design[bend > 0] * np.sqrt(bend[bend > 0, None])
+        near_corner = design[bend > 0]
+        near_corner *= np.sqrt(bend[bend > 0, None])
         return np.concatenate([[loss, gap], -force @ design, (near_corner.T @ near_corner).ravel()])
 
 
@@ -72,6 +109,8 @@ class SupportVectorRegression(Estimator, Stage):
         tolerance: The fit ends when it can't gain more than this share of its objective. One that doesn't raises.
         periods: The length of the cycle of those inputs that go round. A January that training didn't have then counts
             as December, not as the first month that it did have.
+        date_column, daily_inputs: The rows' day, and the inputs that follow from it alone. Naming them gives the same
+            fit sooner.
     """
 
     inputs: Sequence[str]
@@ -82,54 +121,67 @@ class SupportVectorRegression(Estimator, Stage):
     tolerance: float = 0.01
     seed: int = 1
     periods: Mapping[str, float] = field(default_factory=dict)
+    date_column: str | None = None
+    daily_inputs: Collection[str] = ()
 
     def _fit(self, rows: DataFrame) -> "SupportVectorModel":
-        inputs = list(self.inputs)
-        measures = (as_point(map(measure, inputs)) for measure in (F.min, F.max, F.stddev_pop))
-        n_rows, mean, spread, *bounds, deviations = rows.agg(
-            F.count("*"), F.avg("label"), F.stddev_pop("label"), *measures
-        ).first()
+        inputs, table = list(self.inputs), DayTable.of(rows, self.inputs, self.date_column, self.daily_inputs)
+        n_rows, mean = table.n_rows, table.mean_label
         if not n_rows:
             raise ValueError("There are no rows to learn from.")
+        (*bounds, deviations), spread = _ranges(rows, table)
         units = np.where(np.less(*bounds), deviations, 1) * self.width * math.sqrt(2 * len(inputs))
         periods = [self.periods.get(name, math.inf) for name in inputs]
         ranges, spread = np.array([*bounds, units, periods]), spread or 1.0
         landmarks = sample_points(rows, inputs, self.n_landmarks, n_rows, self.seed)
         # In these coordinates, the function's norm is the length of its weights.
-        strengths, directions = np.linalg.eigh(_similarities(landmarks, landmarks, ranges))
+        strengths, directions = np.linalg.eigh(kernel := _similarities(landmarks, landmarks, ranges))
         distinct = strengths > _LEAST_EIGENVALUE * strengths.max()
         basis = directions[:, distinct] / np.sqrt(strengths[distinct])
-        examples = rows.select(as_point(inputs).alias("point"), ((F.col("label") - mean) / spread).alias("label"))
+        # Centred, the similarities' sums keep the digits that the weakest directions need.
+        marks, centre = _scaled(landmarks, ranges), kernel.mean(axis=0)
+        to_design = np.block([[1, centre @ basis], [np.zeros((len(basis), 1)), basis]])
 
-        def average(term: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def average(examples: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
             def summarize(batch: pa.RecordBatch) -> np.ndarray:
-                mapped = _similarities(as_matrix(batch["point"], len(inputs)), landmarks, ranges) @ basis
-                return term(np.column_stack([np.ones(len(batch)), mapped]), batch["label"].to_numpy())
+                labels = np.split(batch["label"].to_numpy(), range(_CHUNK_ROWS, len(batch), _CHUNK_ROWS))
+                # Training rows lie within the ranges, so none needs turning or clipping.
+                scaled = (table.points(batch).T - ranges[0]) / units
+                return sum(map(term, _designs(scaled, marks, centre), labels))
 
             return reduce_batches(examples, summarize) / n_rows
 
-        intercept, *weights = self._minimize(average, 1 + basis.shape[1])
+        label = ((F.col("label") - mean) / spread).alias("label")
+        with temporary_table(rows.select(*table.columns(), label), "kernel-examples") as examples:
+            intercept, *weights = self._minimize(partial(average, examples), to_design)
         return SupportVectorModel(inputs, ranges, landmarks, spread * basis @ weights, mean + spread * intercept)
 
-    def _minimize(self, average: Callable, size: int) -> list[float]:
-        """The intercept, which is free, and the weights. The corners are sharpened whenever they hold the fit back."""
+    def _minimize(self, average: Callable, to_design: np.ndarray) -> list[float]:
+        """The intercept, which is free, and the weights. The corners are sharpened whenever they hold the fit back.
+
+        `to_design` turns them into a factor for each column of the design.
+        """
 
         def slopes(tube: _Tube, weights: np.ndarray, design: np.ndarray, labels: np.ndarray) -> np.ndarray:
             return tube.slopes(design, labels - design @ weights)
 
         def losses(tube: _Tube, trials: np.ndarray, design: np.ndarray, labels: np.ndarray) -> np.ndarray:
-            return tube.rounded_loss(labels[:, None] - design @ trials.T)
+            return tube.rounded_loss(labels - trials @ design.T)
 
+        n_columns, size = to_design.shape
         weights, ridge, tube = np.zeros(size), self.penalty * (np.arange(size) > 0), _Tube(self.epsilon, smoothing=0.5)
         for _ in range(_MAX_STEPS):
-            (loss, gap), gradient, hessian = np.split(average(partial(slopes, tube, weights)), [2, 2 + size])
-            gradient = gradient + ridge * weights
-            step = -np.linalg.solve(hessian.reshape(size, size) + np.diag(ridge + 1e-6 * self.penalty), gradient)
+            sums = average(partial(slopes, tube, to_design @ weights))
+            (loss, gap), gradient, hessian = np.split(sums, [2, 2 + n_columns])
+            gradient = gradient @ to_design + ridge * weights
+            hessian = to_design.T @ hessian.reshape(n_columns, n_columns) @ to_design
+            step = -np.linalg.solve(hessian + np.diag(ridge + 1e-6 * self.penalty), gradient)
             gain = -gradient @ step / 2
             if gain + gap <= self.tolerance * max(loss + ridge @ weights**2 / 2, self.penalty):
                 return weights.tolist()
             trials = weights + _STEP_LENGTHS[:, None] * step
-            weights = trials[np.argmin(average(partial(losses, tube, trials)) + trials**2 @ ridge / 2)]
+            objectives = average(partial(losses, tube, trials @ to_design.T)) + trials**2 @ ridge / 2
+            weights = trials[np.argmin(objectives)]
             if gain < gap:
                 tube = _Tube(self.epsilon, tube.smoothing / 5)
         raise RuntimeError(f"The fit didn't come within {self.tolerance} of its optimum in {_MAX_STEPS} steps.")

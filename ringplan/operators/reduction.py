@@ -4,6 +4,7 @@ import io
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,32 @@ def reduce_batches(
     return reduce(merge, summaries) if summaries else None
 
 
+def moment_rows(table: DataFrame, key: str, columns: list[str], weight: Column) -> DataFrame:
+    """A few rows per key with the same total `weight`, and the same weighted means and covariances of `columns`.
+
+    So a least-squares fit to them equals that to all rows. They lie on both sides of the mean, along each principal
+    axis (Julier and Uhlmann 1997). Their `n_rows` sum to the key's number of rows.
+    """
+    width, weight = len(columns), weight.cast("double")
+    products = combinations_with_replacement([F.lit(1.0), *map(F.col, columns)], 2)
+    sums = as_point(F.sum(weight * first * second) for first, second in products)
+
+    @F.arrow_udf("array<array<double>>")
+    def stand_ins(packed: pa.Array) -> pa.Array:
+        moments, (upper, lower) = np.empty((len(packed), width + 1, width + 1)), np.triu_indices(width + 1)
+        moments[:, upper, lower] = moments[:, lower, upper] = as_matrix(packed, len(upper))
+        moments /= np.where(moments[:, :1, :1] > 0, moments[:, :1, :1], 1)
+        means = moments[:, :1, 1:]
+        variances, axes = np.linalg.eigh(moments[:, 1:, 1:] - means.mT * means)
+        offsets = axes.mT * np.sqrt(width * variances.clip(0))[..., None]
+        return pa.array(np.concatenate([means + offsets, means - offsets], axis=1).tolist())
+
+    per_key = table.groupBy(key).agg(F.count("*").alias("n_rows"), sums.alias("sums"))
+    shares = (F.col("sums")[0] / (2 * width)).alias("weight"), (F.col("n_rows") / (2 * width)).alias("n_rows")
+    points = per_key.select(key, *shares, F.explode(stand_ins("sums")).alias("point"))
+    return points.select(key, "weight", "n_rows", *(F.col("point")[at].alias(name) for at, name in enumerate(columns)))
+
+
 def sample_points(table: DataFrame, columns: list[str], size: int, n_rows: int, seed: int) -> np.ndarray:
     """At most `size` distinct points of a table with `n_rows` rows, picked by a hash of their values.
 
