@@ -10,6 +10,7 @@ stored once per day of a block, and what a day brings to a node is added to them
 import math
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,9 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringplan.models.day_table import DayTable
 from ringplan.models.stages import Stage
-from ringplan.models.tree_levels import places_below
+from ringplan.models.tree_levels import binned, places_below
 from ringplan.operators.reduction import as_matrix, as_point, at_least, reduce_batches
 from ringplan.workspace import checkpoint
 
@@ -166,13 +168,14 @@ class GradientBoosting(Estimator, Stage):
             raise ValueError(f"Boosting needs a depth of 1 to {MAX_DEPTH} and 2 to {MAX_BINS} bins.")
         if self.n_trees < 1 or self.learning_rate <= 0:
             raise ValueError("Boosting needs a tree and a positive learning rate.")
-        n_rows, mean = rows.agg(F.count("*"), F.avg("label")).first()
-        if not n_rows or not math.isfinite(mean):
+        table = DayTable.of(rows, self.inputs, self.date_column, self.daily_inputs)
+        if not (n_rows := table.n_rows) or not math.isfinite(table.mean_label):
             raise ValueError("Boosting needs rows to learn from, and finite labels.")
         share = min(max(_BINNING_ROWS, self.max_bins**2) / n_rows, 1.0)
-        edges = [_edges(values, share * n_rows, min(self.max_bins, n_rows)) for values in self._sample(rows, share).T]
+        sample = self._sample(rows, table, share)
+        edges = [_edges(values, share * n_rows, min(self.max_bins, n_rows)) for values in sample]
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        blocks = checkpoint(self._packed(rows, edges)).coalesce(cores * math.ceil(n_rows / (cores * _TASK_ROWS)))
+        blocks = checkpoint(self._packed(rows, table, edges)).coalesce(cores * math.ceil(n_rows / (cores * _TASK_ROWS)))
         trees, shape = [], (len(edges), 1 + max(map(len, edges)))
         for rate in [1.0, *[self.learning_rate] * (self.n_trees - 1)]:
             trees.append(self._grow(blocks, trees, rate, shape))
@@ -180,29 +183,25 @@ class GradientBoosting(Estimator, Stage):
         predictors, cuts, values = map(np.array, zip(*((tree.predictors, tree.cuts, tree.values) for tree in trees)))
         return BoostedModel(self.inputs, predictors, limits[predictors, cuts], values)
 
-    def _sample(self, rows: DataFrame, share: float) -> np.ndarray:
+    def _sample(self, rows: DataFrame, table: DayTable, share: float) -> np.ndarray:
         """The rows from which MLlib would take its bins. Only the JVM's RDD sampling, seeded alike, draws those."""
-        spark, points = rows.sparkSession, rows.select(as_point(self.inputs).alias("point"))
+        spark, points = rows.sparkSession, rows.select(table.columns())
         seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(self.seed).nextInt()
         drawn = spark._jsparkSession.createDataFrame(
             points._jdf.javaRDD().sample(False, share, seed), points._jdf.schema()
         )
-        return as_matrix(DataFrame(drawn, spark).toArrow()["point"].combine_chunks(), len(self.inputs))
+        return table.points(DataFrame(drawn, spark).toArrow())
 
-    def _packed(self, rows: DataFrame, edges: Sequence[Sequence[float]]) -> DataFrame:
-        daily = np.array([bool(self.date_column) and name in self.daily_inputs for name in self.inputs])
+    def _packed(self, rows: DataFrame, table: DayTable, edges: Sequence[Sequence[float]]) -> DataFrame:
+        day_bins, own_edges = binned(table.values, compress(edges, table.daily)), list(compress(edges, ~table.daily))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in at_least(_BLOCK_ROWS, batches):
-                *columns, labels, dates = (column.to_numpy() for column in batch.columns)
-                _, firsts, days = np.unique(dates, return_index=True, return_inverse=True)
-                day_bins = [np.searchsorted(edges[x], columns[x][firsts]) for x in np.flatnonzero(daily)]
-                row_bins = [np.searchsorted(edges[x], columns[x]) for x in np.flatnonzero(~daily)]
-                yield _Block(daily, np.array(day_bins, np.uint8), np.array(row_bins, np.uint8), days, labels).pack()
-
-        day = F.unix_date(self.date_column) if self.date_column else F.lit(0)
-        examples = rows.select(*(F.col(name).cast("double") for name in (*self.inputs, "label")), day)
-        return examples.mapInArrow(pack, _Block.SCHEMA)
+                (places, own), labels = table.read(batch), batch["label"].to_numpy()
+                present, days = np.unique(places, return_inverse=True)
+                yield _Block(table.daily, day_bins[:, present], binned(own, own_edges), days, labels).pack()
+
+        return rows.select(*table.columns(), F.col("label").cast("double")).mapInArrow(pack, _Block.SCHEMA)
 
     def _grow(self, blocks: DataFrame, earlier: Sequence[_Tree], rate: float, shape: tuple[int, int]) -> _Tree:
         tree = _Tree([], [], np.zeros(1))

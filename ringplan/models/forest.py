@@ -20,9 +20,10 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringplan.models.day_table import DayTable
 from ringplan.models.day_trees import DayRows
 from ringplan.models.stages import Stage
-from ringplan.models.tree_levels import places_below
+from ringplan.models.tree_levels import binned, places_below
 from ringplan.operators.reduction import as_matrix, as_point, at_least, reduce_batches, sample_points
 from ringplan.workspace import checkpoint, drop_unused_files
 
@@ -92,39 +93,36 @@ def times_drawn(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:
     return _TIMES_DRAWN.take(draws.view(np.int64), mode="wrap")
 
 
-def _binned(points: pa.Array, edges: np.ndarray) -> np.ndarray:
+def _binned(columns: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Values are compared in single precision, so that no split can rest on the rounding of sums."""
-    values = as_matrix(points, len(edges)).astype(np.float32)
-    return np.array(list(map(np.searchsorted, edges, values.T)), np.uint8)
+    return binned(columns.astype(np.float32), edges)
 
 
-def _packed(examples: DataFrame, edges: np.ndarray) -> DataFrame:
+def _packed(examples: DataFrame, table: DayTable, edges: np.ndarray) -> DataFrame:
     """Blocks of the rows as they lie."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at_least(_BLOCK_ROWS, batches):
-            points, *others = batch.columns
-            yield _Block(_binned(points, edges), *(column.to_numpy() for column in others), np.zeros(0, int)).pack()
+            others = (batch[name].to_numpy() for name in ("id", "label", "unit"))
+            yield _Block(_binned(table.points(batch), edges), *others, np.zeros(0, int)).pack()
 
     return examples.mapInArrow(pack, _Block.SCHEMA)
 
 
-def _packed_by_day(
-    examples: DataFrame, edges: np.ndarray, days: np.ndarray, counts: np.ndarray, n_tasks: int
-) -> DataFrame:
-    """Blocks of the rows in order of days, in even tasks. `counts` has the rows of each of the sorted `days`."""
-    record = np.dtype([("bins", "u1", len(edges)), ("id", "u8"), ("label", "f4"), ("unit", "f4"), ("day", "i4")])
-    n_rows, n_before = counts.sum(), np.cumsum(counts) - counts
+def _packed_by_day(examples: DataFrame, table: DayTable, edges: np.ndarray, n_tasks: int) -> DataFrame:
+    """Blocks of the rows in order of days, in even tasks."""
+    day_bins, own_edges = _binned(table.values, edges[table.daily]), edges[~table.daily]
+    record = np.dtype([("bins", "u1", (len(own_edges),)), ("day", "i4"), ("id", "u8"), ("label", "f4"), ("unit", "f4")])
+    n_before = np.cumsum(table.counts) - table.counts
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at_least(_BLOCK_ROWS, batches):
-            records = np.empty(len(batch), record)
-            records["bins"] = _binned(batch["point"], edges).T
-            for name in record.names[1:]:
+            (day, own), records = table.read(batch), np.empty(len(batch), record)
+            records["bins"], records["day"] = _binned(own, own_edges).T, day
+            for name in record.names[2:]:
                 records[name] = batch[name].to_numpy()
             # A row's hash gives it a place within its day, so a day that is too large for one task spans several.
-            day = days.searchsorted(records["day"])
-            tasks = (n_before[day] + batch["id"].to_numpy() % counts[day]) * n_tasks // n_rows
+            tasks = (n_before[day] + batch["id"].to_numpy() % table.counts[day]) * n_tasks // table.n_rows
             order = tasks.argsort()
             targets, starts = np.unique(tasks[order], return_index=True)
             pieces = [piece.tobytes() for piece in np.split(records.take(order), starts[1:])]
@@ -136,7 +134,8 @@ def _packed_by_day(
         for first in range(0, len(order), _BLOCK_ROWS):
             part = records.take(order[first : first + _BLOCK_ROWS])
             _, day_starts = np.unique(part["day"], return_index=True)
-            yield _Block(part["bins"].T, part["id"], part["label"], part["unit"], day_starts).pack()
+            bins = table.spread(day_bins, part["day"], part["bins"].T)
+            yield _Block(bins, part["id"], part["label"], part["unit"], day_starts).pack()
 
     dealt = examples.mapInArrow(deal, "task int, records binary").repartitionById(n_tasks, "task")
     return dealt.mapInArrow(pack, _Block.SCHEMA)
@@ -318,15 +317,16 @@ class BaggedForest(Estimator, Stage):
         counts = limit, self.batch_trees, self.min_leaf_rows, self.max_bins - 1
         if min(counts) < 1 or max(self.max_bins - 1, self.max_depth) > _NO_CUT:
             raise ValueError("A forest needs a tree, a row per leaf, 2 to 256 bins and a depth under 256.")
-        n_rows, mean = rows.agg(F.count("*"), F.avg("label")).first()
+        table = DayTable.of(rows, self.inputs, self.date_column, self.daily_inputs)
+        n_rows, mean = table.n_rows, table.mean_label
         sample = sample_points(rows, list(self.inputs), _BINNING_ROWS, n_rows, self.seed)
         edges = np.array([self._edges(values) for values in sample.astype(np.float32).T])
         # Every task sends sums for all nodes, so there are no more tasks than the cores and their memory call for.
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = cores * max(math.ceil(n_rows / (cores * _BLOCK_ROWS * _BLOCKS_AT_ONCE)), 1)
-        blocks, trees = self._stored(rows, n_rows, edges, n_tasks), []
+        blocks, trees = self._stored(rows, table, edges, n_tasks), []
         while True:
-            trees += self._grow(blocks, range(len(trees), min(len(trees) + self.batch_trees, limit)), mean or 0.0)
+            trees += self._grow(blocks, range(len(trees), min(len(trees) + self.batch_trees, limit)), mean)
             if self.n_trees is not None and len(trees) < limit:
                 continue
             errors = _out_of_bag(blocks, trees, self.seed)
@@ -344,26 +344,18 @@ class BaggedForest(Estimator, Stage):
             edges = np.unique(np.quantile(values, np.arange(1, self.max_bins) / self.max_bins, method="lower"))
         return np.pad(edges, (0, self.max_bins - 1 - len(edges)), constant_values=np.inf)
 
-    def _stored(self, rows: DataFrame, n_rows: int, edges: np.ndarray, n_tasks: int) -> DataFrame:
+    def _stored(self, rows: DataFrame, table: DayTable, edges: np.ndarray, n_tasks: int) -> DataFrame:
         """The rows as a checkpoint of `_Block`s."""
         # Sums of single-precision labels are all but exact, so the order in which they arrive can't tip a split.
         label, unit = F.col("label"), F.col(self.unit_column) if self.unit_column else F.lit(1)
-        columns = {
-            "point": as_point(self.inputs),
-            "id": F.xxhash64(self.id_column),
-            "label": label.cast("float"),
-            "unit": unit.cast("float"),
-        }
-        examples = [column.alias(name) for name, column in columns.items()]
-        if self.date_column and n_rows > _BLOCK_ROWS and DayRows.can_pack(self._daily, self.max_bins):
-            day = F.unix_date(self.date_column).alias("day")
-            per_day = rows.groupBy(day).count().toArrow().sort_by("day")
-            if n_rows >= _ROWS_PER_DAY * len(per_day):
-                days, counts = (column.to_numpy() for column in per_day.columns)
-                blocks = checkpoint(_packed_by_day(rows.select(*examples, day), edges, days, counts, n_tasks))
-                drop_unused_files(rows.sparkSession)
-                return blocks
-        return checkpoint(_packed(rows.select(examples), edges)).coalesce(n_tasks)
+        columns = {"id": F.xxhash64(self.id_column), "label": label.cast("float"), "unit": unit.cast("float")}
+        examples = rows.select(*table.columns(), *(column.alias(name) for name, column in columns.items()))
+        is_crowded = table.n_rows > _BLOCK_ROWS and table.n_rows >= _ROWS_PER_DAY * len(table.days)
+        if self.date_column and is_crowded and DayRows.can_pack(self._daily, self.max_bins):
+            blocks = checkpoint(_packed_by_day(examples, table, edges, n_tasks))
+            drop_unused_files(rows.sparkSession)
+            return blocks
+        return checkpoint(_packed(examples, table, edges)).coalesce(n_tasks)
 
     def _grow(self, blocks: DataFrame, numbers: range, mean: float) -> list[np.ndarray]:
         trees = {number: np.array([(0, 0, _NO_CUT, 0, mean)], _NODE) for number in numbers}
@@ -429,7 +421,7 @@ class ForestModel(Model, Stage):
 
         @F.arrow_udf("array<double>")
         def means(points: pa.Array) -> pa.Array:
-            bins, total, stages = _binned(points, edges), np.zeros(len(points)), []
+            bins, total, stages = _binned(as_matrix(points, len(edges)).T, edges), np.zeros(len(points)), []
             rows = np.arange(len(points))
             for n_trees, tree in enumerate(trees, start=1):
                 total += tree["value"][_descent(tree)(bins, rows)]

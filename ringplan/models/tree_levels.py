@@ -1,10 +1,15 @@
-"""Sending many rows down the first few levels of a tree at once."""
+"""Binning many rows, and sending them down the first few levels of a tree at once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
 
+def binned(columns: np.ndarray, edges: Iterable[Sequence[float]]) -> np.ndarray:
+    """For each value, how many of its predictor's edges lie below it. `columns` has a row per predictor."""
+    return np.array(list(map(np.searchsorted, edges, columns)), np.uint8).reshape(columns.shape)
+
+
 def places_below(columns: np.ndarray, predictors: Sequence[int], limits: Sequence[float]) -> np.ndarray:
     """Where each row ends below at most eight full levels of splits, counted from the left.
 
