@@ -13,6 +13,7 @@ from ringplan.models.group_encoding import GROUP_PREDICTORS, GroupEncoding
 from ringplan.operators.columns import drop_matching
 from ringplan.operators.series import Series
 from ringplan.sinks.exports import export_table
+from ringplan.workspace import materialize
 
 # The ISO and zero-based features repeat others, and the clock features are constant on daily data.
 REDUNDANT_FEATURES = r"^date_(.+_iso|.+_xts|hour|hour12|minute|second|am_pm)$"
@@ -79,12 +80,22 @@ class CalendarRecipe:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the features. An extra predictor that is null counts as its training mean."""
+        return self._with_extras(self._with_days(rows))
+
+    def transform_by_day(self, rows: DataFrame, dated: DataFrame) -> DataFrame:
+        """`transform` for rows that are read often: computed once for each day of `dated`, and then looked up."""
+        days = materialize(self._with_days(dated.select(self.date_column).distinct()), "calendar")
+        # A broadcast leaves every row in its place, on which MLlib's sampling depends.
+        return self._with_extras(rows.join(F.broadcast(days), self.date_column, "left"))
+
+    def _with_days(self, rows: DataFrame) -> DataFrame:
         scaled = {name: self.scaling.z_score(name) for name in self._STANDARDIZED}
-        extras = (F.coalesce(self.scaling.z_score(name), F.lit(0.0)) for name in self.extras)
         interaction = {"index_x_year": scaled["date_index_num"] * scaled["date_year"]}
-        return with_calendar_features(rows, self.date_column).withColumns(
-            scaled | interaction | dict(zip(self.extra_predictors, extras))
-        )
+        return with_calendar_features(rows, self.date_column).withColumns(scaled | interaction)
+
+    def _with_extras(self, rows: DataFrame) -> DataFrame:
+        extras = (F.coalesce(self.scaling.z_score(name), F.lit(0.0)) for name in self.extras)
+        return rows.withColumns(dict(zip(self.extra_predictors, extras)))
 
 
 @dataclass(frozen=True)

@@ -34,6 +34,8 @@ _ID = "model_id="
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 4_000, 2_000_000
 # A fit on more rows than this keeps the cores busy on its own, and its caches and scratch files begin to matter.
 _MANY_ROWS = 4_000_000
+# On more rows than this, looking each day's calendar up saves more than storing it costs.
+_LOOKUP_ROWS = 1_000_000
 
 
 def side_by_side(spark: SparkSession, fits: Iterable[Callable[[], _Result]]) -> list[_Result]:
@@ -133,6 +135,8 @@ def training_rows(history: DataFrame, series: Series, extras: Sequence[str] = ()
     if n_rows > _MANY_ROWS:
         drop_unused_files(history.sparkSession)
     kept = [series.date, "row_id", *features.predictors, *BUSY_FACTORS, "group_scale", "label"]
+    if n_rows > _LOOKUP_ROWS:
+        return features, features.calendar.transform_by_day(stored, training).select(kept)
     return features, features.calendar.transform(stored).select(kept)
 
 

@@ -1,13 +1,14 @@
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringplan.models import forecaster
 from ringplan.models.features import CYCLE_PREDICTORS
 from ringplan.models.forecaster import ModelSet, training_rows
 from ringplan.plans.volume_forecast import Study
 from ringplan.workspace import checkpoint
-from tests.support import seasonal_volumes, volumes
+from tests.support import physical_plan, seasonal_volumes, volumes
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +32,14 @@ def test_a_long_history_is_fitted_and_refitted_in_turn_with_a_clean_up_before_ea
     study.fit_and_refit([])
     here = threading.get_ident()
     assert steps == ["clean up", (study.train, here), "clean up", (study.history, here)]
+
+
+def test_a_long_history_looks_its_calendar_up_and_keeps_every_row_in_its_place(study, monkeypatch):
+    def placed():
+        _, rows = training_rows(study.train, study.target)
+        return physical_plan(rows).lower(), rows.withColumn("task", F.spark_partition_id()).collect()
+
+    computed, expected = placed()
+    monkeypatch.setattr(forecaster, "_LOOKUP_ROWS", 100)
+    looked_up, found = placed()
+    assert found == expected and "dayofyear(" in computed and "dayofyear(" not in looked_up
