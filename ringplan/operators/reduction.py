@@ -90,12 +90,13 @@ def sample_points(table: DataFrame, columns: list[str], size: int, n_rows: int,
     Neither the order of the rows nor their partitions matter, and tasks hand on little more than the sample. The hash
     is of single-precision values, since the last digits of a derived value depend on the order in which it was summed.
     """
-    draw = F.xxhash64(F.lit(seed), F.col("point").cast("array<float>"))
-    drawn = table.select(as_point(columns).alias("point")).withColumn("draw", draw)
+    # Hashing the columns themselves leaves the points to be built for the drawn rows alone.
+    draw = F.xxhash64(F.lit(seed), *(F.col(name).cast("double").cast("float") for name in columns))
+    drawn = table.select(as_point(columns).alias("point"), draw.alias("draw"))
     share = 2 * size / max(n_rows, 1)
     while True:
         lowest = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct().orderBy("draw").limit(size).toArrow()
-        # Where many rows repeat a point, the first share holds too few.
+        # Where many rows repeat a point, the first share holds too few, and tells how much more is needed.
         if len(lowest) == size or share >= 1:
             return as_matrix(lowest["point"].combine_chunks(), len(columns))
-        share *= 16
+        share *= max(16, 2 * size / max(len(lowest), 1))

@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from ringplan.operators import reduction
 from ringplan.operators.reduction import reduce_batches, sample_points
@@ -21,3 +22,12 @@ def test_a_sample_is_distinct_full_and_the_same_for_any_partitioning(spark):
 
     whole = sample(2, 2000)
     assert sorted(whole) == [[x, 1] for x in range(40)] and sample(5, 20) == whole[:20]
+
+
+def test_a_sample_of_points_that_repeat_often_takes_two_passes_and_keeps_the_lowest_hashes(spark, monkeypatch):
+    table = spark.range(0, 400_000, numPartitions=2).selectExpr("id % 4000 / 7 AS x", "1 AS y")
+    points = table.distinct().selectExpr("array(x, y) AS point")
+    expected = [row.point for row in points.orderBy(F.expr("xxhash64(1, CAST(point AS array<float>))")).take(1000)]
+    passes, to_arrow = [], type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda drawn: passes.append(drawn) or to_arrow(drawn))
+    assert sample_points(table, ["x", "y"], 1000, 400_000, seed=1).tolist() == expected and len(passes) == 2
